@@ -1,0 +1,174 @@
+"""The model behind all predictions: a rating table, corrected by boosted trees.
+
+Insurers build prices from one factor per feature level, so the first stage is just such a table, fitted by ridge
+regression in a single pass. Gradient-boosted trees then learn what is left: interactions and hard rules. A few trees
+on top of the table are more accurate than ten times as many alone, and each tree costs several passes over the data.
+
+A boolean label gives a model of its chance, fitted by least squares (the Brier score).
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate, groupby
+from math import ceil
+from typing import Self
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quotemarket.functions.columns import column, quoted, sql_term
+from quotemarket.models.coding import VECTOR, FeatureCoder
+from quotemarket.models.config import ModelConfig, TreeParams
+from quotemarket.sources.workspace import checkpoint
+
+# No outcome is ever called impossible or certain.
+CHANCE_BOUNDS = (0.005, 0.995)
+
+# Fewer rows than this per task make a pass mostly scheduling; fewer in all support no tree.
+_ROWS_PER_TASK = 30_000
+_ROWS_FOR_TREES = 200
+
+_INDICATORS = "_indicators"
+_TREE_SCORE = "_tree_score"
+
+
+def _scaled(label: str, scale: str) -> Column:
+    """The label on the model's scale. ``asinh`` is a logarithm that also takes the zero of a free add-on."""
+    value = column(label).cast("double")
+    return F.asinh(value) if scale == "log" else value
+
+
+@dataclass(frozen=True)
+class MarketModel:
+    """A fitted model. Its score is ``intercept`` plus one of the ``factors`` per feature plus the ``trees``.
+
+    ``scale`` is 'log', 'plain' or 'chance'. The score is kept within ``bounds``, so predictions are always finite.
+    """
+
+    coder: FeatureCoder
+    scale: str
+    intercept: float
+    factors: Sequence[Sequence[float]]
+    bounds: Sequence[float]
+    training_rows: int
+    params: TreeParams | None = None
+    trees: GBTRegressionModel | None = None
+
+    def factor_terms(self) -> list[str]:
+        """SQL for each feature's factor in a coded row."""
+        tables = (", ".join(map(sql_term, factors)) for factors in self.factors)
+        return [f"array({table})[{level}]" for table, level in zip(tables, self.coder.columns, strict=True)]
+
+    def rating(self) -> Column:
+        """The score of the rating table alone."""
+        return F.expr(" + ".join([sql_term(self.intercept), *self.factor_terms()]))
+
+    def from_score(self, score: Column) -> Column:
+        low, high = self.bounds
+        bounded = F.least(F.greatest(score, F.lit(low)), F.lit(high))
+        return F.sinh(bounded) if self.scale == "log" else bounded
+
+    def predict_coded(self, coded: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the prediction to rows that this model's coder has encoded."""
+        return _predict_coded(coded, self.coder, {name: self})
+
+    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the prediction, which is never null. Works on streams."""
+        return predict_all(df, {name: self})
+
+
+def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, MarketModel]) -> DataFrame:
+    rows, predictions = coder.with_vector(coded), []
+    for number, (name, model) in enumerate(models.items()):
+        score = model.rating()
+        if model.trees is not None:
+            rows = model.trees.transform(rows).withColumnRenamed(_TREE_SCORE, f"{_TREE_SCORE}_{number}")
+            score += F.col(f"{_TREE_SCORE}_{number}")
+        predictions.append(model.from_score(score).alias(name))
+    return rows.select(*map(quoted, coded.columns), *predictions)
+
+
+def predict_all(df: DataFrame, models: Mapping[str, MarketModel]) -> DataFrame:
+    """Add each model's prediction under its key. Models that were trained together share one encoding of the rows."""
+    for coder, named in groupby(models.items(), key=lambda item: item[1].coder):
+        df = _predict_coded(coder.encode(df), coder, dict(named)).drop(*coder.columns)
+    return df
+
+
+def monotone_fit(values: Sequence[float], direction: int) -> list[float]:
+    """The closest sequence by least squares that never falls (``direction`` 1) or never rises (-1)."""
+    pools: list[list[float]] = []
+    for value in values:
+        pools.append([value])
+        while len(pools) > 1 and direction * np.mean(pools[-2]) > direction * np.mean(pools[-1]):
+            pools[-2:] = [pools[-2] + pools[-1]]
+    return [float(np.mean(pool)) for pool in pools for _ in pool]
+
+
+@dataclass(frozen=True)
+class Examples:
+    """Training rows, encoded once and checkpointed, on which any number of models can be fitted."""
+
+    rows: DataFrame
+    coder: FeatureCoder
+    config: ModelConfig
+
+    @classmethod
+    def encode(cls, df: DataFrame, coder: FeatureCoder, config: ModelConfig, keep: Sequence[str]) -> Self:
+        """Encode the features and ``keep`` the named columns, such as keys, labels and folds."""
+        starts = [0, *accumulate(coder.sizes)]
+        levels = ", ".join(f"string({start} + {name})" for start, name in zip(starts, coder.columns, strict=False))
+        vocabulary = [str(level) for level in range(starts[-1])]
+        to_indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_levels", _INDICATORS)
+        coded = to_indicators.transform(coder.encode(df).withColumn("_levels", F.expr(f"array({levels})")))
+        rows = checkpoint(coded.withMetadata(_INDICATORS, {}).select(*map(quoted, keep), *coder.columns, _INDICATORS))
+        return cls(rows.coalesce(max(2, ceil(rows.count() / _ROWS_PER_TASK))), coder, config)
+
+    def where(self, condition: Column | str) -> Self:
+        return replace(self, rows=self.rows.where(condition))
+
+    def _labelled(self, label: str, scale: str) -> DataFrame:
+        return self.rows.withColumn("_label", _scaled(label, scale)).where("abs(_label) < double('inf')")
+
+    def fit_rating(self, label: str) -> MarketModel:
+        """The rating table for a label. Rows without the label are ignored; without any, the model is constant."""
+        is_chance = dict(self.rows.dtypes)[label] == "boolean"
+        scale = "chance" if is_chance else "log" if self.config.multiplicative else "plain"
+        rows, sizes = self._labelled(label, scale), self.coder.sizes
+        count, low, high, spread = rows.selectExpr("count(*)", "min(_label)", "max(_label)", "stddev(_label)").first()
+        intercept, weights = low or 0.0, np.zeros(sum(sizes))
+        if count and low < high:
+            # MLlib weighs the penalty against the mean loss and divides it by the label's spread.
+            penalty = self.config.credibility / count * spread
+            ridge = LinearRegression(
+                featuresCol=_INDICATORS, labelCol="_label", predictionCol="_fit", regParam=penalty, standardization=False
+            ).fit(rows.select(_INDICATORS, "_label"))
+            intercept, weights = ridge.intercept, ridge.coefficients.toArray()
+
+        factors = [table.tolist() for table in np.split(weights, np.cumsum(sizes)[:-1])]
+        for feature, direction in self.config.monotone.items():
+            if feature not in self.coder.edges:
+                raise ValueError(f"{feature} cannot be monotone: it is no numeric feature of the model")
+            table = factors[self.coder.features.index(feature)]
+            table[1:] = monotone_fit(table[1:], direction)
+        bounds = CHANCE_BOUNDS if is_chance else (low or 0.0, high or 0.0)
+        return MarketModel(self.coder, scale, intercept, factors, bounds, count)
+
+    def boost(self, rated: MarketModel, label: str, params: TreeParams) -> MarketModel:
+        """A rating table with trees on what it leaves unexplained. They don't see the monotone features."""
+        bins = max(2, *self.coder.sizes)
+        if rated.training_rows < max(_ROWS_FOR_TREES, bins):
+            return replace(rated, params=params)
+        rows = self.coder.with_vector(self._labelled(label, rated.scale), hidden=list(self.config.monotone))
+        booster = GBTRegressor(
+            featuresCol=VECTOR, labelCol="_residual", predictionCol=_TREE_SCORE, maxBins=bins, **params.for_mllib()
+        )
+        trees = booster.fit(rows.select(VECTOR, (F.col("_label") - rated.rating()).alias("_residual")))
+        return replace(rated, params=params, trees=trees)
+
+    def fit(self, label: str, params: TreeParams | None = None) -> MarketModel:
+        """A whole model, by default with the configuration's standard tree settings."""
+        return self.boost(self.fit_rating(label), label, params or self.config.tree_params())
