@@ -7,13 +7,13 @@ from functools import partial
 from math import inf
 from typing import Self
 
-from pyspark.ml.feature import Bucketizer, StringIndexerModel
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from quotemarket.functions.columns import quoted
+from quotemarket.functions.columns import constant, quoted
 from quotemarket.operators.ordering import top_rows
 from quotemarket.operators.profiling import value_rows
 from quotemarket.operators.quantiles import exact_quantiles
@@ -50,8 +50,8 @@ def _frequent_categories(rows: DataFrame, features: Sequence[str], limit: int) -
 class FeatureCoder:
     """The levels of each feature, as seen in training.
 
-    A number has level 0 if it is missing, and otherwise 1 plus the number of its ``edges`` at or below it. Other
-    values have their position in ``categories``; missing, rare and unseen ones share the level after the last.
+    A number has 1 plus the number of its ``edges`` at or below it, and another value its position in ``categories``,
+    from 1. Level 0 is for missing values, and for categories that were rare or unseen.
     """
 
     edges: Mapping[str, Sequence[float]]
@@ -83,26 +83,25 @@ class FeatureCoder:
         """The levels of some non-null values of a feature."""
         if feature in self.edges:
             return [1 + bisect_right(self.edges[feature], value) for value in values]
-        positions = {category: level for level, category in enumerate(self.categories[feature])}
-        return [positions.get(value, len(positions)) for value in values]
+        positions = {category: level for level, category in enumerate(self.categories[feature], start=1)}
+        return [positions.get(value, 0) for value in values]
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the level columns. Works on streams."""
-        inputs, outputs = ([f"_{side}{name}" for name in self.columns] for side in ("in", "out"))
-        sources = [f"coalesce(nanvl(double({quoted(name)}), null), double('-inf'))" for name in self.edges]
-        sources += [f"string({quoted(name)})" for name in self.categories]
-        coded = df.selectExpr("*", *(f"{source} as {name}" for source, name in zip(sources, inputs, strict=True)))
-        numbers = len(self.edges)
+        numbers, bins = ([f"_{stage}_{slot}" for slot in range(len(self.edges))] for stage in ("number", "bin"))
+        filled = [f"coalesce(nanvl(double({quoted(name)}), null), double('-inf'))" for name in self.edges]
+        binned = df.selectExpr("*", *(f"{value} as {name}" for value, name in zip(filled, numbers, strict=True)))
         if self.edges:
             splits = [[-inf, _MISSING_EDGE, *edges, inf] for edges in self.edges.values()]
-            binner = Bucketizer(splitsArray=splits, inputCols=inputs[:numbers], outputCols=outputs[:numbers])
-            coded = binner.transform(coded)
-        if self.categories:
-            labels = [list(categories) for categories in self.categories.values()]
-            indexer = StringIndexerModel.from_arrays_of_labels(labels, inputs[numbers:], outputs[numbers:], "keep")
-            coded = indexer.transform(coded)
-        levels = (f"int({output}) as {name}" for output, name in zip(outputs, self.columns, strict=True))
-        return coded.selectExpr(*map(quoted, df.columns), *levels)
+            binned = Bucketizer(splitsArray=splits, inputCols=numbers, outputCols=bins).transform(binned)
+        positions = {
+            f"_position_{slot}": F.array_position(constant(listed, "array<string>"), F.expr(f"string({quoted(name)})"))
+            for slot, (name, listed) in enumerate(self.categories.items())
+        }
+        levels = zip([*bins, *positions], self.columns, strict=True)
+        return binned.withColumns(positions).selectExpr(
+            *map(quoted, df.columns), *(f"coalesce(int({source}), 0) as {name}" for source, name in levels)
+        )
 
     def with_vector(self, coded: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
         """Add the levels as one vector for the trees. ``hidden`` features are constant, so no tree splits on them."""
