@@ -70,7 +70,7 @@ def outlier_segments(as_of: date) -> dict[str, Column]:
 
 
 def aggregator(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
-    """Plausible aggregator quotes from known postal codes, with published age factors, outlier flags and log targets."""
+    """Plausible aggregator quotes from known postal codes, with age factors, outlier flags and log targets."""
     prices = cleaning.target_columns(raw.columns)
     flags, segments = {f"{price}_outlier": price for price in prices}, outlier_segments(as_of)
     rows = with_postal_area(raw, tables["postal_areas"], "postal_code", [*AREA_FEATURES, density()], how="inner")

@@ -195,7 +195,9 @@ def _encoded(dataset: Dataset, encoding: str) -> tuple[DataFrame, Roles, dict[st
     texts = [name for name, kind in rows.dtypes if kind == "string" and name in roles.model]
     manifest = feature_manifest(rows, roles.model, texts)
     owners = {name: owner for name, owner in roles.owners.items() if name not in texts}
-    owners |= {each.stored_as: roles.owners[each.feature] for each in indicators(manifest) if each.feature in roles.owners}
+    for indicator in indicators(manifest):
+        if indicator.feature in roles.owners:
+            owners[indicator.stored_as] = roles.owners[indicator.feature]
     return dummy_encode(rows, manifest), replace(roles, model=expand_manifest(manifest), owners=owners), manifest
 
 

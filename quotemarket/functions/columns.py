@@ -21,13 +21,13 @@ def column(source: ColumnLike) -> Column:
     return F.col(quoted(source)) if isinstance(source, str) else source
 
 
-def sql_term(term: str | float) -> str:
-    """SQL for a column name or a number.
+def sql_number(number: float) -> str:
+    """The number as a SQL double.
 
     Expressions with a term per insurer or rule are assembled as SQL text: it reaches the JVM in one call, where the
     Column API needs several for each operator.
     """
-    return quoted(term) if isinstance(term, str) else f"{float(term)!r}D"
+    return f"{float(number)!r}D"
 
 
 def constant(value: Any, data_type: DataType | str) -> Column:

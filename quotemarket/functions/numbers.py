@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import ColumnLike, column, quoted, sql_term
+from quotemarket.functions.columns import ColumnLike, column, quoted, sql_number
 
 _MANTISSA_BITS = 53
 
@@ -38,7 +38,7 @@ def uniform_draw(seed: str, *keys: ColumnLike) -> Column:
 
 def band_index(name: str, lower_bounds: Sequence[float]) -> Column:
     """How many of the bounds lie at or below the value; -1 for null."""
-    reached = " + ".join(f"int({quoted(name)} >= {sql_term(bound)})" for bound in lower_bounds)
+    reached = " + ".join(f"int({quoted(name)} >= {sql_number(bound)})" for bound in lower_bounds)
     return F.expr(f"coalesce({reached}, -1)")
 
 

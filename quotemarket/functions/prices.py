@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import ColumnLike, column, quoted, sql_term
+from quotemarket.functions.columns import ColumnLike, column, quoted, sql_number
 from quotemarket.functions.numbers import nan_to_null
 from quotemarket.market import PRICE_TOLERANCE
 
@@ -40,7 +40,7 @@ def price_rank(prices: Sequence[str], index: int) -> Column:
 
 def entrant_rank(price: str, rivals: Sequence[str]) -> Column:
     """The rank that a new price would take among the rivals' prices. It wins ties."""
-    own, margin = quoted(price), sql_term(PRICE_TOLERANCE)
+    own, margin = quoted(price), sql_number(PRICE_TOLERANCE)
     cheaper = " + ".join(f"if({quoted(rival)} < {own} - {margin}, 1, 0)" for rival in rivals)
     return F.expr(f"if({own} is null, null, 1 + {cheaper})")
 
@@ -66,20 +66,11 @@ def cheapest_insurers(prices: Mapping[str, str], k: int) -> Column:
     return F.slice(F.sort_array(made), 1, k)["insurer"]
 
 
-def target_price_kernel(
-    prices: Sequence[str], weights: Sequence[float | str], costs: Sequence[float | str], top_k: int | str
-) -> Column:
-    """The weighted mean of price times cost over the ``top_k`` cheapest prices; null with fewer offers.
-
-    Each weight and cost, and ``top_k``, is a number or the name of a column that holds it.
-    """
-    shares = [
-        f"if({_rank_sql(prices, index)} <= {sql_term(top_k)}, {sql_term(weight)}, 0D)"
-        for index, weight in enumerate(weights)
-    ]
-    amounts = [
-        f"coalesce({quoted(price)} * nullif({share}, 0D) * {sql_term(cost)}, 0D)"
-        for price, share, cost in zip(prices, shares, costs, strict=True)
-    ]
-    mean = F.expr(f"try_divide({' + '.join(amounts)}, {' + '.join(shares)})")
-    return F.when(offer_count(prices) >= F.expr(sql_term(top_k)), mean)
+def target_price_kernel(prices: Sequence[str], weights: Sequence[float], costs: Sequence[float], top_k: int) -> Column:
+    """The weighted mean of price times cost over the ``top_k`` cheapest prices; null with fewer offers."""
+    amounts, shares = [], []
+    for index, (price, weight, cost) in enumerate(zip(prices, weights, costs, strict=True)):
+        counts = f"{_rank_sql(prices, index)} <= {top_k}"
+        amounts.append(f"if({counts}, {quoted(price)} * {sql_number(weight)} * {sql_number(cost)}, 0D)")
+        shares.append(f"if({counts}, {sql_number(weight)}, 0D)")
+    return F.when(offer_count(prices) >= top_k, F.expr(f"try_divide({' + '.join(amounts)}, {' + '.join(shares)})"))

@@ -9,7 +9,7 @@ from typing import Self
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -19,6 +19,7 @@ from quotemarket.operators.profiling import value_rows
 from quotemarket.operators.quantiles import exact_quantiles
 from quotemarket.session import concurrently
 
+LEVELS = "_levels"
 VECTOR = "_vector"
 
 # The quantiles, in thousandths, at which numbers are cut. They crowd at the ends, where tariffs change fastest.
@@ -74,11 +75,6 @@ class FeatureCoder:
         """Each feature's number of levels."""
         return [len(edges) + 2 for edges in self.edges.values()] + [len(own) + 1 for own in self.categories.values()]
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the level columns, in the order of ``features``."""
-        return [f"_level_{position}" for position in range(len(self.features))]
-
     def levels(self, feature: str, values: Sequence) -> list[int]:
         """The levels of some non-null values of a feature."""
         if feature in self.edges:
@@ -87,30 +83,29 @@ class FeatureCoder:
         return [positions.get(value, 0) for value in values]
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Add the level columns. Works on streams."""
+        """Add ``LEVELS``, the array of a row's levels in the order of ``features``. Works on streams."""
         numbers, bins = ([f"_{stage}_{slot}" for slot in range(len(self.edges))] for stage in ("number", "bin"))
         filled = [f"coalesce(nanvl(double({quoted(name)}), null), double('-inf'))" for name in self.edges]
         binned = df.selectExpr("*", *(f"{value} as {name}" for value, name in zip(filled, numbers, strict=True)))
         if self.edges:
             splits = [[-inf, _MISSING_EDGE, *edges, inf] for edges in self.edges.values()]
             binned = Bucketizer(splitsArray=splits, inputCols=numbers, outputCols=bins).transform(binned)
-        positions = {
-            f"_position_{slot}": F.array_position(constant(listed, "array<string>"), F.expr(f"string({quoted(name)})"))
-            for slot, (name, listed) in enumerate(self.categories.items())
-        }
-        levels = zip([*bins, *positions], self.columns, strict=True)
-        return binned.withColumns(positions).selectExpr(
-            *map(quoted, df.columns), *(f"coalesce(int({source}), 0) as {name}" for source, name in levels)
-        )
-
-    def with_vector(self, coded: DataFrame, hidden: Sequence[str] = ()) -> DataFrame:
-        """Add the levels as one vector for the trees. ``hidden`` features are constant, so no tree splits on them."""
-        slots = ["0" if feature in hidden else name for feature, name in zip(self.features, self.columns, strict=True)]
+        binned = binned.withColumn("_known", constant(list(self.categories.values()), "array<array<string>>"))
+        places = [f"array_position(_known[{at}], string({quoted(name)}))" for at, name in enumerate(self.categories)]
+        # Spelled out per feature instead of through ``transform``, this becomes one method too long for the JIT.
+        levels = F.expr(f"transform(array({', '.join([*bins, *places])}), level -> coalesce(int(level), 0))")
+        return binned.withColumn(LEVELS, levels).drop("_known", *numbers, *bins)
+
+    def vector(self, hidden: Sequence[str] = ()) -> Column:
+        """The levels as the trees' input. ``hidden`` features are constant, so that no tree splits on them."""
+        levels = F.col(LEVELS)
+        if hidden:
+            shown = constant([int(name not in hidden) for name in self.features], "array<int>")
+            levels = F.zip_with(levels, shown, lambda level, factor: level * factor)
         numbers = len(self.edges)
-        attributes = {
+        slots = {
             "numeric": [{"idx": slot} for slot in range(numbers)],
             "nominal": [{"idx": slot, "num_vals": size} for slot, size in enumerate(self.sizes) if slot >= numbers],
         }
-        layout = {"attrs": {kind: listed for kind, listed in attributes.items() if listed}, "num_attrs": len(slots)}
-        vector = array_to_vector(F.expr(f"cast(array({', '.join(slots)}) as array<double>)"))
-        return coded.select("*", vector.alias(VECTOR, metadata={"ml_attr": layout}))
+        layout = {"attrs": {kind: listed for kind, listed in slots.items() if listed}, "num_attrs": len(self.sizes)}
+        return array_to_vector(levels.cast("array<double>")).alias(VECTOR, metadata={"ml_attr": layout})

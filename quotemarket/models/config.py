@@ -39,8 +39,9 @@ class ModelConfig:
     prediction may only rise or only fall. ``multiplicative`` learns prices on a log scale, as tariffs are built.
     ``credibility`` is the number of rows at which a feature level earns half of its own effect.
 
-    Effort: a search runs ``trials`` trials, and each fit grows about ``tree_levels`` tree levels in total. Every level
-    is one pass over the cached rows, so shallow trees come in greater numbers at the same cost.
+    Effort: a search runs ``trials`` trials and tests each on ``search_folds`` of the folds. A fit grows about
+    ``tree_levels`` tree levels in total; each is one pass over the cached rows, so shallow trees come in greater
+    numbers at the same cost.
     """
 
     name: str = "empty_config"
@@ -51,6 +52,7 @@ class ModelConfig:
     credibility: float = 20.0
     max_categories: int = 40
     trials: int = 3
+    search_folds: int = 1
     tree_levels: int = 20
 
     def __post_init__(self) -> None:
@@ -58,6 +60,8 @@ class ModelConfig:
             raise ValueError("Give features to include or features to exclude, not both")
         if any(direction not in (1, -1) for direction in self.monotone.values()):
             raise ValueError("A monotone direction is 1 or -1")
+        if self.trials < 1 or not 1 <= self.search_folds <= FOLDS:
+            raise ValueError(f"A search needs a trial, and between 1 and {FOLDS} folds to test on")
 
     def select_features(self, available: Sequence[str]) -> list[str]:
         """The features to learn from. Asking for an absent one is an error; excluding one is only worth a warning."""

@@ -19,8 +19,8 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import column, quoted, sql_term
-from quotemarket.models.coding import VECTOR, FeatureCoder
+from quotemarket.functions.columns import column, constant, quoted
+from quotemarket.models.coding import LEVELS, VECTOR, FeatureCoder
 from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.sources.workspace import checkpoint
 
@@ -28,7 +28,7 @@ from quotemarket.sources.workspace import checkpoint
 CHANCE_BOUNDS = (0.005, 0.995)
 
 # Fewer rows than this per task make a pass mostly scheduling; fewer in all support no tree.
-_ROWS_PER_TASK = 30_000
+_ROWS_PER_TASK = 50_000
 _ROWS_FOR_TREES = 200
 
 _INDICATORS = "_indicators"
@@ -57,14 +57,13 @@ class MarketModel:
     params: TreeParams | None = None
     trees: GBTRegressionModel | None = None
 
-    def factor_terms(self) -> list[str]:
-        """SQL for each feature's factor in a coded row."""
-        tables = (", ".join(map(sql_term, factors)) for factors in self.factors)
-        return [f"array({table})[{level}]" for table, level in zip(tables, self.coder.columns, strict=True)]
+    def row_factors(self) -> Column:
+        """The array of a coded row's factors."""
+        return F.zip_with(LEVELS, constant(self.factors, "array<array<double>>"), lambda level, table: table[level])
 
     def rating(self) -> Column:
         """The score of the rating table alone."""
-        return F.expr(" + ".join([sql_term(self.intercept), *self.factor_terms()]))
+        return F.aggregate(self.row_factors(), F.lit(self.intercept), lambda score, factor: score + factor)
 
     def from_score(self, score: Column) -> Column:
         low, high = self.bounds
@@ -81,7 +80,7 @@ class MarketModel:
 
 
 def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, MarketModel]) -> DataFrame:
-    rows, predictions = coder.with_vector(coded), []
+    rows, predictions = coded.select("*", coder.vector()), []
     for number, (name, model) in enumerate(models.items()):
         score = model.rating()
         if model.trees is not None:
@@ -94,7 +93,7 @@ def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, M
 def predict_all(df: DataFrame, models: Mapping[str, MarketModel]) -> DataFrame:
     """Add each model's prediction under its key. Models that were trained together share one encoding of the rows."""
     for coder, named in groupby(models.items(), key=lambda item: item[1].coder):
-        df = _predict_coded(coder.encode(df), coder, dict(named)).drop(*coder.columns)
+        df = _predict_coded(coder.encode(df), coder, dict(named)).drop(LEVELS)
     return df
 
 
@@ -108,6 +107,21 @@ def monotone_fit(values: Sequence[float], direction: int) -> list[float]:
     return [float(np.mean(pool)) for pool in pools for _ in pool]
 
 
+@dataclass(frozen=True)
+class Booster:
+    """A rating table and its residuals, on which trees of any settings can be grown; None if there are too few."""
+
+    rated: MarketModel
+    residuals: DataFrame | None
+
+    def fit(self, params: TreeParams) -> MarketModel:
+        if self.residuals is None:
+            return replace(self.rated, params=params)
+        columns = {"featuresCol": VECTOR, "labelCol": "_residual", "predictionCol": _TREE_SCORE}
+        grower = GBTRegressor(**columns, maxBins=max(2, *self.rated.coder.sizes), **params.for_mllib())
+        return replace(self.rated, params=params, trees=grower.fit(self.residuals))
+
+
 @dataclass(frozen=True)
 class Examples:
     """Training rows, encoded once and checkpointed, on which any number of models can be fitted."""
@@ -119,13 +133,11 @@ class Examples:
     @classmethod
     def encode(cls, df: DataFrame, coder: FeatureCoder, config: ModelConfig, keep: Sequence[str]) -> Self:
         """Encode the features and ``keep`` the named columns, such as keys, labels and folds."""
-        starts = [0, *accumulate(coder.sizes)]
-        levels = ", ".join(f"string({start} + {name})" for start, name in zip(starts, coder.columns, strict=False))
-        vocabulary = [str(level) for level in range(starts[-1])]
-        to_indicators = CountVectorizerModel.from_vocabulary(vocabulary, "_levels", _INDICATORS)
-        coded = to_indicators.transform(coder.encode(df).withColumn("_levels", F.expr(f"array({levels})")))
-        rows = checkpoint(coded.withMetadata(_INDICATORS, {}).select(*map(quoted, keep), *coder.columns, _INDICATORS))
-        return cls(rows.coalesce(max(2, ceil(rows.count() / _ROWS_PER_TASK))), coder, config)
+        *starts, total = [0, *accumulate(coder.sizes)]
+        terms = F.zip_with(LEVELS, constant(starts, "array<int>"), lambda level, start: (start + level).cast("string"))
+        to_indicators = CountVectorizerModel.from_vocabulary(list(map(str, range(total))), "_terms", _INDICATORS)
+        coded = to_indicators.transform(coder.encode(df).select(*map(quoted, keep), LEVELS, terms.alias("_terms")))
+        return cls(checkpoint(coded.withMetadata(_INDICATORS, {}).drop("_terms")), coder, config)
 
     def where(self, condition: Column | str) -> Self:
         return replace(self, rows=self.rows.where(condition))
@@ -143,9 +155,8 @@ class Examples:
         if count and low < high:
             # MLlib weighs the penalty against the mean loss and divides it by the label's spread.
             penalty = self.config.credibility / count * spread
-            ridge = LinearRegression(
-                featuresCol=_INDICATORS, labelCol="_label", predictionCol="_fit", regParam=penalty, standardization=False
-            ).fit(rows.select(_INDICATORS, "_label"))
+            solver = LinearRegression(featuresCol=_INDICATORS, regParam=penalty, standardization=False)
+            ridge = solver.fit(rows.selectExpr(_INDICATORS, "_label as label"))
             intercept, weights = ridge.intercept, ridge.coefficients.toArray()
 
         factors = [table.tolist() for table in np.split(weights, np.cumsum(sizes)[:-1])]
@@ -157,18 +168,15 @@ class Examples:
         bounds = CHANCE_BOUNDS if is_chance else (low or 0.0, high or 0.0)
         return MarketModel(self.coder, scale, intercept, factors, bounds, count)
 
-    def boost(self, rated: MarketModel, label: str, params: TreeParams) -> MarketModel:
-        """A rating table with trees on what it leaves unexplained. They don't see the monotone features."""
-        bins = max(2, *self.coder.sizes)
-        if rated.training_rows < max(_ROWS_FOR_TREES, bins):
-            return replace(rated, params=params)
-        rows = self.coder.with_vector(self._labelled(label, rated.scale), hidden=list(self.config.monotone))
-        booster = GBTRegressor(
-            featuresCol=VECTOR, labelCol="_residual", predictionCol=_TREE_SCORE, maxBins=bins, **params.for_mllib()
-        )
-        trees = booster.fit(rows.select(VECTOR, (F.col("_label") - rated.rating()).alias("_residual")))
-        return replace(rated, params=params, trees=trees)
+    def booster(self, label: str) -> Booster:
+        """Fit the rating table, and keep what it leaves unexplained. The trees won't see the monotone features."""
+        rated = self.fit_rating(label)
+        if rated.training_rows < max(_ROWS_FOR_TREES, *self.coder.sizes):
+            return Booster(rated, None)
+        inputs, residual = self.coder.vector(hidden=list(self.config.monotone)), F.col("_label") - rated.rating()
+        residuals = checkpoint(self._labelled(label, rated.scale).select(inputs, residual.alias("_residual")))
+        return Booster(rated, residuals.coalesce(max(2, ceil(rated.training_rows / _ROWS_PER_TASK))))
 
     def fit(self, label: str, params: TreeParams | None = None) -> MarketModel:
         """A whole model, by default with the configuration's standard tree settings."""
-        return self.boost(self.fit_rating(label), label, params or self.config.tree_params())
+        return self.booster(label).fit(params or self.config.tree_params())

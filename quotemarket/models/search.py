@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemarket.functions.columns import column
-from quotemarket.models.config import FOLDS, ModelConfig, TreeParams
+from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.models.market_model import Examples, MarketModel
 from quotemarket.session import concurrently
 from quotemarket.sources.storage import Storage
@@ -84,16 +84,15 @@ def tune_model(examples: Examples, label: str, log: TrialLog, total_trials: int)
     numbers = sorted(set(range(1, total_trials + 1)) - {trial.number for trial in done})
     if not numbers:
         return done
-    splits = [(examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")) for fold in range(FOLDS)]
-    tables = concurrently(spark, (partial(learn.fit_rating, label) for learn, _ in splits))
+    folds = range(examples.config.search_folds)
+    boosters = concurrently(spark, (partial(examples.where(f"fold != {fold}").booster, label) for fold in folds))
 
     def fold_loss(fold: int, params: TreeParams) -> float | None:
-        learn, test = splits[fold]
-        return mean_loss(learn.boost(tables[fold], label, params), test, label)
+        return mean_loss(boosters[fold].fit(params), examples.where(f"fold = {fold}"), label)
 
     def run(number: int) -> None:
         params = trial_params(number, examples.config)
-        losses = concurrently(spark, (partial(fold_loss, fold, params) for fold in range(FOLDS)))
+        losses = concurrently(spark, (partial(fold_loss, fold, params) for fold in folds))
         measured = [loss for loss in losses if loss is not None]
         log.add(Trial(number, session, params, fmean(measured) if measured else None))
 

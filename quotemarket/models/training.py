@@ -7,10 +7,9 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemarket.datasets.roles import Dataset
-from quotemarket.functions.columns import column
+from quotemarket.functions.columns import column, quoted
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import FOLDS, VALIDATION_SHARE, ModelConfig, TreeParams
 from quotemarket.models.leaderboard import Leaderboard
@@ -19,6 +18,7 @@ from quotemarket.models.search import best_params, mean_loss, tune_model
 from quotemarket.models.store import ModelStore
 from quotemarket.operators.classification_metrics import binary_metrics, score_levels
 from quotemarket.operators.loadings import attach_loadings, net_of_loadings
+from quotemarket.operators.ordering import drop_copies
 from quotemarket.operators.predictions import error_labels
 from quotemarket.operators.regression_metrics import cv_summary, error_metrics
 from quotemarket.operators.sampling import folds_within, held_out, stratified_folds
@@ -40,9 +40,9 @@ class Training:
     report: dict[str, Any]
 
 
-def distinct_quotes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of each quote once, checkpointed. A copy in another fold would give its answer away."""
-    return checkpoint(rows.select(*map(column, dict.fromkeys(columns))).distinct())
+def distinct_quotes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The key and columns of each quote once, checkpointed. A copy in another fold would give its answer away."""
+    return checkpoint(drop_copies(rows.select(*map(quoted, dict.fromkeys([key, *columns]))), key))
 
 
 def folded_examples(
@@ -124,7 +124,7 @@ def train_price_model(
     key, features = dataset.roles.key, config.select_features(dataset.roles.model)
     net_price = net_of_loadings(target, f"{target}_added", f"{target}_multiplier")
     rows = attach_loadings(dataset.rows, factors, [target]).withColumn(LABEL, net_price)
-    training = _train(distinct_quotes(rows, [key, LABEL, *features]), key, features, config, store, (target, "price"))
+    training = _train(distinct_quotes(rows, key, [LABEL, *features]), key, features, config, store, (target, "price"))
     if leaderboard is not None and training.report["mae_percent"] is not None:
         leaderboard.record(target, config.name, data_version, round(training.report["mae_percent"], 2))
     return training
@@ -135,7 +135,7 @@ def train_presence_model(dataset: Dataset, target: str, config: ModelConfig, sto
     dataset = dataset.load_features(target, drop_null=False)
     key, features = dataset.roles.key, config.select_features(dataset.roles.model)
     rows = dataset.rows.withColumn(LABEL, column(target).isNotNull())
-    return _train(distinct_quotes(rows, [key, LABEL, *features]), key, features, config, store, (target, "presence"))
+    return _train(distinct_quotes(rows, key, [LABEL, *features]), key, features, config, store, (target, "presence"))
 
 
 def train_error_model(
@@ -149,7 +149,6 @@ def train_error_model(
 
 def stored_pairs(dataset: Dataset, target: str, store: ModelStore) -> DataFrame:
     """A saved price model's out-of-fold pairs with the features of their quotes."""
-    dataset = dataset.load_features(target)
-    features = dataset.rows.select(*map(column, [dataset.roles.key, *dataset.roles.model])).distinct()
-    pairs = store.predictions(target, "price").withColumn("actual", F.col(LABEL)).drop(LABEL)
-    return pairs.join(features, dataset.roles.key)
+    roles = dataset.roles.for_target(target)
+    features = drop_copies(dataset.rows.select(*map(quoted, [roles.key, *roles.model])), roles.key)
+    return store.predictions(target, "price").withColumnRenamed(LABEL, "actual").join(features, roles.key)

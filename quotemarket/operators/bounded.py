@@ -1,4 +1,4 @@
-"""The size checks behind everything that is broadcast or collected."""
+"""The size checks behind everything that is broadcast, collected or spread out."""
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 500_000
 SETTINGS_ROWS = 100_000
 
+_BYTES_PER_CORE = 4 * 2**20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate. It starts from file sizes and assumes that filters and groupings keep all rows."""
@@ -26,6 +28,15 @@ def lookup_side(df: DataFrame, rows: int | None = None, size: int | None = None)
     return F.broadcast(df) if small else df.hint("rebalance")
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal an input out to all cores if its files are too small to occupy them; a larger one stays where it is.
+
+    Worth its shuffle only before steps that do much work per row.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if estimated_bytes(df) < cores * _BYTES_PER_CORE else df
+
+
 def collect_settings(df: DataFrame, what: str, limit: int = SETTINGS_ROWS) -> list[Row]:
     """Collect rows that shape a query, such as the names of its columns. Too many are an error, never cut off."""
     rows = df.take(limit + 1)

@@ -90,13 +90,15 @@ def group_positions(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return counted.select(*map(column, df.columns), (F.col("_row_running") - 1).alias(name))
 
 
-def top_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], k: int) -> DataFrame:
-    """Each group's first ``k`` rows with their ``place`` from 1.
+def top_rows(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], k: int, name: str = "place"
+) -> DataFrame:
+    """Each group's first ``k`` rows with their place, from 1.
 
     For ``k`` up to 1,000 Spark applies the limit in every task before the shuffle, so a group's size doesn't matter.
     """
     ranking = Window.partitionBy(*map(column, keys)).orderBy(*map(column, order_by))
-    return df.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
+    return df.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= k)
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: str, keep: str = "first") -> DataFrame:
@@ -107,6 +109,11 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: str, keep: str = "first
     return kept.select(*map(column, keys), "_kept.*")
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows with the same key are identical. On wide rows this is cheaper than ``distinct``."""
+    return top_rows(df, [key], [key], 1, "_copy").drop("_copy")
+
+
 def number_copies(df: DataFrame, name: str = "copy_no", per_task: int = COPIES_PER_TASK) -> DataFrame:
     """The same rows, with identical ones numbered from 0 so that they can be told apart.
 

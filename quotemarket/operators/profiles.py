@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from quotemarket.functions.columns import column, constant
 from quotemarket.functions.numbers import uniform_draw
 from quotemarket.functions.text import class_code, number_ranges
-from quotemarket.operators.bounded import collect_settings, lookup_side
+from quotemarket.operators.bounded import collect_settings, lookup_side, on_all_cores
 from quotemarket.operators.joins import range_join, range_matches
 from quotemarket.operators.ordering import dedupe
 from quotemarket.operators.reshape import fan_out
@@ -185,7 +185,7 @@ def vary_profile(bases: DataFrame, plan: Sequence[Variation]) -> DataFrame:
         is_varied = F.col("varied").isin(*(entry.name for entry in plan if feature in entry.features))
         return F.when(is_varied, F.col("_change")[feature]).otherwise(column(feature))
 
-    variants = bases.select("*", F.inline(constant(changes, ArrayType(layout))))
+    variants = on_all_cores(bases).select("*", F.inline(constant(changes, ArrayType(layout))))
     return variants.withColumns({feature: value(feature) for feature in features}).drop("_change")
 
 

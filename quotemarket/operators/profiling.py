@@ -12,6 +12,7 @@ from quotemarket.market import PRICE_TOLERANCE
 from quotemarket.operators.bounded import lookup_side
 from quotemarket.operators.quantiles import cumulative_counts, exact_quantiles, quantiles_from_counts
 from quotemarket.operators.reshape import long_form
+from quotemarket.session import concurrently
 from quotemarket.sources.files import union_snapshots
 from quotemarket.sources.tables import small_table
 
@@ -74,10 +75,11 @@ def value_distribution(df: DataFrame, features: Sequence[str], bins: int = 40, m
     spark = df.sparkSession
     numbers = [feature for feature in numeric_columns(df) if feature in features]
     texts = [feature for feature in features if feature not in numbers]
-    outline = df.selectExpr(
-        *(f"array(double(min({quoted(name)})), double(max({quoted(name)}))) as {quoted(name)}" for name in numbers),
-        *(f"approx_count_distinct({quoted(name)}, 0.15) as {quoted(name)}" for name in texts),
-    ).first()
+    extremes = [f"array(double(min({name})), double(max({name}))) as {name}" for name in map(quoted, numbers)]
+    sketches = [f"approx_count_distinct({name}, 0.15) as {name}" for name in map(quoted, texts)]
+    # Sketches switch code generation off for their whole aggregate, so the extremes get one of their own.
+    found = concurrently(spark, (df.selectExpr(figures).first for figures in (extremes, sketches) if figures))
+    outline = {name: figure for row in found for name, figure in row.asDict().items()}
     texts = [name for name in texts if outline[name] <= 20 * max_categories]
 
     per_feature = Window.partitionBy("feature")

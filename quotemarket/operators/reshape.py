@@ -6,23 +6,29 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import ColumnLike, column
+from quotemarket.functions.columns import ColumnLike, column, quoted
 
 
-def fan_out(df: DataFrame, keep: Sequence[ColumnLike], variants: Iterable[Mapping[str, Column | Any]]) -> DataFrame:
-    """One row per input row and variant. A variant maps new column names to expressions or plain values."""
-    rows = [F.struct(*(F.lit(value).alias(name) for name, value in variant.items())) for variant in variants]
-    return df.select(*map(column, keep), F.inline(F.array(*rows)))
+def fan_out(df: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, Column | Any]]) -> DataFrame:
+    """One row per input row and variant. A variant maps new column names to expressions or plain values.
+
+    Built on ``unpivot``: with ``explode``, Spark's generated code would recompute the kept columns for every variant.
+    """
+    variants = list(variants)
+    values: dict[str, Column] = {}
+    for number, variant in enumerate(variants):
+        chosen = F.expr(f"_variant = {number}")
+        for name, value in variant.items():
+            values[name] = values[name].when(chosen, value) if name in values else F.when(chosen, value)
+    numbers = [F.expr(f"{number} as _variant_{number}") for number in range(len(variants))]
+    repeated = df.unpivot("*", numbers, "_variant_name", "_variant")
+    return repeated.select(*map(quoted, keep), *(value.alias(name) for name, value in values.items()))
 
 
 def long_form(
-    df: DataFrame,
-    keep: Sequence[ColumnLike],
-    columns: Mapping[str, ColumnLike] | Sequence[str],
-    label: str,
-    value: str,
+    df: DataFrame, keep: Sequence[str], columns: Mapping[str, ColumnLike] | Sequence[str], label: str, value: str
 ) -> DataFrame:
     """One row per input row and non-null column: its ``value``, and as ``label`` its name or its key in a mapping."""
     sources = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     values = [column(source).alias(name) for name, source in sources.items()]
-    return df.unpivot([column(kept) for kept in keep], values, label, value).where(column(value).isNotNull())
+    return df.unpivot(list(map(quoted, keep)), values, label, value).where(column(value).isNotNull())

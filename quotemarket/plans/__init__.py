@@ -4,8 +4,24 @@ A job that stores something also takes an ``output_dir``; without one it writes
 ``spark.checkpoint.dir``. Beside the jobs lie SQL files that state their results independently, for DuckDB.
 """
 
+import inspect
+import pkgutil
 import re
-from importlib import resources
+from collections.abc import Callable
+from importlib import import_module, resources
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name."""
+    areas = [import_module(f"{__name__}.{area.name}.jobs") for area in pkgutil.iter_modules(__path__) if area.ispkg]
+    return {
+        name: job
+        for area in areas
+        for name, job in inspect.getmembers(area, inspect.isfunction)
+        if job.__module__ == area.__name__ and not name.startswith("_")
+    }
 
 
 def sql_text(name: str) -> str:

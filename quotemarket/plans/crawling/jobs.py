@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemarket.datasets.casco import DEDUCTIBLE
@@ -35,18 +35,6 @@ FORM_TEMPLATE = (
 )
 
 
-def what_if_strata() -> dict[str, tuple[Column, int]]:
-    """The customer segments of a what-if book, and how many quotes each should bring."""
-    return {
-        "novice": (F.col("driver_experience").between(0, 1), 500),
-        "new_car": (F.col("vehicle_age") < 2, 500),
-        "young": (F.col("contractor_age").between(17, 18), 500),
-        "senior": (F.col("contractor_age").between(70, 90), 500),
-        "capital": (F.col("county").contains("Velmora"), 500),
-        "general": (F.col("licence_at_age") == 18, 50_000),
-    }
-
-
 def sample_crawl_profiles(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +120,8 @@ def match_catalogue_vehicle(spark: SparkSession, data_dir: str, seed: str = "veh
 
 def stratified_extract(spark: SparkSession, data_dir: str, seed: str = "what-if") -> DataFrame:
     """A what-if book of site offers that has enough of every rare customer segment, each quote at most once."""
-    drawn = sampling.stratified_extract(inputs.site_dataset(spark, data_dir).rows, "id_case", what_if_strata(), seed)
+    offers = inputs.site_dataset(spark, data_dir).rows
+    drawn = sampling.stratified_extract(offers, "id_case", inputs.what_if_strata(), seed)
     return drawn.withColumn("data_source", F.lit("extract"))
 
 

@@ -15,6 +15,7 @@ from quotemarket.functions.columns import column
 from quotemarket.functions.prices import offer_count, rank1_price
 from quotemarket.functions.text import parse_number
 from quotemarket.market import AS_OF, price_columns
+from quotemarket.operators.bounded import on_all_cores
 from quotemarket.operators.geography import postal_dimension
 from quotemarket.operators.reshape import fan_out
 from quotemarket.operators.validation import load_form, route_by_validity, validate_json
@@ -144,7 +145,7 @@ def validate_requests(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, form_path: str | None = None
 ) -> DataFrame:
     """Check every price request against the form; store the valid ones typed and quarantine the others."""
-    checked = validate_json(load_table(spark, data_dir, "quote_requests"), load_form(form_path))
+    checked = validate_json(on_all_cores(load_table(spark, data_dir, "quote_requests")), load_form(form_path))
     path = f"{output_folder(spark, 'requests', output_dir)}/requests.parquet"
     requests = stored(route_by_validity(checked, ["request_id", "received_at"]), path, ["status"])
     return requests.select("request_id", "valid", "violations")

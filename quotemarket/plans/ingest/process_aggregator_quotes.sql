@@ -13,8 +13,9 @@ select unique_id, contractor_age, driver_experience, vehicle_age, time_delta,
     vehicle_maker || if(contains(vehicle_maker, '[') or contains(vehicle_maker, ']'), '-', '') as vehicle_maker,
     density, vehicle_weight_max / vehicle_power as weight_to_power,
     a.factor as age_factor, v.factor as vehicle_age_factor,
-    ln(if(least_price > 1, if(isnan(arvix_price), null, arvix_price), null)) as log_arvix_price,
-    ln(if(least_isolated > 1, if(isnan(arvix_isolated_price), null, arvix_isolated_price), null)) as log_arvix_isolated_price
+    ln(if(least_price > 1 and not isnan(arvix_price), arvix_price, null)) as log_arvix_price,
+    ln(if(least_isolated > 1 and not isnan(arvix_isolated_price), arvix_isolated_price, null))
+        as log_arvix_isolated_price
 from taken
 left join factors a on a.title = 'Contractor age factor' and a.lo = contractor_age
 left join factors v on v.title = 'Vehicle age factor' and v.lo = vehicle_age

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemarket.datasets import liability
 from quotemarket.datasets.roles import Dataset
 from quotemarket.market import AS_OF, price_columns
 from quotemarket.operators import predictions
+from quotemarket.operators.bounded import on_all_cores
 from quotemarket.operators.form_features import with_form_features
 from quotemarket.operators.loadings import parse_factors
 from quotemarket.sources.tables import Tables, load_table
@@ -17,7 +18,7 @@ from quotemarket.sources.tables import Tables, load_table
 def offers_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site offer, repeats included, with the features of its form."""
     tables = Tables(spark, data_dir)
-    return with_form_features(tables["site_offers"], tables["postal_areas"], AS_OF)
+    return with_form_features(on_all_cores(tables["site_offers"]), tables["postal_areas"], AS_OF)
 
 
 def site_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -59,3 +60,15 @@ def presence_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored presence score beside whether the insurer did offer."""
     tables, targets = Tables(spark, data_dir), list(price_columns().values())
     return predictions.presence_cases(tables["stored_predictions"], tables["crawl_quotes"], targets)
+
+
+def what_if_strata() -> dict[str, tuple[Column, int]]:
+    """The customer segments of a what-if book, and how many quotes each should bring."""
+    return {
+        "novice": (F.col("driver_experience").between(0, 1), 500),
+        "new_car": (F.col("vehicle_age") < 2, 500),
+        "young": (F.col("contractor_age").between(17, 18), 500),
+        "senior": (F.col("contractor_age").between(70, 90), 500),
+        "capital": (F.col("county").contains("Velmora"), 500),
+        "general": (F.col("licence_at_age") == 18, 50_000),
+    }

@@ -24,7 +24,7 @@ def _points(spark: SparkSession, data_dir: str, features: Sequence[str], last_of
 
 
 def price_brackets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Competitors' tariff brackets: the ages, powers or postal codes that share a price. Stored by insurer and feature."""
+    """Tariff brackets: the ages, powers or postal codes that share a price. Stored by insurer and feature."""
     brackets = sweeps.price_brackets(_points(spark, data_dir, WHOLE_NUMBER_SWEEPS, last_offer=True), INSURERS)
     path = f"{output_folder(spark, 'brackets', output_dir)}/brackets.parquet"
     return stored(brackets, path, ["insurer", "varied_feature"])

@@ -11,7 +11,7 @@ from quotemarket.functions.columns import column
 from quotemarket.market import TRAINING_END, price_columns
 from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
-from quotemarket.models.config import ERROR_MODEL, VALIDATION_SHARE, ModelConfig
+from quotemarket.models.config import ERROR_MODEL, FOLDS, VALIDATION_SHARE, ModelConfig
 from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.market_model import Examples
 from quotemarket.models.scoring import Market, train_market_models
@@ -19,6 +19,7 @@ from quotemarket.models.store import ModelStore
 from quotemarket.models.training import LABEL
 from quotemarket.operators.cleaning import any_negative
 from quotemarket.operators.form_features import CLAIMS, FORM_FEATURES
+from quotemarket.operators.ordering import drop_copies
 from quotemarket.operators.predictions import OFFER_CUT, error_labels
 from quotemarket.operators.reshape import fan_out
 from quotemarket.operators.sampling import held_out
@@ -32,6 +33,7 @@ logger = logging.getLogger(__name__)
 
 # Models of site offers learn from the quote form alone.
 FORM_MODEL = ModelConfig("form_features", include=FORM_FEATURES)
+TUNED_MODEL = replace(FORM_MODEL, name="tuned", search_folds=FOLDS)
 MONOTONE_MODEL = replace(FORM_MODEL, name="monotone_claims", monotone={CLAIMS: 1})
 ADDITIVE_MODEL = replace(FORM_MODEL, name="additive", multiplicative=False)
 
@@ -51,7 +53,7 @@ def _priced_offers(spark: SparkSession, data_dir: str, target: str, config: Mode
     dataset = inputs.site_dataset(spark, data_dir).load_features(target)
     features = config.select_features(dataset.roles.model)
     rows = dataset.rows.withColumnRenamed(target, LABEL)
-    return training.distinct_quotes(rows, ["id_case", LABEL, *features]), features
+    return training.distinct_quotes(rows, "id_case", [LABEL, *features]), features
 
 
 def train_price_model(
@@ -106,9 +108,9 @@ def tune_price_model(
     extra_trials: int = 1,
 ) -> DataFrame:
     """Search a price model's settings, resume the search from the stored trials, and save the best model."""
-    store = _store(spark, output_folder(spark, "training", output_dir), FORM_MODEL)
-    rows, features = _priced_offers(spark, data_dir, target, FORM_MODEL)
-    examples = training.folded_examples(rows, "id_case", features, FORM_MODEL)
+    store = _store(spark, output_folder(spark, "training", output_dir), TUNED_MODEL)
+    rows, features = _priced_offers(spark, data_dir, target, TUNED_MODEL)
+    examples = training.folded_examples(rows, "id_case", features, TUNED_MODEL)
     searched = examples.where(~held_out("id_case", VALIDATION_SHARE))
     search.tune_model(searched, LABEL, store.trials(target, "price"), trials)
     finished = search.tune_model(searched, LABEL, store.trials(target, "price"), trials + extra_trials)
@@ -130,7 +132,7 @@ def predict_competitor_prices(spark: SparkSession, data_dir: str, output_dir: st
     is_early = (F.col("crawling_date") < TRAINING_END).eqNullSafe(True)
     train_market_models(offers.where(is_early), "id_case", FORM_FEATURES, targets, FORM_MODEL, store, factors)
 
-    later = offers.where(~is_early).select("id_case", *FORM_FEATURES).distinct()
+    later = drop_copies(offers.where(~is_early).select("id_case", *FORM_FEATURES), "id_case")
     scored = Market.load(spark, store, targets, later.columns).predict(later, factors)
     scored = checkpoint(scored.drop(*FORM_FEATURES)).withColumn("kept", ~any_negative(targets))
     write_table(scored.where("kept").select("id_case", *targets), f"{folder}/predicted_prices.parquet")
@@ -180,20 +182,21 @@ def feature_importance(spark: SparkSession, data_dir: str, target: str = "arvix_
         "vehicle_maker", "vehicle_fuel_type", "vehicle_parking_place",
     ]
     offers = load_table(spark, data_dir, "site_offers").where("contractor_birth_date is not null")
-    rows = training.distinct_quotes(offers.where(column(target).isNotNull()), ["id_case", target, *features])
+    rows = training.distinct_quotes(offers.where(column(target).isNotNull()), "id_case", [target, *features])
     return explain.importance_rollup(explain.input_importances(rows, features, target, FORM_MODEL.tree_params()))
 
 
 def _attributions(spark: SparkSession, data_dir: str, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
     store = _store(spark, folder, ADDITIVE_MODEL)
-    rows, features = _priced_offers(spark, data_dir, target, ADDITIVE_MODEL)
-    coder = FeatureCoder.fit(rows, features, ADDITIVE_MODEL.max_categories)
-    model = Examples.encode(rows, coder, ADDITIVE_MODEL, [LABEL]).fit(LABEL)
+    features = list(FORM_FEATURES)
+    quotes = training.distinct_quotes(inputs.site_dataset(spark, data_dir).rows, "id_case", [target, *features])
+    coder = FeatureCoder.fit(quotes, features, ADDITIVE_MODEL.max_categories)
+    examples = Examples.encode(quotes, coder, ADDITIVE_MODEL, ["id_case", target])
+    model = examples.fit(target)
     store.save(target, "price", model)
 
     nodes = store.tree_nodes(target, "price").collect() if model.trees else []
-    quotes = inputs.site_dataset(spark, data_dir).rows.select("id_case", *features).distinct()
-    parts = shapley.attributions(model, nodes, checkpoint(coder.encode(quotes).drop(*features)), "id_case")
+    parts = shapley.attributions(model, nodes, examples.rows, "id_case")
     parts = stored(parts.withColumnRenamed("score", "prediction"), f"{folder}/attributions.parquet")
     return parts, stored(shapley.attribution_summary(parts, features), f"{folder}/attribution_summary.parquet")
 
