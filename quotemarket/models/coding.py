@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from quotemarket.functions.columns import constant, quoted
+from quotemarket.functions.columns import ColumnLike, column, constant, quoted
 from quotemarket.operators.ordering import top_rows
 from quotemarket.operators.profiling import value_rows
 from quotemarket.operators.quantiles import exact_quantiles
@@ -96,9 +96,9 @@ class FeatureCoder:
         levels = F.expr(f"transform(array({', '.join([*bins, *places])}), level -> coalesce(int(level), 0))")
         return binned.withColumn(LEVELS, levels).drop("_known", *numbers, *bins)
 
-    def vector(self, hidden: Sequence[str] = ()) -> Column:
+    def vector(self, levels: ColumnLike = LEVELS, hidden: Sequence[str] = ()) -> Column:
         """The levels as the trees' input. ``hidden`` features are constant, so that no tree splits on them."""
-        levels = F.col(LEVELS)
+        levels = column(levels)
         if hidden:
             shown = constant([int(name not in hidden) for name in self.features], "array<int>")
             levels = F.zip_with(levels, shown, lambda level, factor: level * factor)

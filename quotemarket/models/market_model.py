@@ -31,6 +31,7 @@ CHANCE_BOUNDS = (0.005, 0.995)
 _ROWS_PER_TASK = 50_000
 _ROWS_FOR_TREES = 200
 
+RATING = "_rating"
 _INDICATORS = "_indicators"
 _TREE_SCORE = "_tree_score"
 
@@ -74,6 +75,21 @@ class MarketModel:
         """Add the prediction to rows that this model's coder has encoded."""
         return _predict_coded(coded, self.coder, {name: self})
 
+    def predict_changed(self, rated: DataFrame, slot: str, level: str, name: str = "prediction") -> DataFrame:
+        """Add the prediction if the feature in ``slot`` had ``level``, both given as SQL.
+
+        The coded rows carry their own ``rating`` as ``RATING``, of which only one factor has to be exchanged.
+        """
+        table = constant(self.factors, "array<array<double>>")[F.expr(slot)]
+        score = F.col(RATING) + (table[F.expr(level)] - table[F.expr(f"{LEVELS}[{slot}]")])
+        rows = rated
+        if self.trees is not None:
+            before, after = f"slice({LEVELS}, 1, {slot})", f"slice({LEVELS}, {slot} + 2, {len(self.factors)})"
+            changed = F.expr(f"concat({before}, array({level}), {after})")
+            rows = self.trees.transform(rated.select("*", self.coder.vector(changed)))
+            score += F.col(_TREE_SCORE)
+        return rows.select(*map(quoted, rated.columns), self.from_score(score).alias(name))
+
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is never null. Works on streams."""
         return predict_all(df, {name: self})

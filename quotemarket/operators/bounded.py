@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from quotemarket.sources.workspace import checkpoint
+
 BROADCAST_BYTES = 16 * 2**20
 BROADCAST_ROWS = 500_000
 SETTINGS_ROWS = 100_000
@@ -18,14 +20,19 @@ def estimated_bytes(df: DataFrame) -> int:
 def lookup_side(df: DataFrame, rows: int | None = None, size: int | None = None) -> DataFrame:
     """Prepare the side of a join that is looked up: broadcast it if it is small, otherwise shuffle it.
 
-    A known bound on ``rows`` or on the ``size`` in bytes replaces the optimizer's estimate. A large side gets a
-    shuffle of its own, without which adaptive execution could not split a hot key of the other side.
+    A known bound on its narrow ``rows`` or on its ``size`` in bytes replaces the optimizer's estimate. Where neither
+    proves it small, it is checkpointed and measured. A side that really is large is then shuffled afresh, which is
+    what lets adaptive execution split a hot key of the other side.
     """
     if rows is not None:
-        small = rows <= BROADCAST_ROWS
+        proven_small = rows <= BROADCAST_ROWS
     else:
-        small = (estimated_bytes(df) if size is None else size) <= BROADCAST_BYTES
-    return F.broadcast(df) if small else df.hint("rebalance")
+        proven_small = (estimated_bytes(df) if size is None else size) <= BROADCAST_BYTES
+    if proven_small:
+        return F.broadcast(df)
+    side = checkpoint(df)
+    measured = side.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
+    return F.broadcast(side) if measured <= BROADCAST_BYTES else side.hint("merge")
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:

@@ -54,10 +54,11 @@ def running_totals(
         "total": within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     sums = {f"{weight}_{kind}": F.sum(weight).over(frame) for weight in weights for kind, frame in frames.items()}
-    local = sliced.withColumns(sums)
-    if slices <= 1:
-        return local.drop(_SLICE, "_whole")
+    if slices == 1:
+        # Adaptive execution found the rows small enough for one slice. Saying so spares the window its shuffle.
+        return sliced.coalesce(slices).withColumns(sums).drop(_SLICE, "_whole")
 
+    local = sliced.repartitionById(max(slices, 1), _SLICE).withColumns(sums)
     carried = lookup_side(_sums_of_other_slices(sliced, group, weights), rows=2 * slices)
     same_part = F.expr(" and ".join(f"own.{key} <=> carried.{key}" for key in [_SLICE, *group]))
     return local.alias("own").join(carried.alias("carried"), same_part, "left").selectExpr(

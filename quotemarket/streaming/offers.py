@@ -12,14 +12,14 @@ from quotemarket.operators.market_views import rank_counts, rank_distribution
 from quotemarket.operators.pricing import Package, final_price, floor_price, kernel_price
 from quotemarket.sources.generations import Generations
 from quotemarket.sources.tables import small_table
-from quotemarket.streaming.runtime import start
+from quotemarket.streaming.runtime import first_deliveries, start
 
 _COUNTS_SCHEMA = "crawl_month string, price_rank int, insurer string, quotes bigint"
 
 
 def base_prices(offers: DataFrame, package: Package) -> DataFrame:
     """Per quote, our price before risk adjustments and the competitors that it follows."""
-    steps = offers.dropDuplicates(["id_case"]).select(
+    steps = first_deliveries(offers, "id_case").select(
         "id_case",
         cheapest_insurers(package.kernel_prices, package.top_k).alias("kernel_insurers"),
         kernel_price(package).alias("kernel_price"),
@@ -36,7 +36,7 @@ def track_monthly_ranks(
     Every batch publishes all counts anew, a few dozen per month, so a batch that is repeated adds nothing twice.
     """
     month = F.coalesce(normalise_date("crawling_date", ".", "yyyy-MM"), F.lit("unknown"))
-    counts = rank_counts(offers.dropDuplicates(["id_case"]).withColumn("crawl_month", month), prices, ["crawl_month"])
+    counts = rank_counts(first_deliveries(offers, "id_case").withColumn("crawl_month", month), prices, ["crawl_month"])
     published = Generations(offers.sparkSession, f"{folder}/counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,12 @@
 """Feeding a stored table to a stream, and running a stream so that it can be stopped and resumed."""
 
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,9 +23,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# The most files in one batch. It also bounds the copies of one id that a task can receive at once.
 MAX_FILES_PER_BATCH = 2000
 
+_starting = threading.Lock()
+
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that are in a folder or arrive there, as a stream with null in place of NaN."""
@@ -49,17 +53,36 @@ def replay(
     return read_stream(spark, path, schema, per_batch).select(*columns)
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row the first time that its key arrives.
+
+    A stream's ``dropDuplicates`` would shuffle all copies of a key to one task, so every task first drops the copies
+    within what it reads.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so ours are needed only that long. The user's win."""
-    ours = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in ours:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition is a state store of its own, and Spark's default number is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    with _starting:
+        ours = [name for name in settings if spark.conf.get(name, None) is None]
         for name in ours:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in ours:
+                spark.conf.unset(name)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
@@ -69,7 +92,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_on_disk(spark):
+    with _state_settings(spark):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
