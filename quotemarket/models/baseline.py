@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemarket.functions.columns import column, constant
 from quotemarket.functions.numbers import edges_below
-from quotemarket.operators.ordering import top_rows
+from quotemarket.operators.ordering import ranking
 from quotemarket.operators.profiling import describe_features, numeric_columns
 from quotemarket.operators.reshape import fan_out
 
@@ -52,5 +52,5 @@ def one_rule_baseline(rows: DataFrame, features: Sequence[str], is_test: Column
         F.expr("1 - try_divide(sum(least(yes, no)), sum(yes + no)) as accuracy"),
         F.expr("try_divide(sum(if(yes > no, test_yes, test_no)), sum(test_yes + test_no)) as test_accuracy"),
     )
-    ranked = top_rows(rules, [], ["errors", "listed"], len(features))
+    ranked = ranking(rules, ["errors", "listed"], len(features))
     return ranked.selectExpr("feature", "groups", "errors", "accuracy", "place = 1 as chosen", "test_accuracy")

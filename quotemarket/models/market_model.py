@@ -31,6 +31,9 @@ CHANCE_BOUNDS = (0.005, 0.995)
 _ROWS_PER_TASK = 50_000
 _ROWS_FOR_TREES = 200
 
+# Labels beyond this cannot be squared and are no prices.
+_LARGEST_LABEL = 1e100
+
 RATING = "_rating"
 _INDICATORS = "_indicators"
 _TREE_SCORE = "_tree_score"
@@ -159,7 +162,7 @@ class Examples:
         return replace(self, rows=self.rows.where(condition))
 
     def _labelled(self, label: str, scale: str) -> DataFrame:
-        return self.rows.withColumn("_label", _scaled(label, scale)).where("abs(_label) < double('inf')")
+        return self.rows.withColumn("_label", _scaled(label, scale)).where(F.abs("_label") < _LARGEST_LABEL)
 
     def fit_rating(self, label: str) -> MarketModel:
         """The rating table for a label. Rows without the label are ignored; without any, the model is constant."""

@@ -6,6 +6,7 @@ span many tasks, and only one total per slice is passed between them.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +103,12 @@ def top_rows(
     return df.withColumn(name, F.row_number().over(ranking)).where(F.col(name) <= k)
 
 
+def ranking(df: DataFrame, order_by: Sequence[ColumnLike], k: int) -> DataFrame:
+    """The first ``k`` rows of a short report, such as one on features, computed now and given a ``place`` from 1."""
+    first = df.orderBy(*map(column, order_by)).limit(k).toArrow()
+    return df.sparkSession.createDataFrame(first.append_column("place", pa.array(range(1, len(first) + 1), pa.int32())))
+
+
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: str, keep: str = "first") -> DataFrame:
     """The row with the lowest (``keep="first"``) or highest (``"last"``) ``order_by`` for each key."""
     pick = {"first": F.min_by, "last": F.max_by}[keep]

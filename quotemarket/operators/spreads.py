@@ -91,7 +91,7 @@ def closest_trim_pairs(catalogue: DataFrame, powers: range) -> DataFrame:
     """
     model = ["kw", "car_make", "car_model"]
     trims = catalogue.dropna(subset=["car_model", "kw", "car_value"])
-    roles = ({"kw": F.col("kw") - step, "stronger": bool(step)} for step in (0, powers.step))
+    roles = ({"kw": F.try_subtract("kw", F.lit(step)), "stronger": bool(step)} for step in (0, powers.step))
     sides = fan_out(trims, ["car_make", "car_model", "car_value", "car_trim_id"], roles)
     levels = sides.where(F.col("kw").isin(*powers)).groupBy(*model, "car_value").agg(
         F.expr("min(if(stronger, null, car_trim_id)) as weak"), F.expr("min(if(stronger, car_trim_id, null)) as strong")

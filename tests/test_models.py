@@ -133,6 +133,13 @@ def test_partial_dependence_equals_overwriting_the_column(quotes, examples, mode
     assert curves["importance"]["age", "18"] == pytest.approx(curves["mean_prediction"]["age"].std(ddof=0))
 
 
+def test_every_category_and_null_is_an_input_of_its_feature(spark):
+    rows = [(fuel, None, 100.0 + 50 * (fuel == "")) for fuel in ("", "gas", "Gas", None)] * 30
+    df = small_table(spark, rows, "fuel string, kw int, price double")
+    ranked = explain.importance_rollup(explain.input_importances(df, ["fuel", "kw"], "price", PARAMS))
+    assert ranked.collect() == [("fuel", 4, 1.0, 1), ("kw", 1, 0.0, 2)]
+
+
 def test_attributions_are_the_shapley_values_over_all_feature_orders(examples, model, store):
     nodes = store.tree_nodes("a(x/y)_price", "price").collect()
     leaves = list(shapley.tree_leaves(model, nodes))
