@@ -21,6 +21,7 @@ from quotemarket.market import AS_OF
 from quotemarket.models import training
 from quotemarket.models.config import ModelConfig
 from quotemarket.models.leaderboard import Leaderboard
+from quotemarket.models.report import report_saved_model
 from quotemarket.models.scoring import Market
 from quotemarket.models.store import ModelStore
 from quotemarket.operators.cleaning import drop_negative_predictions
@@ -28,6 +29,7 @@ from quotemarket.plans import all_jobs
 from quotemarket.session import build_session
 from quotemarket.sources.factor_files import read_factors
 from quotemarket.sources.files import write_table
+from quotemarket.sources.reports import ReportStore
 from quotemarket.sources.tables import Tables
 
 Options = argparse.Namespace
@@ -56,6 +58,7 @@ def _process(spark: SparkSession, options: Options) -> None:
         options.benchmark,
         options.encoding,
         options.as_of,
+        options.description,
     )
     print(f"{status}: {entry.name}, {entry.num_rows} rows")
 
@@ -99,6 +102,13 @@ def _train(spark: SparkSession, options: Options) -> None:
     print(json.dumps(trained.report, indent=1))
 
 
+def _report(spark: SparkSession, options: Options) -> None:
+    dataset = Registry(spark, options.project).load(options.dataset)
+    store = _model_store(spark, options, options.dataset)
+    tables = report_saved_model(dataset, options.target, options.kind, store, ReportStore(spark, options.output_dir))
+    print(f"Published {', '.join(tables)} in {options.output_dir}")
+
+
 def _predict(spark: SparkSession, options: Options) -> None:
     registry = Registry(spark, options.project)
     dataset, store = registry.load(options.dataset), _model_store(spark, options, options.trained_on)
@@ -142,13 +152,17 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--benchmark", action="store_true", help="never to be trained on")
     process.add_argument("--encoding", choices=ENCODINGS, default=ENCODINGS[0])
     process.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="the valuation day")
+    process.add_argument("--description", help="a note to keep in the registry")
 
     add_names(command("merge", _merge, "Merge datasets into a new version.", "--project", "--service"))
     command("remove", _remove, "Take a dataset out of the registry.", "--project", "--dataset")
     command("datasets", _datasets, "List the registered datasets.", "--project")
 
-    train = command("train", _train, "Train a model of one target.", "--project", "--dataset", "--target")
-    train.add_argument("--kind", choices=("price", "presence", "error"), default="price")
+    one_model = ("--project", "--dataset", "--target")
+    train = command("train", _train, "Train a model of one target.", *one_model)
+    report = command("report", _report, "Publish a saved model's report tables.", *one_model, "--output-dir")
+    for sub in (train, report):
+        sub.add_argument("--kind", choices=("price", "presence", "error"), default="price")
 
     predict = command(
         "predict", _predict, "Predict competitors' prices.", "--project", "--dataset", "--trained-on", "--result"
@@ -156,8 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("--target", help="one model instead of all")
     predict.add_argument("--presence", action="store_true", help="blank prices where an offer is unlikely")
 
-    for sub in (train, predict):
+    for sub in (train, report, predict):
         sub.add_argument("--config", help="a JSON file with the fields of a model configuration")
+    for sub in (train, predict):
         sub.add_argument("--factors", help="the loading factors, as a factor file or table")
     return parser
 

@@ -1,7 +1,7 @@
 """From named raw deliveries to a registered dataset."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +58,13 @@ def process_deliveries(
     benchmark: bool = False,
     encoding: str = "categorical",
     as_of: date = AS_OF,
+    description: str | None = None,
 ) -> Outcome:
     """Read the named deliveries of ``raw_dir``, process them as ``source`` and register the result once."""
     if source not in SOURCES:
         raise ValueError(f"Unknown source {source!r}; expected one of {', '.join(SOURCES)}")
     names = delivery_names(spark, names, names_file)
     raw = read_deliveries(spark, raw_dir, names, SOURCES[source].schema)
-    return registry.register(SOURCES[source].process(raw, tables, as_of), service, source, names, benchmark, encoding)
+    dataset = SOURCES[source].process(raw, tables, as_of)
+    dataset = replace(dataset, notes={**dataset.notes, "description": description, "as_of": as_of.isoformat()})
+    return registry.register(dataset, service, source, names, benchmark, encoding)

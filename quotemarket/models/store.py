@@ -7,7 +7,7 @@ from typing import Any
 from urllib.parse import quote
 
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import TreeParams
@@ -40,6 +40,10 @@ class ModelStore:
     def has(self, target: str, kind: str) -> bool:
         return self._versions(target, kind).current() is not None
 
+    def version(self, target: str, kind: str) -> int:
+        """The number of the model's current version, from 1."""
+        return int(self._current(target, kind)[0].rpartition("/")[2])
+
     def trials(self, target: str, kind: str) -> TrialLog:
         return TrialLog(self._spark, f"{self._home(target, kind)}/trials")
 
@@ -77,6 +81,7 @@ class ModelStore:
         """The out-of-fold predictions of the model's training."""
         return self._spark.read.parquet(f"{self._current(target, kind)[0]}/predictions")
 
-    def tree_nodes(self, target: str, kind: str) -> DataFrame:
-        """The nodes of the model's trees as MLlib stores them."""
-        return self._spark.read.parquet(f"{self._current(target, kind)[0]}/trees/data")
+    def tree_nodes(self, target: str, kind: str) -> list[Row]:
+        """The nodes of the model's trees as MLlib stores them. Their number depends on the tree settings alone."""
+        path = f"{self._current(target, kind)[0]}/trees/data"
+        return self._spark.read.parquet(path).collect() if self._storage.exists(path) else []

@@ -147,8 +147,8 @@ def train_error_model(
     return _train(rows, key, features, config, store, (target, "error"), keep=["abs_error"])
 
 
-def stored_pairs(dataset: Dataset, target: str, store: ModelStore) -> DataFrame:
-    """A saved price model's out-of-fold pairs with the features of their quotes."""
+def stored_pairs(dataset: Dataset, target: str, store: ModelStore, kind: str = "price") -> DataFrame:
+    """A saved model's out-of-fold pairs with the features of their quotes."""
     roles = dataset.roles.for_target(target)
     features = drop_copies(dataset.rows.select(*map(quoted, [roles.key, *roles.model])), roles.key)
-    return store.predictions(target, "price").withColumnRenamed(LABEL, "actual").join(features, roles.key)
+    return store.predictions(target, kind).withColumnRenamed(LABEL, "actual").join(features, roles.key)

@@ -46,6 +46,7 @@ def error_metrics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
         mse=f"avg({_ERROR} * {_ERROR})",
         rmse=f"sqrt(avg({_ERROR} * {_ERROR}))",
         mae_percent=f"try_divide(100 * avg(abs({_ERROR})), avg(actual))",
+        mse_percent=f"try_divide(100 * avg({_ERROR} * {_ERROR}), avg(actual))",
         mape=f"avg(abs({_RELATIVE}))",
         mape_std=f"stddev_samp(abs({_RELATIVE}))",
     )

@@ -1,7 +1,6 @@
 """Judging models by their stored out-of-fold predictions. Every job covers all runs in one pass."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from quotemarket.functions.prices import rank1_price
 from quotemarket.market import price_columns
 from quotemarket.models.leaderboard import Leaderboard, run_errors
+from quotemarket.models.report import RUN, chance_tables, price_tables
 from quotemarket.operators import classification_metrics as classification
 from quotemarket.operators import market_views, predictions
 from quotemarket.operators import regression_metrics as regression
 from quotemarket.operators.bounded import collect_settings
-from quotemarket.operators.profiling import describe_features
 from quotemarket.plans import inputs
 from quotemarket.sources.files import stored
 from quotemarket.sources.reports import ReportStore, load_predictions, save_predictions
@@ -30,8 +29,6 @@ NUMERIC_FEATURES = ("contractor_age", "vehicle_age", "vehicle_power", "vehicle_v
 CATEGORICAL_FEATURES = ("vehicle_maker", "vehicle_model", "vehicle_fuel_type", "bonus_malus_current")
 PROFILE_FEATURES = ("contractor_age", "vehicle_maker", "vehicle_value")
 
-RUN = ["run_id"]
-
 
 def _of_version(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
     return load_table(spark, data_dir, "stored_predictions").where(F.col("data_version") == version)
@@ -69,30 +66,16 @@ def regression_report(spark: SparkSession, data_dir: str, output_dir: str | None
     features = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
     pairs = inputs.price_pairs(spark, data_dir, features)
     pairs = checkpoint(pairs.select("run_id", "id_case", "actual", "prediction", *features))
-    tables = {
-        "data_overview": partial(describe_features, pairs, ["actual", "prediction", *NUMERIC_FEATURES], RUN),
-        "error_overview": partial(regression.error_metrics, pairs, RUN),
-        "error_quantiles": partial(regression.error_quantiles, pairs, RUN),
-        "error_histogram": partial(regression.error_histogram, pairs, RUN),
-        "largest_errors": partial(regression.largest_errors, pairs, RUN, "id_case"),
-        "errors_by_quantile": partial(regression.calibration_numeric, pairs, RUN, NUMERIC_FEATURES),
-        "errors_by_category": partial(regression.calibration_category, pairs, RUN, CATEGORICAL_FEATURES),
-    }
+    tables = price_tables(pairs, "id_case", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     report = ReportStore(spark, output_folder(spark, "reports", output_dir)).publish(_run_ids(pairs), tables)
-    return report["error_overview"].drop("mape_std")
+    return report["error_overview"].drop("mse_percent", "mape_std")
 
 
 def classification_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every presence model's report tables, and return its metrics."""
     levels = classification.score_levels(inputs.presence_cases(spark, data_dir), RUN)
-    metrics = checkpoint(classification.binary_metrics(levels, RUN))
-    tables = {
-        "metrics": lambda: metrics,
-        "confusion_matrix": partial(classification.confusion_matrix, metrics, RUN),
-        "roc_curve": partial(classification.roc_curve, levels, RUN),
-        "score_distribution": partial(classification.score_distribution, levels, RUN),
-    }
-    return ReportStore(spark, output_folder(spark, "reports", output_dir)).publish(_run_ids(metrics), tables)["metrics"]
+    reports = ReportStore(spark, output_folder(spark, "reports", output_dir))
+    return reports.publish(_run_ids(levels), chance_tables(levels))["metrics"]
 
 
 def update_error_leaderboard(

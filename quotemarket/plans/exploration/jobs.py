@@ -8,8 +8,8 @@ from quotemarket.functions.prices import rank1_price
 from quotemarket.market import AS_OF, price_columns
 from quotemarket.operators import profiling
 from quotemarket.operators.bounded import lookup_side
-from quotemarket.operators.cleaning import target_columns
-from quotemarket.operators.joins import value_overlap
+from quotemarket.operators.cleaning import coerce_types, target_columns
+from quotemarket.operators.joins import missing_keys, value_overlap
 from quotemarket.operators.neighbours import similar_rows
 from quotemarket.operators.spreads import first_and_last
 from quotemarket.plans import inputs
@@ -58,6 +58,13 @@ def trim_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_overlap(crawled, bought, ["trim_text"]).toDF("trim_text", "crawled", "bought")
 
 
+def unmatched_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postal codes that only crawled profiles or only real customers have, with their rows on either side."""
+    tables = Tables(spark, data_dir)
+    customers = coerce_types(tables["broker_quotes"], {"postal_code": "int"})
+    return missing_keys(tables["crawl_quotes"], customers, ["postal_code"]).toDF("postal_code", "crawled", "customers")
+
+
 def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sampled profile's most similar other profile, found exactly, and how much more arvix asks of that one."""
     profiles = inputs.sampled_profiles(spark, data_dir)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from quotemarket.datasets.liability import outlier_segments, plausibility_rules
 from quotemarket.functions.columns import column, constant
+from quotemarket.functions.numbers import percent
 from quotemarket.market import AS_OF, INSURERS, TRAINING_END
 from quotemarket.models.config import FOLDS, VALIDATION_SHARE
 from quotemarket.operators import cleaning, encoding, profiling, sampling, tariffs
-from quotemarket.operators.reshape import fan_out
+from quotemarket.operators.reshape import fan_out, long_form
+from quotemarket.operators.validation import load_form, validate_rows
 from quotemarket.session import concurrently
 from quotemarket.sources.files import stored
 from quotemarket.sources.storage import Storage
@@ -65,6 +67,27 @@ def encode_categories(spark: SparkSession, data_dir: str, output_dir: str | None
     return encoding.ordinal_encode(offers, categories, codes).select("id_case", known_maker, *codes.values())
 
 
+def unseen_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the newer offers have a category that the training period never saw, a sign to train again."""
+    features = ["vehicle_maker", "vehicle_model", "vehicle_fuel_type", "contractor_postal_code"]
+    offers = load_table(spark, data_dir, "site_offers")
+    categories = encoding.category_table(offers.where(F.col("crawling_date") < TRAINING_END), features)
+    newer = offers.where(F.col("crawling_date") >= TRAINING_END)
+    newer = newer.withColumns({f"had_{name}": F.col(name).isNotNull() for name in features})
+    counts = encoding.align_categories(newer, categories, features).selectExpr(
+        *(f"struct(count_if(had_{name}) as offers, count({name}) as known) as {name}" for name in features)
+    )
+    per_feature = long_form(counts, [], features, "feature", "n")
+    unseen = per_feature.selectExpr("feature", "n.offers", "n.offers - n.known as unseen")
+    return unseen.withColumn("percent", percent("unseen", "offers"))
+
+
+def offer_form_violations(spark: SparkSession, data_dir: str, form_path: str | None = None) -> DataFrame:
+    """Per form field, the crawled offers that would be refused as price requests; models learn from them too."""
+    checked = validate_rows(load_table(spark, data_dir, "site_offers"), load_form(form_path))
+    return checked.select(F.explode("violations").alias("field")).groupBy("field").agg(F.count("*").alias("offers"))
+
+
 def dummy_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store four features of the crawled quotes as indicators, check that they decode, and count each one's rows."""
     features = ["vehicle_fuel_type", "bonus_malus_current", "payment_frequency", "payment_method"]

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemarket.datasets import casco
 from quotemarket.functions.columns import column
-from quotemarket.market import TRAINING_END, price_columns
+from quotemarket.market import AS_OF, TRAINING_END, price_columns
 from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import ERROR_MODEL, FOLDS, VALIDATION_SHARE, ModelConfig
 from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.market_model import Examples
+from quotemarket.models.report import report_saved_model
 from quotemarket.models.scoring import Market, train_market_models
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import LABEL
@@ -26,7 +28,8 @@ from quotemarket.operators.sampling import held_out
 from quotemarket.plans import inputs
 from quotemarket.session import concurrently
 from quotemarket.sources.files import stored, write_table
-from quotemarket.sources.tables import load_table
+from quotemarket.sources.reports import ReportStore
+from quotemarket.sources.tables import Tables, load_table
 from quotemarket.sources.workspace import checkpoint, output_folder
 
 logger = logging.getLogger(__name__)
@@ -42,6 +45,7 @@ CASCO_PROFILE = (
     "contractor_age", "licence_age", "postal_code", "bonus_malus_current", "vehicle_maker", "vehicle_fuel_type",
     "vehicle_age", "vehicle_power", "vehicle_engine_size", "vehicle_value",
 )
+CASCO_MODEL = ModelConfig("casco_profile", include=(*CASCO_PROFILE, "bonus_malus_casco", *casco.FLAGS))
 
 
 def _store(spark: SparkSession, folder: str, config: ModelConfig) -> ModelStore:
@@ -195,8 +199,7 @@ def _attributions(spark: SparkSession, data_dir: str, folder: str, target: str)
     model = examples.fit(target)
     store.save(target, "price", model)
 
-    nodes = store.tree_nodes(target, "price").collect() if model.trees else []
-    parts = shapley.attributions(model, nodes, examples.rows, "id_case")
+    parts = shapley.attributions(model, store.tree_nodes(target, "price"), examples.rows, "id_case")
     parts = stored(parts.withColumnRenamed("score", "prediction"), f"{folder}/attributions.parquet")
     return parts, stored(shapley.attribution_summary(parts, features), f"{folder}/attribution_summary.parquet")
 
@@ -218,6 +221,20 @@ def attribution_summary(
     return _attributions(spark, data_dir, output_folder(spark, "attributions", output_dir), target)[1]
 
 
+def casco_model_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "arvix_price"
+) -> DataFrame:
+    """Train a casco price model net of all known loadings, publish its full report, and return the error overview.
+
+    It learns from the sampled profiles: the rows of a sweep are nearly alike and would give each other away.
+    """
+    folder, config = output_folder(spark, "training", output_dir), CASCO_MODEL
+    dataset = casco.as_delivered(inputs.sampled_profiles(spark, data_dir), Tables(spark, data_dir), AS_OF)
+    store, reports = _store(spark, folder, config), ReportStore(spark, f"{folder}/reports")
+    training.train_price_model(dataset, target, config, store, checkpoint(inputs.loading_factors(spark, data_dir)))
+    return report_saved_model(dataset, target, "price", store, reports)["error_overview"]
+
+
 def one_rule_baseline(spark: SparkSession, data_dir: str, target: str = "arvix_price") -> DataFrame:
     """The best single-feature rule for a price model's large errors. Its accuracy on unseen quotes is logged."""
     features = [

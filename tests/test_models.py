@@ -141,7 +141,7 @@ def test_every_category_and_null_is_an_input_of_its_feature(spark):
 
 
 def test_attributions_are_the_shapley_values_over_all_feature_orders(examples, model, store):
-    nodes = store.tree_nodes("a(x/y)_price", "price").collect()
+    nodes = store.tree_nodes("a(x/y)_price", "price")
     leaves = list(shapley.tree_leaves(model, nodes))
     rows = model.predict_coded(examples.rows).select("id", LEVELS, "prediction").collect()
     means = [np.mean([table[row[LEVELS][slot]] for row in rows]) for slot, table in enumerate(model.factors)]

@@ -12,6 +12,7 @@ from quotemarket.plans.crawling.jobs import select_hard_profiles
 from quotemarket.plans.pricing.jobs import UNDERCUT_SCENARIOS, market_entry_study
 from quotemarket.plans.training import jobs
 from quotemarket.sources.files import read_table
+from quotemarket.sources.reports import ReportStore
 from tests.support import query
 
 
@@ -182,3 +183,15 @@ def test_market_entry_only_costs_the_competitors(spark, rough_dir):
     books = ours.query("undercut_percent == 93").groupby("book")["quotes"].sum()
     sql = "select count(distinct id_case) as n from site_offers where contractor_birth_date is not null"
     assert query(rough_dir, sql)[0]["n"] == books["crawled"] < books["extended"]
+
+
+def test_a_saved_model_gets_a_full_report(spark, data_dir, tmp_path):
+    (overview,) = jobs.casco_model_report(spark, data_dir, str(tmp_path)).collect()
+    sql = "select count(*) filter (not isnan(arvix_price)) as n from crawl_quotes where base_profile is null"
+    assert overview.n == query(data_dir, sql)[0]["n"] and overview.mae_percent < 25
+    reports = ReportStore(spark, f"{tmp_path}/reports")
+    assert reports.read(1, "learning_curve").count() == 3 and reports.read(1, "error_quantiles").count() == 17
+    leading = reports.read(1, "attribution_summary").where("place <= 3").collect()
+    assert "vehicle_value" in {row.feature for row in leading}
+    curve = reports.read(1, "partial_dependence").where("feature = 'vehicle_value'").toPandas()
+    assert curve["grid_value"].astype(float).corr(curve["mean_prediction"]) > 0.5
