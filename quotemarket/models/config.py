@@ -49,7 +49,7 @@ class ModelConfig:
     exclude: Sequence[str] | None = None
     monotone: Mapping[str, int] = field(default_factory=dict)
     multiplicative: bool = True
-    credibility: float = 20.0
+    credibility: float = 3.0
     max_categories: int = 40
     trials: int = 3
     search_folds: int = 1
