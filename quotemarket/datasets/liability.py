@@ -18,6 +18,7 @@ from quotemarket.operators import cleaning
 from quotemarket.operators.form_features import AREA_FEATURES, FORM_FEATURES, with_form_features
 from quotemarket.operators.geography import density, with_postal_area
 from quotemarket.operators.profiling import segment_outliers
+from quotemarket.operators.reshape import settled
 from quotemarket.operators.tariffs import with_age_factor
 from quotemarket.sources.delimited import DelimitedLines
 
@@ -78,7 +79,7 @@ def aggregator(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
     rows, removed = cleaning.business_rule_filter(rows, plausibility_rules(as_of))
     logger.info("Plausibility rules removed %d rows: %s", sum(removed.values()), removed)
 
-    rows = rows.withColumns(
+    rows = settled(rows).withColumns(
         {
             "contractor_age": years_since("contractor_birth_year", as_of),
             "driver_experience": years_since("driver_licence_year", as_of),
@@ -112,7 +113,7 @@ def exported(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
     columns = dict(zip(distinct_names([*own, *map(cleaning.safe_name, headers)])[len(own) :], headers, strict=True))
     targets = {name: cleaning.safe_name(header) for name, header in columns.items() if header.endswith("_price")}
 
-    rows = files.read(columns).withColumns(
+    rows = settled(files.read(columns)).withColumns(
         {
             "line_id": F.concat_ws(":", "file_name", "line_no"),
             "date_crawled": parse_day("date_crawled", "_"),

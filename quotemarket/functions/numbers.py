@@ -53,7 +53,7 @@ def histogram_bin(value: ColumnLike, low: ColumnLike, high: ColumnLike, bins: in
     A value up to ``tolerance`` below an edge counts as on it.
     """
     value, low, high = column(value), column(low), column(high)
-    return _clipped_bin(value, F.floor(F.try_divide((value - low + tolerance) * bins, high - low)), bins)
+    return _clipped_bin(value, F.floor(F.try_divide(value - low + tolerance, high - low) * bins), bins)
 
 
 def right_closed_bin(value: ColumnLike, low: ColumnLike, high: ColumnLike, bins: int) -> Column:

@@ -53,7 +53,7 @@ class ModelConfig:
     max_categories: int = 40
     trials: int = 3
     search_folds: int = 1
-    tree_levels: int = 20
+    tree_levels: int = 12
 
     def __post_init__(self) -> None:
         if self.include is not None and self.exclude is not None:
@@ -73,11 +73,11 @@ class ModelConfig:
         return chosen
 
     def tree_params(
-        self, learning_rate: float = 0.3, max_depth: int = 5, subsample: float = 1.0, min_leaf_rows: int = 20
+        self, learning_rate: float = 0.3, max_depth: int = 4, subsample: float = 1.0, min_leaf_rows: int = 20
     ) -> TreeParams:
         """Tree settings with as many trees as the effort allows at this depth."""
         return TreeParams(learning_rate, max_depth, subsample, max(2, self.tree_levels // max_depth), min_leaf_rows)
 
 
 # Errors are mostly noise, so a model of them needs far more evidence per feature level than a price model.
-ERROR_MODEL = ModelConfig("errors", credibility=100.0, tree_levels=10)
+ERROR_MODEL = ModelConfig("errors", credibility=100.0)

@@ -96,6 +96,14 @@ def value_distribution(df: DataFrame, features: Sequence[str], bins: int = 40, m
     return union_snapshots(parts).withColumn("percent", percent("n", F.sum("n").over(per_feature)))
 
 
+def filled_bins(counts: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Complete rows of ``keys``, ``bin`` and ``n`` with the empty bins, and add the ``total``, null bins included."""
+    filled = "map_from_entries(collect_list(if(bin is null, null, struct(bin, n))))"
+    histograms = counts.groupBy(*keys).agg(F.sum("n").alias("total"), F.expr(filled).alias("filled"))
+    every_bin = histograms.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return every_bin.selectExpr(*keys, "bin", "coalesce(filled[bin], 0) as n", "total")
+
+
 def skewness_report(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """The bias-corrected sample skewness of each price, 'raw' and as the 'log' of its positive values."""
     summaries = []

@@ -13,7 +13,7 @@ from quotemarket.functions.numbers import edges_below, histogram_bin
 from quotemarket.operators.bounded import lookup_side
 from quotemarket.operators.joins import groups_with_all
 from quotemarket.operators.ordering import top_rows
-from quotemarket.operators.profiling import value_rows
+from quotemarket.operators.profiling import filled_bins, value_rows
 from quotemarket.operators.quantiles import cumulative_counts, exact_quantiles, quantile_edges, quantiles_from_counts
 from quotemarket.operators.reshape import long_form
 from quotemarket.sources.workspace import checkpoint
@@ -124,14 +124,6 @@ def qq_table(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     return _side_by_side(stepped.withColumnRenamed("level", "permille"), [*by, "permille"], list(measures))
 
 
-def filled_bins(counts: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
-    """Complete rows of ``keys``, ``bin`` and ``n`` with the empty bins, and add the ``total``, null bins included."""
-    filled = "map_from_entries(collect_list(if(bin is null, null, struct(bin, n))))"
-    histograms = _aggregate(counts, keys, total="sum(n)", filled=filled)
-    every_bin = histograms.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return every_bin.selectExpr(*keys, "bin", "coalesce(filled[bin], 0) as n", "total")
-
-
 def error_histogram(pairs: DataFrame, by: Sequence[str], bins: int = 40) -> DataFrame:
     """The percentage errors in equal bins around zero. The range is as wide as the farther of the outer deciles."""
     counts = cumulative_counts(pairs, F.expr(_PERCENT), by)

@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from quotemarket.functions.columns import ColumnLike, column, quoted
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed at this point and a new generated method begun after it.
+
+    Spark compiles a chain of projections into a single method. Past 8,000 bytes the JVM only interprets that method,
+    which makes a long calculation about five times slower. An ``unpivot`` into one row is a free break in the chain.
+    """
+    return df.unpivot("*", F.lit(0).alias("_break"), "_break_name", "_break_value").drop("_break_name", "_break_value")
+
+
 def fan_out(df: DataFrame, keep: Sequence[str], variants: Iterable[Mapping[str, Column | Any]]) -> DataFrame:
     """One row per input row and variant. A variant maps new column names to expressions or plain values.
 

@@ -36,12 +36,13 @@ def age_bracket_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     brackets = (
         {
             "insurer": insurer,
-            "label": tariffs.bracket_label("contractor_age", edges),
+            "labels": tariffs.bracket_labels(edges),
             "bracket": tariffs.bracket_index("contractor_age", edges),
         }
         for insurer, edges in (published or {"": []}).items()
     )
-    return fan_out(tables["crawl_quotes"].where(F.lit(bool(published))), ["id_case"], brackets)
+    bracketed = fan_out(tables["crawl_quotes"].where(F.lit(bool(published))), ["id_case"], brackets)
+    return bracketed.selectExpr("id_case", "insurer", "get(labels, bracket) as label", "bracket")
 
 
 def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

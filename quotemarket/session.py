@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM never compiles a longer method; Spark's fallback is faster than interpreting it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

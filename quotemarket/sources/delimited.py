@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemarket.operators.bounded import collect_settings, lookup_side
+from quotemarket.operators.reshape import settled
 from quotemarket.sources.files import SEPARATORS
 from quotemarket.sources.workspace import checkpoint
 
@@ -47,7 +48,7 @@ class DelimitedLines:
             F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
         )
         headers = headers.withColumn("separator", _separator(F.col("header")))
-        names = F.transform(_fields(F.col("header"), F.col("separator")), lambda name: _unquoted(name))
+        names = F.transform(_fields(F.col("header"), F.col("separator")), _unquoted)
         self.layouts = checkpoint(headers.select("file_name", "header_no", "separator", names.alias("names")))
 
     def column_names(self) -> list[str]:
@@ -67,6 +68,6 @@ class DelimitedLines:
         raw = lines.selectExpr(
             "file_name", "line_no", *(f"get(fields, positions[{index}]) as _{index}" for index in range(len(columns)))
         )
-        return raw.select(
+        return settled(raw).select(
             "file_name", "line_no", *(_unquoted(F.col(f"_{index}")).alias(name) for index, name in enumerate(columns))
         )

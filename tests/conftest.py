@@ -1,14 +1,19 @@
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from quotemarket.operators import bounded
+from quotemarket.plans import all_jobs
 from quotemarket.session import build_session
 from quotemarket.sources.schemas import SCHEMAS
 
@@ -74,3 +79,33 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+class Run(NamedTuple):
+    """What a job returned, and the folder in which it stored its outputs."""
+
+    rows: pa.Table
+    folder: Path
+
+
+@pytest.fixture(scope="module")
+def runs(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> dict:
+    """The jobs that a module's selected tests are marked with. On small tables a job mostly waits, so they overlap."""
+
+    def execute(job: Callable, tables: str, folder: Path, options: dict) -> Run:
+        stores = {"output_dir": str(folder)} if "output_dir" in inspect.signature(job).parameters else {}
+        return Run(job(spark, tables, **stores, **options).toArrow(), folder)
+
+    jobs, started = all_jobs(), {}
+    with ThreadPoolExecutor(4) as pool:
+        for test in request.session.items:
+            if test.module is request.module and (mark := test.get_closest_marker("job")):
+                name, tables = mark.args
+                place = request.getfixturevalue(tables), tmp_path_factory.mktemp(name)
+                started[test.nodeid] = pool.submit(execute, jobs[name], *place, mark.kwargs)
+    return started
+
+
+@pytest.fixture
+def run(request: pytest.FixtureRequest, runs: dict) -> Run:
+    return runs[request.node.nodeid].result()

@@ -8,8 +8,7 @@ from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.store import ModelStore
 from quotemarket.operators.form_features import CLAIMS, FORM_FEATURES
 from quotemarket.plans import sql_text
-from quotemarket.plans.crawling.jobs import select_hard_profiles
-from quotemarket.plans.pricing.jobs import UNDERCUT_SCENARIOS, market_entry_study
+from quotemarket.plans.pricing.jobs import UNDERCUT_SCENARIOS
 from quotemarket.plans.training import jobs
 from quotemarket.sources.files import read_table
 from quotemarket.sources.reports import ReportStore
@@ -42,8 +41,8 @@ def latest_errors(data_dir):
     return errors.assign(large=errors["size"] > errors["size"].quantile(0.75)).drop(columns="fold")
 
 
-def joined(result, expected, keys="id_case"):
-    found = result.toPandas().merge(expected, on=keys, how="outer", validate="one_to_one", indicator=True)
+def joined(run, expected, keys="id_case"):
+    found = run.rows.to_pandas().merge(expected, on=keys, how="outer", validate="one_to_one", indicator=True)
     assert set(found["_merge"]) == {"both"}
     return found
 
@@ -62,23 +61,25 @@ def assert_even_folds(strata, folds):
     assert list(sizes.columns) == [0, 1, 2, 3] and (sizes.max(axis=1) - sizes.min(axis=1)).max() <= 1
 
 
-def test_price_model(spark, data_dir, arvix, tmp_path):
-    found = joined(jobs.train_price_model(spark, data_dir, str(tmp_path)), arvix)
+@pytest.mark.job("train_price_model", "data_dir")
+def test_price_model(run, spark, arvix):
+    found = joined(run, arvix)
     assert np.allclose(found["target"], found["price"] / found["loading"])
     assert np.isfinite(found["prediction"]).all()
     assert error_ratio(found["target"], found["prediction"], found["target"].mean()) < 0.25
     assert_even_folds(pd.qcut(found["target"], 10, labels=False), found["fold"])
 
-    store, name = ModelStore(spark, f"{tmp_path}/models/form_features"), ("arvix_basic_price", "price")
+    store, name = ModelStore(spark, f"{run.folder}/models/form_features"), ("arvix_basic_price", "price")
     report = store.report(*name)
     assert len(report["by_fold"]) == 4 and report["validation_loss"] > 0
     assert len(store.trials(*name).read()) == 3 and store.predictions(*name).count() == len(found)
-    (entered,) = Leaderboard(spark, f"{tmp_path}/leaderboard").cells().collect()
+    (entered,) = Leaderboard(spark, f"{run.folder}/leaderboard").cells().collect()
     assert entered.error_percent == round(report["mae_percent"], 2)
 
 
-def test_presence_model(spark, data_dir, offers):
-    found = joined(jobs.train_presence_model(spark, data_dir), offers.query("insurer == 'cendra'"))
+@pytest.mark.job("train_presence_model", "data_dir")
+def test_presence_model(run, offers):
+    found = joined(run, offers.query("insurer == 'cendra'"))
     labels, scores, rate = found["label"], found["score"], found["label"].mean()
     assert (labels == found["price"].notna()).all() and (found["predicted"] == (scores > 0.5)).all()
     assert scores.between(0, 1).all() and roc_area(labels, scores) > 0.85
@@ -86,8 +87,9 @@ def test_presence_model(spark, data_dir, offers):
     assert_even_folds(labels, found["fold"])
 
 
-def test_error_model(spark, data_dir, latest_errors):
-    found = joined(jobs.train_error_model(spark, data_dir), latest_errors)
+@pytest.mark.job("train_error_model", "data_dir")
+def test_error_model(run, latest_errors):
+    found = joined(run, latest_errors)
     assert np.allclose(found["abs_error"], found["size"]) and (found["label"] == found["large"]).all()
     assert found["score"].between(0, 1).all() and roc_area(found["label"], found["score"]) > 0.7
     assert_even_folds(found["label"], found["fold"])
@@ -98,8 +100,9 @@ def test_an_error_model_needs_a_price_model(spark, data_dir):
         jobs.train_error_model(spark, data_dir, target="zorvat_price")
 
 
-def test_one_rule_baseline_equals_counting_by_hand(spark, data_dir, latest_errors):
-    rules = jobs.one_rule_baseline(spark, data_dir).collect()
+@pytest.mark.job("one_rule_baseline", "data_dir")
+def test_one_rule_baseline_equals_counting_by_hand(run, latest_errors):
+    rules = list(run.rows.to_pandas().itertuples())
     assert len(rules) == 6 and [rule.errors for rule in rules if rule.chosen] == [min(rule.errors for rule in rules)]
     for rule in rules:
         values = latest_errors[rule.feature]
@@ -110,29 +113,32 @@ def test_one_rule_baseline_equals_counting_by_hand(spark, data_dir, latest_error
         assert rule.accuracy == pytest.approx(1 - rule.errors / len(values))
 
 
-def test_tuning_resumes_in_a_second_session(spark, data_dir, arvix):
-    trials = jobs.tune_price_model(spark, data_dir, trials=1).toPandas()
+@pytest.mark.job("tune_price_model", "data_dir", trials=1)
+def test_tuning_resumes_in_a_second_session(run, arvix):
+    trials = run.rows.to_pandas()
     assert trials[["trial", "session"]].to_numpy().tolist() == [[1, 1], [2, 2]]
     assert trials["best_loss"].tolist() == trials["loss"].cummin().tolist()
     assert trials["best_loss"].iloc[-1] < 0.25 * (arvix["price"] - arvix["price"].mean()).abs().mean()
 
 
-def test_later_offers_are_predicted_by_models_of_earlier_ones(spark, data_dir, offers, tmp_path):
+@pytest.mark.job("predict_competitor_prices", "data_dir")
+def test_later_offers_are_predicted_by_models_of_earlier_ones(run, spark, offers):
     is_early = offers["crawling_date"] < "2025.05"
     later = offers[~is_early].rename(columns={"price": "actual", "loading": "known_loading"})
-    found = joined(jobs.predict_competitor_prices(spark, data_dir, str(tmp_path)), later, ["id_case", "insurer"])
+    found = joined(run, later, ["id_case", "insurer"])
     gross = found["net_price"] * found["loading"]
     assert (found["loading"] == found["known_loading"]).all() and found["offer_score"].between(0, 1).all()
     assert np.allclose(found["price"], gross.where(found["offer_score"] > 0.5), equal_nan=True)
     for insurer, mean in offers[is_early].groupby("insurer")["price"].mean().items():
         own = found["insurer"] == insurer
         assert error_ratio(found["actual"][own], gross[own], mean) < 0.6
-    written = spark.read.parquet(f"{tmp_path}/predicted_prices.parquet")
+    written = spark.read.parquet(f"{run.folder}/predicted_prices.parquet")
     assert len(written.columns) == 7 and written.count() == found[found["kept"]]["id_case"].nunique()
 
 
-def test_monotone_price_model(spark, data_dir, arvix):
-    found = joined(jobs.train_monotone_price_model(spark, data_dir), arvix)
+@pytest.mark.job("train_monotone_price_model", "data_dir")
+def test_monotone_price_model(run, arvix):
+    found = joined(run, arvix)
     curves, unseen = np.stack(found["by_claims"]), found[found["held_out"]]
     assert (np.diff(curves) >= 0).all() and curves[:, 5].mean() > 1.2 * curves[:, 0].mean()
     covered = found[found["claims"].between(0, 5)]
@@ -141,40 +147,45 @@ def test_monotone_price_model(spark, data_dir, arvix):
     assert error_ratio(unseen["actual"], unseen["prediction"], found["actual"].mean()) < 0.25
 
 
-def test_partial_dependence_shows_the_claims_surcharge(spark, data_dir, arvix):
-    curves = jobs.partial_dependence(spark, data_dir).toPandas()
+@pytest.mark.job("partial_dependence", "data_dir")
+def test_partial_dependence_shows_the_claims_surcharge(run, arvix):
+    curves = run.rows.to_pandas()
     assert set(curves["n"]) == {len(arvix)} and curves["feature"].nunique() == 5
     by_claims = curves[curves["feature"] == CLAIMS].set_index("grid_value")["mean_prediction"]
     assert by_claims["7"] > 1.2 * by_claims["0"]
 
 
-def test_feature_importance_puts_claims_before_mileage(spark, data_dir):
-    ranked = jobs.feature_importance(spark, data_dir).toPandas().set_index("feature").sort_values("place")
+@pytest.mark.job("feature_importance", "data_dir")
+def test_feature_importance_puts_claims_before_mileage(run):
+    ranked = run.rows.to_pandas().set_index("feature").sort_values("place")
     assert ranked["place"].tolist() == list(range(1, 9)) and ranked["importance"].is_monotonic_decreasing
     assert ranked["importance"].sum() == pytest.approx(1)
     assert ranked["place"][CLAIMS] < ranked["place"]["vehicle_planned_annual_mileage"]
     assert ranked["inputs"][["vehicle_power", "vehicle_fuel_type"]].tolist() == [1, 7]
 
 
-def test_attributions_add_up_and_are_summarised(spark, rough_dir, tmp_path):
-    summary = jobs.attribution_summary(spark, rough_dir, str(tmp_path)).toPandas().set_index("feature")
-    parts = spark.read.parquet(f"{tmp_path}/attributions.parquet").toPandas()
+@pytest.mark.job("attribution_summary", "rough_dir")
+def test_attributions_add_up_and_are_summarised(run, spark):
+    summary = run.rows.to_pandas().set_index("feature")
+    parts = spark.read.parquet(f"{run.folder}/attributions.parquet").toPandas()
     assert parts["id_case"].is_unique
     assert np.allclose(parts["base_value"] + parts[list(FORM_FEATURES)].sum(axis=1), parts["prediction"])
     assert np.allclose(summary["mean_abs_contribution"], parts[summary.index].abs().mean())
 
 
-def test_the_hardest_profiles_have_stronger_cars(spark, data_dir, tmp_path):
+@pytest.mark.job("select_hard_profiles", "data_dir")
+def test_the_hardest_profiles_have_stronger_cars(run, spark, data_dir):
     customers = pd.DataFrame(query(data_dir, "select distinct unique_id, vehicle_power from broker_quotes"))
-    found = joined(select_hard_profiles(spark, data_dir, str(tmp_path)), customers, "unique_id")
+    found = joined(run, customers, "unique_id")
     assert (found["selected"] == (found["score"] > found["score"].quantile(0.85))).all()
     power = found.groupby("selected")["vehicle_power"].mean()
     assert power[True] > 1.1 * power[False]
-    assert read_table(spark, f"{tmp_path}/hard_profiles.csv").count() == found["selected"].sum()
+    assert read_table(spark, f"{run.folder}/hard_profiles.csv").count() == found["selected"].sum()
 
 
-def test_market_entry_only_costs_the_competitors(spark, rough_dir):
-    study = market_entry_study(spark, rough_dir, scenarios=UNDERCUT_SCENARIOS).toPandas()
+@pytest.mark.job("market_entry_study", "rough_dir", scenarios=UNDERCUT_SCENARIOS)
+def test_market_entry_only_costs_the_competitors(run, rough_dir):
+    study = run.rows.to_pandas()
     rivals, ours = study.query("insurer != 'us' and offers > 0"), study.query("insurer == 'us' and dimension == 'age'")
     assert (rivals["win_share"] <= rivals["win_share_without_us"]).all()
     assert (rivals["mean_rank"] - rivals["mean_rank_without_us"]).between(0, 1 + 1e-9).all()
@@ -185,11 +196,12 @@ def test_market_entry_only_costs_the_competitors(spark, rough_dir):
     assert query(rough_dir, sql)[0]["n"] == books["crawled"] < books["extended"]
 
 
-def test_a_saved_model_gets_a_full_report(spark, data_dir, tmp_path):
-    (overview,) = jobs.casco_model_report(spark, data_dir, str(tmp_path)).collect()
+@pytest.mark.job("casco_model_report", "data_dir")
+def test_a_saved_model_gets_a_full_report(run, spark, data_dir):
+    (overview,) = list(run.rows.to_pandas().itertuples())
     sql = "select count(*) filter (not isnan(arvix_price)) as n from crawl_quotes where base_profile is null"
     assert overview.n == query(data_dir, sql)[0]["n"] and overview.mae_percent < 25
-    reports = ReportStore(spark, f"{tmp_path}/reports")
+    reports = ReportStore(spark, f"{run.folder}/reports")
     assert reports.read(1, "learning_curve").count() == 3 and reports.read(1, "error_quantiles").count() == 17
     leading = reports.read(1, "attribution_summary").where("place <= 3").collect()
     assert "vehicle_value" in {row.feature for row in leading}
