@@ -194,7 +194,7 @@ class Examples:
             return Booster(rated, None)
         inputs, residual = self.coder.vector(hidden=list(self.config.monotone)), F.col("_label") - rated.rating()
         residuals = checkpoint(self._labelled(label, rated.scale).select(inputs, residual.alias("_residual")))
-        return Booster(rated, residuals.coalesce(max(2, ceil(rated.training_rows / _ROWS_PER_TASK))))
+        return Booster(rated, residuals.coalesce(ceil(rated.training_rows / _ROWS_PER_TASK)))
 
     def fit(self, label: str, params: TreeParams | None = None) -> MarketModel:
         """A whole model, by default with the configuration's standard tree settings."""

@@ -78,7 +78,7 @@ def _search_cells(queries: DataFrame, members: DataFrame, dimensions: int) -> Da
             similarities[own_ids[block, None] == cell_ids] = -np.inf
             best = similarities.argmax(axis=1)
             neighbours[block], cosines[block] = cell_ids[best], similarities[np.arange(len(best)), best]
-        found = np.isfinite(cosines)
+        found, cosines = np.isfinite(cosines), np.minimum(cosines, 1.0)
         return pa.table({"point": own_ids[found], "neighbour_id": neighbours[found], "similarity": cosines[found]})
 
     found_schema = "point bigint, neighbour_id bigint, similarity double"
@@ -119,11 +119,9 @@ def similar_rows(
     rows = rows.selectExpr(f"bigint({quoted(key)}) as {quoted(key)}", f"array({unit}) as unit")
     points = checkpoint(rows.groupBy("unit").agg(F.min(key).alias("point"), F.max(key).alias("last_id")))
 
-    answers = points.join(_nearest_points(points, len(features), slack, cell_points), "point", "left")
-    has_twin = F.col("point") != F.col("last_id")
-    twin = F.when(F.col(key) == F.col("point"), F.col("last_id")).otherwise(F.col("point"))
-    return rows.join(lookup_side(answers), "unit").select(
-        key,
-        F.when(has_twin, twin).otherwise(F.col("neighbour_id")).alias("neighbour_id"),
-        F.when(has_twin | (F.col("similarity") > 1), 1.0).otherwise(F.col("similarity")).alias("similarity"),
+    nearest = _nearest_points(points, len(features), slack, cell_points)
+    searched = points.where("point = last_id").join(nearest, "point", "left")
+    twins = rows.join(lookup_side(points.where("point != last_id")), "unit")
+    return searched.selectExpr(f"point as {quoted(key)}", "neighbour_id", "similarity").union(
+        twins.selectExpr(quoted(key), f"if({quoted(key)} = point, last_id, point)", "1D")
     )

@@ -74,10 +74,10 @@ def presence_gate(price: ColumnLike, score: ColumnLike, cut: float = OFFER_CUT)
 def gate_predictions(predictions: DataFrame, cut: float = OFFER_CUT) -> DataFrame:
     """The latest price predictions behind their presence scores, without the quotes that get a negative price.
 
-    Adds each quote's cheapest remaining price. A quote has one row per run, so one shuffle by quote serves all steps.
+    Adds each quote's cheapest remaining price. By then a quote has one row per target, so its window is tiny.
     """
     is_price = F.col("model_kind") == "price"
-    latest = predictions.repartition("id_case").groupBy("id_case", "target_variable").agg(
+    latest = predictions.groupBy("id_case", "target_variable").agg(
         F.max(is_price).alias("is_priced"),
         _latest(F.col("model_kind") == "presence").alias("offer_score"),
         _latest(is_price).alias("price"),
@@ -92,7 +92,7 @@ def rank1_estimates(predictions: DataFrame, quotes: DataFrame, prices: Sequence[
 
     'direct' is a model of that price itself, and 'ensemble' the least of all insurers' price models.
     """
-    made = predictions.where("prediction is not null and model_kind in ('rank1', 'price')").repartition("id_case")
+    made = predictions.where("prediction is not null and model_kind in ('rank1', 'price')")
     latest = made.groupBy("id_case", "model_kind", "target_variable").agg(F.expr("max_by(prediction, run_id) as said"))
     estimates = latest.groupBy("id_case").agg(
         F.expr("min(if(model_kind = 'rank1', said, null)) as direct"),
