@@ -182,8 +182,7 @@ class Registry:
         return entry
 
     def _publish(self, entries: Sequence[Entry]) -> None:
-        with self._states.publish(entries=[asdict(entry) for entry in entries]):
-            logger.debug("Publishing a registry of %d entries", len(entries))
+        self._states.publish_notes(entries=[asdict(entry) for entry in entries])
 
 
 def _encoded(dataset: Dataset, encoding: str) -> tuple[DataFrame, Roles, dict[str, dict]]:

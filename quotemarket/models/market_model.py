@@ -1,8 +1,8 @@
 """The model behind all predictions: a rating table, corrected by boosted trees.
 
 Insurers build prices from one factor per feature level, so the first stage is just such a table, fitted by ridge
-regression in a single pass. Gradient-boosted trees then learn what is left: interactions and hard rules. A few trees
-on top of the table are more accurate than ten times as many alone, and each tree costs several passes over the data.
+regression. Gradient-boosted trees then learn what is left: interactions and hard rules. Each tree costs several passes
+over the data, and on top of the table a few of them are enough.
 
 A boolean label gives a model of its chance, fitted by least squares (the Brier score).
 """
@@ -69,7 +69,12 @@ class MarketModel:
         """The score of the rating table alone."""
         return F.aggregate(self.row_factors(), F.lit(self.intercept), lambda score, factor: score + factor)
 
+    def unbounded(self) -> Self:
+        """This model with its score left as it is, even beyond the labels that were seen in training."""
+        return replace(self, bounds=(-_LARGEST_LABEL, _LARGEST_LABEL))
+
     def from_score(self, score: Column) -> Column:
+        """The prediction that a score stands for."""
         low, high = self.bounds
         bounded = F.least(F.greatest(score, F.lit(low)), F.lit(high))
         return F.sinh(bounded) if self.scale == "log" else bounded

@@ -196,7 +196,7 @@ def _attributions(spark: SparkSession, data_dir: str, folder: str, target: str)
     quotes = training.distinct_quotes(inputs.site_dataset(spark, data_dir).rows, "id_case", [target, *features])
     coder = FeatureCoder.fit(quotes, features, ADDITIVE_MODEL.max_categories)
     examples = Examples.encode(quotes, coder, ADDITIVE_MODEL, ["id_case", target])
-    model = examples.fit(target)
+    model = examples.fit(target).unbounded()
     store.save(target, "price", model)
 
     parts = shapley.attributions(model, store.tree_nodes(target, "price"), examples.rows, "id_case")

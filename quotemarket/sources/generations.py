@@ -35,6 +35,11 @@ class Generations:
         yield folder
         self._storage.create_json(f"{folder}/{_MARKER}", notes)
 
+    def publish_notes(self, **notes: Any) -> None:
+        """Publish a generation that consists of its notes alone."""
+        with self.publish(**notes):
+            pass
+
     def history(self) -> Iterator[tuple[str, dict[str, Any]]]:
         """The published folders with their notes, newest first."""
         for folder in map(self._folder, self._numbers()):

@@ -37,4 +37,5 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities; with the old ones, Spark can fail to join the result to its source.
+    return df.toDF(*df.columns).checkpoint()

@@ -12,10 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from quotemarket.operators import bounded
 from quotemarket.plans import all_jobs
 from quotemarket.session import build_session
 from quotemarket.sources.schemas import SCHEMAS
+from tests.support import large_input_paths
 
 # Columns that are never null, and the tables whose rows can be delivered again.
 NEVER_NULL = {
@@ -69,16 +69,9 @@ def rough_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: many slices, and no broadcasts."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    monkeypatch.setattr(bounded, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(bounded, "BROADCAST_ROWS", -1)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_input_paths(spark):
+        yield
 
 
 class Run(NamedTuple):

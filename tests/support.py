@@ -1,17 +1,23 @@
 """Comparing job results with DuckDB, and building small tables by hand."""
 
+import inspect
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quotemarket.operators import bounded
+from quotemarket.plans import all_jobs
 from quotemarket.sources.schemas import SCHEMAS
 
 Record = dict[str, Any]
@@ -70,3 +76,28 @@ def write_tables(folder: Path, **tables: Sequence[Mapping[str, Any]]) -> str:
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+@contextmanager
+def large_input_paths(spark: SparkSession, adaptive: bool = True) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: many slices, and no broadcasts."""
+    settings = {
+        "spark.sql.adaptive.enabled": str(adaptive),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.multiple(bounded, BROADCAST_BYTES=-1, BROADCAST_ROWS=-1):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def jobs_with_sql() -> list:
+    """The names of the jobs that have a SQL file, as test parameters that run them on the rough tables."""
+    folders = {name: Path(inspect.getfile(job)).parent for name, job in all_jobs().items()}
+    names = (name for name, folder in folders.items() if (folder / f"{name}.sql").is_file())
+    return [pytest.param(name, marks=pytest.mark.job(name, "rough_dir")) for name in sorted(names)]

@@ -107,3 +107,11 @@ def test_every_request_is_answered_once_by_the_pricing_rule(spark, rough_dir, pr
     predicted = np.mean([row.competitor_prices for row in answers if row.valid and row.package == "basic"], axis=0)
     assert predicted.tolist() == pytest.approx(crawled, rel=0.25)
     assert sorted(jobs.price_request_stream(spark, rough_dir, str(tmp_path)).collect()) == sorted(answers)
+
+
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, rough_dir, tmp_path):
+    table = spark.read.parquet(f"{rough_dir}/site_offers.parquet")
+    table.repartition(4).write.parquet(f"{tmp_path}/site_offers.parquet")
+    priced = jobs.price_offer_stream(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
+    assert_same_rows(records(priced), query(rough_dir, sql_text("price_offer_stream")))
+    assert not (tmp_path / "out" / "inbox").exists()

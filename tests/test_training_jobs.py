@@ -8,6 +8,7 @@ from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.store import ModelStore
 from quotemarket.operators.form_features import CLAIMS, FORM_FEATURES
 from quotemarket.plans import sql_text
+from quotemarket.plans.inputs import site_dataset
 from quotemarket.plans.pricing.jobs import UNDERCUT_SCENARIOS
 from quotemarket.plans.training import jobs
 from quotemarket.sources.files import read_table
@@ -165,10 +166,12 @@ def test_feature_importance_puts_claims_before_mileage(run):
 
 
 @pytest.mark.job("attribution_summary", "rough_dir")
-def test_attributions_add_up_and_are_summarised(run, spark):
+def test_attributions_add_up_and_are_summarised(run, spark, rough_dir):
     summary = run.rows.to_pandas().set_index("feature")
     parts = spark.read.parquet(f"{run.folder}/attributions.parquet").toPandas()
-    assert parts["id_case"].is_unique
+    model = ModelStore(spark, f"{run.folder}/models/additive").load("arvix_basic_price", "price")
+    predicted = dict(model.predict(site_dataset(spark, rough_dir).rows).select("id_case", "prediction").collect())
+    assert len(parts) == len(predicted) and np.allclose(parts["prediction"], parts["id_case"].map(predicted))
     assert np.allclose(parts["base_value"] + parts[list(FORM_FEATURES)].sum(axis=1), parts["prediction"])
     assert np.allclose(summary["mean_abs_contribution"], parts[summary.index].abs().mean())
 
