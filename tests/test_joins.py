@@ -70,6 +70,19 @@ def test_only_a_side_estimated_or_measured_small_is_broadcast(spark, capsys, mon
     assert ("Broadcast" in capsys.readouterr().out) == broadcast
 
 
+def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(spark, as_if_large, capsys):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    own.conf.set("spark.sql.shuffle.partitions", "40")
+    quotes = own.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) as code")
+    places = own.range(30_000).selectExpr("id as k", "id as line", "id + 1 as v")
+    enriched = joins.enrich(quotes, places, "code", "k", ["v"], "line")
+    assert [row.v - row.code for row in enriched.collect()] == [1] * 30_000
+    enriched.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_too_many_settings_are_refused_not_cut(spark):
     assert len(bounded.collect_settings(spark.range(5), "things", limit=5)) == 5
     with pytest.raises(ValueError, match="More than 4 things"):
