@@ -21,6 +21,7 @@ from quotemarket.operators.loadings import attach_loadings, net_of_loadings
 from quotemarket.operators.ordering import drop_copies
 from quotemarket.operators.predictions import error_labels
 from quotemarket.operators.regression_metrics import cv_summary, error_metrics
+from quotemarket.operators.reshape import settled
 from quotemarket.operators.sampling import folds_within, held_out, stratified_folds
 from quotemarket.session import concurrently
 from quotemarket.sources.files import union_snapshots
@@ -42,7 +43,7 @@ class Training:
 
 def distinct_quotes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The key and columns of each quote once, checkpointed. A copy in another fold would give its answer away."""
-    return checkpoint(drop_copies(rows.select(*map(quoted, dict.fromkeys([key, *columns]))), key))
+    return checkpoint(drop_copies(settled(rows.select(*map(quoted, dict.fromkeys([key, *columns])))), key))
 
 
 def folded_examples(

@@ -115,3 +115,15 @@ def test_a_table_of_many_files_is_streamed_where_it_lies(spark, rough_dir, tmp_p
     priced = jobs.price_offer_stream(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
     assert_same_rows(records(priced), query(rough_dir, sql_text("price_offer_stream")))
     assert not (tmp_path / "out" / "inbox").exists()
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    priced = offers.base_prices(deliver(spark, f"{tmp_path}/inbox", [1]), load_packages()["basic"])
+    running = runtime.append_to_table(priced, str(tmp_path), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        deliver(spark, f"{tmp_path}/inbox", [1, 2])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(spark.read.parquet(f"{tmp_path}/table").select("id_case")) == [(1,), (2,)]
