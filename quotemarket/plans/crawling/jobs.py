@@ -76,9 +76,11 @@ def select_hard_profiles(
     return scored.select("unique_id", *ages, "score", "selected")
 
 
-def vary_base_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every sampled profile with its age, car age or deductible changed one at a time, as CSV for sweep crawls."""
-    plan = [
+def vary_base_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, plan: Sequence[Variation] | None = None
+) -> DataFrame:
+    """Every sampled profile with one thing changed at a time, as CSV; by default its age, car age or deductible."""
+    plan = plan or [
         Variation.stepped("contractor_age", 19, 79, step=2),
         Variation.stepped("vehicle_age", 0, 10),
         Variation.observed("deductible", load_table(spark, data_dir, "crawl_quotes"), DEDUCTIBLE),
@@ -92,12 +94,14 @@ def vary_base_profiles(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def export_crawl_forms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_crawl_forms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, template: Sequence[FormLine] = FORM_TEMPLATE
+) -> DataFrame:
     """The crawler's form-filling steps for every sampled profile, as CSV.
 
     Nothing is shuffled between rendering and writing, so each profile's steps stay together and in order.
     """
-    forms = profiles.render_template(inputs.sampled_profiles(spark, data_dir), FORM_TEMPLATE, "id_case")
+    forms = profiles.render_template(inputs.sampled_profiles(spark, data_dir), template, "id_case")
     write_table(forms, f"{output_folder(spark, 'forms', output_dir)}/forms.csv")
     return forms
 

@@ -1,6 +1,7 @@
 """Training, applying and explaining competitor models. Models, trials and reports are saved below ``output_dir``."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemarket.datasets import casco
 from quotemarket.functions.columns import column
-from quotemarket.market import AS_OF, TRAINING_END, price_columns
+from quotemarket.market import AS_OF, INSURERS, TRAINING_END, price_columns
 from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import ERROR_MODEL, FOLDS, VALIDATION_SHARE, ModelConfig
@@ -125,19 +126,27 @@ def tune_price_model(
     return search.learning_curve(spark, finished)
 
 
-def predict_competitor_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train all competitors' liability models on the earlier offers, and predict the later ones with the saved models.
+def predict_competitor_prices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    insurers: Sequence[str] = INSURERS,
+    with_presence: bool = True,
+) -> DataFrame:
+    """Train competitors' liability models on the earlier offers, and predict the later ones with the saved models.
 
     The quotes without a negative price are stored with one price column per insurer.
     """
-    folder, prices = output_folder(spark, "predictions", output_dir), price_columns("basic")
+    folder = output_folder(spark, "predictions", output_dir)
+    prices = {insurer: price_columns("basic")[insurer] for insurer in insurers}
     store, targets = _store(spark, folder, FORM_MODEL), list(prices.values())
     offers, factors = inputs.site_dataset(spark, data_dir).rows, inputs.parking_factors(spark, data_dir)
     is_early = (F.col("crawling_date") < TRAINING_END).eqNullSafe(True)
-    train_market_models(offers.where(is_early), "id_case", FORM_FEATURES, targets, FORM_MODEL, store, factors)
+    earlier = offers.where(is_early)
+    train_market_models(earlier, "id_case", FORM_FEATURES, targets, FORM_MODEL, store, factors, with_presence)
 
     later = drop_copies(offers.where(~is_early).select("id_case", *FORM_FEATURES), "id_case")
-    scored = Market.load(spark, store, targets, later.columns).predict(later, factors)
+    scored = Market.load(spark, store, targets, later.columns, with_presence).predict(later, factors)
     scored = checkpoint(scored.drop(*FORM_FEATURES)).withColumn("kept", ~any_negative(targets))
     write_table(scored.where("kept").select("id_case", *targets), f"{folder}/predicted_prices.parquet")
     parts = {"loading": "_multiplier", "net_price": "_net", "offer_score": "_offer_score", "price": ""}
