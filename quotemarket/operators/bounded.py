@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
+from quotemarket.functions.columns import quoted
 from quotemarket.sources.workspace import checkpoint
 
 BROADCAST_BYTES = 16 * 2**20
-BROADCAST_ROWS = 500_000
 SETTINGS_ROWS = 100_000
 
 _BYTES_PER_CORE = 4 * 2**20
+_FIXED_WIDTH = (NumericType, BooleanType, DatetimeType)
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -20,21 +22,35 @@ def estimated_bytes(df: DataFrame) -> int:
 def lookup_side(df: DataFrame, rows: int | None = None, size: int | None = None) -> DataFrame:
     """Prepare the side of a join that is looked up: broadcast it if it is small, otherwise shuffle it.
 
-    A known bound on its narrow ``rows`` or on its ``size`` in bytes replaces the optimizer's estimate. Where neither
-    proves it small, it is checkpointed and measured. A side that really is large is then shuffled afresh, which is
-    what lets adaptive execution split a hot key of the other side.
+    A known bound on its ``size`` in bytes, or on its ``rows`` if all columns have a fixed width, replaces the
+    optimizer's estimate. Where none of them proves it small, it is measured.
+    """
+    if rows is not None and not _variable_widths(df):
+        size = rows * _fixed_bytes(df)
+    return F.broadcast(df) if (estimated_bytes(df) if size is None else size) <= BROADCAST_BYTES else measured_side(df)
+
+
+def measured_side(df: DataFrame) -> DataFrame:
+    """Checkpoint a side of a join, count its bytes, and broadcast it if they are few.
+
+    A large side is shuffled afresh, which is what lets adaptive execution split a hot key of the other side.
     """
-    if rows is not None:
-        proven_small = rows <= BROADCAST_ROWS
-    else:
-        proven_small = (estimated_bytes(df) if size is None else size) <= BROADCAST_BYTES
-    if proven_small:
-        return F.broadcast(df)
     side = checkpoint(df)
-    measured = side.selectExpr("coalesce(sum(octet_length(string(struct(*)))), 0)").first()[0]
+    row_bytes = " + ".join([f"{_fixed_bytes(df)}L", *_variable_widths(df)])
+    measured = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(side) if measured <= BROADCAST_BYTES else side.hint("merge")
 
 
+def _fixed_bytes(df: DataFrame) -> int:
+    return 8 * (len(df.columns) + 1)
+
+
+def _variable_widths(df: DataFrame) -> list[str]:
+    """For each column whose values differ in width, SQL for about that width."""
+    names = (field.name for field in df.schema if not isinstance(field.dataType, _FIXED_WIDTH))
+    return [f"coalesce(octet_length(string({quoted(name)})), 0)" for name in names]
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal an input out to all cores if its files are too small to occupy them; a larger one stays where it is.
 

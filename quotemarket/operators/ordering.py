@@ -28,9 +28,9 @@ def _sorted_slices(df: DataFrame, order: Sequence[Column], **extra: Column) -> D
 def row_ids(df: DataFrame, order_by: Sequence[ColumnLike], name: str = "row_id") -> DataFrame:
     """Number the rows from 0 without gaps. ``order_by`` should tell all rows apart."""
     sliced = _sorted_slices(df, [column(key) for key in order_by], _position=F.monotonically_increasing_id())
-    shifts, before = [0] * sliced.rdd.getNumPartitions(), 0
+    shifts, before = [], 0
     for index, rows, first in sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min("_position")).collect()):
-        shifts[index] = before - first
+        shifts += [before - first] * (index + 1 - len(shifts))
         before += rows
     number = F.col("_position") + constant(shifts, "array<bigint>")[F.col(_SLICE)]
     return sliced.withColumn(name, number).drop(_SLICE, "_position")

@@ -1,12 +1,15 @@
 """The shared folder for checkpoints and for job outputs that were given no place of their own."""
 
-import tempfile
+import os
 import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "QUOTEMARKET_LOCAL_DIR"
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup = threading.Lock()
 
@@ -14,16 +17,16 @@ _setup = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Where it is unset, a local session gets a temporary folder. A cluster is refused, because a folder on one of its
-    machines would be lost with that machine.
+    Where it is unset, a local session uses the folder in ``QUOTEMARKET_LOCAL_DIR`` or else one in its warehouse. A
+    cluster is refused, because a folder on one of its machines would be lost with that machine.
     """
     context = spark.sparkContext
     with _setup:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="quotemarket-")
+            folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_shared"
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -35,7 +38,19 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor.
+
+    Nothing will read the shuffles that led to them again, so Spark is told to free their disk space at once.
+    """
+    settings = df.sparkSession.conf
     shared_folder(df.sparkSession)
-    # Renaming gives the columns new identities; with the old ones, Spark can fail to join the result to its source.
-    return df.toDF(*df.columns).checkpoint()
+    with _setup:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame takes that setting when it is made. Renaming also gives the columns new identities; with the
+            # old ones, Spark can fail to join the result to its source.
+            renamed = df.toDF(*df.columns)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return renamed.checkpoint()

@@ -89,7 +89,7 @@ def large_input_paths(spark: SparkSession, adaptive: bool = True) -> Iterator[No
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
-        with patch.multiple(bounded, BROADCAST_BYTES=-1, BROADCAST_ROWS=-1):
+        with patch.object(bounded, "BROADCAST_BYTES", -1):
             yield
     finally:
         for name in settings:
