@@ -46,8 +46,13 @@ def test_the_token_index_misses_no_rule_that_fits(spark, as_if_large):
         body = "".join(draw.choices([*pieces, "*", "^"], k=draw.randint(2, 5)))
         return draw.choice(["", "", "|", "||"]) + body + draw.choice(["", "", "|"])
 
-    rules = [Rule(f"rule {number}", pattern(), draw.choice(["allow", "block"]), number % 3) for number in range(150)]
-    pages = [(number, "http://" + "".join(draw.choices(pieces, k=draw.randrange(12)))) for number in range(300)]
+    subjects = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(300)]
+    pages = [(number, f"http://{subject}") for number, subject in enumerate(subjects)]
+    # The fewer URLs a rule fits, the higher its priority, so that no broad rule hides a missed narrow one.
+    rules = [
+        Rule(f"rule {number}", own, draw.choice(["allow", "block"]), -sum(fits(own, subject) for subject in subjects))
+        for number, own in enumerate(pattern() for _ in range(150))
+    ]
     found = records(judge_urls(table(spark, pages, PAGES), rule_table(spark, rules + rules[:9])))
     for row in found:
         fitting = [rule for rule in rules if fits(rule.pattern, row["url"].removeprefix("http://"))]
