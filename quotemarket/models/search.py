@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemarket.functions.columns import column
 from quotemarket.models.config import ModelConfig, TreeParams
-from quotemarket.models.market_model import Examples, MarketModel
+from quotemarket.models.tariff_model import Examples, TariffModel
 from quotemarket.session import concurrently
 from quotemarket.sources.storage import Storage
 from quotemarket.sources.tables import small_table
@@ -64,13 +64,13 @@ def trial_params(number: int, config: ModelConfig) -> TreeParams:
     )
 
 
-def row_loss(model: MarketModel, label: str) -> Column:
+def row_loss(model: TariffModel, label: str) -> Column:
     """The loss of a ``prediction``: log loss for a chance, and the absolute error for a price."""
     truth, said = column(label), F.col("prediction")
     return -F.log(F.when(truth, said).otherwise(1 - said)) if model.scale == "chance" else F.abs(truth - said)
 
 
-def mean_loss(model: MarketModel, examples: Examples, label: str) -> float | None:
+def mean_loss(model: TariffModel, examples: Examples, label: str) -> float | None:
     return model.predict_coded(examples.rows).agg(F.avg(row_loss(model, label))).first()[0]
 
 

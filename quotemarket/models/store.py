@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import TreeParams
-from quotemarket.models.market_model import MarketModel
+from quotemarket.models.tariff_model import TariffModel
 from quotemarket.models.search import TrialLog
 from quotemarket.session import concurrently
 from quotemarket.sources.generations import Generations
@@ -51,7 +51,7 @@ class ModelStore:
         self,
         target: str,
         kind: str,
-        model: MarketModel,
+        model: TariffModel,
         predictions: DataFrame | None = None,
         report: Mapping[str, Any] | None = None,
     ) -> None:
@@ -65,13 +65,13 @@ class ModelStore:
                 writes.append(partial(predictions.write.parquet, f"{folder}/predictions"))
             concurrently(self._spark, writes)
 
-    def load(self, target: str, kind: str) -> MarketModel:
+    def load(self, target: str, kind: str) -> TariffModel:
         folder, _ = self._current(target, kind)
         parts = self._storage.read_json(f"{folder}/model.json")
         parts["coder"] = FeatureCoder(**parts["coder"])
         parts["params"] = parts["params"] and TreeParams(**parts["params"])
         parts["trees"] = GBTRegressionModel.load(f"{folder}/trees") if parts["trees"] else None
-        return MarketModel(**parts)
+        return TariffModel(**parts)
 
     def report(self, target: str, kind: str) -> dict[str, Any]:
         """The figures that were measured when the model was trained."""

@@ -46,7 +46,7 @@ def _scaled(label: str, scale: str) -> Column:
 
 
 @dataclass(frozen=True)
-class MarketModel:
+class TariffModel:
     """A fitted model. Its score is ``intercept`` plus one of the ``factors`` per feature plus the ``trees``.
 
     ``scale`` is 'log', 'plain' or 'chance'. The score is kept within ``bounds``, so predictions are always finite.
@@ -103,7 +103,7 @@ class MarketModel:
         return predict_all(df, {name: self})
 
 
-def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, MarketModel]) -> DataFrame:
+def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, TariffModel]) -> DataFrame:
     rows, predictions = coded.select("*", coder.vector()), []
     for number, (name, model) in enumerate(models.items()):
         score = model.rating()
@@ -114,7 +114,7 @@ def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, M
     return rows.select(*map(quoted, coded.columns), *predictions)
 
 
-def predict_all(df: DataFrame, models: Mapping[str, MarketModel]) -> DataFrame:
+def predict_all(df: DataFrame, models: Mapping[str, TariffModel]) -> DataFrame:
     """Add each model's prediction under its key. Models that were trained together share one encoding of the rows."""
     for coder, named in groupby(models.items(), key=lambda item: item[1].coder):
         df = _predict_coded(coder.encode(df), coder, dict(named)).drop(LEVELS)
@@ -135,10 +135,10 @@ def monotone_fit(values: Sequence[float], direction: int) -> list[float]:
 class Booster:
     """A rating table and its residuals, on which trees of any settings can be grown; None if there are too few."""
 
-    rated: MarketModel
+    rated: TariffModel
     residuals: DataFrame | None
 
-    def fit(self, params: TreeParams) -> MarketModel:
+    def fit(self, params: TreeParams) -> TariffModel:
         if self.residuals is None:
             return replace(self.rated, params=params)
         columns = {"featuresCol": VECTOR, "labelCol": "_residual", "predictionCol": _TREE_SCORE}
@@ -169,7 +169,7 @@ class Examples:
     def _labelled(self, label: str, scale: str) -> DataFrame:
         return self.rows.withColumn("_label", _scaled(label, scale)).where(F.abs("_label") < _LARGEST_LABEL)
 
-    def fit_rating(self, label: str) -> MarketModel:
+    def fit_rating(self, label: str) -> TariffModel:
         """The rating table for a label. Rows without the label are ignored; without any, the model is constant."""
         is_chance = dict(self.rows.dtypes)[label] == "boolean"
         scale = "chance" if is_chance else "log" if self.config.multiplicative else "plain"
@@ -190,7 +190,7 @@ class Examples:
             table = factors[self.coder.features.index(feature)]
             table[1:] = monotone_fit(table[1:], direction)
         bounds = CHANCE_BOUNDS if is_chance else (low or 0.0, high or 0.0)
-        return MarketModel(self.coder, scale, intercept, factors, bounds, count)
+        return TariffModel(self.coder, scale, intercept, factors, bounds, count)
 
     def booster(self, label: str) -> Booster:
         """Fit the rating table, and keep what it leaves unexplained. The trees won't see the monotone features."""
@@ -201,6 +201,6 @@ class Examples:
         residuals = checkpoint(self._labelled(label, rated.scale).select(inputs, residual.alias("_residual")))
         return Booster(rated, residuals.coalesce(ceil(rated.training_rows / _ROWS_PER_TASK)))
 
-    def fit(self, label: str, params: TreeParams | None = None) -> MarketModel:
+    def fit(self, label: str, params: TreeParams | None = None) -> TariffModel:
         """A whole model, by default with the configuration's standard tree settings."""
         return self.booster(label).fit(params or self.config.tree_params())

@@ -13,7 +13,7 @@ from quotemarket.functions.columns import column, quoted
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import FOLDS, VALIDATION_SHARE, ModelConfig, TreeParams
 from quotemarket.models.leaderboard import Leaderboard
-from quotemarket.models.market_model import Examples, MarketModel
+from quotemarket.models.tariff_model import Examples, TariffModel
 from quotemarket.models.search import best_params, mean_loss, tune_model
 from quotemarket.models.store import ModelStore
 from quotemarket.operators.classification_metrics import binary_metrics, score_levels
@@ -36,7 +36,7 @@ LABEL = "label"
 class Training:
     """The final model, each row's ``label``, ``fold`` and out-of-fold ``prediction``, and the measured figures."""
 
-    model: MarketModel
+    model: TariffModel
     predictions: DataFrame
     report: dict[str, Any]
 
@@ -69,7 +69,7 @@ def cross_validate(examples: Examples, params: TreeParams) -> DataFrame:
     return union_snapshots(concurrently(examples.rows.sparkSession, (partial(predict, fold) for fold in range(FOLDS))))
 
 
-def refit(examples: Examples, key: str, params: TreeParams) -> tuple[MarketModel, float | None]:
+def refit(examples: Examples, key: str, params: TreeParams) -> tuple[TariffModel, float | None]:
     """A model of the rows that the search saw, and its loss on those that were set aside."""
     set_aside = held_out(key, VALIDATION_SHARE)
     model = examples.where(~set_aside).fit(LABEL, params)

@@ -11,7 +11,7 @@ from quotemarket.functions.dates import years_since
 from quotemarket.market import AS_OF, EUR_RATE
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import ERROR_MODEL
-from quotemarket.models.market_model import Examples
+from quotemarket.models.tariff_model import Examples
 from quotemarket.operators import geography, profiles, sampling, spreads
 from quotemarket.operators.cleaning import scale_currency, target_columns
 from quotemarket.operators.predictions import error_labels

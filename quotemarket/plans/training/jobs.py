@@ -15,9 +15,9 @@ from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import ERROR_MODEL, FOLDS, VALIDATION_SHARE, ModelConfig
 from quotemarket.models.leaderboard import Leaderboard
-from quotemarket.models.market_model import Examples
+from quotemarket.models.tariff_model import Examples
 from quotemarket.models.report import report_saved_model
-from quotemarket.models.scoring import Market, train_market_models
+from quotemarket.models.scoring import Market, fit_competitors
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import LABEL
 from quotemarket.operators.cleaning import any_negative
@@ -143,7 +143,7 @@ def predict_competitor_prices(
     offers, factors = inputs.site_dataset(spark, data_dir).rows, inputs.parking_factors(spark, data_dir)
     is_early = (F.col("crawling_date") < TRAINING_END).eqNullSafe(True)
     earlier = offers.where(is_early)
-    train_market_models(earlier, "id_case", FORM_FEATURES, targets, FORM_MODEL, store, factors, with_presence)
+    fit_competitors(earlier, "id_case", FORM_FEATURES, targets, FORM_MODEL, store, factors, with_presence)
 
     later = drop_copies(offers.where(~is_early).select("id_case", *FORM_FEATURES), "id_case")
     scored = Market.load(spark, store, targets, later.columns, with_presence).predict(later, factors)

@@ -13,7 +13,7 @@ from quotemarket.models import explain, search, shapley
 from quotemarket.models.baseline import one_rule_baseline
 from quotemarket.models.coding import LEVELS, FeatureCoder
 from quotemarket.models.config import ModelConfig
-from quotemarket.models.market_model import Examples, monotone_fit
+from quotemarket.models.tariff_model import Examples, monotone_fit
 from quotemarket.models.scoring import Market
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import cross_validate
