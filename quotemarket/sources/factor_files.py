@@ -17,5 +17,5 @@ def write_factor_file(raw: DataFrame, path: str) -> None:
 
 def read_factors(spark: SparkSession, path: str) -> DataFrame:
     """The typed factors of a factor file or table. Empty text fields stay empty instead of turning into null."""
-    raw = read_table(spark, path, SCHEMAS["loading_factors"], sep=SEPARATOR, multiline=True)
+    raw = read_table(spark, path, SCHEMAS["loading_factors"], sep=SEPARATOR, multiline=None)
     return parse_factors(raw.fillna(""))

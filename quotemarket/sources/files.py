@@ -7,7 +7,8 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quotemarket.functions.columns import distinct_names, quoted
+from quotemarket.functions.columns import column, distinct_names, quoted
+from quotemarket.operators.cleaning import drop_duplicate_columns
 from quotemarket.sources.storage import Storage
 
 FORMATS = ("csv", "json", "parquet")
@@ -48,25 +49,38 @@ def detect_delimiter(spark: SparkSession, path: str) -> str:
     return max(SEPARATORS, key=(header.value if header else "").count)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType | None, sep: str, multiline: bool) -> DataFrame:
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of a CSV file runs over the end of a line."""
+    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
+def _read_csv(spark: SparkSession, path: str, schema: StructType | None, sep: str, multiline: bool | None) -> DataFrame:
     separator = detect_delimiter(spark, path) if sep == "auto" else sep
-    options = {**_CSV, "sep": separator, "multiLine": multiline}
+    options = {**_CSV, "sep": separator, "multiLine": has_broken_lines(spark, path) if multiline is None else multiline}
     if schema is None:
         return spark.read.options(**options, inferSchema=True).csv(path)
     # Spark applies a CSV schema by position, so the declared fields are put into the header's order.
-    header = distinct_names(spark.read.options(**{**options, "header": False}).csv(path).fillna("").first() or ())
-    fields = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    rows = spark.read.options(**options).csv(path, StructType(fields) if fields else schema)
+    header = spark.read.options(**{**options, "header": False}).csv(path).fillna("").first() or schema.names
+    names = dict(zip(distinct_names(header), header, strict=True))
+    types = {field.name: field.dataType for field in schema}
+    layout = StructType([StructField(unique, types.get(name, StringType())) for unique, name in names.items()])
+    rows = spark.read.options(**options).csv(path, layout)
+    rows = drop_duplicate_columns(rows.select([column(own).alias(name) for own, name in names.items() if name in types]))
     return rows.select(*(quoted(name) for name in schema.names if name in rows.columns))
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    sep: str = ",",
+    multiline: bool | None = False,
 ) -> DataFrame:
     """Read a file, or a folder of files with one layout, with null in place of NaN.
 
-    A declared ``schema`` is matched by column name. For CSV, ``sep="auto"`` detects the separator, and ``multiline``
-    allows line breaks in quoted fields at the price of reading each file in one task.
+    A declared ``schema`` is matched by column name; of same-named columns the first counts. For CSV, ``sep="auto"``
+    detects the separator. ``multiline`` allows line breaks in quoted fields at the price of reading each file in one
+    task; with None, a scan finds out whether that is needed.
     """
     kind = file_format(path)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -93,7 +107,7 @@ def union_snapshots(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def read_tables(spark: SparkSession, paths: Sequence[str], schema: str, multiline: bool = False) -> DataFrame:
+def read_tables(spark: SparkSession, paths: Sequence[str], schema: str, multiline: bool | None = None) -> DataFrame:
     """Deliveries of any format and separator as one table with the declared columns.
 
     CSV cannot tell empty text from none, so empty text is null in all formats.
