@@ -36,6 +36,13 @@ def uniform_draw(seed: str, *keys: ColumnLike) -> Column:
     return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
 
 
+def magnitude_bin(value: ColumnLike) -> Column:
+    """A bin number that never falls as the value rises. A bin's values differ by at most one part in 4,096."""
+    value = column(value)
+    # The offset keeps the logarithm of the smallest double positive.
+    return F.when(value == 0, 0).otherwise(F.signum(value) * F.floor((F.ln(F.abs(value)) + 750) * 4096))
+
+
 def band_index(name: str, lower_bounds: Sequence[float]) -> Column:
     """How many of the bounds lie at or below the value; -1 for null."""
     reached = " + ".join(f"int({quoted(name)} >= {sql_number(bound)})" for bound in lower_bounds)

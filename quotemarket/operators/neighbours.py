@@ -121,7 +121,7 @@ def similar_rows(
 
     nearest = _nearest_points(points, len(features), slack, cell_points)
     searched = points.where("point = last_id").join(nearest, "point", "left")
-    twins = rows.join(lookup_side(points.where("point != last_id")), "unit")
+    twins = rows.join(points.where("point != last_id"), "unit")
     return searched.selectExpr(f"point as {quoted(key)}", "neighbour_id", "similarity").union(
         twins.selectExpr(quoted(key), f"if({quoted(key)} = point, last_id, point)", "1D")
     )

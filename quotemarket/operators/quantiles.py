@@ -7,12 +7,14 @@ numbers out of ``scale``, which keeps positions free of rounding: an edge that s
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemarket.functions.columns import ColumnLike, column, constant
-from quotemarket.functions.numbers import edges_below
+from quotemarket.functions.numbers import edges_below, magnitude_bin
+from quotemarket.operators.bounded import lookup_side
 from quotemarket.operators.ordering import running_totals
+from quotemarket.sources.workspace import checkpoint
 
 
 def cumulative_counts(df: DataFrame, value: ColumnLike, keys: Sequence[str] = (), **sums: ColumnLike) -> DataFrame:
@@ -55,6 +57,25 @@ def exact_quantiles(
     return quantiles_from_counts(cumulative_counts(df, value, keys), keys, levels, scale)
 
 
+def selected_quantiles(df: DataFrame, keys: Sequence[str], levels: Sequence[int], scale: int = 100) -> DataFrame:
+    """The ``exact_quantiles`` of the doubles in ``value``, for few levels of mostly distinct values. Reads ``df`` twice.
+
+    A histogram shows which of its narrow bins hold the wanted positions. Only their values are sorted; every other bin
+    takes part as one value with its count.
+    """
+    binned = df.where("value is not null").withColumn("bin", F.struct(*keys, magnitude_bin("value").alias("number")))
+    bins = binned.groupBy(*keys, "bin").agg(F.min("value").alias("value"), F.count("*").alias("n"))
+    group = Window.partitionBy(*keys)
+    bins = bins.withColumns({"reached": F.sum("n").over(group.orderBy("value")), "total": F.sum("n").over(group)})
+    near = f"level * (total - 1) between (reached - n - 1) * {scale} and reached * {scale}"
+    bins = checkpoint(bins.withColumn("wanted", F.expr(f"exists(array({', '.join(map(str, levels))}), level -> {near})")))
+
+    inside = binned.join(lookup_side(bins.where("wanted").select("bin")), "bin", "left_semi")
+    counts = inside.groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    counts = counts.union(bins.where("not wanted").select(*keys, "value", "n"))
+    return quantiles_from_counts(running_totals(counts, keys, ["value"], ["n"]), keys, levels, scale)
+
+
 def above_quantile(df: DataFrame, value: str, percent: int, name: str) -> DataFrame:
     """Flag the rows whose value lies strictly above the column's quantile."""
     cut = exact_quantiles(df, value, levels=[percent]).first()

@@ -14,7 +14,13 @@ from quotemarket.operators.bounded import lookup_side
 from quotemarket.operators.joins import groups_with_all
 from quotemarket.operators.ordering import top_rows
 from quotemarket.operators.profiling import filled_bins, value_rows
-from quotemarket.operators.quantiles import cumulative_counts, exact_quantiles, quantile_edges, quantiles_from_counts
+from quotemarket.operators.quantiles import (
+    cumulative_counts,
+    exact_quantiles,
+    quantile_edges,
+    quantiles_from_counts,
+    selected_quantiles,
+)
 from quotemarket.operators.reshape import long_form
 from quotemarket.sources.workspace import checkpoint
 
@@ -95,8 +101,8 @@ def error_quantiles(pairs: DataFrame, by: Sequence[str], levels: Sequence[int] =
         "relative_error": F.expr(_PERCENT),
         "abs_relative_error": F.expr(f"abs({_PERCENT})"),
     }
-    values = long_form(pairs, by, measures, "measure", "value")
-    return _side_by_side(exact_quantiles(values, "value", [*by, "measure"], levels), [*by, "level"], list(measures))
+    values = long_form(checkpoint(pairs.select(*by, "actual", "prediction")), by, measures, "measure", "value")
+    return _side_by_side(selected_quantiles(values, [*by, "measure"], levels), [*by, "level"], list(measures))
 
 
 def approx_error_quantiles(
@@ -165,6 +171,11 @@ def calibration_numeric(pairs: DataFrame, by: Sequence[str], features: Sequence[
     ).withColumn("bin", F.row_number().over(Window.partitionBy(*keys).orderBy("bin")) - 1)
 
 
+def calibration_by_price(pairs: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:
+    """The same means in the quantile bins of the actual price itself."""
+    return calibration_numeric(pairs.select(*by, "actual", "prediction", F.expr("actual as price")), by, ["price"], bins)
+
+
 def calibration_category(pairs: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Mean actual price, prediction and percentage error for each ``segment``, a value of a categorical feature."""
     values = value_rows(pairs.where("actual != 0"), features, "string", [*by, "actual", "prediction"])

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from quotemarket.functions.columns import ColumnLike, column, quoted
+from quotemarket.functions.columns import ColumnLike, column, constant, quoted
 from quotemarket.functions.numbers import uniform_draw
 from quotemarket.operators.bounded import lookup_side
 from quotemarket.operators.ordering import group_positions, row_ids, running_totals
 from quotemarket.operators.quantiles import quantile_bins
 from quotemarket.operators.reshape import fan_out
+from quotemarket.sources.workspace import checkpoint
 
 # Fractional weights are turned into this many tickets per unit, so that their running sums are exact.
 _TICKETS_PER_UNIT = 2**44
@@ -112,9 +113,21 @@ def stratified_folds(df: DataFrame, key: str, target: str, folds: int, strata: i
 def stratified_extract(df: DataFrame, key: str, strata: Mapping[str, tuple[Column, int]], seed: str) -> DataFrame:
     """Draw a quota of distinct keys from each named condition; a smaller stratum is taken whole.
 
-    Gives one row per key that was drawn, with the sorted ``strata`` that drew it.
+    Gives one row per key that was drawn, with the sorted ``strata`` that drew it. The keys with the lowest draws win, so
+    only those below a limit are shuffled and ranked; the limit is widened for a stratum that falls short.
     """
     memberships = ({"stratum": F.when(holds, name), "quota": quota} for name, (holds, quota) in strata.items())
-    members = fan_out(df, [key], memberships).where("stratum is not null").distinct()
-    queued = group_positions(members, ["stratum"], [uniform_draw(seed, "stratum", key), key], "turn")
+    members = fan_out(df, [key], memberships).where("stratum is not null")
+    members = members.withColumn("draw", uniform_draw(seed, "stratum", key))
+    sizes = members.groupBy("stratum").agg(F.approx_count_distinct(key, 0.1)).collect()
+    limits = {name: 2 * (strata[name][1] + 10) / max(size, 1) for name, size in sizes}
+    while True:
+        below = F.col("draw") < constant(limits, "map<string, double>")[F.col("stratum")]
+        lucky = checkpoint(members.where(below).distinct())
+        found = dict(lucky.groupBy("stratum").count().collect())
+        short = [name for name, limit in limits.items() if limit < 1 and found.get(name, 0) < strata[name][1]]
+        if not short:
+            break
+        limits |= {name: 4 * limits[name] for name in short}
+    queued = group_positions(lucky, ["stratum"], ["draw", key], "turn")
     return queued.where("turn < quota").groupBy(key).agg(F.sort_array(F.collect_list("stratum")).alias("strata"))

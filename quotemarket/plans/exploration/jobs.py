@@ -7,7 +7,6 @@ from quotemarket.functions.dates import years_since
 from quotemarket.functions.prices import rank1_price
 from quotemarket.market import AS_OF, price_columns
 from quotemarket.operators import profiling
-from quotemarket.operators.bounded import lookup_side
 from quotemarket.operators.cleaning import coerce_types, target_columns
 from quotemarket.operators.joins import missing_keys, value_overlap
 from quotemarket.operators.neighbours import similar_rows
@@ -70,7 +69,7 @@ def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = inputs.sampled_profiles(spark, data_dir)
     pairs = similar_rows(profiles, "id_case", ["contractor_age", "licence_age", "vehicle_age", "vehicle_power"])
     prices = profiles.select("id_case", "arvix_price")
-    priced = pairs.join(prices, "id_case").join(lookup_side(prices.toDF("neighbour_id", "other")), "neighbour_id")
+    priced = pairs.join(prices, "id_case").join(prices.toDF("neighbour_id", "other"), "neighbour_id")
     return priced.selectExpr("id_case", "neighbour_id", "similarity", "other - arvix_price as price_gap")
 
 
