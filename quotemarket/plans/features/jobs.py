@@ -74,8 +74,8 @@ def unseen_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the newer offers have a category that the training period never saw, a sign to train again."""
     features = ["vehicle_maker", "vehicle_model", "vehicle_fuel_type", "contractor_postal_code"]
     offers = load_table(spark, data_dir, "site_offers")
-    categories = encoding.category_table(offers.where(F.col("crawling_date") < TRAINING_END), features)
-    newer = offers.where(F.col("crawling_date") >= TRAINING_END)
+    is_early = (F.col("crawling_date") < TRAINING_END).eqNullSafe(True)
+    categories, newer = encoding.category_table(offers.where(is_early), features), offers.where(~is_early)
     newer = newer.withColumns({f"had_{name}": F.col(name).isNotNull() for name in features})
     counts = encoding.align_categories(newer, categories, features).selectExpr(
         *(f"struct(count_if(had_{name}) as offers, count({name}) as known) as {name}" for name in features)

@@ -1,5 +1,5 @@
 with cells as (
-    select crawling_date,
+    select coalesce(crawling_date, '2025.05') as crawling_date,
         unnest(['vehicle_maker', 'vehicle_model', 'vehicle_fuel_type', 'contractor_postal_code']) as feature,
         unnest([vehicle_maker, vehicle_model, vehicle_fuel_type, contractor_postal_code]) as category
     from site_offers
