@@ -9,6 +9,7 @@ from quotemarket.functions.columns import ColumnLike, column
 from quotemarket.functions.prices import rank1_price
 from quotemarket.operators.cleaning import drop_negative_predictions
 from quotemarket.operators.quantiles import above_quantile
+from quotemarket.operators.regression_metrics import error_metrics
 from quotemarket.operators.reshape import long_form
 from quotemarket.sources.workspace import checkpoint
 
@@ -102,6 +103,12 @@ def rank1_estimates(predictions: DataFrame, quotes: DataFrame, prices: Sequence[
     return long_form(known, ["id_case", "actual"], ["direct", "ensemble"], "method", "prediction")
 
 
+def rank1_comparison(predictions: DataFrame, quotes: DataFrame, prices: Sequence[str]) -> DataFrame:
+    """The errors of the two ``rank1_estimates``, a row for each method."""
+    errors = error_metrics(rank1_estimates(predictions, quotes, prices), ["method"])
+    return errors.select("method", "n", "mae", "mae_std", "mape", "mape_std", "mae_percent")
+
+
 def error_labels(pairs: DataFrame, percent: int = LARGE_ERROR_PERCENT) -> DataFrame:
     """Add each pair's ``abs_error``, and a ``label`` that is true if it lies strictly above the errors' quantile."""
     errors = checkpoint(pairs.withColumn("abs_error", F.abs(F.col("actual") - F.col("prediction"))))

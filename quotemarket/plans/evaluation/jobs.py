@@ -14,8 +14,7 @@ from quotemarket.operators import market_views, predictions
 from quotemarket.operators import regression_metrics as regression
 from quotemarket.operators.bounded import collect_settings
 from quotemarket.plans import inputs
-from quotemarket.sources.files import stored
-from quotemarket.sources.reports import ReportStore, load_predictions, save_predictions
+from quotemarket.sources.reports import ReportStore, load_predictions, published, save_predictions
 from quotemarket.sources.tables import load_table
 from quotemarket.sources.workspace import checkpoint, output_folder
 
@@ -53,7 +52,7 @@ def attach_predictions(
     names = _prediction_names()
     attached = predictions.attach_predictions(quotes, load_predictions(spark, f"{folder}/by_model"), names)
     attached = attached.select("id_case", "has_quote", "contractor_age", "rank1_price", *names)
-    return stored(attached, f"{folder}/quotes_with_predictions.parquet")
+    return published(attached, f"{folder}/quotes_with_predictions")
 
 
 def gate_predictions(spark: SparkSession, data_dir: str, version: str = CURRENT_VERSION) -> DataFrame:
@@ -96,9 +95,7 @@ def compare_rank1_with_ensemble(spark: SparkSession, data_dir: str, version: str
     made, quotes = _of_version(spark, data_dir, version), load_table(spark, data_dir, "crawl_quotes")
     if made.where("model_kind = 'rank1' and prediction is not null").isEmpty():
         logger.warning("No rank-1 model of %s has stored predictions; only the ensemble is measured", version)
-    estimates = predictions.rank1_estimates(made, quotes, list(price_columns().values()))
-    errors = regression.error_metrics(estimates, ["method"])
-    return errors.select("method", "n", "mae", "mae_std", "mape", "mape_std", "mae_percent")
+    return predictions.rank1_comparison(made, quotes, list(price_columns().values()))
 
 
 def rank_share_shift(spark: SparkSession, data_dir: str, version: str = CURRENT_VERSION) -> DataFrame:
