@@ -24,6 +24,10 @@ class Storage:
         system, location = self._resolve(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._resolve(path)
+        return system.getFileStatus(location).isDirectory()
+
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder is absent."""
         system, location = self._resolve(folder)

@@ -5,11 +5,11 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quotemarket.operators.ordering import drop_copies
 from quotemarket.sources.files import without_nan
 from quotemarket.sources.generations import Generations
 from quotemarket.sources.storage import Storage
@@ -29,42 +29,43 @@ _starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that are in a folder or arrive there, as a stream with null in place of NaN."""
-    return without_nan(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """The Parquet files that are below a folder or arrive there, as a stream with null in place of NaN."""
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return without_nan(reader.parquet(folder))
 
 
 def replay(
     spark: SparkSession, path: str, schema: str, columns: Sequence[str], inbox: str, batches: int = 3
 ) -> DataFrame:
-    """Some columns of a stored table as a stream of at least about ``batches`` batches, for backfills.
+    """Some columns of a stored table, the first of them its key, as a stream of at least about ``batches`` batches.
 
-    A table of enough files is streamed where it lies. A smaller one is first cut into files in ``inbox``, once.
+    The stream always reads ``inbox``. Each call lands there the rows of the table's files that are new or changed.
+    Copies among them are dropped on the way, in each task before the shuffle, so a key that was delivered very often
+    never floods the one task that holds its state. Rows that land twice after a failure are copies like any other.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < max(batches, 2):
-        landings = Generations(spark, inbox)
-        if landings.current() is None:
-            with landings.publish() as folder:
-                table.select(*columns).repartition(batches * 2).write.parquet(f"{folder}/files")
-        path = f"{landings.current()}/files"
-        files = len(Storage(spark).children(path))
-    per_batch = min(max(ceil(files / batches), 1), MAX_FILES_PER_BATCH)
-    return read_stream(spark, path, schema, per_batch).select(*columns)
+    landings = Generations(spark, inbox)
+    landed = {tuple(file) for _, notes in landings.history() for file in notes["files"]}
+    files = sorted(_file_versions(spark, path) - landed)
+    if files or not landed:
+        reader = spark.read.schema(schema).options(**({"basePath": path} if Storage(spark).is_folder(path) else {}))
+        rows = drop_copies(reader.parquet(*(name for name, _, _ in files)).select(*columns), columns[0])
+        part = F.pmod(F.xxhash64(columns[0]), F.lit(batches))
+        with landings.publish(files=files) as folder:
+            rows.withColumn("part", part).write.parquet(folder, partitionBy="part")
+    newest = spark.read.schema(schema).parquet(landings.current()).inputFiles()
+    per_batch = min(max(ceil(len(newest) / batches), 1), MAX_FILES_PER_BATCH)
+    return read_stream(spark, inbox, schema, per_batch).select(*columns)
+
+
+def _file_versions(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
+    """The path, size and time of change of each of a table's files. None of them is opened."""
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return set(map(tuple, listing.selectExpr("path", "length", "unix_millis(modificationTime)").collect()))
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each row the first time that its key arrives.
-
-    A stream's ``dropDuplicates`` would shuffle all copies of a key to one task, so every task first drops the copies
-    within what it reads.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    """Each row the first time that its key arrives."""
+    return stream.dropDuplicates([key])
 
 
 @contextmanager
