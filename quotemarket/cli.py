@@ -29,7 +29,7 @@ from quotemarket.plans import all_jobs
 from quotemarket.session import build_session
 from quotemarket.sources.factor_files import read_factors
 from quotemarket.sources.files import write_table
-from quotemarket.sources.reports import ReportStore
+from quotemarket.sources.reports import ReportStore, as_run, save_predictions, saved_runs
 from quotemarket.sources.tables import Tables
 
 Options = argparse.Namespace
@@ -37,8 +37,10 @@ Options = argparse.Namespace
 
 def _run(spark: SparkSession, options: Options) -> None:
     job = all_jobs()[options.job]
-    stores = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    result = job(spark, options.data_dir, **stores)
+    paths = {name: path for name in ("output_dir", "models_dir", "pricing_path") if (path := getattr(options, name))}
+    if unknown := sorted(paths.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"The job {options.job} takes no {' and no '.join(unknown)}")
+    result = job(spark, options.data_dir, **paths)
     if options.result:
         write_table(result, options.result)
     else:
@@ -89,9 +91,10 @@ def _model_store(spark: SparkSession, options: Options, dataset: str) -> ModelSt
 def _train(spark: SparkSession, options: Options) -> None:
     dataset, target = Registry(spark, options.project).load(options.dataset), options.target
     config, store = _model_config(options), _model_store(spark, options, options.dataset)
+    version = options.dataset.split("_")[-1]
     if options.kind == "price":
         factors = read_factors(spark, options.factors) if options.factors else None
-        leaderboard, version = Leaderboard(spark, f"{options.project}/leaderboard"), options.dataset.split("_")[-1]
+        leaderboard = Leaderboard(spark, f"{options.project}/leaderboard")
         trained = training.train_price_model(dataset, target, config, store, factors, leaderboard, version)
         print(f"Leaderboard: {leaderboard.export_view()}")
     elif options.kind == "presence":
@@ -99,6 +102,9 @@ def _train(spark: SparkSession, options: Options) -> None:
     else:
         roles, pairs = dataset.roles.for_target(target), training.stored_pairs(dataset, target, store)
         trained = training.train_error_model(pairs, roles.key, roles.model, target, config, store)
+    runs, kind = f"{options.project}/predictions", "rank1" if target == "rank1_price" else options.kind
+    run_id = max(saved_runs(spark, runs), default=0) + 1
+    save_predictions(as_run(trained.predictions, dataset.roles.key, run_id, kind, target, version, config.name), runs)
     print(json.dumps(trained.report, indent=1))
 
 
@@ -142,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "Run a ready-made job on a folder of tables.", "--data-dir")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--output-dir", help="where the job keeps what it stores")
+    run.add_argument("--models-dir", help="saved models to serve, such as a project's folder 'models'")
+    run.add_argument("--pricing-path", help="a pricing file in place of the bundled one")
     run.add_argument("--result", help="a new .parquet, .csv or .json path for the result; it is shown otherwise")
 
     process = command(
@@ -155,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--description", help="a note to keep in the registry")
 
     add_names(command("merge", _merge, "Merge datasets into a new version.", "--project", "--service"))
-    command("remove", _remove, "Take a dataset out of the registry.", "--project", "--dataset")
+    command("remove", _remove, "Unregister a dataset. Its files stay; their folder is logged.", "--project", "--dataset")
     command("datasets", _datasets, "List the registered datasets.", "--project")
 
     one_model = ("--project", "--dataset", "--target")

@@ -1,4 +1,4 @@
-"""Reducing every feature to a small number of levels, the form in which the models see it."""
+"""Reducing every feature to levels, the form in which the models see it."""
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
@@ -6,45 +6,52 @@ from dataclasses import dataclass
 from functools import partial
 from math import inf
 from typing import Self
+from zlib import crc32
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-from quotemarket.functions.columns import ColumnLike, column, constant, quoted
-from quotemarket.operators.ordering import top_rows
+from quotemarket.functions.columns import constant, quoted
+from quotemarket.functions.numbers import magnitude_bin
+from quotemarket.operators.encoding import category_lists
 from quotemarket.operators.profiling import value_rows
-from quotemarket.operators.quantiles import exact_quantiles
 from quotemarket.session import concurrently
 
 LEVELS = "_levels"
-VECTOR = "_vector"
 
 # The quantiles, in thousandths, at which numbers are cut. They crowd at the ends, where tariffs change fastest.
 _CUT_LEVELS = (2, 5, 10, 20, 35, *range(50, 951, 50), 965, 980, 990, 995, 998)
+# Flags and counts up to this are each a level of their own, however rare.
+_LARGEST_COUNT = 30
 
 # Missing numbers are put below this edge.
 _MISSING_EDGE = -1e300
+_CATEGORIES_PER_SLOT = 4
 
 
 def _edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
-    cuts: dict[str, set[float]] = {feature: set() for feature in features}
+    """Cut each number at its quantiles, read off a fine histogram whose size doesn't grow with the rows."""
+    edges: dict[str, list[float]] = {feature: [] for feature in features}
     if features:
         values = value_rows(rows, features, "double").where(F.abs("value") < -_MISSING_EDGE)
-        for row in exact_quantiles(values, "value", ["feature"], [0, *_CUT_LEVELS], scale=1000).collect():
-            cuts[row["feature"]].add(row["quantile"])
-    return {feature: sorted(found)[1:] for feature, found in cuts.items()}
+        bins = values.groupBy("feature", magnitude_bin("value")).agg(F.min("value").alias("low"), F.count("*").alias("n"))
+        for feature, own in bins.toArrow().to_pandas().sort_values("low").groupby("feature"):
+            lows, reached = own["low"].to_numpy(), own["n"].cumsum().to_numpy()
+            cuts = np.isin(lows, range(_LARGEST_COUNT + 1))
+            cuts[np.searchsorted(reached, np.array(_CUT_LEVELS) / 1000 * reached[-1])] = True
+            edges[feature] = lows[1:][cuts[1:]].tolist()
+    return edges
 
 
-def _frequent_categories(rows: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[str]]:
-    categories: dict[str, list[str]] = {feature: [] for feature in features}
-    if features:
-        counts = value_rows(rows, features, "string").groupBy("feature", "value").count()
-        for feature, value, *_ in sorted(top_rows(counts, ["feature"], [F.desc("count"), "value"], limit).collect()):
-            categories[feature].append(value)
-    return categories
+def _hash_table(categories: Sequence[str]) -> list[dict[str, int]]:
+    """The categories' levels in slots by a checksum that Spark computes too."""
+    slots: list[dict[str, int]] = [{} for _ in range(len(categories) // _CATEGORIES_PER_SLOT + 1)]
+    for level, category in enumerate(categories, start=1):
+        slots[crc32(category.encode()) % len(slots)][category] = level
+    return slots
 
 
 @dataclass(frozen=True)
@@ -52,18 +59,18 @@ class FeatureCoder:
     """The levels of each feature, as seen in training.
 
     A number has 1 plus the number of its ``edges`` at or below it, and another value its position in ``categories``,
-    from 1. Level 0 is for missing values, and for categories that were rare or unseen.
+    from 1. Every category that was seen is listed. Level 0 is for missing values and unseen categories.
     """
 
     edges: Mapping[str, Sequence[float]]
     categories: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], max_categories: int) -> Self:
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         schema = rows.schema
         numbers = [name for name in features if isinstance(schema[name].dataType, NumericType | BooleanType)]
         others = [name for name in features if name not in numbers]
-        steps = partial(_edges, rows, numbers), partial(_frequent_categories, rows, others, max_categories)
+        steps = partial(_edges, rows, numbers), partial(category_lists, rows, others)
         return cls(*concurrently(rows.sparkSession, steps))
 
     @property
@@ -90,22 +97,13 @@ class FeatureCoder:
         if self.edges:
             splits = [[-inf, _MISSING_EDGE, *edges, inf] for edges in self.edges.values()]
             binned = Bucketizer(splitsArray=splits, inputCols=numbers, outputCols=bins).transform(binned)
-        binned = binned.withColumn("_known", constant(list(self.categories.values()), "array<array<string>>"))
-        places = [f"array_position(_known[{at}], string({quoted(name)}))" for at, name in enumerate(self.categories)]
-        # Spelled out per feature instead of through ``transform``, this becomes one method too long for the JIT.
-        levels = F.expr(f"transform(array({', '.join([*bins, *places])}), level -> coalesce(int(level), 0))")
-        return binned.withColumn(LEVELS, levels).drop("_known", *numbers, *bins)
-
-    def vector(self, levels: ColumnLike = LEVELS, hidden: Sequence[str] = ()) -> Column:
-        """The levels as the trees' input. ``hidden`` features are constant, so that no tree splits on them."""
-        levels = column(levels)
-        if hidden:
-            shown = constant([int(name not in hidden) for name in self.features], "array<int>")
-            levels = F.zip_with(levels, shown, lambda level, factor: level * factor)
-        numbers = len(self.edges)
-        slots = {
-            "numeric": [{"idx": slot} for slot in range(numbers)],
-            "nominal": [{"idx": slot, "num_vals": size} for slot, size in enumerate(self.sizes) if slot >= numbers],
-        }
-        layout = {"attrs": {kind: listed for kind, listed in slots.items() if listed}, "num_attrs": len(self.sizes)}
-        return array_to_vector(levels.cast("array<double>")).alias(VECTOR, metadata={"ml_attr": layout})
+        tables = constant(list(map(_hash_table, self.categories.values())), "array<array<map<string, int>>>")
+        texts = ", ".join(f"string({quoted(name)})" for name in self.categories)
+        # Spelled out per feature instead of through lambdas, this becomes one method too long for the JIT.
+        places = F.zip_with(
+            F.expr(f"cast(array({texts}) as array<string>)"),
+            tables,
+            lambda text, slots: F.coalesce(slots[F.crc32(text.cast("binary")) % F.size(slots)][text], F.lit(0)),
+        )
+        levels = F.concat(F.expr(f"cast(array({', '.join(bins)}) as array<int>)"), places)
+        return binned.withColumn(LEVELS, levels).drop(*numbers, *bins)

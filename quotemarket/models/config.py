@@ -8,25 +8,34 @@ logger = logging.getLogger(__name__)
 
 FOLDS = 4
 VALIDATION_SHARE = 0.1
+LOSSES = ("squared", "absolute")
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """The settings of the boosted trees; these are what a search tries out."""
+    """The settings of the boosted trees; these are what a search tries out.
 
-    learning_rate: float
-    max_depth: int
-    subsample: float
-    trees: int
-    min_leaf_rows: int
+    ``trees`` is the most that are grown; a fitted model records how many it has. ``subsample`` is the share of the rows
+    that a tree sees, and ``feature_share`` that of the features among which a split is chosen.
+    """
+
+    learning_rate: float = 0.3
+    max_depth: int = 4
+    subsample: float = 1.0
+    trees: int = 1000
+    min_leaf_rows: int = 20
+    feature_share: float = 1.0
+    loss: str = "squared"
 
-    def for_mllib(self) -> dict[str, float]:
+    def for_mllib(self) -> dict[str, float | str]:
         return {
             "stepSize": self.learning_rate,
             "maxDepth": self.max_depth,
             "subsamplingRate": self.subsample,
             "maxIter": self.trees,
             "minInstancesPerNode": self.min_leaf_rows,
+            "featureSubsetStrategy": str(float(self.feature_share)),
+            "lossType": self.loss,
             "seed": 0,
         }
 
@@ -36,12 +45,12 @@ class ModelConfig:
     """A named model configuration.
 
     ``include`` or ``exclude`` selects features. ``monotone`` gives 1 or -1 for numeric features in which the
-    prediction may only rise or only fall. ``multiplicative`` learns prices on a log scale, as tariffs are built.
-    ``credibility`` is the number of rows at which a feature level earns half of its own effect.
+    prediction may only rise or only fall. ``multiplicative`` learns prices on a log scale, as tariffs are built, and
+    ``logged`` says that the label already is a price's natural logarithm. ``credibility`` is the number of rows at
+    which a feature level earns half of its own effect.
 
-    Effort: a search runs ``trials`` trials and tests each on ``search_folds`` of the folds. A fit grows about
-    ``tree_levels`` tree levels in total; each is one pass over the cached rows, so shallow trees come in greater
-    numbers at the same cost.
+    A search runs ``trials`` trials and tests each on all folds. Trees are added as long as each lowers the loss on
+    validation rows by the share ``min_gain``.
     """
 
     name: str = "empty_config"
@@ -49,19 +58,18 @@ class ModelConfig:
     exclude: Sequence[str] | None = None
     monotone: Mapping[str, int] = field(default_factory=dict)
     multiplicative: bool = True
+    logged: bool = False
     credibility: float = 3.0
-    max_categories: int = 40
     trials: int = 3
-    search_folds: int = 1
-    tree_levels: int = 12
+    min_gain: float = 0.005
 
     def __post_init__(self) -> None:
         if self.include is not None and self.exclude is not None:
             raise ValueError("Give features to include or features to exclude, not both")
         if any(direction not in (1, -1) for direction in self.monotone.values()):
             raise ValueError("A monotone direction is 1 or -1")
-        if self.trials < 1 or not 1 <= self.search_folds <= FOLDS:
-            raise ValueError(f"A search needs a trial, and between 1 and {FOLDS} folds to test on")
+        if self.trials < 1:
+            raise ValueError("A search needs a trial")
 
     def select_features(self, available: Sequence[str]) -> list[str]:
         """The features to learn from. Asking for an absent one is an error; excluding one is only worth a warning."""
@@ -72,12 +80,6 @@ class ModelConfig:
             raise ValueError(f"The configuration {self.name} needs the absent features {absent}")
         return chosen
 
-    def tree_params(
-        self, learning_rate: float = 0.3, max_depth: int = 4, subsample: float = 1.0, min_leaf_rows: int = 20
-    ) -> TreeParams:
-        """Tree settings with as many trees as the effort allows at this depth."""
-        return TreeParams(learning_rate, max_depth, subsample, max(2, self.tree_levels // max_depth), min_leaf_rows)
-
 
 # Errors are mostly noise, so a model of them needs far more evidence per feature level than a price model.
 ERROR_MODEL = ModelConfig("errors", credibility=100.0)

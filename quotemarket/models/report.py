@@ -2,14 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemarket.datasets.roles import Dataset
 from quotemarket.models import explain, search, shapley
-from quotemarket.models.coding import LEVELS, FeatureCoder
+from quotemarket.models.coding import LEVELS
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import stored_pairs
 from quotemarket.operators import classification_metrics as classification
@@ -22,8 +21,8 @@ ReportTables = dict[str, Callable[[], DataFrame]]
 
 RUN = ("run_id",)
 
-# Dependence curves have at most this many points; features with more categories get none.
-CURVE_POINTS = 10
+# Features with too many unordered values for a readable dependence curve.
+WITHOUT_CURVE = ("vehicle_maker", "vehicle_model", "county", "date_crawled", "vehicle_list_code")
 
 
 def price_tables(pairs: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str]) -> ReportTables:
@@ -53,16 +52,24 @@ def chance_tables(levels: DataFrame) -> ReportTables:
     }
 
 
-def _curve_grids(coder: FeatureCoder) -> dict[str, Sequence]:
-    grids = {name: listed for name, listed in coder.categories.items() if len(listed) <= CURVE_POINTS}
-    for name, edges in coder.edges.items():
-        if edges:
-            grids[name] = [edges[0] - 1, *edges[:: ceil(len(edges) / (CURVE_POINTS - 1))]]
-    return grids
+def classifier_tables(pairs: DataFrame, key: str, numeric: Sequence[str]) -> ReportTables:
+    """The ``chance_tables``, a data overview and the largest errors, from pairs with a boolean ``actual``."""
+    cases = pairs.withColumnsRenamed({"actual": "positive", "prediction": "score"})
+    as_numbers = pairs.withColumn("actual", F.col("actual").cast("double"))
+    return {
+        "data_overview": partial(describe_features, as_numbers, ["actual", "prediction", *numeric], RUN),
+        "largest_errors": partial(regression.largest_errors, as_numbers, RUN, key),
+        **chance_tables(classification.score_levels(cases, RUN)),
+    }
 
 
 def report_saved_model(
-    dataset: Dataset, target: str, kind: str, store: ModelStore, reports: ReportStore
+    dataset: Dataset,
+    target: str,
+    kind: str,
+    store: ModelStore,
+    reports: ReportStore,
+    without_curve: Sequence[str] = WITHOUT_CURVE,
 ) -> dict[str, DataFrame]:
     """Publish the full report of a saved model, under its version number as ``run_id``, and return the tables.
 
@@ -73,11 +80,15 @@ def report_saved_model(
     pairs = checkpoint(coder.encode(stored_pairs(dataset, target, store, kind)).withColumn("run_id", run))
     plain = pairs.drop(LEVELS)
     if model.scale == "chance":
-        cases = plain.withColumnsRenamed({"actual": "positive", "prediction": "score"})
-        tables = chance_tables(classification.score_levels(cases, RUN))
+        tables = classifier_tables(plain, key, list(coder.edges))
     else:
         tables = price_tables(plain, key, list(coder.edges), list(coder.categories))
         tables["quantile_comparison"] = partial(regression.qq_table, plain, RUN)
+        tables["errors_by_price"] = partial(regression.calibration_by_price, plain, RUN)
+
+    def partial_dependence() -> DataFrame:
+        shown = [feature for feature in coder.features if feature not in without_curve]
+        return explain.partial_dependence(model, pairs, explain.feature_grids(plain, shown))
 
     def attribution_summary() -> DataFrame:
         parts = shapley.attributions(model, store.tree_nodes(target, kind), pairs, key)
@@ -89,7 +100,7 @@ def report_saved_model(
     about_the_model = {
         "learning_curve": partial(search.learning_curve, pairs.sparkSession, store.trials(target, kind).read()),
         "feature_distributions": partial(value_distribution, plain, coder.features),
-        "partial_dependence": partial(explain.partial_dependence, model, pairs, _curve_grids(coder)),
+        "partial_dependence": partial_dependence,
         "attribution_summary": attribution_summary,
     }
     tables |= {name: partial(of_this_run, table) for name, table in about_the_model.items()}

@@ -10,8 +10,7 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import column
-from quotemarket.models.config import ModelConfig, TreeParams
+from quotemarket.models.config import FOLDS, LOSSES, TreeParams
 from quotemarket.models.tariff_model import Examples, TariffModel
 from quotemarket.session import concurrently
 from quotemarket.sources.storage import Storage
@@ -21,9 +20,12 @@ from quotemarket.sources.tables import small_table
 LEARNING_RATES = (0.01, 0.3)
 DEPTHS = (2, 10)
 SUBSAMPLES = (0.1, 1.0)
+TREE_LIMITS = range(100, 1600, 50)
 LEAF_ROWS = (10, 50)
+FEATURE_SHARES = (0.3, 1.0)
 
 _TRIALS_AT_ONCE = 3
+_LEAST_CHANCE = 1e-15
 
 
 @dataclass(frozen=True)
@@ -51,23 +53,31 @@ class TrialLog:
         self._storage.create_json(f"{self._folder}/trial-{trial.number:05d}.json", asdict(trial))
 
 
-def trial_params(number: int, config: ModelConfig) -> TreeParams:
+def trial_params(number: int) -> TreeParams:
     """The settings of a trial: the standard ones first, then random ones that depend on the number alone.
 
     No trial waits for another's result, so they run side by side and an interrupted search can fill its gaps.
     """
     if number == 1:
-        return config.tree_params()
+        return TreeParams()
     draw = Random(number)
-    return config.tree_params(
-        draw.uniform(*LEARNING_RATES), draw.randint(*DEPTHS), draw.uniform(*SUBSAMPLES), draw.randint(*LEAF_ROWS)
+    return TreeParams(
+        learning_rate=draw.uniform(*LEARNING_RATES),
+        max_depth=draw.randint(*DEPTHS),
+        subsample=draw.uniform(*SUBSAMPLES),
+        trees=draw.choice(TREE_LIMITS),
+        min_leaf_rows=draw.randint(*LEAF_ROWS),
+        feature_share=draw.uniform(*FEATURE_SHARES),
+        loss=draw.choice(LOSSES),
     )
 
 
 def row_loss(model: TariffModel, label: str) -> Column:
-    """The loss of a ``prediction``: log loss for a chance, and the absolute error for a price."""
-    truth, said = column(label), F.col("prediction")
-    return -F.log(F.when(truth, said).otherwise(1 - said)) if model.scale == "chance" else F.abs(truth - said)
+    """The loss of a ``prediction``: log loss for a chance, and the absolute error in money for a price."""
+    truth, said = model.truth(label), F.col("prediction")
+    if model.scale == "chance":
+        return -F.log(F.greatest(F.when(truth, said).otherwise(1 - said), F.lit(_LEAST_CHANCE)))
+    return F.abs(truth - said)
 
 
 def mean_loss(model: TariffModel, examples: Examples, label: str) -> float | None:
@@ -84,14 +94,14 @@ def tune_model(examples: Examples, label: str, log: TrialLog, total_trials: int)
     numbers = sorted(set(range(1, total_trials + 1)) - {trial.number for trial in done})
     if not numbers:
         return done
-    folds = range(examples.config.search_folds)
+    folds = range(FOLDS)
     boosters = concurrently(spark, (partial(examples.where(f"fold != {fold}").booster, label) for fold in folds))
 
     def fold_loss(fold: int, params: TreeParams) -> float | None:
         return mean_loss(boosters[fold].fit(params), examples.where(f"fold = {fold}"), label)
 
     def run(number: int) -> None:
-        params = trial_params(number, examples.config)
+        params = trial_params(number)
         losses = concurrently(spark, (partial(fold_loss, fold, params) for fold in folds))
         measured = [loss for loss in losses if loss is not None]
         log.add(Trial(number, session, params, fmean(measured) if measured else None))

@@ -1,87 +1,99 @@
 """The model behind all predictions: a rating table, corrected by boosted trees.
 
 Insurers build prices from one factor per feature level, so the first stage is just such a table, fitted by ridge
-regression. Gradient-boosted trees then learn what is left: interactions and hard rules. Each tree costs several passes
-over the data, and on top of the table a few of them are enough.
+regression. Gradient-boosted trees then learn what is left, interactions and hard rules, until validation rows show no
+more gain.
 
-A boolean label gives a model of its chance, fitted by least squares (the Brier score).
+A boolean label gives a model of its log-odds. The table is a logistic regression, and the trees minimise the
+second-order expansion of the log loss around it.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
-from math import ceil
+from math import ceil, log
 from typing import Self
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import column, constant, quoted
-from quotemarket.models.coding import LEVELS, VECTOR, FeatureCoder
+from quotemarket.functions.columns import ColumnLike, column, constant, quoted
+from quotemarket.models.boosting import ROWS_PER_TASK, TREE_SCORE, VECTOR, TreeRows
+from quotemarket.models.coding import LEVELS, FeatureCoder
 from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.sources.workspace import checkpoint
 
-# No outcome is ever called impossible or certain.
-CHANCE_BOUNDS = (0.005, 0.995)
-
-# Fewer rows than this per task make a pass mostly scheduling; fewer in all support no tree.
-_ROWS_PER_TASK = 50_000
-_ROWS_FOR_TREES = 200
-
-# Labels beyond this cannot be squared and are no prices.
+# Labels beyond this cannot be squared and are no prices; the exponential of a larger score is infinite.
 _LARGEST_LABEL = 1e100
+_LARGEST_EXPONENT = 700.0
+# Where the table is nearly sure, the log loss is nearly flat. Counting it as this curved keeps the trees' steps short.
+_LEAST_CURVATURE = 0.05
 
 RATING = "_rating"
 _INDICATORS = "_indicators"
-_TREE_SCORE = "_tree_score"
-
-
-def _scaled(label: str, scale: str) -> Column:
-    """The label on the model's scale. ``asinh`` is a logarithm that also takes the zero of a free add-on."""
-    value = column(label).cast("double")
-    return F.asinh(value) if scale == "log" else value
 
 
 @dataclass(frozen=True)
 class TariffModel:
-    """A fitted model. Its score is ``intercept`` plus one of the ``factors`` per feature plus the ``trees``.
+    """A fitted model. Its score is ``intercept``, one of the ``factors`` per feature, and ``trees`` x ``tree_unit``.
 
-    ``scale`` is 'log', 'plain' or 'chance'. The score is kept within ``bounds``, so predictions are always finite.
+    ``scale`` says what the score is: a price ('plain'), its natural logarithm ('logged'), its ``asinh`` ('log', a
+    logarithm that also takes the zero of a free add-on), or log-odds ('chance').
     """
 
     coder: FeatureCoder
     scale: str
     intercept: float
     factors: Sequence[Sequence[float]]
-    bounds: Sequence[float]
     training_rows: int
+    monotone: Sequence[str] = ()
     params: TreeParams | None = None
     trees: GBTRegressionModel | None = None
+    tree_unit: float = 1.0
+
+    @property
+    def tree_inputs(self) -> list[Sequence[float]]:
+        """Per feature, the number that the trees see for each level.
+
+        Categories stand in by their factors, so any number of them is one ordered input. Monotone features are hidden.
+        """
+        tables = list(self.factors)
+        for slot, feature in enumerate(self.coder.edges):
+            tables[slot] = [0 if feature in self.monotone else level for level in range(len(tables[slot]))]
+        return tables
+
+    def tree_vector(self, levels: ColumnLike = LEVELS) -> Column:
+        return array_to_vector(_looked_up(levels, self.tree_inputs))
 
     def row_factors(self) -> Column:
         """The array of a coded row's factors."""
-        return F.zip_with(LEVELS, constant(self.factors, "array<array<double>>"), lambda level, table: table[level])
+        return _looked_up(LEVELS, self.factors)
 
     def rating(self) -> Column:
         """The score of the rating table alone."""
         return F.aggregate(self.row_factors(), F.lit(self.intercept), lambda score, factor: score + factor)
 
-    def unbounded(self) -> Self:
-        """This model with its score left as it is, even beyond the labels that were seen in training."""
-        return replace(self, bounds=(-_LARGEST_LABEL, _LARGEST_LABEL))
-
     def from_score(self, score: Column) -> Column:
-        """The prediction that a score stands for."""
-        low, high = self.bounds
-        bounded = F.least(F.greatest(score, F.lit(low)), F.lit(high))
-        return F.sinh(bounded) if self.scale == "log" else bounded
+        """The price or chance that a score stands for. It is always finite."""
+        if self.scale == "plain":
+            return score
+        exponent = F.least(F.greatest(score, F.lit(-_LARGEST_EXPONENT)), F.lit(_LARGEST_EXPONENT))
+        if self.scale == "chance":
+            return 1 / (1 + F.exp(-exponent))
+        return F.sinh(exponent) if self.scale == "log" else F.exp(exponent)
+
+    def truth(self, label: str) -> Column:
+        """The label in the unit of the predictions."""
+        return F.exp(column(label)) if self.scale == "logged" else column(label)
 
     def predict_coded(self, coded: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction to rows that this model's coder has encoded."""
-        return _predict_coded(coded, self.coder, {name: self})
+        return self._with_prediction(coded, self.rating(), F.col(LEVELS), name)
 
     def predict_changed(self, rated: DataFrame, slot: str, level: str, name: str = "prediction") -> DataFrame:
         """Add the prediction if the feature in ``slot`` had ``level``, both given as SQL.
@@ -89,61 +101,67 @@ class TariffModel:
         The coded rows carry their own ``rating`` as ``RATING``, of which only one factor has to be exchanged.
         """
         table = constant(self.factors, "array<array<double>>")[F.expr(slot)]
-        score = F.col(RATING) + (table[F.expr(level)] - table[F.expr(f"{LEVELS}[{slot}]")])
-        rows = rated
-        if self.trees is not None:
-            before, after = f"slice({LEVELS}, 1, {slot})", f"slice({LEVELS}, {slot} + 2, {len(self.factors)})"
-            changed = F.expr(f"concat({before}, array({level}), {after})")
-            rows = self.trees.transform(rated.select("*", self.coder.vector(changed)))
-            score += F.col(_TREE_SCORE)
-        return rows.select(*map(quoted, rated.columns), self.from_score(score).alias(name))
+        rating = F.col(RATING) + (table[F.expr(level)] - table[F.expr(f"{LEVELS}[{slot}]")])
+        before, after = f"slice({LEVELS}, 1, {slot})", f"slice({LEVELS}, {slot} + 2, {len(self.factors)})"
+        return self._with_prediction(rated, rating, F.expr(f"concat({before}, array({level}), {after})"), name)
 
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is never null. Works on streams."""
         return predict_all(df, {name: self})
 
+    def _with_prediction(self, rows: DataFrame, score: Column, levels: Column, name: str) -> DataFrame:
+        kept = list(map(quoted, rows.columns))
+        if self.trees is not None:
+            rows = self.trees.transform(rows.withColumn(VECTOR, self.tree_vector(levels)))
+            score += F.col(TREE_SCORE) * self.tree_unit
+        return rows.select(*kept, self.from_score(score).alias(name))
+
 
-def _predict_coded(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, TariffModel]) -> DataFrame:
-    rows, predictions = coded.select("*", coder.vector()), []
-    for number, (name, model) in enumerate(models.items()):
-        score = model.rating()
-        if model.trees is not None:
-            rows = model.trees.transform(rows).withColumnRenamed(_TREE_SCORE, f"{_TREE_SCORE}_{number}")
-            score += F.col(f"{_TREE_SCORE}_{number}")
-        predictions.append(model.from_score(score).alias(name))
-    return rows.select(*map(quoted, coded.columns), *predictions)
+def _looked_up(levels: ColumnLike, tables: Sequence[Sequence[float]]) -> Column:
+    return F.zip_with(column(levels), constant(tables, "array<array<double>>"), lambda level, table: table[level])
 
 
 def predict_all(df: DataFrame, models: Mapping[str, TariffModel]) -> DataFrame:
     """Add each model's prediction under its key. Models that were trained together share one encoding of the rows."""
-    for coder, named in groupby(models.items(), key=lambda item: item[1].coder):
-        df = _predict_coded(coder.encode(df), coder, dict(named)).drop(LEVELS)
+    coders = [model.coder for model in models.values()]
+    by_coder = sorted(models.items(), key=lambda item: coders.index(item[1].coder))
+    for coder, named in groupby(by_coder, key=lambda item: item[1].coder):
+        df = coder.encode(df)
+        for name, model in named:
+            df = model.predict_coded(df, name)
+        df = df.drop(LEVELS)
     return df
 
 
-def monotone_fit(values: Sequence[float], direction: int) -> list[float]:
-    """The closest sequence by least squares that never falls (``direction`` 1) or never rises (-1)."""
-    pools: list[list[float]] = []
-    for value in values:
-        pools.append([value])
-        while len(pools) > 1 and direction * np.mean(pools[-2]) > direction * np.mean(pools[-1]):
+def monotone_fit(values: Sequence[float], direction: int, weights: Sequence[float] | None = None) -> list[float]:
+    """The closest sequence by weighted least squares that never falls (``direction`` 1) or never rises (-1)."""
+    weights = np.ones(len(values)) if weights is None else np.asarray(weights)
+
+    def mean(pool: list[int]) -> float:
+        return float(np.average(np.take(values, pool), weights=weights[pool]))
+
+    pools: list[list[int]] = []
+    for position in range(len(values)):
+        pools.append([position])
+        while len(pools) > 1 and direction * mean(pools[-2]) > direction * mean(pools[-1]):
             pools[-2:] = [pools[-2] + pools[-1]]
-    return [float(np.mean(pool)) for pool in pools for _ in pool]
+    return [mean(pool) for pool in pools for _ in pool]
 
 
 @dataclass(frozen=True)
 class Booster:
-    """A rating table and its residuals, on which trees of any settings can be grown; None if there are too few."""
+    """A rating table and what it leaves unexplained, on which trees of any settings can be grown."""
 
     rated: TariffModel
-    residuals: DataFrame | None
+    residuals: TreeRows
+    min_gain: float
 
     def fit(self, params: TreeParams) -> TariffModel:
-        if self.residuals is None:
-            return replace(self.rated, params=params)
-        columns = {"featuresCol": VECTOR, "labelCol": "_residual", "predictionCol": _TREE_SCORE}
-        grower = GBTRegressor(**columns, maxBins=max(2, *self.rated.coder.sizes), **params.for_mllib())
-        return replace(self.rated, params=params, trees=grower.fit(self.residuals))
+        if self.rated.scale == "chance":
+            params = replace(params, loss="squared")
+        trees = self.residuals.grow(params, self.min_gain)
+        grown = replace(params, trees=trees.getNumTrees if trees else 0)
+        return replace(self.rated, params=grown, trees=trees, tree_unit=self.residuals.unit)
 
 
 @dataclass(frozen=True)
@@ -166,41 +184,57 @@ class Examples:
     def where(self, condition: Column | str) -> Self:
         return replace(self, rows=self.rows.where(condition))
 
-    def _labelled(self, label: str, scale: str) -> DataFrame:
-        return self.rows.withColumn("_label", _scaled(label, scale)).where(F.abs("_label") < _LARGEST_LABEL)
+    def _scale(self, label: str) -> str:
+        if dict(self.rows.dtypes)[label] == "boolean":
+            return "chance"
+        return "logged" if self.config.logged else "log" if self.config.multiplicative else "plain"
+
+    def _labelled(self, label: str) -> DataFrame:
+        value = column(label).cast("double")
+        scaled = F.asinh(value) if self._scale(label) == "log" else value
+        return self.rows.withColumn("_label", scaled).where(F.abs("_label") < _LARGEST_LABEL)
+
+    def _solver(self, scale: str, labels: Row) -> LinearRegression | LogisticRegression:
+        """MLlib weighs the penalty against the mean loss, and in least squares divides it by the label's spread."""
+        per_row = self.config.credibility / labels.n
+        settings = {"featuresCol": _INDICATORS, "labelCol": "_label", "standardization": False}
+        if scale == "chance":
+            return LogisticRegression(**settings, regParam=per_row * labels.spread**2, family="binomial", tol=1e-4)
+        return LinearRegression(**settings, regParam=per_row * labels.spread)
 
     def fit_rating(self, label: str) -> TariffModel:
-        """The rating table for a label. Rows without the label are ignored; without any, the model is constant."""
-        is_chance = dict(self.rows.dtypes)[label] == "boolean"
-        scale = "chance" if is_chance else "log" if self.config.multiplicative else "plain"
-        rows, sizes = self._labelled(label, scale), self.coder.sizes
-        count, low, high, spread = rows.selectExpr("count(*)", "min(_label)", "max(_label)", "stddev(_label)").first()
-        intercept, weights = low or 0.0, np.zeros(sum(sizes))
-        if count and low < high:
-            # MLlib weighs the penalty against the mean loss and divides it by the label's spread.
-            penalty = self.config.credibility / count * spread
-            solver = LinearRegression(featuresCol=_INDICATORS, regParam=penalty, standardization=False)
-            ridge = solver.fit(rows.selectExpr(_INDICATORS, "_label as label"))
-            intercept, weights = ridge.intercept, ridge.coefficients.toArray()
+        """The rating table for a label. Rows without the label are ignored; a label that never varies is a constant."""
+        rows, scale, sizes = self._labelled(label), self._scale(label), self.coder.sizes
+        labels = rows.selectExpr("count(*) n", "min(_label) low", "max(_label) high", "stddev(_label) spread").first()
+        intercept, weights = labels.low or 0.0, np.zeros(sum(sizes))
+        if labels.n and labels.low < labels.high:
+            inputs = rows.select(_INDICATORS, "_label").coalesce(ceil(labels.n / ROWS_PER_TASK))
+            solved = self._solver(scale, labels).fit(inputs)
+            intercept, weights = solved.intercept, solved.coefficients.toArray()
+        elif scale == "chance":
+            intercept = log(labels.n + 1) * (1 if labels.low else -1)
 
         factors = [table.tolist() for table in np.split(weights, np.cumsum(sizes)[:-1])]
         for feature, direction in self.config.monotone.items():
             if feature not in self.coder.edges:
                 raise ValueError(f"{feature} cannot be monotone: it is no numeric feature of the model")
-            table = factors[self.coder.features.index(feature)]
-            table[1:] = monotone_fit(table[1:], direction)
-        bounds = CHANCE_BOUNDS if is_chance else (low or 0.0, high or 0.0)
-        return TariffModel(self.coder, scale, intercept, factors, bounds, count)
+            slot = self.coder.features.index(feature)
+            counts = dict(rows.groupBy(F.col(LEVELS)[slot]).count().collect())
+            evidence = [counts.get(level, 0) + 1 for level in range(1, sizes[slot])]
+            factors[slot][1:] = monotone_fit(factors[slot][1:], direction, evidence)
+        return TariffModel(self.coder, scale, intercept, factors, labels.n, list(self.config.monotone))
 
     def booster(self, label: str) -> Booster:
-        """Fit the rating table, and keep what it leaves unexplained. The trees won't see the monotone features."""
+        """Fit the rating table, and keep what it leaves unexplained."""
         rated = self.fit_rating(label)
-        if rated.training_rows < max(_ROWS_FOR_TREES, *self.coder.sizes):
-            return Booster(rated, None)
-        inputs, residual = self.coder.vector(hidden=list(self.config.monotone)), F.col("_label") - rated.rating()
-        residuals = checkpoint(self._labelled(label, rated.scale).select(inputs, residual.alias("_residual")))
-        return Booster(rated, residuals.coalesce(ceil(rated.training_rows / _ROWS_PER_TASK)))
-
-    def fit(self, label: str, params: TreeParams | None = None) -> TariffModel:
-        """A whole model, by default with the configuration's standard tree settings."""
-        return self.booster(label).fit(params or self.config.tree_params())
+        rows = self._labelled(label).withColumn(RATING, rated.rating())
+        residual, weight = F.col("_label") - F.col(RATING), F.lit(1.0)
+        if rated.scale == "chance":
+            chance = rated.from_score(F.col(RATING))
+            weight = F.greatest(chance * (1 - chance), F.lit(_LEAST_CURVATURE))
+            residual = (F.col("_label") - chance) / weight
+        return Booster(rated, TreeRows.of(rows, rated.tree_vector(), residual, [LEVELS], weight), self.config.min_gain)
+
+    def fit(self, label: str, params: TreeParams = TreeParams()) -> TariffModel:
+        """A whole model, by default with the standard tree settings."""
+        return self.booster(label).fit(params)

@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quotemarket.datasets.roles import Dataset
-from quotemarket.functions.columns import column, quoted
+from quotemarket.functions.columns import ColumnLike, column, quoted
+from quotemarket.functions.numbers import uniform_draw
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import FOLDS, VALIDATION_SHARE, ModelConfig, TreeParams
 from quotemarket.models.leaderboard import Leaderboard
@@ -30,6 +32,8 @@ from quotemarket.sources.workspace import checkpoint
 logger = logging.getLogger(__name__)
 
 LABEL = "label"
+# Quotes with the same value in this column are variations of one profile.
+SWEEP_BASE = "base_profile"
 
 
 @dataclass(frozen=True)
@@ -46,36 +50,62 @@ def distinct_quotes(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
     return checkpoint(drop_copies(settled(rows.select(*map(quoted, dict.fromkeys([key, *columns])))), key))
 
 
+def family(key: str, together: str | None) -> Column:
+    """What random splits are drawn by: ``together`` for the rows that have it, such as a sweep's, else the key."""
+    if together is None:
+        return column(key)
+    return F.struct(column(together), F.when(column(together).isNull(), column(key)), column(together).isNull())
+
+
+def family_fold(key: str, together: str) -> Column:
+    """A random fold that the rows of a family share, so that none gives away the price of a near twin."""
+    return (uniform_draw("folds", family(key, together)) * FOLDS).cast("int")
+
+
 def folded_examples(
-    rows: DataFrame, key: str, features: Sequence[str], config: ModelConfig, keep: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    config: ModelConfig,
+    keep: Sequence[str] = (),
+    together: str | None = None,
 ) -> Examples:
-    """Encode rows with a ``label``, and give each a ``fold`` that is balanced over the label's classes or deciles."""
-    if dict(rows.dtypes)[LABEL] == "boolean":
+    """Encode rows with a ``label``, and give each a ``fold``: by family, or even over the label's classes or deciles."""
+    if together is not None:
+        fold, keep = partial(rows.withColumn, "fold", family_fold(key, together)), [*keep, together]
+    elif dict(rows.dtypes)[LABEL] == "boolean":
         fold = partial(folds_within, rows, key, LABEL, FOLDS)
     else:
         fold = partial(stratified_folds, rows, key, LABEL, FOLDS)
-    fit_coder = partial(FeatureCoder.fit, rows, features, config.max_categories)
-    folded, coder = concurrently(rows.sparkSession, [fold, fit_coder])
+    folded, coder = concurrently(rows.sparkSession, [fold, partial(FeatureCoder.fit, rows, features)])
     return Examples.encode(folded, coder, config, [key, *keep, LABEL, "fold"])
 
 
-def cross_validate(examples: Examples, params: TreeParams) -> DataFrame:
+def cross_validate(examples: Examples, params: TreeParams, label: str = LABEL) -> DataFrame:
     """Every row with the ``prediction`` of a model that saw no row of its fold."""
 
     def predict(fold: int) -> DataFrame:
-        model = examples.where(f"fold != {fold}").fit(LABEL, params)
+        model = examples.where(f"fold != {fold}").fit(label, params)
         return model.predict_coded(examples.rows.where(f"fold = {fold}"))
 
     return union_snapshots(concurrently(examples.rows.sparkSession, (partial(predict, fold) for fold in range(FOLDS))))
 
 
-def refit(examples: Examples, key: str, params: TreeParams) -> tuple[TariffModel, float | None]:
+def refit(examples: Examples, key: ColumnLike, params: TreeParams) -> tuple[TariffModel, float | None]:
     """A model of the rows that the search saw, and its loss on those that were set aside."""
     set_aside = held_out(key, VALIDATION_SHARE)
     model = examples.where(~set_aside).fit(LABEL, params)
     return model, mean_loss(model, examples.where(set_aside), LABEL)
 
 
+def train_untuned(examples: Examples, key: str, label: str, store: ModelStore, target: str) -> DataFrame:
+    """Save a price model with the standard settings, and return every row's out-of-fold prediction, in money."""
+    steps = partial(examples.fit, label), partial(cross_validate, examples, TreeParams(), label)
+    model, predicted = concurrently(examples.rows.sparkSession, steps)
+    store.save(target, "price", model, predicted.select(key, model.truth(label).alias(LABEL), "fold", "prediction"))
+    return store.predictions(target, "price")
+
+
 def _figures(predictions: DataFrame, is_chance: bool) -> dict[str, Any]:
     if is_chance:
         cases = predictions.withColumnsRenamed({LABEL: "positive", "prediction": "score"})
@@ -95,22 +125,31 @@ def _train(
     store: ModelStore,
     name: tuple[str, str],
     keep: Sequence[str] = (),
+    together: str | None = None,
 ) -> Training:
     """Training a saved model again continues its search with one more trial."""
-    examples, log = folded_examples(rows, key, features, config, keep), store.trials(*name)
-    total_trials = max(config.trials, len(log.read()) + store.has(*name))
-    params = best_params(tune_model(examples.where(~held_out(key, VALIDATION_SHARE)), LABEL, log, total_trials))
+    examples, log = folded_examples(rows, key, features, config, keep, together), store.trials(*name)
+    total_trials, unit = max(config.trials, len(log.read()) + store.has(*name)), family(key, together)
+    params = best_params(tune_model(examples.where(~held_out(unit, VALIDATION_SHARE)), LABEL, log, total_trials))
 
     (model, validation_loss), predicted = concurrently(
-        rows.sparkSession, [partial(refit, examples, key, params), partial(cross_validate, examples, params)]
+        rows.sparkSession, [partial(refit, examples, unit, params), partial(cross_validate, examples, params)]
     )
-    predictions = checkpoint(predicted.select(key, *keep, LABEL, "fold", "prediction"))
+    predictions = checkpoint(predicted.select(key, *keep, model.truth(LABEL).alias(LABEL), "fold", "prediction"))
     report = {"validation_loss": validation_loss, **_figures(predictions, model.scale == "chance")}
     store.save(*name, model, predictions, report)
     logger.info("Trained the %s model of %s with %s: %s", name[1], name[0], params, report)
     return Training(model, predictions, report)
 
 
+def _train_on_quotes(
+    rows: DataFrame, key: str, features: Sequence[str], config: ModelConfig, store: ModelStore, name: tuple[str, str]
+) -> Training:
+    together = SWEEP_BASE if SWEEP_BASE in rows.columns else None
+    quotes = distinct_quotes(rows, key, [LABEL, *features, together or key])
+    return _train(quotes, key, features, config, store, name, together=together)
+
+
 def train_price_model(
     dataset: Dataset,
     target: str,
@@ -120,12 +159,15 @@ def train_price_model(
     leaderboard: Leaderboard | None = None,
     data_version: str = "v1",
 ) -> Training:
-    """Learn a competitor's price net of its known loading ``factors``, and enter the error in the leaderboard."""
-    dataset = dataset.load_features(target)
+    """Learn a competitor's price net of its known loading ``factors``, and enter the error in the leaderboard.
+
+    A ``log_`` target is learned as it is, and predicted and judged in money. The quotes of a sweep stay in one fold.
+    """
+    dataset, config = dataset.load_features(target), replace(config, logged=config.logged or target.startswith("log_"))
     key, features = dataset.roles.key, config.select_features(dataset.roles.model)
     net_price = net_of_loadings(target, f"{target}_added", f"{target}_multiplier")
     rows = attach_loadings(dataset.rows, factors, [target]).withColumn(LABEL, net_price)
-    training = _train(distinct_quotes(rows, key, [LABEL, *features]), key, features, config, store, (target, "price"))
+    training = _train_on_quotes(rows, key, features, config, store, (target, "price"))
     if leaderboard is not None and training.report["mae_percent"] is not None:
         leaderboard.record(target, config.name, data_version, round(training.report["mae_percent"], 2))
     return training
@@ -136,7 +178,7 @@ def train_presence_model(dataset: Dataset, target: str, config: ModelConfig, sto
     dataset = dataset.load_features(target, drop_null=False)
     key, features = dataset.roles.key, config.select_features(dataset.roles.model)
     rows = dataset.rows.withColumn(LABEL, column(target).isNotNull())
-    return _train(distinct_quotes(rows, key, [LABEL, *features]), key, features, config, store, (target, "presence"))
+    return _train_on_quotes(rows, key, features, config, store, (target, "presence"))
 
 
 def train_error_model(

@@ -1,6 +1,6 @@
 """Making the customer profiles that the crawler asks competitors to price."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,10 +15,13 @@ from quotemarket.functions.numbers import uniform_draw
 from quotemarket.functions.text import class_code, number_ranges
 from quotemarket.operators.bounded import collect_settings, lookup_side, on_all_cores
 from quotemarket.operators.joins import range_join, range_matches
-from quotemarket.operators.ordering import dedupe
+from quotemarket.operators.ordering import dedupe, row_ids
+from quotemarket.operators.quantiles import exact_quantiles
 from quotemarket.operators.reshape import fan_out
 from quotemarket.operators.sampling import Lottery
 from quotemarket.session import concurrently
+from quotemarket.sources.files import union_snapshots
+from quotemarket.sources.workspace import checkpoint
 
 # Cars younger than this are looked up with this age, because the catalogue lags behind the market.
 YOUNGEST_LISTED_CAR = 2
@@ -125,30 +128,57 @@ def _age_choices(distributions: DataFrame) -> DataFrame:
     return ages.groupBy("age", "seasoned").agg(F.expr("sum(number_prob * open_share) as prob"))
 
 
-def generate_profiles(
-    count: int, distributions: DataFrame, catalogue: DataFrame, postal_areas: DataFrame, start: date, seed: str
-) -> DataFrame:
-    """Exactly ``count`` realistic profiles for policies that begin on ``start``.
+class ProfileGenerator:
+    """Draws realistic profiles for policies that begin on ``start``.
 
     A profile needs a listed vehicle, a known postal code and a class that its customer is old enough for. These
     conditions concern separate attributes, so each part is drawn from its population shares with the impossible
     values taken out. That is the distribution of drawing and rejecting until the batch is full, in a single pass.
     """
-    spark = distributions.sparkSession
-    vehicles = _vehicle_choices(distributions, catalogue, start)
-    parts = {
-        "age": partial(Lottery, _age_choices(distributions), "prob", ["age"]),
-        "class": partial(Lottery, _class_choices(distributions), "prob", ["line_no"], ["seasoned"]),
-        "postal code": partial(Lottery, _place_choices(distributions, postal_areas), "prob", ["postal_code"]),
-        "vehicle": partial(Lottery, vehicles, "prob", ["car_trim_id", "car_age"]),
-    }
-    profiles = spark.range(count).toDF("profile_id")
-    for part, lottery in zip(parts, concurrently(spark, parts.values()), strict=True):
-        if count and not lottery.size:
-            raise ValueError(f"No profile can be accepted: the distributions leave no possible {part}")
-        profiles = lottery.draw(profiles, uniform_draw(f"{seed}:{part}", "profile_id"))
-    derived = {"class_code": class_code("bonus_malus"), "policy_start_date": F.lit(start)}
-    return profiles.drop("seasoned", "line_no").withColumns(derived)
+
+    def __init__(self, distributions: DataFrame, catalogue: DataFrame, postal_areas: DataFrame, start: date):
+        self._spark, self._start = distributions.sparkSession, start
+        vehicles = _vehicle_choices(distributions, catalogue, start)
+        parts = {
+            "age": partial(Lottery, _age_choices(distributions), "prob", ["age"]),
+            "class": partial(Lottery, _class_choices(distributions), "prob", ["line_no"], ["seasoned"]),
+            "postal code": partial(Lottery, _place_choices(distributions, postal_areas), "prob", ["postal_code"]),
+            "vehicle": partial(Lottery, vehicles, "prob", ["car_trim_id", "car_age"]),
+        }
+        self._lotteries = dict(zip(parts, concurrently(self._spark, parts.values()), strict=True))
+
+    def draw(self, count: int, seed: str) -> DataFrame:
+        """Exactly ``count`` profiles, with a ``profile_id`` from 0."""
+        profiles = self._spark.range(count).toDF("profile_id")
+        for part, lottery in self._lotteries.items():
+            if count and not lottery.size:
+                raise ValueError(f"No profile can be accepted: the distributions leave no possible {part}")
+            profiles = lottery.draw(profiles, uniform_draw(f"{seed}:{part}", "profile_id"))
+        derived = {"class_code": class_code("bonus_malus"), "policy_start_date": F.lit(self._start)}
+        return profiles.drop("seasoned", "line_no").withColumns(derived)
+
+    def draw_hardest(self, count: int, score: Callable[[DataFrame], DataFrame], percent: int, seed: str) -> DataFrame:
+        """Exactly ``count`` profiles whose ``score``, which the function adds, is above their batch's ``threshold``.
+
+        That is the ``percent`` quantile of a ``batch`` of three times as many. If no score is above it, equal ones do.
+        """
+        batches, found = [], 0
+        while found < count or not batches:
+            number = len(batches) + 1
+            scored = checkpoint(score(self.draw(3 * count, f"{seed}:{number}")))
+            cut = exact_quantiles(scored, "score", levels=[percent]).first()
+            scored = scored.withColumns({"batch": F.lit(number), "threshold": F.lit(cut["quantile"] if cut else 0.0)})
+            above, equal = scored.selectExpr("count_if(score > threshold)", "count_if(score = threshold)").first()
+            batches.append(scored.where("score > threshold" if above else "score = threshold"))
+            found += above or equal
+        return row_ids(union_snapshots(batches), ["batch", "profile_id"], "profile_id").where(F.col("profile_id") < count)
+
+
+def generate_profiles(
+    count: int, distributions: DataFrame, catalogue: DataFrame, postal_areas: DataFrame, start: date, seed: str
+) -> DataFrame:
+    """Exactly ``count`` realistic profiles for policies that begin on ``start``."""
+    return ProfileGenerator(distributions, catalogue, postal_areas, start).draw(count, seed)
 
 
 @dataclass(frozen=True)

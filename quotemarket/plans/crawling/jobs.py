@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from quotemarket.datasets.casco import DEDUCTIBLE
 from quotemarket.functions.dates import years_since
 from quotemarket.market import AS_OF, EUR_RATE
-from quotemarket.models.coding import FeatureCoder
-from quotemarket.models.config import ERROR_MODEL
+from quotemarket.models import training
+from quotemarket.models.config import ERROR_MODEL, TreeParams
+from quotemarket.models.report import classifier_tables
+from quotemarket.models.store import ModelStore
 from quotemarket.models.tariff_model import Examples
 from quotemarket.operators import geography, profiles, sampling, spreads
 from quotemarket.operators.cleaning import scale_currency, target_columns
@@ -18,13 +21,26 @@ from quotemarket.operators.predictions import error_labels
 from quotemarket.operators.profiles import FormLine, Variation
 from quotemarket.operators.quantiles import above_quantile
 from quotemarket.plans import inputs
+from quotemarket.session import concurrently
 from quotemarket.sources.files import write_table
+from quotemarket.sources.reports import ReportStore, published
 from quotemarket.sources.tables import Tables, load_table
 from quotemarket.sources.workspace import checkpoint, output_folder
 
 # Profiles are worth crawling if their expected error lies above this percent quantile.
 HARD_CASE_PERCENT = 85
 
+# What the error model learns from, and what a generated profile calls it.
+ERROR_FEATURES = {
+    "contractor_age": "age",
+    "vehicle_age": "car_age",
+    "vehicle_power": "kw",
+    "postal_code": "postal_code",
+    "bonus_malus_current": "bonus_malus",
+}
+
+_PROFILE_TABLES = ("profile_distributions", "vehicle_catalogue", "postal_areas")
+
 # The crawler's quote form.
 FORM_TEMPLATE = (
     FormLine("birth_year", f"{AS_OF.year}L - contractor_age", "#birth-iii"),
@@ -47,7 +63,7 @@ def sample_crawl_profiles(
     """A batch of realistic profiles to crawl, as CSV; by default as many as have been sampled so far."""
     tables = Tables(spark, data_dir)
     count = inputs.sampled_profiles(spark, data_dir).count() if count is None else count
-    sources = (tables[name] for name in ("profile_distributions", "vehicle_catalogue", "postal_areas"))
+    sources = (tables[name] for name in _PROFILE_TABLES)
     batch = profiles.generate_profiles(count, *sources, policy_start, seed)
     batch = checkpoint(scale_currency(batch, {"value_eur": "car_value"}, EUR_RATE))
     write_table(batch, f"{output_folder(spark, 'profiles', output_dir)}/profiles.csv")
@@ -57,15 +73,62 @@ def sample_crawl_profiles(
     )
 
 
+def _error_examples(spark: SparkSession, data_dir: str, target: str) -> Examples:
+    """The newest price model's pairs, labelled by whether their error is large."""
+    features = list(ERROR_FEATURES)
+    errors = error_labels(inputs.latest_price_pairs(spark, data_dir, target, features))
+    return training.folded_examples(errors.select("id_case", "label", *features), "id_case", features, ERROR_MODEL, features)
+
+
+def _train_error_model(spark: SparkSession, data_dir: str, target: str, store: ModelStore, reports: ReportStore) -> None:
+    examples = _error_examples(spark, data_dir, target)
+    steps = partial(examples.fit, "label"), partial(training.cross_validate, examples, TreeParams())
+    model, predicted = concurrently(spark, steps)
+    pairs = checkpoint(predicted.select("id_case", "label", "fold", "prediction", *ERROR_FEATURES))
+    store.save(target, "error", model, pairs.drop(*ERROR_FEATURES))
+    run_id = store.version(target, "error")
+    pairs = pairs.withColumnRenamed("label", "actual").withColumn("run_id", F.lit(run_id))
+    reports.publish([run_id], classifier_tables(pairs, "id_case", list(model.coder.edges)))
+
+
+def sample_hard_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    count: int | None = None,
+    policy_start: date = AS_OF,
+    target: str = "arvix_price",
+    seed: str = "hard-profiles",
+) -> DataFrame:
+    """A full batch of new profiles on which a saved error model expects the price model to fail, as CSV.
+
+    With a ``models_dir`` nothing is trained. Without one, the error model is first trained, saved and reported on.
+    """
+    folder, tables = output_folder(spark, "profiles", output_dir), Tables(spark, data_dir)
+    store = ModelStore(spark, models_dir or f"{folder}/models")
+    if models_dir is None and not store.has(target, "error"):
+        _train_error_model(spark, data_dir, target, store, ReportStore(spark, f"{folder}/reports"))
+    model = store.load(target, "error")
+
+    def score(drawn: DataFrame) -> DataFrame:
+        return model.predict(drawn.withColumns({name: F.col(own) for name, own in ERROR_FEATURES.items()}), "score")
+
+    count = inputs.sampled_profiles(spark, data_dir).count() if count is None else count
+    generator = profiles.ProfileGenerator(*(tables[name] for name in _PROFILE_TABLES), policy_start)
+    batch = generator.draw_hardest(count, score, HARD_CASE_PERCENT, seed)
+    published(batch, f"{folder}/hard_profiles", "profiles.csv")
+    return batch.select(
+        "profile_id", "batch", "age", "postal_code", "bonus_malus", "car_make", "car_age", "car_trim_id",
+        "vehicle_power", "score", "threshold",
+    )
+
+
 def select_hard_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "arvix_price"
 ) -> DataFrame:
     """Score real customers by how likely a price model is to fail on them, and export the hardest for crawling."""
-    features = ["contractor_age", "vehicle_age", "vehicle_power", "postal_code", "bonus_malus_current"]
-    errors = error_labels(inputs.latest_price_pairs(spark, data_dir, target, features))
-    coder = FeatureCoder.fit(errors, features, ERROR_MODEL.max_categories)
-    model = Examples.encode(errors, coder, ERROR_MODEL, ["label"]).fit("label")
-
+    features, model = list(ERROR_FEATURES), _error_examples(spark, data_dir, target).fit("label")
     ages = {
         "contractor_age": years_since("contractor_birth_year", AS_OF),
         "vehicle_age": years_since("vehicle_make_year", AS_OF),

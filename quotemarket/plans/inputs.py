@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemarket.datasets import liability
+from quotemarket.datasets import casco, liability
 from quotemarket.datasets.roles import Dataset
 from quotemarket.market import AS_OF, price_columns
 from quotemarket.operators import predictions
@@ -27,6 +27,12 @@ def site_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return liability.site_offers(tables["site_offers"], tables, AS_OF)
 
 
+def crawl_dataset(spark: SparkSession, data_dir: str) -> Dataset:
+    """The modelling dataset of the crawled casco quotes, sweeps included, computed on the fly."""
+    tables = Tables(spark, data_dir)
+    return casco.crawled(tables["crawl_quotes"], tables, AS_OF)
+
+
 def sampled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawled quotes that belong to no sweep."""
     return load_table(spark, data_dir, "crawl_quotes").where("base_profile is null")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from quotemarket.datasets import casco
 from quotemarket.functions.columns import column
-from quotemarket.market import AS_OF, INSURERS, TRAINING_END, price_columns
+from quotemarket.market import INSURERS, TRAINING_END, price_columns
 from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
-from quotemarket.models.config import ERROR_MODEL, FOLDS, VALIDATION_SHARE, ModelConfig
+from quotemarket.models.config import ERROR_MODEL, VALIDATION_SHARE, ModelConfig, TreeParams
 from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.tariff_model import Examples
 from quotemarket.models.report import report_saved_model
@@ -30,14 +30,14 @@ from quotemarket.plans import inputs
 from quotemarket.session import concurrently
 from quotemarket.sources.files import stored, write_table
 from quotemarket.sources.reports import ReportStore
-from quotemarket.sources.tables import Tables, load_table
+from quotemarket.sources.tables import load_table
 from quotemarket.sources.workspace import checkpoint, output_folder
 
 logger = logging.getLogger(__name__)
 
 # Models of site offers learn from the quote form alone.
 FORM_MODEL = ModelConfig("form_features", include=FORM_FEATURES)
-TUNED_MODEL = replace(FORM_MODEL, name="tuned", search_folds=FOLDS)
+TUNED_MODEL = replace(FORM_MODEL, name="tuned")
 MONOTONE_MODEL = replace(FORM_MODEL, name="monotone_claims", monotone={CLAIMS: 1})
 ADDITIVE_MODEL = replace(FORM_MODEL, name="additive", multiplicative=False)
 
@@ -167,7 +167,7 @@ def train_monotone_price_model(
     """Train a price model that never falls with more claims, and show each offer's price at 0 to 5 claims."""
     rows, features = _priced_offers(spark, data_dir, target, config)
     rows = rows.withColumn("held_out", held_out("id_case", VALIDATION_SHARE))
-    coder = FeatureCoder.fit(rows.where("not held_out"), features, config.max_categories)
+    coder = FeatureCoder.fit(rows.where("not held_out"), features)
     examples = Examples.encode(rows, coder, config, ["id_case", CLAIMS, LABEL, "held_out"])
     model = examples.where("not held_out").fit(LABEL)
     _store(spark, output_folder(spark, "training", output_dir), config).save(target, "price", model)
@@ -182,7 +182,7 @@ def partial_dependence(spark: SparkSession, data_dir: str, target: str = "arvix_
     """How a price model's mean prediction moves with power, engine size, claims, fuel and parking place."""
     shown = ["vehicle_power", "vehicle_engine_size", CLAIMS, "vehicle_fuel_type", "vehicle_parking_place"]
     rows, features = _priced_offers(spark, data_dir, target, FORM_MODEL)
-    fit_coder = partial(FeatureCoder.fit, rows, features, FORM_MODEL.max_categories)
+    fit_coder = partial(FeatureCoder.fit, rows, features)
     coder, grids = concurrently(spark, [fit_coder, partial(explain.feature_grids, rows, shown)])
     examples = Examples.encode(rows, coder, FORM_MODEL, [LABEL])
     return explain.partial_dependence(examples.fit(LABEL), examples.rows, grids)
@@ -196,16 +196,16 @@ def feature_importance(spark: SparkSession, data_dir: str, target: str = "arvix_
     ]
     offers = load_table(spark, data_dir, "site_offers").where("contractor_birth_date is not null")
     rows = training.distinct_quotes(offers.where(column(target).isNotNull()), "id_case", [target, *features])
-    return explain.importance_rollup(explain.input_importances(rows, features, target, FORM_MODEL.tree_params()))
+    return explain.importance_rollup(explain.input_importances(rows, features, target, TreeParams()))
 
 
 def _attributions(spark: SparkSession, data_dir: str, folder: str, target: str) -> tuple[DataFrame, DataFrame]:
     store = _store(spark, folder, ADDITIVE_MODEL)
     features = list(FORM_FEATURES)
-    quotes = training.distinct_quotes(inputs.site_dataset(spark, data_dir).rows, "id_case", [target, *features])
-    coder = FeatureCoder.fit(quotes, features, ADDITIVE_MODEL.max_categories)
+    quotes = training.distinct_quotes(inputs.offers_with_features(spark, data_dir), "id_case", [target, *features])
+    coder = FeatureCoder.fit(quotes, features)
     examples = Examples.encode(quotes, coder, ADDITIVE_MODEL, ["id_case", target])
-    model = examples.fit(target).unbounded()
+    model = examples.fit(target)
     store.save(target, "price", model)
 
     parts = shapley.attributions(model, store.tree_nodes(target, "price"), examples.rows, "id_case")
@@ -235,10 +235,10 @@ def casco_model_report(
 ) -> DataFrame:
     """Train a casco price model net of all known loadings, publish its full report, and return the error overview.
 
-    It learns from the sampled profiles: the rows of a sweep are nearly alike and would give each other away.
+    It learns from all crawled quotes, cleaned. The rows of a sweep are nearly alike, so they share a fold.
     """
     folder, config = output_folder(spark, "training", output_dir), CASCO_MODEL
-    dataset = casco.as_delivered(inputs.sampled_profiles(spark, data_dir), Tables(spark, data_dir), AS_OF)
+    dataset = inputs.crawl_dataset(spark, data_dir)
     store, reports = _store(spark, folder, config), ReportStore(spark, f"{folder}/reports")
     training.train_price_model(dataset, target, config, store, checkpoint(inputs.loading_factors(spark, data_dir)))
     return report_saved_model(dataset, target, "price", store, reports)["error_overview"]

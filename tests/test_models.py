@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemarket.models import explain, search, shapley
 from quotemarket.models.baseline import one_rule_baseline
 from quotemarket.models.coding import LEVELS, FeatureCoder
-from quotemarket.models.config import ModelConfig
+from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.models.tariff_model import Examples, monotone_fit
 from quotemarket.models.scoring import Market
 from quotemarket.models.store import ModelStore
@@ -20,8 +20,8 @@ from quotemarket.models.training import cross_validate
 from quotemarket.sources.tables import small_table
 
 FEATURES = ["age", "claims", "fuel"]
-CONFIG = ModelConfig(multiplicative=False, tree_levels=9, search_folds=2)
-PARAMS = CONFIG.tree_params(max_depth=3)
+CONFIG = ModelConfig(multiplicative=False)
+PARAMS = TreeParams(max_depth=3)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,7 @@ def quotes(spark):
 
 @pytest.fixture(scope="module")
 def examples(quotes):
-    return Examples.encode(quotes, FeatureCoder.fit(quotes, FEATURES, 10), CONFIG, quotes.columns)
+    return Examples.encode(quotes, FeatureCoder.fit(quotes, FEATURES), CONFIG, quotes.columns)
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +66,57 @@ def test_trees_learn_the_interaction_that_the_rating_table_cannot(examples, mode
     assert search.mean_loss(model, examples, "label") < 5 < 40 < table_alone
 
 
+def fitted(spark, columns, features, params=PARAMS, config=CONFIG):
+    rows = spark.createDataFrame(pd.DataFrame(columns))
+    examples = Examples.encode(rows, FeatureCoder.fit(rows, features), config, rows.columns)
+    return examples, examples.fit("label", params)
+
+
+def test_each_of_300_categories_has_its_own_price_and_only_unseen_ones_are_missing(spark):
+    prices = {f"county {number}é": 400.0 + 5 * (number * 7 % 300) for number in range(300)}
+    columns = {"county": [*prices] * 20, "label": [*prices.values()] * 20}
+    _, model = fitted(spark, columns, ["county"], config=replace(CONFIG, credibility=0.01))
+    asked = small_table(spark, [(name,) for name in (*prices, "unseen", None)], "county string")
+    found = dict(model.predict(asked).collect())
+    assert found.pop("unseen") == found.pop(None)
+    assert found == pytest.approx(prices, abs=2)
+
+
+def test_rare_counts_and_flags_have_levels_of_their_own(spark):
+    rows = spark.range(5000).selectExpr("if(id < 8, id, 0) as claims", "id = 0 as flag", "id * 1.5 as worth")
+    coder = FeatureCoder.fit(rows, rows.columns)
+    assert coder.levels("claims", range(8)) == list(range(1, 9)) and coder.levels("flag", [False, True]) == [1, 2]
+    assert any(abs(edge - 3750) < 5 for edge in coder.edges["worth"])
+
+
+def test_trees_grow_on_100_rows_and_the_parameters_tell_how_many(examples):
+    small = examples.where("id < 100").fit("label", replace(PARAMS, min_leaf_rows=3))
+    assert small.params.trees == small.trees.getNumTrees > 0
+    assert search.mean_loss(small, examples, "label") < search.mean_loss(replace(small, trees=None), examples, "label")
+
+
+@pytest.mark.parametrize("loss", ["squared", "absolute"])
+def test_more_trees_help_until_validation_stops_them(spark, loss):
+    random = np.random.default_rng(3)
+    a, b = random.integers(-10, 11, (2, 3000))
+    columns = {"a": a, "b": b, "label": 500.0 + a * b + random.normal(0, 15, 3000)}
+    examples, stopped = fitted(spark, columns, ["a", "b"], replace(PARAMS, loss=loss))
+    two = examples.fit("label", replace(PARAMS, loss=loss, trees=2))
+    assert 2 < stopped.params.trees < 100
+    assert search.mean_loss(stopped, examples, "label") < 0.95 * search.mean_loss(two, examples, "label")
+
+
+def test_chances_follow_the_odds_and_sure_cases_do_not_tie(spark):
+    random = np.random.default_rng(4)
+    a, b = random.integers(-4, 5, (2, 6000))
+    chance = 1 / (1 + np.exp(-a - b))
+    columns = {"a": a, "b": b, "chance": chance, "label": random.random(6000) < chance}
+    examples, model = fitted(spark, columns, ["a", "b"])
+    found = model.predict_coded(examples.rows).select("chance", "prediction").toPandas()
+    assert (found["chance"] - found["prediction"]).abs().mean() < 0.03
+    assert found.query("prediction > 0.995")["prediction"].nunique() > 1
+
+
 def test_unseen_missing_and_extreme_values_get_finite_prices(spark, model):
     rows = [(30.0, 1, "steam"), (30.0, 1, None), (None, None, "gas"), (float("nan"), None, "gas"), (1e308, -9, "gas")]
     odd = small_table(spark, rows, "age double, claims int, fuel string")
@@ -91,12 +142,12 @@ def test_a_monotone_feature_never_lowers_the_price_although_the_tariff_does(exam
 def test_out_of_fold_predictions_never_saw_their_fold(examples):
     marked = replace(examples, rows=examples.rows.withColumn("label", F.expr("if(fold = 2, 1e6, label)")))
     highest = dict(cross_validate(marked, PARAMS).groupBy("fold").max("prediction").collect())
-    assert highest[2] <= 1300 < 10_000 < min(highest[0], highest[1], highest[3])
+    assert highest[2] == pytest.approx(1300, abs=2) and 10_000 < min(highest[0], highest[1], highest[3])
 
 
 def test_a_stopped_search_fills_its_gaps_and_repeats_nothing(spark, examples, tmp_path):
     log = search.TrialLog(spark, str(tmp_path))
-    log.add(earlier := search.Trial(2, 1, search.trial_params(2, CONFIG), 0.0))
+    log.add(earlier := search.Trial(2, 1, search.trial_params(2), 0.0))
     trials = search.tune_model(examples, "label", log, 2)
     assert [(trial.number, trial.session) for trial in trials] == [(1, 2), (2, 1)] and trials[1] == earlier
     assert search.best_params(trials) == earlier.params
@@ -104,7 +155,7 @@ def test_a_stopped_search_fills_its_gaps_and_repeats_nothing(spark, examples, tm
 
 
 def test_trial_settings_differ_and_stay_in_range():
-    settings = [search.trial_params(number, ModelConfig()) for number in range(1, 200)]
+    settings = [search.trial_params(number) for number in range(1, 200)]
     assert len(set(settings)) == len(settings)
     assert all(0.01 <= s.learning_rate <= 0.3 and 2 <= s.max_depth <= 10 and 0.1 <= s.subsample <= 1 for s in settings)
 
@@ -161,7 +212,7 @@ def test_attributions_are_the_shapley_values_over_all_feature_orders(examples, m
                 expected[slot] += (worth(levels, order[: turn + 1]) - worth(levels, order[:turn])) / 6
         assert [parts[key][feature] for feature in model.coder.features] == pytest.approx(expected.tolist())
         assert parts[key].base_value == pytest.approx(worth(levels, ()))
-        assert np.clip(parts[key].score, *model.bounds) == pytest.approx(prediction)
+        assert parts[key].score == pytest.approx(prediction)
 
 
 def test_one_rule_groups_by_quartile_value_or_null(spark):

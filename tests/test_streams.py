@@ -1,15 +1,21 @@
 import json
+import shutil
 from datetime import datetime
+from functools import partial
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotemarket.market import price_columns
+from quotemarket.models.serving import ServedModels
+from quotemarket.operators.form_features import CLAIMS
 from quotemarket.operators.pricing import load_packages
 from quotemarket.operators.validation import load_form
-from quotemarket.plans import sql_text
+from quotemarket.plans import inputs, sql_text
 from quotemarket.plans.streams import jobs
 from quotemarket.sources.schemas import SCHEMAS
 from quotemarket.streaming import offers, runtime
@@ -79,8 +85,19 @@ def test_prepared_requests_do_not_depend_on_batching(spark, rough_dir, profiles,
     assert quarantine and all(row.violations == violations_by_hand(row.body, load_form()) for row in quarantine)
 
 
-def test_every_request_is_answered_once_by_the_pricing_rule(spark, rough_dir, profiles, tmp_path):
-    answers, packages = jobs.price_request_stream(spark, rough_dir, str(tmp_path)).collect(), load_packages()
+@pytest.fixture(scope="module")
+def models_dir(spark, rough_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("models"))
+    crawled, factors = inputs.offers_with_features(spark, rough_dir), inputs.parking_factors(spark, rough_dir)
+    ServedModels(spark, folder).train_missing(crawled, factors)
+    return folder
+
+
+def test_saved_models_answer_every_request_once_by_the_pricing_rule(spark, rough_dir, models_dir, profiles, tmp_path):
+    serve = partial(jobs.price_request_stream, spark, rough_dir, str(tmp_path), models_dir=models_dir)
+    saved = set(Path(models_dir).rglob("*"))
+    answers, packages = serve().collect(), load_packages()
+    assert set(Path(models_dir).rglob("*")) == saved and not (tmp_path / "models").exists()
     requests = [row["request_id"] for row in query(rough_dir, "select distinct request_id from quote_requests")]
     assert sorted(row[:2] for row in answers) == sorted((key, package) for key in requests for package in packages)
     for answer in answers:
@@ -106,15 +123,38 @@ def test_every_request_is_answered_once_by_the_pricing_rule(spark, rough_dir, pr
     crawled = [row["mean"] for row in query(rough_dir, f"{sql} group by insurer order by insurer")]
     predicted = np.mean([row.competitor_prices for row in answers if row.valid and row.package == "basic"], axis=0)
     assert predicted.tolist() == pytest.approx(crawled, rel=0.25)
-    assert sorted(jobs.price_request_stream(spark, rough_dir, str(tmp_path)).collect()) == sorted(answers)
-
-
-def test_a_table_of_many_files_is_streamed_where_it_lies(spark, rough_dir, tmp_path):
-    table = spark.read.parquet(f"{rough_dir}/site_offers.parquet")
-    table.repartition(4).write.parquet(f"{tmp_path}/site_offers.parquet")
-    priced = jobs.price_offer_stream(spark, str(tmp_path), f"{tmp_path}/out", batches=2)
-    assert_same_rows(records(priced), query(rough_dir, sql_text("price_offer_stream")))
-    assert not (tmp_path / "out" / "inbox").exists()
+    basic = [row for row in answers if row.valid and row.package == "basic"]
+    prices = np.array([row.competitor_prices for row in basic])
+    claimed = np.array([int(profiles[row.request_id][CLAIMS]) > 0 for row in basic])
+    assert (prices[claimed].mean(axis=0) > prices[~claimed].mean(axis=0)).all()
+    assert sorted(serve().collect()) == sorted(answers)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("price_offer_stream", "site_offers"),
+        ("rank_distribution_stream", "site_offers"),
+        ("prepare_request_stream", "quote_requests"),
+        ("price_request_stream", "quote_requests"),
+    ],
+)
+def test_a_table_that_grows_file_by_file_between_runs_gives_the_batch_answer(request, spark, rough_dir, tmp_path, job, table):
+    for name in ("postal_areas", "loading_factors"):
+        shutil.copy(f"{rough_dir}/{name}.parquet", tmp_path)
+    options = {"models_dir": request.getfixturevalue("models_dir")} if job == "price_request_stream" else {}
+    rows, folder = pq.read_table(f"{rough_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+    folder.mkdir()
+    for number in range(3):
+        # Each file repeats half of the one before.
+        pq.write_table(rows.slice(number * len(rows) // 4, len(rows) // 2), folder / f"delivery {number}.parquet")
+        found = getattr(jobs, job)(spark, str(tmp_path), f"{tmp_path}/out", batches=1, **options)
+        if table == "site_offers":
+            assert_same_rows(records(found), query(str(tmp_path), sql_text(job)))
+            continue
+        asked = {row["request_id"] for row in query(str(tmp_path), "select request_id from quote_requests")}
+        expected = [*asked] * 2 if options else asked & request.getfixturevalue("profiles").keys()
+        assert sorted(row.request_id for row in found.collect()) == sorted(expected)
 
 
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):

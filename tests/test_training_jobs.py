@@ -8,7 +8,7 @@ from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.store import ModelStore
 from quotemarket.operators.form_features import CLAIMS, FORM_FEATURES
 from quotemarket.plans import sql_text
-from quotemarket.plans.inputs import site_dataset
+from quotemarket.plans.inputs import offers_with_features
 from quotemarket.plans.pricing.jobs import UNDERCUT_SCENARIOS
 from quotemarket.plans.training import jobs
 from quotemarket.sources.files import read_table
@@ -122,6 +122,13 @@ def test_tuning_resumes_in_a_second_session(run, arvix):
     assert trials["best_loss"].iloc[-1] < 0.25 * (arvix["price"] - arvix["price"].mean()).abs().mean()
 
 
+@pytest.mark.job("tune_price_model", "rough_dir")
+def test_the_full_search_runs_twenty_different_trials_and_then_one_more(run):
+    trials = run.rows.to_pandas()
+    assert trials["trial"].tolist() == list(range(1, 22)) and trials["session"].tolist() == [1] * 20 + [2]
+    assert trials["loss"].nunique() == 21 and trials["best_loss"].tolist() == trials["loss"].cummin().tolist()
+
+
 @pytest.mark.job("predict_competitor_prices", "data_dir")
 def test_later_offers_are_predicted_by_models_of_earlier_ones(run, spark, offers):
     is_early = offers["crawling_date"] < "2025.05"
@@ -165,12 +172,12 @@ def test_feature_importance_puts_claims_before_mileage(run):
     assert ranked["inputs"][["vehicle_power", "vehicle_fuel_type"]].tolist() == [1, 7]
 
 
-@pytest.mark.job("attribution_summary", "rough_dir")
+@pytest.mark.job("prediction_attributions", "rough_dir")
 def test_attributions_add_up_and_are_summarised(run, spark, rough_dir):
-    summary = run.rows.to_pandas().set_index("feature")
-    parts = spark.read.parquet(f"{run.folder}/attributions.parquet").toPandas()
+    parts = run.rows.to_pandas()
+    summary = spark.read.parquet(f"{run.folder}/attribution_summary.parquet").toPandas().set_index("feature")
     model = ModelStore(spark, f"{run.folder}/models/additive").load("arvix_basic_price", "price")
-    predicted = dict(model.predict(site_dataset(spark, rough_dir).rows).select("id_case", "prediction").collect())
+    predicted = dict(model.predict(offers_with_features(spark, rough_dir)).select("id_case", "prediction").collect())
     assert len(parts) == len(predicted) and np.allclose(parts["prediction"], parts["id_case"].map(predicted))
     assert np.allclose(parts["base_value"] + parts[list(FORM_FEATURES)].sum(axis=1), parts["prediction"])
     assert np.allclose(summary["mean_abs_contribution"], parts[summary.index].abs().mean())
@@ -195,18 +202,22 @@ def test_market_entry_only_costs_the_competitors(run, rough_dir):
     wins = (ours["win_share"] * ours["quotes"]).groupby(ours["undercut_percent"]).sum()
     assert wins.round().nunique() == 1 and wins.min() > 0
     books = ours.query("undercut_percent == 93").groupby("book")["quotes"].sum()
-    sql = "select count(distinct id_case) as n from site_offers where contractor_birth_date is not null"
+    sql = "select count(distinct id_case) as n from site_offers"
     assert query(rough_dir, sql)[0]["n"] == books["crawled"] < books["extended"]
+    offered = study.query("insurer == 'cendra' and dimension == 'age' and undercut_percent == 93").groupby("book")["offers"]
+    assert offered.sum().diff()["extended"] < 0.95 * books.diff()["extended"]
 
 
 @pytest.mark.job("casco_model_report", "data_dir")
 def test_a_saved_model_gets_a_full_report(run, spark, data_dir):
     (overview,) = list(run.rows.to_pandas().itertuples())
-    sql = "select count(*) filter (not isnan(arvix_price)) as n from crawl_quotes where base_profile is null"
+    sql = "select count(*) filter (not isnan(arvix_price)) as n from crawl_quotes"
     assert overview.n == query(data_dir, sql)[0]["n"] and overview.mae_percent < 25
     reports = ReportStore(spark, f"{run.folder}/reports")
     assert reports.read(1, "learning_curve").count() == 3 and reports.read(1, "error_quantiles").count() == 17
     leading = reports.read(1, "attribution_summary").where("place <= 3").collect()
     assert "vehicle_value" in {row.feature for row in leading}
+    assert reports.read(1, "partial_dependence").where("feature = 'bonus_malus_current'").count() > 10
+    assert reports.read(1, "errors_by_price").count() > 10
     curve = reports.read(1, "partial_dependence").where("feature = 'vehicle_value'").toPandas()
     assert curve["grid_value"].astype(float).corr(curve["mean_prediction"]) > 0.5
