@@ -60,7 +60,7 @@ def expand_replies(
     """One example per assistant turn of ``conv_id``, ``turn``, ``role`` and ``text``: all turns up to and with it.
 
     Columns: ``conv_id``; ``n_turns`` in the example; the formatted ``text``; the loss mask ``loss_start`` to exclusive
-    ``loss_end``, in code points, which covers that reply alone, and is followed only by the end marker; and ``is_whole``
+    ``loss_end``, in code points, which covers that reply alone and is followed only by the end marker; and ``is_whole``
     if the example ends its conversation. With ``keep_tails``, a conversation that doesn't end with a reply gets one
     more example, with all its turns and an empty mask.
 
@@ -72,7 +72,8 @@ def expand_replies(
     firsts = F.sequence(F.lit(1), F.greatest(F.size("examples"), F.lit(1)), F.lit(EXAMPLES_PER_TASK))
     blocks = conversations.withColumn("first", F.explode(firsts))
     blocks = blocks.withColumn("examples", F.slice("examples", F.col("first"), EXAMPLES_PER_TASK))
-    spread = blocks.where("first > 1").repartition(turns.sparkSession.sparkContext.defaultParallelism, "conv_id", "first")
+    cores = turns.sparkSession.sparkContext.defaultParallelism
+    spread = blocks.where("first > 1").repartition(cores, "conv_id", "first")
     examples = blocks.where("first = 1").union(spread).select("conv_id", "whole", F.inline("examples"))
     return examples.selectExpr("conv_id", "n_turns", "left(whole, end) as text", "loss_start", "loss_end", "is_whole")
 

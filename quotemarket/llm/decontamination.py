@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemarket.llm.frames import attach, document_key
 from quotemarket.llm.words import SEPARATORS, WORD, normalised_words, slide, window_text, word_count
+from quotemarket.operators.bounded import measured_side
 from quotemarket.sources.workspace import checkpoint
 
 WINDOW_WORDS = 10
@@ -43,7 +44,7 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """The rows in which ``mark_contamination`` finds nothing, unchanged."""
-    hit = _verified_hits(docs, benchmark, width).select("key").distinct()
+    hit = measured_side(_verified_hits(docs, benchmark, width).select("key").distinct())
     return docs.join(hit, document_key().eqNullSafe(hit["key"]), "left_anti")
 
 
@@ -67,7 +68,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
 
 
 def _window_set(benchmark: DataFrame, width: int) -> DataFrame:
-    """One row per ``hash``, with ``items``: a map from each window of that hash to the ids of the items that have it."""
+    """One row per ``hash``, with ``items``: a map from each window of that hash to the ids of its items."""
     items = benchmark.select("item_id", normalised_words(F.col("text")).alias("words"))
     windows = slide(items, F.array(F.least(F.size("words"), F.lit(width))))
     windows = windows.select("hash", "width", window_text().alias("window"), "item_id")

@@ -118,7 +118,7 @@ def _screen_limit(similarity: Similarity) -> int:
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, with_sets: bool) -> DataFrame:
-    """In place of each text: its set's ``digest`` and ``size``, how much of it is ``screened``, and the set if wanted."""
+    """For each text: its set's ``digest`` and ``size``, how much of it is ``screened``, and the set if wanted."""
     weights, limit = _odd_multipliers(similarity.width, b"place"), _screen_limit(similarity)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -64,7 +64,7 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: where the four common license families are named, all license labels, and the best match's score."""
+    """Per document: where the four common license families are named, all license labels, and the best score."""
 
     def labels(places: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(places["label"])), ",")

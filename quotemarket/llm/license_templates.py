@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that earns a document the label if at least ``min_score`` of it is found; 1 asks for the exact words."""
+    """A wording that earns a document the label if ``min_score`` of it is found; 1 asks for the exact words."""
 
     label: str
     text: str

@@ -29,7 +29,7 @@ _PLACE = ("doc", "version", "line_no")
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Two lines are near within one edit per ``chars_per_edit`` characters of the shorter, and ``max_edits`` at most."""
+    """Lines are near within one edit per ``chars_per_edit`` characters of the shorter, up to ``max_edits``."""
 
     max_edits: int = 3
     chars_per_edit: int = 20
@@ -61,7 +61,8 @@ def dedupe_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFra
 
 def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """The texts of ``dedupe_lines`` with no new columns, and without the rows in which nothing but blanks is left."""
-    cleaned = attach(docs, _document(), _repeated_lines(docs, tolerance), lambda found: {"text": _remaining_text(found)})
+    repeated = _repeated_lines(docs, tolerance)
+    cleaned = attach(docs, _document(), repeated, lambda found: {"text": _remaining_text(found)})
     return cleaned.where(F.col("text").rlike(_NOT_BLANK))
 
 
@@ -90,7 +91,9 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     near = _near_repeats(lines, places.count(), tolerance).withColumn("near", F.lit(True))
     marked = places.unionByName(near, allowMissingColumns=True)
     distinct = marked.groupBy("digest").agg(
-        F.min(F.when(F.col("near").isNull(), place)).alias("first"), F.max("near").alias("near"), F.count("*").alias("n")
+        F.min(F.when(F.col("near").isNull(), place)).alias("first"),
+        F.max("near").alias("near"),
+        F.count("*").alias("n"),
     )
     repeats = places.join(checkpoint(distinct.where("n > 1")), "digest").withColumn("exact", place != F.col("first"))
     return (
@@ -148,7 +151,7 @@ class SegmentIndex:
         return self._probes[length]
 
     def _probes_for(self, length: int, other: int) -> Iterator[Probe]:
-        """Some segment ``i`` matches with at most ``i`` edits before it and the rest after it, which bounds its shift."""
+        """Some segment ``i`` matches with ``i`` edits at most before it and the rest after, which bounds its shift."""
         edits, surplus = int(self._tolerance.edits(other)), length - other
         if edits == 0 or surplus > edits:
             return

@@ -97,7 +97,8 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
             F.sum(F.when(~full, F.col("weight").cast("decimal(38, 18)"))).alias("open_weight"),
         ).first()
         if sums.capped <= capped or not sums.open_weight:
-            return weighed.select("source", "source_size", F.least(ceiling, F.col("weight") * per_weight).alias("target"))
+            target = F.least(ceiling, F.col("weight") * per_weight)
+            return weighed.select("source", "source_size", target.alias("target"))
         capped = sums.capped
         per_weight = (mixture.budget * sums.words - mixture.max_epochs * sums.capped_words) / float(sums.open_weight)
 

@@ -18,7 +18,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(),
 
 
 class Span(NamedTuple):
-    """An identifier from ``start`` to exclusive ``end``, in code points; ``disguised`` if only deobfuscation shows it."""
+    """An identifier at the code points ``start`` to exclusive ``end``; ``disguised`` if it needed deobfuscation."""
 
     kind: str
     start: int
@@ -27,7 +27,7 @@ class Span(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """Texts that hold the ``sign`` are searched for the ``pattern``. A match that isn't ``valid`` is not tried again."""
+    """Texts that hold the ``sign`` are searched for the ``pattern``. A match that isn't ``valid`` is dropped."""
 
     sign: str
     pattern: re.Pattern

@@ -29,16 +29,16 @@ def test_hostile_and_odd_conversations_survive_the_round_trip(spark):
     roles = ["user", "assistant", "assistant", "tool</s>", None]
     sizes = {None: 4, 0: 1, 1: 5 * EXAMPLES_PER_TASK, **dict.fromkeys(range(2, 30), 6)}
     turns = [
-        (conv_id, draw.choice([None, 0, turn, turn]), draw.choice(roles), "".join(draw.choices(pieces, k=turn % 7)) or None)
+        (conv_id, draw.choice([None, 0, turn, turn]), draw.choice(roles), "".join(draw.choices(pieces, k=turn % 7)))
         for conv_id, size in sizes.items()
         for turn in range(size)
     ]
-    turns += [turns[-1], (40, 0, "assistant", "long " * 200_000)]
+    turns += [turns[-1], (2, 9, "assistant", None), (40, 0, "assistant", "long " * 200_000)]
     examples = expand_replies(table(spark, turns, TURNS), keep_tails=True)
     found = records(examples.withColumns({"turns": template.parse(F.col("text")), "trained": trainable_text()}))
 
     for conv_id in (*sizes, 40):
-        own = sorted((turn is None, turn or 0, role or "", text or "") for key, turn, role, text in turns if key == conv_id)
+        own = sorted((at is None, at or 0, role or "", text or "") for key, at, role, text in turns if key == conv_id)
         ordered = [{"role": role, "text": text} for _, _, role, text in own]
         expected = [
             (count, ordered[:count], turn["text"] if turn["role"] == "assistant" else "", count == len(ordered))

@@ -33,7 +33,7 @@ def test_hits_equal_brute_force_with_and_without_a_broadcast(spark, monkeypatch,
     draw = random.Random(1)
 
     def text(words: int) -> str:
-        return "".join(draw.choice(["a", "A", "b", "É", "é", "7"]) + draw.choice([" ", ", ", "_"]) for _ in range(words))
+        return "".join(draw.choice("aAbÉé7") + draw.choice([" ", ", ", "_"]) for _ in range(words))
 
     items = [*((index, text(draw.randrange(3, 9))) for index in range(12)), (3, text(6)), (None, text(5))]
     items += [items[0], (20, items[1][1]), (21, None), (22, "?!")]
@@ -57,7 +57,8 @@ def test_spans_or_documents_are_removed(spark):
     rows = [(1, "- Quiz: WHAT is six times seven? Easy; what is six, times seven"), (2, "What is six?"), (3, None)]
     docs = table(spark, [*rows, (None, long + "what is six times seven. End")])
     cut = records(cut_contamination(docs, benchmark))
-    assert {row["doc_id"]: row["text"] for row in cut} == {1: "- Quiz: Easy; ", 2: rows[1][1], 3: None, None: long + "End"}
+    expected = {1: "- Quiz: Easy; ", 2: "What is six?", 3: None, None: long + "End"}
+    assert {row["doc_id"]: row["text"] for row in cut} == expected
     kept = records(drop_contaminated(docs, benchmark))
     assert sorted(row["doc_id"] for row in kept) == [2, 3]
     assert_extras_survive(cut + kept)

@@ -45,7 +45,8 @@ def corpus(seed: int) -> list[tuple]:
     texts += [passage + invented_words(draw, draw.randrange(20)) for _ in range(12)]
     texts += [invented_words(draw, draw.randrange(1, 80)) for _ in range(15)]
     texts = [" ".join(words) for words in texts]
-    texts += [None, "", " \t\n", "", "a b", "A\x0bb", "É b", "é b", "a b c d e f g", "a b c d e f g h", "x " * 50, "x " * 9]
+    texts += [None, "", " \t\n", "", "a b", "A\x0bb", "É b", "é b"]
+    texts += ["a b c d e f g", "a b c d e f g h", "x " * 50, "x " * 9]
     rows = list(zip(draw.sample(range(-50, 500), len(texts)), texts, strict=True))
     return [*rows, rows[0], rows[30], (None, texts[1]), (None, None), (rows[2][0], texts[27])]
 

@@ -37,7 +37,8 @@ def test_reports_on_a_document_and_on_pages(spark, tmp_path):
     text = "a@b.org, c (at) d.org: CC BY-NC or the MIT License"
     pages = [(1, "http://example.com/de/1", None), (2, "http://example.com/login", None)]
     folder = store(spark, tmp_path, documents=[(1, text, None, None, None)], pages=pages)
-    [personal], [licenses] = records(jobs.personal_data_report(spark, folder)), records(jobs.license_report(spark, folder))
+    [personal] = records(jobs.personal_data_report(spark, folder))
+    [licenses] = records(jobs.license_report(spark, folder))
     digest = hashlib.sha256(b"email:0:7").hexdigest()
     assert list(personal.values()) == [1, 1, 0, 0, 0, digest, "email:0:7,email:9:21", 1]
     assert list(licenses.values()) == [1, 14, 2, 7, 12, "cc-by,mit", "cc-by,cc-by-nc,mit", 1.0]

@@ -27,7 +27,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", lambda match: 13 <= len(digits(match)) <= 19 and luhn(match)),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     ]
-    return [(kind, *hit.span()) for kind, pattern, valid in kinds for hit in re.finditer(pattern, text) if valid(hit[0])]
+    return [(kind, *hit.span()) for kind, regex, valid in kinds for hit in re.finditer(regex, text) if valid(hit[0])]
 
 
 def test_plain_spans_follow_their_definitions():
@@ -77,7 +77,8 @@ def test_ordinary_prose_is_left_alone(text):
 def test_rewrites_know_the_origin_of_every_character():
     rewrite = Rewrite("abcdefgh", [(0, 1, ""), (2, 4, "X"), (4, 5, ""), (5, 6, "YYY")])
     assert rewrite.text == "bXYYYgh"
-    assert [rewrite.source_span(place, place + 1) for place in range(7)] == [(1, 2), (2, 4), *[(5, 6)] * 3, (6, 7), (7, 8)]
+    origins = [rewrite.source_span(place, place + 1) for place in range(7)]
+    assert origins == [(1, 2), (2, 4), (5, 6), (5, 6), (5, 6), (6, 7), (7, 8)]
 
 
 @pytest.mark.parametrize("unit", ["a", "7", "1.", " ", "(", " at a", "+1", "a@"])
