@@ -163,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--description", help="a note to keep in the registry")
 
     add_names(command("merge", _merge, "Merge datasets into a new version.", "--project", "--service"))
-    command("remove", _remove, "Unregister a dataset. Its files stay; their folder is logged.", "--project", "--dataset")
+    command("remove", _remove, "Unregister a dataset and log where its files remain.", "--project", "--dataset")
     command("datasets", _datasets, "List the registered datasets.", "--project")
 
     one_model = ("--project", "--dataset", "--target")

@@ -37,7 +37,7 @@ def _edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
     edges: dict[str, list[float]] = {feature: [] for feature in features}
     if features:
         values = value_rows(rows, features, "double").where(F.abs("value") < -_MISSING_EDGE)
-        bins = values.groupBy("feature", magnitude_bin("value")).agg(F.min("value").alias("low"), F.count("*").alias("n"))
+        bins = values.groupBy("feature", magnitude_bin("value")).agg(F.expr("min(value) low"), F.expr("count(*) n"))
         for feature, own in bins.toArrow().to_pandas().sort_values("low").groupby("feature"):
             lows, reached = own["low"].to_numpy(), own["n"].cumsum().to_numpy()
             cuts = np.isin(lows, range(_LARGEST_COUNT + 1))

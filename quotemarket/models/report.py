@@ -104,4 +104,4 @@ def report_saved_model(
         "attribution_summary": attribution_summary,
     }
     tables |= {name: partial(of_this_run, table) for name, table in about_the_model.items()}
-    return reports.publish([run_id], tables)
+    return reports.publish(tables)

@@ -70,7 +70,7 @@ def folded_examples(
     keep: Sequence[str] = (),
     together: str | None = None,
 ) -> Examples:
-    """Encode rows with a ``label``, and give each a ``fold``: by family, or even over the label's classes or deciles."""
+    """Encode rows with a ``label`` and give each a ``fold``: by family, or evenly over its classes or deciles."""
     if together is not None:
         fold, keep = partial(rows.withColumn, "fold", family_fold(key, together)), [*keep, together]
     elif dict(rows.dtypes)[LABEL] == "boolean":

@@ -171,7 +171,8 @@ class ProfileGenerator:
             above, equal = scored.selectExpr("count_if(score > threshold)", "count_if(score = threshold)").first()
             batches.append(scored.where("score > threshold" if above else "score = threshold"))
             found += above or equal
-        return row_ids(union_snapshots(batches), ["batch", "profile_id"], "profile_id").where(F.col("profile_id") < count)
+        numbered = row_ids(union_snapshots(batches), ["batch", "profile_id"], "profile_id")
+        return numbered.where(F.col("profile_id") < count)
 
 
 def generate_profiles(

@@ -58,7 +58,7 @@ def exact_quantiles(
 
 
 def selected_quantiles(df: DataFrame, keys: Sequence[str], levels: Sequence[int], scale: int = 100) -> DataFrame:
-    """The ``exact_quantiles`` of the doubles in ``value``, for few levels of mostly distinct values. Reads ``df`` twice.
+    """The ``exact_quantiles`` of the doubles in ``value``, for few levels of mostly distinct values, in two passes.
 
     A histogram shows which of its narrow bins hold the wanted positions. Only their values are sorted; every other bin
     takes part as one value with its count.
@@ -68,7 +68,8 @@ def selected_quantiles(df: DataFrame, keys: Sequence[str], levels: Sequence[int]
     group = Window.partitionBy(*keys)
     bins = bins.withColumns({"reached": F.sum("n").over(group.orderBy("value")), "total": F.sum("n").over(group)})
     near = f"level * (total - 1) between (reached - n - 1) * {scale} and reached * {scale}"
-    bins = checkpoint(bins.withColumn("wanted", F.expr(f"exists(array({', '.join(map(str, levels))}), level -> {near})")))
+    wanted = F.expr(f"exists(array({', '.join(map(str, levels))}), level -> {near})")
+    bins = checkpoint(bins.withColumn("wanted", wanted))
 
     inside = binned.join(lookup_side(bins.where("wanted").select("bin")), "bin", "left_semi")
     counts = inside.groupBy(*keys, "value").agg(F.count("*").alias("n"))

@@ -173,7 +173,7 @@ def calibration_numeric(pairs: DataFrame, by: Sequence[str], features: Sequence[
 
 def calibration_by_price(pairs: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame:
     """The same means in the quantile bins of the actual price itself."""
-    return calibration_numeric(pairs.select(*by, "actual", "prediction", F.expr("actual as price")), by, ["price"], bins)
+    return calibration_numeric(pairs.withColumn("price", F.col("actual")), by, ["price"], bins)
 
 
 def calibration_category(pairs: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:

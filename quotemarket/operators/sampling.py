@@ -113,8 +113,8 @@ def stratified_folds(df: DataFrame, key: str, target: str, folds: int, strata: i
 def stratified_extract(df: DataFrame, key: str, strata: Mapping[str, tuple[Column, int]], seed: str) -> DataFrame:
     """Draw a quota of distinct keys from each named condition; a smaller stratum is taken whole.
 
-    Gives one row per key that was drawn, with the sorted ``strata`` that drew it. The keys with the lowest draws win, so
-    only those below a limit are shuffled and ranked; the limit is widened for a stratum that falls short.
+    Gives one row per key that was drawn, with the sorted ``strata`` that drew it. The lowest draws win, so only those
+    below a limit are shuffled and ranked; the limit is widened for a stratum that falls short.
     """
     memberships = ({"stratum": F.when(holds, name), "quota": quota} for name, (holds, quota) in strata.items())
     members = fan_out(df, [key], memberships).where("stratum is not null")

@@ -65,7 +65,7 @@ def sample_crawl_profiles(
     count = inputs.sampled_profiles(spark, data_dir).count() if count is None else count
     sources = (tables[name] for name in _PROFILE_TABLES)
     batch = profiles.generate_profiles(count, *sources, policy_start, seed)
-    batch = checkpoint(scale_currency(batch, {"value_eur": "car_value"}, EUR_RATE))
+    batch = scale_currency(batch, {"value_eur": "car_value"}, EUR_RATE)
     write_table(batch, f"{output_folder(spark, 'profiles', output_dir)}/profiles.csv")
     return batch.select(
         "profile_id", "age", "postal_code", "latitude", "bonus_malus", "class_code", "car_make", "car_age",
@@ -77,10 +77,13 @@ def _error_examples(spark: SparkSession, data_dir: str, target: str) -> Examples
     """The newest price model's pairs, labelled by whether their error is large."""
     features = list(ERROR_FEATURES)
     errors = error_labels(inputs.latest_price_pairs(spark, data_dir, target, features))
-    return training.folded_examples(errors.select("id_case", "label", *features), "id_case", features, ERROR_MODEL, features)
+    rows = errors.select("id_case", "label", *features)
+    return training.folded_examples(rows, "id_case", features, ERROR_MODEL, keep=features)
 
 
-def _train_error_model(spark: SparkSession, data_dir: str, target: str, store: ModelStore, reports: ReportStore) -> None:
+def _train_error_model(
+    spark: SparkSession, data_dir: str, target: str, store: ModelStore, reports: ReportStore
+) -> None:
     examples = _error_examples(spark, data_dir, target)
     steps = partial(examples.fit, "label"), partial(training.cross_validate, examples, TreeParams())
     model, predicted = concurrently(spark, steps)
@@ -88,7 +91,7 @@ def _train_error_model(spark: SparkSession, data_dir: str, target: str, store: M
     store.save(target, "error", model, pairs.drop(*ERROR_FEATURES))
     run_id = store.version(target, "error")
     pairs = pairs.withColumnRenamed("label", "actual").withColumn("run_id", F.lit(run_id))
-    reports.publish([run_id], classifier_tables(pairs, "id_case", list(model.coder.edges)))
+    reports.publish(classifier_tables(pairs, "id_case", list(model.coder.edges)))
 
 
 def sample_hard_profiles(

@@ -12,7 +12,7 @@ from quotemarket.models.report import RUN, chance_tables, price_tables
 from quotemarket.operators import classification_metrics as classification
 from quotemarket.operators import market_views, predictions
 from quotemarket.operators import regression_metrics as regression
-from quotemarket.operators.bounded import collect_settings
+from quotemarket.operators.ordering import row_ids
 from quotemarket.plans import inputs
 from quotemarket.sources.reports import ReportStore, load_predictions, published, save_predictions
 from quotemarket.sources.tables import load_table
@@ -33,10 +33,6 @@ def _of_version(spark: SparkSession, data_dir: str, version: str) -> DataFrame:
     return load_table(spark, data_dir, "stored_predictions").where(F.col("data_version") == version)
 
 
-def _run_ids(rows: DataFrame) -> list[int]:
-    return sorted(row["run_id"] for row in collect_settings(rows.select("run_id").distinct(), "training runs"))
-
-
 def _prediction_names() -> dict[str, str]:
     return {f"{insurer}_prediction": price for insurer, price in price_columns().items()}
 
@@ -66,7 +62,7 @@ def regression_report(spark: SparkSession, data_dir: str, output_dir: str | None
     pairs = inputs.price_pairs(spark, data_dir, features)
     pairs = checkpoint(pairs.select("run_id", "id_case", "actual", "prediction", *features))
     tables = price_tables(pairs, "id_case", NUMERIC_FEATURES, CATEGORICAL_FEATURES)
-    report = ReportStore(spark, output_folder(spark, "reports", output_dir)).publish(_run_ids(pairs), tables)
+    report = ReportStore(spark, output_folder(spark, "reports", output_dir)).publish(tables)
     return report["error_overview"].drop("mse_percent", "mape_std")
 
 
@@ -74,7 +70,7 @@ def classification_report(spark: SparkSession, data_dir: str, output_dir: str |
     """Publish every presence model's report tables, and return its metrics."""
     levels = classification.score_levels(inputs.presence_cases(spark, data_dir), RUN)
     reports = ReportStore(spark, output_folder(spark, "reports", output_dir))
-    return reports.publish(_run_ids(levels), chance_tables(levels))["metrics"]
+    return reports.publish(chance_tables(levels))["metrics"]
 
 
 def update_error_leaderboard(
@@ -82,10 +78,9 @@ def update_error_leaderboard(
 ) -> DataFrame:
     """Enter all stored runs in the leaderboard, oldest first, so that a stop loses only the update under way."""
     leaderboard = Leaderboard(spark, output_folder(spark, "leaderboard", output_dir))
-    runs = checkpoint(run_errors(inputs.price_pairs(spark, data_dir)))
-    run_ids = _run_ids(runs)
-    for first in range(0, len(run_ids), runs_per_update):
-        leaderboard.update(runs.where(F.col("run_id").isin(run_ids[first : first + runs_per_update])))
+    runs = row_ids(run_errors(inputs.price_pairs(spark, data_dir)), ["run_id"], "turn")
+    for first in range(0, runs.count(), runs_per_update):
+        leaderboard.update(runs.where(F.col("turn").between(first, first + runs_per_update - 1)).drop("turn"))
     leaderboard.export_view()
     return leaderboard.table()
 

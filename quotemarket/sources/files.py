@@ -65,7 +65,8 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType | None, sep: st
     types = {field.name: field.dataType for field in schema}
     layout = StructType([StructField(unique, types.get(name, StringType())) for unique, name in names.items()])
     rows = spark.read.options(**options).csv(path, layout)
-    rows = drop_duplicate_columns(rows.select([column(own).alias(name) for own, name in names.items() if name in types]))
+    declared = [column(unique).alias(name) for unique, name in names.items() if name in types]
+    rows = drop_duplicate_columns(rows.select(declared))
     return rows.select(*(quoted(name) for name in schema.names if name in rows.columns))
 
 

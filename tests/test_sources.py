@@ -89,8 +89,8 @@ def test_a_failed_writer_leaves_the_current_generation_alone(spark, tmp_path):
 
 def test_a_rerun_replaces_only_that_runs_report(spark, tmp_path):
     store = ReportStore(spark, str(tmp_path))
-    store.publish([1, 2], {"errors": lambda: small_table(spark, [(1, 10), (1, 11), (2, 20)], "run_id bigint, x int")})
-    store.publish([1], {"errors": lambda: small_table(spark, [(1, 12)], "run_id bigint, x int")})
+    store.publish({"errors": lambda: small_table(spark, [(1, 10), (1, 11), (2, 20)], "run_id bigint, x int")})
+    store.publish({"errors": lambda: small_table(spark, [(1, 12)], "run_id bigint, x int")})
     assert [tuples(store.read(run, "errors")) for run in (1, 2)] == [[(1, 12)], [(2, 20)]]
     with pytest.raises(LookupError):
         store.read(3, "errors")

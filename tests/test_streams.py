@@ -139,7 +139,7 @@ def test_saved_models_answer_every_request_once_by_the_pricing_rule(spark, rough
         ("price_request_stream", "quote_requests"),
     ],
 )
-def test_a_table_that_grows_file_by_file_between_runs_gives_the_batch_answer(request, spark, rough_dir, tmp_path, job, table):
+def test_a_table_that_grows_between_runs_gives_the_batch_answer(request, spark, rough_dir, tmp_path, job, table):
     for name in ("postal_areas", "loading_factors"):
         shutil.copy(f"{rough_dir}/{name}.parquet", tmp_path)
     options = {"models_dir": request.getfixturevalue("models_dir")} if job == "price_request_stream" else {}

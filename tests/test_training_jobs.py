@@ -204,7 +204,8 @@ def test_market_entry_only_costs_the_competitors(run, rough_dir):
     books = ours.query("undercut_percent == 93").groupby("book")["quotes"].sum()
     sql = "select count(distinct id_case) as n from site_offers"
     assert query(rough_dir, sql)[0]["n"] == books["crawled"] < books["extended"]
-    offered = study.query("insurer == 'cendra' and dimension == 'age' and undercut_percent == 93").groupby("book")["offers"]
+    choosy = study.query("insurer == 'cendra' and dimension == 'age' and undercut_percent == 93")
+    offered = choosy.groupby("book")["offers"]
     assert offered.sum().diff()["extended"] < 0.95 * books.diff()["extended"]
 
 

@@ -22,7 +22,8 @@ LOOKUPS = "line_no bigint, insurer string, title string, lookup_key string, look
 @pytest.fixture(scope="module")
 def pairs(spark):
     """Errors of 10, -10, -4 and 0; the third has no relative error."""
-    return small_table(spark, [(1, 1, 100.0, 90.0), (1, 2, 200.0, 210.0), (1, 3, 0.0, 4.0), (1, 4, 100.0, 100.0)], PAIRS)
+    rows = [(1, 1, 100.0, 90.0), (1, 2, 200.0, 210.0), (1, 3, 0.0, 4.0), (1, 4, 100.0, 100.0)]
+    return small_table(spark, rows, PAIRS)
 
 
 def test_error_metrics_skip_a_zero_price_only_where_they_divide_by_it(pairs):
@@ -41,7 +42,7 @@ def test_error_quantiles_interpolate_and_equal_errors_rank_by_key(pairs):
 def test_selected_quantiles_are_exact_where_many_values_share_a_bin(spark):
     random = np.random.default_rng(1)
     groups = {"dense": random.normal(1000, 1, 3000), "wide": random.standard_cauchy(999).round(2), None: [5.0]}
-    rows = small_table(spark, [(name, value) for name, own in groups.items() for value in own], "g string, value double")
+    rows = small_table(spark, [(name, x) for name, own in groups.items() for x in own], "g string, value double")
     found = selected_quantiles(rows, ["g"], regression.ERROR_LEVELS).collect()
     assert len(found) == 3 * len(regression.ERROR_LEVELS)
     assert all(row.quantile == approx(np.percentile(groups[row.g], row.level), rel=1e-11) for row in found)
@@ -98,8 +99,8 @@ def test_brackets_include_their_upper_edge_and_a_gap_goes_to_the_lower_one(spark
 
 
 def test_postal_areas_take_the_first_readable_line_and_have_no_density_without_area(spark):
-    lines = [(1, "1000", 1.0, 1.0, "n/a", "4 km²"), (2, "1000", 2.0, 2.0, "12,345", "4.5 km²"), (3, "10000", 0.0, 0.0, "1", "1")]
-    schema = "line_no int, postal_code string, latitude double, longitude double, population_text string, area_text string"
+    lines = [(1, "1000", 1, 1, "n/a", "4 km²"), (2, "1000", 2, 2, "12,345", "4.5 km²"), (3, "10000", 0, 0, "1", "1")]
+    schema = "line_no int, postal_code string, latitude int, longitude int, population_text string, area_text string"
     assert tuples(geography.postal_dimension(small_table(spark, lines, schema))) == [(1000, 1, 1, 12345, 4.5)]
     areas = small_table(spark, [(1, 16.0), (3, 16.0), (5, 0.0)], "postal_code_population int, postal_code_area double")
     assert [row.density for row in areas.select(geography.density()).collect()] == [0.062, 0.188, None]
@@ -107,10 +108,12 @@ def test_postal_areas_take_the_first_readable_line_and_have_no_density_without_a
 
 def test_the_latest_run_is_gated_and_only_a_visible_negative_price_drops_a_quote(spark):
     rows = [
-        (1, 1, "price", "a", 50.0), (1, 2, "price", "a", 70.0), (1, 3, "price", "b", -5.0), (1, 4, "presence", "b", 0.5),
+        (1, 1, "price", "a", 50.0), (1, 2, "price", "a", 70.0),
+        (1, 3, "price", "b", -5.0), (1, 4, "presence", "b", 0.5),
         (2, 2, "price", "a", 60.0), (2, 3, "price", "b", -5.0), (2, 4, "presence", "b", 0.51),
     ]
-    made = small_table(spark, rows, "id_case int, run_id int, model_kind string, target_variable string, prediction double")
+    schema = "id_case int, run_id int, model_kind string, target_variable string, prediction double"
+    made = small_table(spark, rows, schema)
     assert tuples(predictions.gate_predictions(made)) == [(1, "a", None, 70, 70), (1, "b", 0.5, None, 70)]
 
 
@@ -126,7 +129,8 @@ def test_saving_a_run_again_replaces_it_and_keeps_the_others(spark, tmp_path):
 
     for saved in (run(1, 1.0).union(run(2, 2.0)), run(2, 3.0), run(2, 3.0), run(3, 0.0).limit(0)):
         save_predictions(saved, str(tmp_path))
-    assert tuples(load_predictions(spark, str(tmp_path)).select("id_case", "run_id", "prediction")) == [(7, 1, 1), (7, 2, 3)]
+    kept = load_predictions(spark, str(tmp_path)).select("id_case", "run_id", "prediction")
+    assert tuples(kept) == [(7, 1, 1), (7, 2, 3)]
 
 
 def test_csv_line_breaks_are_detected_and_the_first_of_same_named_columns_counts(spark, tmp_path):
