@@ -7,7 +7,8 @@ bounded sample; the model then labels whole texts where they lie, without a shuf
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate, product
+from itertools import accumulate, groupby, product
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemarket.functions.numbers import uniform_draw
 from quotemarket.llm.frames import unused_name
-from quotemarket.operators.ordering import top_rows
+from quotemarket.operators.bounded import measured_side
+from quotemarket.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
 
@@ -85,10 +88,11 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or without a letter are left out; copies count once."""
     sample = _sample(docs, training)
-    languages = tuple(sorted({language for language, _, _ in sample}))
+    languages = tuple(sorted({language for language, _ in sample}))
     fitted, held = [], []
-    for language, place, text in sample:
-        (fitted if place % training.calibrate_every else held).append((languages.index(language), text))
+    for label, (_, own) in enumerate(groupby(sample, key=itemgetter(0))):
+        for place, (_, text) in enumerate(own, start=1):
+            (fitted if place % training.calibrate_every else held).append((label, text))
     random = np.random.default_rng(training.seed)
     return _calibrated(_fit(fitted, languages, training, random), held, random)
 
@@ -139,18 +143,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _sample(docs: DataFrame, training: Training) -> list[tuple[str, int, str]]:
-    """Language, place within it and text of the sample. It is chosen on hashes, so no other text is shuffled."""
+def _sample(docs: DataFrame, training: Training) -> list[tuple[str, str]]:
+    """The sample's languages and texts, by language. It is chosen on hashes, so no other text is shuffled.
+
+    A text's random draw times its language's number of texts is about its place in that language's queue. Taking the
+    lowest places overall serves the languages in turn, without ranking a whole language in one task.
+    """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    labelled = labelled.select("lang", "text", F.xxhash64(F.lit(training.seed), "lang", "text").alias("draw"))
-    draws = labelled.select("lang", "draw", F.octet_length("text").alias("bytes")).distinct()
-    # Up to 1,000 rows per group, Spark applies the limit before the shuffle.
-    places = top_rows(draws, ["lang"], ["draw"], min(training.max_rows, 1000))
-    chosen = sorted(places.orderBy("place", "lang").limit(training.max_rows).collect(), key=lambda row: row.bytes)
+    labelled = labelled.select("lang", F.xxhash64("lang", "text").alias("hash"), "text")
+    texts = checkpoint(labelled.select("lang", "hash", F.octet_length("text").alias("bytes")).distinct())
+    counted = texts.join(measured_side(texts.groupBy("lang").count()), "lang")
+    place = uniform_draw(f"languages:{training.seed}", "hash") * (F.col("count") - 1)
+    chosen = sorted(counted.orderBy(place, "hash").limit(training.max_rows).collect(), key=lambda row: row.bytes)
     totals = accumulate(row.bytes for row in chosen)
-    place = {row.draw: row.place for row, total in zip(chosen, totals, strict=True) if total <= training.max_bytes}
-    texts = labelled.where(f"draw in ({', '.join(f'{draw}L' for draw in place) or 'null'})").distinct()
-    return sorted((row.lang, place[row.draw], row.text) for row in texts.collect())
+    hashes = [f"{row.hash}L" for row, total in zip(chosen, totals, strict=True) if total <= training.max_bytes]
+    sample = labelled.where(f"hash in ({', '.join(hashes) or 'null'})").distinct()
+    return [(row.lang, row.text) for row in sorted(sample.collect())]
 
 
 def _fit(
