@@ -91,10 +91,13 @@ def homoglyphs(text: str) -> Iterator[Edit]:
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
-    """Names of digits become digits, and join the digit that follows them."""
+    """Names of digits become digits, and join the digit that follows them. On its own, "un" is the French article."""
+    read = None
     for match in _DIGIT_NAME.finditer(text):
-        if digit := _DIGITS.get(match[1].lower()):
+        is_article = match[0].lower() == "un" and match.start() != read
+        if not is_article and (digit := _DIGITS.get(match[1].lower())):
             yield *match.span(), digit
+        read = match.end()
 
 
 def bracketed_symbols(text: str) -> Iterator[Edit]:

@@ -74,6 +74,11 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
+def test_an_article_after_a_number_is_no_part_of_it():
+    assert find_spans("+1 555 010 0199 un jour") == [("phone", 0, 15, False)]
+    assert ("phone", 0, 21, True) in find_spans("+1 555 010 01 neuf un")
+
+
 def test_rewrites_know_the_origin_of_every_character():
     rewrite = Rewrite("abcdefgh", [(0, 1, ""), (2, 4, "X"), (4, 5, ""), (5, 6, "YYY")])
     assert rewrite.text == "bXYYYgh"
