@@ -168,17 +168,24 @@ class SegmentIndex:
         hashes = [xxh3_64_intdigest(line[start:stop].encode(), seed) for start, stop, seed, _ in self.probes(len(line))]
         return np.array(hashes, np.uint64).view(np.int64)
 
+    def buckets(self, line: str) -> dict[int, bool]:
+        """Each key once, and whether the line is indexed under it. In a run like ``....`` several probes are equal."""
+        indexed: dict[int, bool] = {}
+        for key, probe in zip(self.keys(line).tolist(), self.probes(len(line)), strict=True):
+            indexed[key] = probe.indexed or indexed.get(key, False)
+        return indexed
+
     def memberships(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For batches of ``member`` and ``text``, a row per key."""
+        """For batches of ``member`` and ``text``, a row per bucket."""
         for batch in filter(len, batches):
             lines = batch["text"].to_pylist()
-            probes = [self.probes(len(line)) for line in lines]
-            rows = np.repeat(np.arange(len(lines)), [len(own) for own in probes])
+            buckets = [self.buckets(line) for line in lines]
+            rows = np.repeat(np.arange(len(lines)), [len(own) for own in buckets])
             columns = {
                 "member": batch["member"].take(rows),
                 "weight": np.array([len(line) for line in lines])[rows],
-                "bucket": np.concatenate([self.keys(line) for line in lines]),
-                "indexed": np.array([probe.indexed for own in probes for probe in own], bool),
+                "bucket": np.array([key for own in buckets for key in own], np.int64),
+                "indexed": np.array([indexed for own in buckets for indexed in own.values()], bool),
             }
             yield pa.record_batch(columns)
 

@@ -93,3 +93,9 @@ def test_tables_without_lines(spark):
     assert records(dedupe_lines(table(spark, []))) == []
     found = records(dedupe_lines(table(spark, [(1, None), (2, "")])))
     assert {row["doc_id"]: (row["text"], row["exact_repeats"]) for row in found} == {1: (None, []), 2: ("", [])}
+
+
+def test_a_line_whose_substrings_repeat_is_not_near_to_itself(spark):
+    rows = [(1, "=" * 80), (2, "ha" * 45), (3, "Contents " + "." * 70 + " 17"), (4, "=" * 80)]
+    found = {row["doc_id"]: row["text"] for row in records(dedupe_lines(table(spark, rows)))}
+    assert found == {**dict(rows), 4: ""}
