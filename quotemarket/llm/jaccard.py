@@ -4,6 +4,7 @@ Sort two sets by any one order of all tokens. If they are similar, their prefixe
 tokens has a prefix of ``n - ceil(threshold * n) + 1``. That holds for every order, so a pair has to pass the test under
 each of several before it is verified (Rong et al., "Efficient and Scalable Processing of String Similarity Join").
 The first order puts rare shingles first and brings candidates together; the others are independent permutations.
+Exact copies are compared once for all, and the links inside a clique of very close copies are counted, not verified.
 """
 
 import math
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
+from quotemarket.llm.cliques import find_cliques, resting_cliques
 from quotemarket.llm.components import component_roots, local_roots
 from quotemarket.llm.frames import filter_by_keys, unused_name
 from quotemarket.llm.shared_keys import count_shared_keys
-from quotemarket.llm.tiles import Tile, compare_in_tiles
+from quotemarket.llm.tiles import Tile, Tiling
+from quotemarket.operators.bounded import measured_side
 from quotemarket.operators.ordering import top_rows
 from quotemarket.sources.workspace import checkpoint
 
@@ -178,12 +181,23 @@ def _rarest_first_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _verified_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked set: how many rows it links with there, and the smallest id it reaches there."""
+    """Per tile or clique and linked set: how many rows it links with there, and the smallest id it reaches there."""
     prefixes = checkpoint(_rarest_first_prefixes(sets, similarity))
-    memberships = prefixes.select("member", "weight", F.explode("buckets").alias("bucket"))
     compare = partial(_link_tile, similarity.ratio, _odd_multipliers(similarity.orders - 1, b"order"))
     schema = "digest binary, first bigint, root bigint, partners bigint"
-    return compare_in_tiles(memberships, sets.join(prefixes.drop("weight"), "member"), compare, schema)
+
+    def tile_links(marked: DataFrame) -> DataFrame:
+        return Tiling(marked).compare(sets.join(prefixes.drop("weight"), "member"), compare, schema)
+
+    memberships = prefixes.select("member", "weight", F.explode("buckets").alias("bucket"))
+    if (cliques := find_cliques(sets, memberships, similarity.ratio)) is None:
+        return tile_links(memberships.selectExpr("*", "bigint(null) as clique", "true as active"))
+    return tile_links(resting_cliques(memberships, cliques)).union(_clique_links(sets.join(cliques, "member")))
+
+
+def _clique_links(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("clique").agg(F.min("first").alias("root"), F.sum("copies").alias("total"))
+    return members.join(measured_side(totals), "clique").selectExpr("digest", "first", "root", "total - copies")
 
 
 def _link_tile(ratio: tuple[int, int], permutations: np.ndarray, tile: Tile) -> Iterator[tuple]:
@@ -205,10 +219,12 @@ def _link_tile(ratio: tuple[int, int], permutations: np.ndarray, tile: Tile) ->
 
 
 def _candidates(tile: Tile, ratio: tuple[int, int], permutations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of fitting sizes that meet in no earlier bucket and share a prefix token under every order."""
+    """The pairs of fitting sizes that share no clique or earlier bucket, but a prefix token under every order."""
     (numerator, denominator), (bucket, members, left, right) = ratio, tile
     sizes = np.array([member.weight for member in members])
     kept = denominator * np.minimum(sizes[left], sizes[right]) >= numerator * np.maximum(sizes[left], sizes[right])
+    cliques = np.array([~member.member if member.clique is None else member.clique for member in members])
+    kept &= cliques[left] != cliques[right]
     left, right = left[kept], right[kept]
     kept = _overlaps([member.buckets[member.buckets < bucket] for member in members], left, right) == 0
     left, right = left[kept], right[kept]

@@ -3,6 +3,8 @@
 Cut a line into one segment more than the edits allowed. Any line that near holds one of the segments unchanged, at a
 position that the two lengths confine to a few places (Li et al., "Pass-Join: A Partition-based Method for Similarity
 Joins"). So segments are indexed, those few substrings probe the index, and only the lines that meet are verified.
+Where a crowd of lines shares a segment, each meets only a block of them, which settles most near copies. The others
+are indexed once more, under their rarest short segments.
 """
 
 from collections.abc import Iterator
@@ -18,10 +20,14 @@ from xxhash import xxh3_64_intdigest
 
 from quotemarket.llm.edit_distance import within_edits
 from quotemarket.llm.frames import attach, filter_by_keys
+from quotemarket.llm.rare_segments import rare_segment_memberships
 from quotemarket.llm.shared_keys import count_shared_keys
-from quotemarket.llm.tiles import Tile, compare_in_tiles
+from quotemarket.llm.tiles import Tile, Tiling
 from quotemarket.sources.workspace import checkpoint
 
+# Beyond so many blocks of lines with one segment, a second index is cheaper than sending each line to every block.
+CROWDED_BLOCKS = 8
+
 _LAST_ID = 2**63 - 1
 _NOT_BLANK = r"\S"
 _PLACE = ("doc", "version", "line_no")
@@ -115,9 +121,16 @@ def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFra
     suspects = suspects.groupBy("digest", "text").agg(F.min(F.struct(*_PLACE)).alias("first"))
     suspects = checkpoint(suspects.select(F.col("digest").alias("member"), "text", "first.*"))
 
-    schema = "member binary, weight bigint, bucket bigint, indexed boolean"
-    memberships = suspects.select("member", "text").mapInArrow(index.memberships, schema)
-    return compare_in_tiles(memberships, suspects, partial(_later_of_near_pairs, tolerance), "digest binary")
+    def repeats(tiling: Tiling, members: DataFrame) -> DataFrame:
+        return tiling.compare(members, partial(_later_of_near_pairs, tolerance), "digest binary")
+
+    schema = "member binary, weight bigint, bucket bigint, active boolean"
+    tiling = Tiling(suspects.select("member", "text").mapInArrow(index.memberships, schema), CROWDED_BLOCKS)
+    if (crowd := tiling.crowded_members()) is None:
+        return repeats(tiling, suspects)
+    found, crowd = checkpoint(repeats(tiling, suspects)), checkpoint(suspects.join(crowd, "member", "left_semi"))
+    rare = rare_segment_memberships(crowd, found.toDF("member"), tolerance.max_edits, tolerance.chars_per_edit)
+    return found.union(repeats(Tiling(rare), crowd))
 
 
 class Probe(NamedTuple):
@@ -176,7 +189,7 @@ class SegmentIndex:
         return indexed
 
     def memberships(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For batches of ``member`` and ``text``, a row per bucket."""
+        """For batches of ``member`` and ``text``, a row per bucket. A line is ``active`` where it is indexed."""
         for batch in filter(len, batches):
             lines = batch["text"].to_pylist()
             buckets = [self.buckets(line) for line in lines]
@@ -185,7 +198,7 @@ class SegmentIndex:
                 "member": batch["member"].take(rows),
                 "weight": np.array([len(line) for line in lines])[rows],
                 "bucket": np.array([key for own in buckets for key in own], np.int64),
-                "indexed": np.array([indexed for own in buckets for indexed in own.values()], bool),
+                "active": np.array([indexed for own in buckets for indexed in own.values()], bool),
             }
             yield pa.record_batch(columns)
 
@@ -193,13 +206,12 @@ class SegmentIndex:
 def _later_of_near_pairs(tolerance: Tolerance, tile: Tile) -> Iterator[tuple[bytes]]:
     """Each line of the tile that is near to an earlier one. A line is verified only until the first such is found."""
     _, lines, left, right = tile
-    lengths, indexed = np.array([line.weight for line in lines]), np.array([line.indexed for line in lines])
+    lengths = np.array([line.weight for line in lines])
     parities = np.array([_parities(line.text) for line in lines])
     edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
     surplus = np.abs(lengths[left] - lengths[right])
     # A substitution flips at most two parities, an insertion or deletion one.
     plausible = (surplus <= edits) & (np.bitwise_count(parities[left] ^ parities[right]) <= 2 * edits - surplus)
-    plausible &= indexed[left] | indexed[right]
 
     places = [(line.doc, line.version, line.line_no) for line in lines]
     found = set()

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,24 +36,58 @@ class Tile(NamedTuple):
 Compare = Callable[[Tile], Iterable[tuple]]
 
 
-def compare_in_tiles(memberships: DataFrame, members: DataFrame, compare: Compare, schema: str) -> DataFrame:
-    """The rows that ``compare`` yields for all tiles. Two members of a bucket are a pair in exactly one of its tiles.
+class Tiling:
+    """Buckets cut into blocks. Two members of a bucket are a pair in exactly one tile, unless neither is active.
 
-    ``memberships`` has a row per ``bucket`` and ``member`` with the member's ``weight``, its number of tokens or
-    characters. ``members`` has a row per ``member``. A tile's members have the columns of both as attributes.
+    ``memberships`` has one row per ``bucket`` and ``member``, with the member's ``weight``, its number of tokens or
+    characters, and whether it is ``active`` there. In a large bucket the active members get blocks of their own, so its
+    work is that of its size times their number. With more than ``max_blocks`` of those a bucket is crowded: only the
+    pairs inside each block are formed, and the caller has to find the others among the ``crowded_members``.
     """
-    needed = F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum("weight") / BLOCK_WEIGHT))
-    sizes = memberships.groupBy("bucket").agg(F.count("*").alias("size"), F.least(needed, F.count("*")).alias("blocks"))
-    placed = (
-        memberships.join(checkpoint(sizes.where("size > 1").drop("size")), "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("member"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
-    tile = ["bucket", "low", "high"]
-    dealt = placed.join(members, "member").repartition(*tile).sortWithinPartitions(*tile, "block")
-    return dealt.mapInArrow(partial(_compare_all, compare, to_arrow_schema(StructType.fromDDL(schema))), schema)
+
+    def __init__(self, memberships: DataFrame, max_blocks: int | None = None):
+        active = F.col("active")
+        counted = memberships.groupBy("bucket").agg(
+            F.count("*").alias("size"),
+            _blocks(F.lit(True)).alias("blocks"),
+            _blocks(active).alias("leading"),
+            _blocks(~active).alias("trailing"),
+        )
+        paired = counted.where((F.col("size") > 1) & (F.col("leading") > 0))
+        trailing = F.when(F.col("blocks") > 1, F.col("trailing")).otherwise(0)
+        self._cuts = checkpoint(paired.select("bucket", "leading", trailing.alias("trailing")))
+        self._memberships = memberships
+        self._crowded = F.lit(False) if max_blocks is None else F.col("leading") > max_blocks
+
+    def compare(self, members: DataFrame, compare: Compare, schema: str) -> DataFrame:
+        """The rows that ``compare`` yields for all tiles.
+
+        ``members`` has a row per ``member``. A tile's members have its columns and the memberships' as attributes.
+        """
+        leading, trailing, block, draw = F.col("leading"), F.col("trailing"), F.col("block"), F.xxhash64("member")
+        leads = F.col("active") | (trailing == 0)
+        reach = F.sequence(F.lit(0), leading + F.when(leads, trailing).otherwise(0) - 1)
+        placed = (
+            self._memberships.join(self._cuts, "bucket")
+            .withColumn("block", F.when(leads, F.pmod(draw, leading)).otherwise(leading + F.pmod(draw, trailing)))
+            .withColumn("other", F.explode(F.when(self._crowded, F.array(block)).otherwise(reach)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("leading", "trailing", "other")
+        )
+        tile = ["bucket", "low", "high"]
+        dealt = placed.join(members, "member").repartition(*tile).sortWithinPartitions(*tile, "block")
+        return dealt.mapInArrow(partial(_compare_all, compare, to_arrow_schema(StructType.fromDDL(schema))), schema)
+
+    def crowded_members(self) -> DataFrame | None:
+        """Each ``member`` of a crowded bucket, once or more; None if no bucket is crowded."""
+        crowded = self._cuts.where(self._crowded)
+        return None if crowded.isEmpty() else self._memberships.join(crowded, "bucket", "left_semi").select("member")
+
+
+def _blocks(chosen: Column) -> Column:
+    """The number of blocks that the chosen members of a bucket fill."""
+    members, weight = F.count_if(chosen), F.sum(F.when(chosen, F.col("weight")))
+    return F.least(F.greatest(F.ceil(members / BLOCK_MEMBERS), F.ceil(weight / BLOCK_WEIGHT)), members)
 
 
 def _compare_all(compare: Compare, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +99,8 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:
     for (bucket, low, high), group in groupby(_members(batches), lambda row: (row.bucket, row.low, row.high)):
         members = list(group)
         places = np.arange(len(members)) if low == high else np.array([member.block for member in members])
-        left, right = np.nonzero(places[:, None] < places)
+        active = np.array([member.active for member in members])
+        left, right = np.nonzero((places[:, None] < places) & (active[:, None] | active))
         if len(left):
             yield Tile(bucket, members, left, right)
 

@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from quotemarket.llm import frames, shared_keys, tiles
+from quotemarket.llm import cliques, frames, shared_keys, tiles
 from quotemarket.llm.components import component_roots, local_roots
 from quotemarket.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
@@ -66,6 +66,27 @@ def test_tiny_blocks_and_shards_without_broadcasts_lose_no_link(spark, monkeypat
     assert sorted(found, key=repr) == sorted(brute_force(rows, similarity), key=repr)
 
 
+def test_links_counted_in_cliques_and_verified_around_them_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(cliques, "CROWD_MEMBERS", 3)
+    draw = random.Random(6)
+    base = invented_words(draw, 300)
+    crowd = [(1000 + number, " ".join(edited(draw, base, number % 12, ["the", "of"]))) for number in range(72)]
+    rows = [*corpus(3), *crowd, (999, crowd[1][1])]
+    found = tuples(jaccard_components(table(spark, rows)))
+    assert sorted(found, key=repr) == sorted(brute_force(rows, Similarity()), key=repr)
+
+
+def test_a_clique_reaches_half_the_allowed_distance_and_rests_in_its_bucket(spark, monkeypatch):
+    monkeypatch.setattr(cliques, "CROWD_MEMBERS", 3)
+    sizes = [16, 16, 16, 16, 14, 13]
+    rows = [(member, list(range(size)), 7) for member, size in enumerate(sizes)]
+    sets = table(spark, rows, "member bigint, shingles array<bigint>, bucket bigint")
+    memberships = sets.select("member", "bucket")
+    marked = cliques.resting_cliques(memberships, cliques.find_cliques(sets, memberships, (3, 4)))
+    assert dict(tuples(marked.select("member", "active"))) == {member: member == 5 for member in range(6)}
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(invented_words(random.Random(3), 200_000))
     rows = [(5, long), (2, long + " end"), (7, "own"), (7, "own"), (8, "OWN"), (None, "own"), (3, None), (4, None)]

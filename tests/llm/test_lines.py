@@ -1,10 +1,13 @@
 import random
+from collections import defaultdict
+from itertools import permutations
 
 import pytest
 
 from quotemarket.llm import frames, tiles
 from quotemarket.llm.edit_distance import within_edits
 from quotemarket.llm.lines import SegmentIndex, Tolerance, dedupe_lines, drop_repeated_lines
+from quotemarket.llm.rare_segments import rare_segment_memberships
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
 from tests.support import records
 
@@ -62,8 +65,11 @@ def brute_force(rows: list[tuple], tolerance: Tolerance) -> dict:
     return results
 
 
-@pytest.mark.parametrize(("tolerance", "block"), [(Tolerance(), 1024), (Tolerance(2, 6), 3)])
-def test_removed_lines_equal_brute_force(spark, monkeypatch, tolerance, block):
+@pytest.mark.parametrize(
+    ("tolerance", "block", "crowded"), [(Tolerance(), 1024, 8), (Tolerance(2, 6), 3, 8), (Tolerance(2, 6), 2, 1)]
+)
+def test_removed_lines_equal_brute_force(spark, monkeypatch, tolerance, block, crowded):
+    monkeypatch.setattr("quotemarket.llm.lines.CROWDED_BLOCKS", crowded)
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", block)
     monkeypatch.setattr(frames, "BROADCAST_KEYS", block)
     draw = random.Random(block)
@@ -77,6 +83,25 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, tolerance, block):
     assert_extras_survive(found)
 
 
+def test_lines_of_one_template_meet_their_near_copies_and_few_others(spark):
+    draw, tolerance, letters = random.Random(4), Tolerance(), "abcdefghijklmnopqrstuvwxyzé😀"
+    # The lengths lie around 128, where the segments' width changes.
+    template = "This page was made for {} and may not be passed on without a written permission."
+    texts = [template.format("".join(draw.choices(letters, k=draw.randint(47, 53)))) for _ in range(150)]
+    texts += ["".join(edited(draw, text, draw.randint(1, 4), letters)) for text in texts]
+    lines = table(spark, list(enumerate(texts)), "member bigint, text string")
+    settled = lines.where("member % 7 = 0").select("member")
+    memberships = records(rare_segment_memberships(lines, settled, tolerance.max_edits, tolerance.chars_per_edit))
+    buckets = defaultdict(set)
+    for row in memberships:
+        buckets[row["bucket"]].add(row["member"])
+    met = {(row["member"], other) for row in memberships if row["active"] for other in buckets[row["bucket"]]}
+    pairs = permutations(range(len(texts)), 2)
+    near = {(one, other) for one, other in pairs if one % 7 and within_edits(texts[one], texts[other], 3)}
+    assert min(map(len, texts)) < 128 < max(map(len, texts))
+    assert len(near) > 150 and near <= met and len(met) < 3 * len(texts)
+
+
 def test_odd_rows_and_very_long_texts(spark):
     long = " ".join(invented_words(random.Random(3), 30_000))
     rows = [
