@@ -16,7 +16,8 @@ class TreeParams:
     """The settings of the boosted trees; these are what a search tries out.
 
     ``trees`` is the most that are grown; a fitted model records how many it has. ``subsample`` is the share of the rows
-    that a tree sees, and ``feature_share`` that of the features among which a split is chosen.
+    that a tree sees, and ``feature_share`` that of the features among which a split is chosen. ``patience`` is read by
+    ``early_stopping`` alone: the trees that may follow the best one without beating it.
     """
 
     learning_rate: float = 0.3
@@ -26,6 +27,7 @@ class TreeParams:
     min_leaf_rows: int = 20
     feature_share: float = 1.0
     loss: str = "squared"
+    patience: int | None = None
 
     def for_mllib(self) -> dict[str, float | str]:
         return {

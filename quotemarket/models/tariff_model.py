@@ -55,14 +55,16 @@ class TariffModel:
     params: TreeParams | None = None
     trees: GBTRegressionModel | None = None
     tree_unit: float = 1.0
+    stand_ins: Sequence[Sequence[float]] | None = None
 
     @property
     def tree_inputs(self) -> list[Sequence[float]]:
         """Per feature, the number that the trees see for each level.
 
-        Categories stand in by their factors, so any number of them is one ordered input. Monotone features are hidden.
+        Categories stand in by their factors, or by ``stand_ins`` in a model of trees alone, so any number of them is
+        one ordered input. Monotone features are hidden.
         """
-        tables = list(self.factors)
+        tables = list(self.stand_ins or self.factors)
         for slot, feature in enumerate(self.coder.edges):
             tables[slot] = [0 if feature in self.monotone else level for level in range(len(tables[slot]))]
         return tables
@@ -189,7 +191,8 @@ class Examples:
             return "chance"
         return "logged" if self.config.logged else "log" if self.config.multiplicative else "plain"
 
-    def _labelled(self, label: str) -> DataFrame:
+    def labelled(self, label: str) -> DataFrame:
+        """The rows that have the label, with it on the scale of the score as ``_label``."""
         value = column(label).cast("double")
         scaled = F.asinh(value) if self._scale(label) == "log" else value
         return self.rows.withColumn("_label", scaled).where(F.abs("_label") < _LARGEST_LABEL)
@@ -204,7 +207,7 @@ class Examples:
 
     def fit_rating(self, label: str) -> TariffModel:
         """The rating table for a label. Rows without the label are ignored; a label that never varies is a constant."""
-        rows, scale, sizes = self._labelled(label), self._scale(label), self.coder.sizes
+        rows, scale, sizes = self.labelled(label), self._scale(label), self.coder.sizes
         labels = rows.selectExpr("count(*) n", "min(_label) low", "max(_label) high", "stddev(_label) spread").first()
         intercept, weights = labels.low or 0.0, np.zeros(sum(sizes))
         if labels.n and labels.low < labels.high:
@@ -227,7 +230,7 @@ class Examples:
     def booster(self, label: str) -> Booster:
         """Fit the rating table, and keep what it leaves unexplained."""
         rated = self.fit_rating(label)
-        rows = self._labelled(label).withColumn(RATING, rated.rating())
+        rows = self.labelled(label).withColumn(RATING, rated.rating())
         residual, weight = F.col("_label") - F.col(RATING), F.lit(1.0)
         if rated.scale == "chance":
             chance = rated.from_score(F.col(RATING))

@@ -14,11 +14,12 @@ from quotemarket.market import INSURERS, TRAINING_END, price_columns
 from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import ERROR_MODEL, VALIDATION_SHARE, ModelConfig, TreeParams
+from quotemarket.models.early_stopping import grow_until_stalled
 from quotemarket.models.leaderboard import Leaderboard
-from quotemarket.models.tariff_model import Examples
 from quotemarket.models.report import report_saved_model
 from quotemarket.models.scoring import Market, fit_competitors
 from quotemarket.models.store import ModelStore
+from quotemarket.models.tariff_model import Examples
 from quotemarket.models.training import LABEL
 from quotemarket.operators.cleaning import any_negative
 from quotemarket.operators.form_features import CLAIMS, FORM_FEATURES
@@ -30,7 +31,7 @@ from quotemarket.plans import inputs
 from quotemarket.session import concurrently
 from quotemarket.sources.files import stored, write_table
 from quotemarket.sources.reports import ReportStore
-from quotemarket.sources.tables import load_table
+from quotemarket.sources.tables import load_table, small_table
 from quotemarket.sources.workspace import checkpoint, output_folder
 
 logger = logging.getLogger(__name__)
@@ -40,6 +41,12 @@ FORM_MODEL = ModelConfig("form_features", include=FORM_FEATURES)
 TUNED_MODEL = replace(FORM_MODEL, name="tuned")
 MONOTONE_MODEL = replace(FORM_MODEL, name="monotone_claims", monotone={CLAIMS: 1})
 ADDITIVE_MODEL = replace(FORM_MODEL, name="additive", multiplicative=False)
+TREES_ALONE = replace(ADDITIVE_MODEL, name="trees_alone")
+
+PRICE_TREES = TreeParams(
+    learning_rate=0.149, max_depth=7, subsample=0.736, feature_share=0.996, loss="absolute", trees=1000, patience=300
+)
+PRESENCE_TREES = TreeParams(learning_rate=0.3, max_depth=6, loss="logistic", trees=100, patience=300)
 
 # What a crawled casco quote says about its customer and car.
 CASCO_PROFILE = (
@@ -126,6 +133,40 @@ def tune_price_model(
     return search.learning_curve(spark, finished)
 
 
+def train_with_early_stopping(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    price_target: str = "arvix_basic_price",
+    presence_target: str = "cendra_basic_price",
+    price_params: TreeParams = PRICE_TREES,
+    presence_params: TreeParams = PRESENCE_TREES,
+) -> DataFrame:
+    """Grow a price and an offer model of boosted trees alone until they stall; gives their losses tree by tree.
+
+    Each model is saved as it was at its best, with its history.
+    """
+    store = _store(spark, output_folder(spark, "training", output_dir), TREES_ALONE)
+    labels = {"price": column(price_target), "presence": column(presence_target).isNotNull()}
+    offers = inputs.offers_with_features(spark, data_dir).withColumns(labels)
+    quotes = training.distinct_quotes(offers, "id_case", [*labels, *FORM_FEATURES])
+    validation = held_out("id_case", VALIDATION_SHARE)
+    coder = FeatureCoder.fit(quotes.where(~validation), FORM_FEATURES)
+    examples = Examples.encode(quotes, coder, TREES_ALONE, ["id_case", *labels])
+
+    def train(kind: str, target: str, params: TreeParams) -> list[tuple]:
+        growth = grow_until_stalled(examples, kind, validation, params)
+        history = [losses._asdict() for losses in growth.history]
+        store.save(target, kind, growth.model, report={"tree_limit": params.trees, "history": history})
+        best = growth.model.params.trees
+        return [(kind, trees, growth.rows, *losses, trees == best) for trees, *losses in growth.history]
+
+    models = ("price", price_target, price_params), ("presence", presence_target, presence_params)
+    prices, presences = concurrently(spark, (partial(train, *model) for model in models))
+    losses = "train_loss double, validation_loss double, validation_rmse double"
+    return small_table(spark, prices + presences, f"model string, trees int, n bigint, {losses}, is_best boolean")
+
+
 def predict_competitor_prices(
     spark: SparkSession,
     data_dir: str,
