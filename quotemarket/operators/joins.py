@@ -47,6 +47,16 @@ def semi_filter(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame
     return df.join(lookup_side(other.select(*on).distinct()), list(on), "left_semi")
 
 
+def with_each(df: DataFrame, choices: DataFrame, number: str) -> DataFrame:
+    """Every row once per row of ``choices``, which their column ``number`` counts from 0 without gaps.
+
+    A row runs through the numbers and looks each up, so the choices are only broadcast if they are few.
+    """
+    count = choices.count()
+    repeated = df.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(max(count - 1, 0)))))
+    return repeated.join(lookup_side(choices, rows=count), number).select(*map(column, df.columns + choices.columns))
+
+
 def _counts_by_side(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
     counts = F.count_if("_left").alias("left_rows"), F.count_if(~F.col("_left")).alias("right_rows")

@@ -8,19 +8,19 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from quotemarket.functions.columns import column, constant
+from quotemarket.functions.columns import column, quoted
 from quotemarket.functions.numbers import uniform_draw
 from quotemarket.functions.text import class_code, number_ranges
-from quotemarket.operators.bounded import collect_settings, lookup_side, on_all_cores
-from quotemarket.operators.joins import range_join, range_matches
+from quotemarket.operators.bounded import lookup_side, on_all_cores
+from quotemarket.operators.joins import range_join, range_matches, with_each
 from quotemarket.operators.ordering import dedupe, row_ids
 from quotemarket.operators.quantiles import exact_quantiles
 from quotemarket.operators.reshape import fan_out
 from quotemarket.operators.sampling import Lottery
 from quotemarket.session import concurrently
 from quotemarket.sources.files import union_snapshots
+from quotemarket.sources.tables import small_table
 from quotemarket.sources.workspace import checkpoint
 
 # Cars younger than this are looked up with this age, because the catalogue lags behind the market.
@@ -184,11 +184,14 @@ def generate_profiles(
 
 @dataclass(frozen=True)
 class Variation:
-    """One entry of a variation plan: features that change together, and the value tuples they run through."""
+    """One entry of a variation plan: features that change together, and the values they run through.
+
+    The values are a list of tuples, taken in its order, or a table of the features of any size, taken ascending.
+    """
 
     name: str
     features: tuple[str, ...]
-    values: Sequence[tuple[Any, ...]]
+    values: Sequence[tuple[Any, ...]] | DataFrame
 
     @classmethod
     def stepped(cls, feature: str, minimum: int, maximum: int, step: int = 1) -> Self:
@@ -196,27 +199,35 @@ class Variation:
 
     @classmethod
     def observed(cls, name: str, df: DataFrame, features: Sequence[str]) -> Self:
-        """The complete value combinations that occur in a table, ascending."""
-        combinations = collect_settings(df.select(*features).dropna().distinct(), f"values of {name} to vary over")
-        return cls(name, tuple(features), sorted(map(tuple, combinations)))
+        """The complete value combinations that occur in a table."""
+        return cls(name, tuple(features), df.select(*map(column, features)).dropna().distinct())
+
+    def numbered(self, bases: DataFrame) -> tuple[DataFrame, int]:
+        """The values as a table with their ``variant`` from 0, and their count. A list gets the types of the bases."""
+        if isinstance(self.values, DataFrame):
+            steps = row_ids(self.values, self.features, "variant")
+            return steps, steps.count()
+        types = dict(bases.dtypes)
+        layout = ", ".join([*(f"{quoted(name)} {types[name]}" for name in self.features), "variant bigint"])
+        rows = [(*values, variant) for variant, values in enumerate(self.values)]
+        return small_table(bases.sparkSession, rows, layout), len(rows)
 
 
 def vary_profile(bases: DataFrame, plan: Sequence[Variation]) -> DataFrame:
     """Each base profile once per value of the plan, with nothing else changed. Adds ``variant`` and ``varied``."""
     features = list(dict.fromkeys(feature for entry in plan for feature in entry.features))
-    steps = [(entry, values) for entry in plan for values in entry.values]
-    changes = [
-        {"variant": number, "varied": entry.name, "_change": dict(zip(entry.features, values, strict=True))}
-        for number, (entry, values) in enumerate(steps)
-    ]
-    change = StructType([bases.schema[feature] for feature in features])
-    layout = StructType.fromDDL("variant int, varied string").add("_change", change)
+    entries, before = [], 0
+    for entry in plan:
+        steps, count = entry.numbered(bases)
+        entries.append(steps.withColumns({"variant": F.col("variant") + before, "varied": F.lit(entry.name)}))
+        before += count
+    changes = union_snapshots(entries).select("variant", "varied", F.struct(*map(column, features)).alias("_change"))
 
     def value(feature: str) -> Column:
         is_varied = F.col("varied").isin(*(entry.name for entry in plan if feature in entry.features))
         return F.when(is_varied, F.col("_change")[feature]).otherwise(column(feature))
 
-    variants = on_all_cores(bases).select("*", F.inline(constant(changes, ArrayType(layout))))
+    variants = with_each(on_all_cores(bases), changes, "variant")
     return variants.withColumns({feature: value(feature) for feature in features}).drop("_change")
 
 

@@ -14,7 +14,7 @@ from quotemarket.operators.validation import load_form, validate_rows
 from quotemarket.session import concurrently
 from quotemarket.sources.files import stored
 from quotemarket.sources.storage import Storage
-from quotemarket.sources.tables import Tables, load_table, small_table
+from quotemarket.sources.tables import Tables, load_table
 from quotemarket.sources.workspace import checkpoint, output_folder
 
 
@@ -32,19 +32,9 @@ def territory_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_bracket_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age bracket of every crawled quote under each insurer that publishes brackets."""
     tables = Tables(spark, data_dir)
-    published = tariffs.bracket_edges(tables["tariff_lookups"])
-    if not published:
-        return small_table(spark, [], "id_case bigint, insurer string, label string, bracket int")
-    brackets = (
-        {
-            "insurer": insurer,
-            "labels": tariffs.bracket_labels(edges),
-            "bracket": tariffs.bracket_index("contractor_age", edges),
-        }
-        for insurer, edges in published.items()
-    )
-    bracketed = fan_out(tables["crawl_quotes"], ["id_case"], brackets)
-    return bracketed.selectExpr("id_case", "insurer", "get(labels, bracket) as label", "bracket")
+    brackets = checkpoint(tariffs.published_brackets(tables["tariff_lookups"]))
+    bracketed = tariffs.bracket_rows(tables["crawl_quotes"], brackets, "contractor_age")
+    return bracketed.select("id_case", "insurer", "label", "bracket")
 
 
 def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

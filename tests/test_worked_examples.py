@@ -92,10 +92,16 @@ def test_unlisted_codes_get_the_stated_default_or_else_the_greatest_zone(spark):
 
 def test_brackets_include_their_upper_edge_and_a_gap_goes_to_the_lower_one(spark):
     lines = [(1, "x", "Age bracket", None, None, 18, 20), (2, "x", "Age bracket", None, None, 25, 30)]
-    edges = tariffs.bracket_edges(small_table(spark, lines, LOOKUPS))["x"]
+    holds_no_age = (3, "y", "Age bracket", None, None, 21, 20)
+    brackets = tariffs.published_brackets(small_table(spark, [*lines, holds_no_age], LOOKUPS))
     labels = {17: None, 18: "(17, 24]", 24: "(17, 24]", 25: "(24, 30]", 30: "(24, 30]", 31: None, None: None}
     ages = small_table(spark, [(age,) for age in labels], "age int")
-    assert dict(ages.select("age", tariffs.bracket_label("age", edges)).collect()) == labels
+    side_by_side = tariffs.bracket_labels(ages, brackets, "age", {"x": "of_x", "y": "of_y", "z": "of_z"})
+    assert set(tuples(side_by_side)) == {(age, label, None, None) for age, label in labels.items()}
+    positions = {"(17, 24]": 0, "(24, 30]": 1, None: None}
+    assert set(tuples(tariffs.bracket_rows(ages, brackets, "age"))) == {
+        row for age, label in labels.items() for row in [(age, "x", label, positions[label]), (age, "y", None, None)]
+    }
 
 
 def test_postal_areas_take_the_first_readable_line_and_have_no_density_without_area(spark):
