@@ -14,7 +14,7 @@ from quotemarket.market import EUR_RATE, price_columns
 from quotemarket.operators import cleaning
 from quotemarket.operators.geography import with_postal_area, with_postal_prefixes
 from quotemarket.operators.joins import enrich
-from quotemarket.operators.ordering import number_copies, row_ids
+from quotemarket.operators.ordering import key_ranks, number_copies
 from quotemarket.operators.sampling import sample_jointly
 from quotemarket.operators.tariffs import with_tariff_features
 
@@ -94,7 +94,7 @@ def crawled(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
     """Crawler deliveries of any layout, with defaults, recency, row numbers and the cheapest market price."""
     rows = cleaning.default_columns(_current_crawl(raw), CRAWLER_DEFAULTS)
     rows = rows.withColumn("rank1_price", rank1_price(cleaning.target_columns(rows.columns)))
-    return _in_crawler_layout(row_ids(rows, ["id_case"]), tables, "id_case")
+    return _in_crawler_layout(key_ranks(rows, "id_case"), tables, "id_case")
 
 
 def bought(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
@@ -129,7 +129,7 @@ def logged(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
 def sampled(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
     """Sampled crawl profiles without their prices, newly numbered, with options as real customers combine them."""
     customers = cleaning.yes_no_flags(tables["broker_quotes"].where("feed = 'bought'"), FLAGS)
-    rows = row_ids(_without_prices(_current_crawl(raw)), ["id_case"], "unique_id")
+    rows = key_ranks(_without_prices(_current_crawl(raw)), "id_case", "unique_id")
     rows = _with_options(_with_coordinates(rows, tables), customers, ["id_case"])
     return _in_crawler_layout(rows, tables, "unique_id")
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quotemarket.functions.columns import ColumnLike, column, constant, quoted
 from quotemarket.operators.bounded import lookup_side
@@ -17,6 +18,8 @@ from quotemarket.sources.workspace import checkpoint
 COPIES_PER_TASK = 100_000
 
 _SLICE = "_slice"
+# A range of whole-number keys spans 2 ** _RANGE_BITS of them.
+_RANGE_BITS = 12
 
 
 def _sorted_slices(df: DataFrame, order: Sequence[Column], **extra: Column) -> DataFrame:
@@ -36,6 +39,20 @@ def row_ids(df: DataFrame, order_by: Sequence[ColumnLike], name: str = "row_id")
     return sliced.withColumn(name, number).drop(_SLICE, "_position")
 
 
+def key_ranks(df: DataFrame, key: str, name: str = "row_id") -> DataFrame:
+    """The ``row_ids`` by one key. If that is a whole number, no copy of the rows is stored, which suits wide tables.
+
+    Such keys fall into fixed ranges. Each range's first number comes from counting the key column alone.
+    """
+    if not isinstance(df.schema[key].dataType, IntegralType):
+        return row_ids(df, [key], name)
+    ranged = df.withColumn("_range", F.coalesce(F.shiftright(column(key), _RANGE_BITS), F.lit(-(2**63))))
+    sizes = running_totals(ranged.groupBy("_range").count(), [], ["_range"], ["count"])
+    starts = lookup_side(sizes.selectExpr("_range", "count_running - count as _start"))
+    number = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy(column(key))) - 1
+    return ranged.join(starts, "_range").withColumn(name, number).drop("_range", "_start")
+
+
 def running_totals(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], weights: Sequence[str]
 ) -> DataFrame:

@@ -25,6 +25,15 @@ def test_row_ids_are_dense_and_ordered_across_slices(spark, as_if_large):
     assert sorted(map(tuple, numbered.collect())) == [(key, number) for number, key in enumerate(sorted(keys))]
 
 
+def test_key_ranks_are_dense_over_close_sparse_extreme_and_null_keys(spark, as_if_large):
+    keys = [None, -(2**63), *range(-5000, 9000, 3), *range(10**6, 10**9, 10**6), 2**63 - 1]
+    numbered = ordering.key_ranks(small_table(spark, [(key,) for key in reversed(keys)], "key bigint"), "key")
+    assert dict(tuples(numbered)) == {key: number for number, key in enumerate(keys)}
+    texts = small_table(spark, [("b",), ("a",)], "key string")
+    assert dict(tuples(ordering.key_ranks(texts, "key"))) == {"a": 0, "b": 1}
+    assert tuples(ordering.key_ranks(small_table(spark, [], "key int"), "key")) == []
+
+
 def test_running_totals_carry_a_hot_group_across_slices(spark, as_if_large, lopsided):
     df = small_table(spark, lopsided, "id int, g string, x double").withColumn("w", F.col("id") % 7)
     totals = ordering.running_totals(df, ["g"], [F.desc("id")], ["w"])
