@@ -78,12 +78,17 @@ def _dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int)
 
 
 class Reading(NamedTuple):
-    """What the lists have shown so far: the values ``seen`` (0 if ``unread``), and each list's two cursor values."""
+    """What the lists have shown so far: twice a component lies within ``slack`` of ``middle``. Read ones have none."""
 
-    seen: np.ndarray
+    middle: np.ndarray
+    slack: np.ndarray
     unread: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+
+    def bounds(self, queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Twice the lowest and twice the highest score that each query can still give each of these rows."""
+        middle = queries @ self.middle.take(rows, axis=0).T
+        slack = np.abs(queries) @ self.slack.take(rows, axis=0).T
+        return middle - slack, middle + slack
 
 
 def read_sorted_lists(vectors: np.ndarray) -> Iterator[Reading]:
@@ -94,43 +99,43 @@ def read_sorted_lists(vectors: np.ndarray) -> Iterator[Reading]:
     depth, length = 0, len(vectors)
     while 2 * depth < length:
         step = math.ceil((length - 2 * depth) / 4)
-        seen, unread = seen.copy(), unread.copy()
         for entries in (slice(depth, depth + step), slice(length - depth - step, length - depth)):
             seen[order[entries], dimensions] = lists[entries]
             unread[order[entries], dimensions] = 0
         depth += step
-        yield Reading(seen, unread, lists[depth - 1], lists[length - depth])
+        low, high = lists[depth - 1], lists[length - depth]
+        yield Reading(2 * seen + unread * (low + high), unread * (high - low), unread > 0)
 
 
 def best_rows(queries: np.ndarray, readings: Iterator[Reading], count: int, k: int) -> np.ndarray:
     """For each query the ``k`` best of ``count`` rows, unordered, from as few readings as it takes.
 
-    Bounds are scaled by ``count`` and lowered by the row number, so that they never tie and earlier rows win.
+    Rows that tie for the last place stay contenders until their bounds have closed, and then the earlier ones win.
     """
     best = np.empty((len(queries), k), np.int64)
     waiting, rows = np.arange(len(queries)), np.arange(count)
     while len(waiting):
-        seen, unread, low, high = next(readings)
-        weights, gaps = queries[waiting] * count, unread[rows].T
-        known = weights @ seen[rows].T - rows
-        lower = known + np.minimum(weights * low, weights * high) @ gaps
-        upper = known + np.maximum(weights * low, weights * high) @ gaps
+        lower, upper = next(readings).bounds(queries[waiting], rows)
         contenders = upper >= np.partition(lower, -k, axis=1)[:, [-k]]
-        settled = contenders.sum(axis=1) == k
-        best[waiting[settled]] = rows[np.nonzero(contenders[settled])[1]].reshape(-1, k)
+        settled = (contenders.sum(axis=1) == k) | (lower == upper).all(axis=1)
+        best[waiting[settled]] = rows[np.argsort(-lower[settled], axis=1, kind="stable")[:, :k]]
         waiting, rows = waiting[~settled], rows[contenders[~settled].any(axis=0)]
     return best
 
 
+def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The fastest number type that holds every bound without rounding. For huge components it is Python's integer."""
+    largest = 2 * (int(np.abs(queries).sum(axis=1).max()) + 1) * (int(np.abs(vectors).max()) + 1)
+    return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
+
+
 def _search_shard(k: int, dimensions: int, block: pa.Table, shard: pa.Table) -> pa.Table:
     """The winners of a block of queries in one shard. One more than ``k`` is sought, as one may be the query itself."""
     (query_ids, queries), (ids, vectors) = _matrix(block, dimensions), _matrix(shard.sort_by("vec_id"), dimensions)
     wanted = min(k + 1, len(ids))
     best, scores = np.zeros((2, len(queries), wanted), np.int64)
     if best.size:
-        # Doubles hold every bound exactly unless the components are huge; then Python's integers take over.
-        largest = (int(np.abs(queries).sum(axis=1).max()) + 1) * (int(np.abs(vectors).max()) + 1) * len(ids)
-        exact = np.float64 if largest < 2**53 else object
+        exact = exact_type(queries, vectors)
         starts = range(0, len(queries), _QUERIES_PER_STEP)
         for start, readings in zip(starts, tee(read_sorted_lists(vectors.astype(exact)), len(starts)), strict=True):
             step = slice(start, start + _QUERIES_PER_STEP)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemarket.llm import top_k
-from quotemarket.llm.top_k import best_rows, quantised, read_sorted_lists, top_k_search
+from quotemarket.llm.top_k import best_rows, exact_type, quantised, read_sorted_lists, top_k_search
 from tests.llm.support import table
 from tests.support import tuples
 
@@ -29,6 +29,17 @@ def test_reading_stops_once_outsiders_cannot_qualify():
     assert next(readings).unread.mean() == 0.25
 
 
+@pytest.mark.parametrize(("size", "kind"), [(2**10, np.float32), (2**12, np.float64), (2**29, object)])
+def test_large_scores_that_differ_by_one_are_not_rounded_together(size, kind):
+    random = np.random.default_rng(size)
+    vectors = np.column_stack([np.full((300, 3), size), random.integers(-40, 40, 300)])
+    queries = np.array([[size, size, size, 1], [size, size, size, -1]])
+    assert exact_type(queries, vectors) is kind
+    expected = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :9]
+    found = best_rows(queries.astype(kind), read_sorted_lists(vectors.astype(kind)), 300, 9)
+    assert np.array_equal(np.sort(found), np.sort(expected))
+
+
 def test_search_over_many_shards_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 100)
     usable = dict(enumerate(np.random.default_rng(2).integers(-2, 3, (90, 4)).tolist(), -20))
