@@ -17,10 +17,13 @@ from quotemarket.operators.bounded import measured_side
 from quotemarket.operators.ordering import row_ids
 from quotemarket.sources.workspace import checkpoint
 
+# One task lines up a cell's documents, so there are more cells where one would hold more than this.
+CELL_DOCUMENTS = 20_000
+
 # Expected copies are decimals, whose sums don't depend on the order in which tasks add them up.
 _RATE = "decimal(18, 12)"
 _SUM = "decimal(30, 12)"
-# Documents of one source and size are spread over 2 ** _SALT_BITS cells.
+# Documents of one source and size are spread over at least 2 ** _SALT_BITS cells.
 _SALT_BITS = 8
 
 Weigh = Callable[[DataFrame], DataFrame]
@@ -103,6 +106,24 @@ def source_targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         per_weight = (mixture.budget * sums.words - mixture.max_epochs * sums.capped_words) / float(sums.open_weight)
 
 
+def count_cells(docs: DataFrame, draw: Column) -> tuple[Column, DataFrame]:
+    """A row's cell as a struct of ``source``, ``size`` and ``salt``, and a table of all cells with their ``count``.
+
+    The salt is the leading bits of the bigint ``draw``, as many as it takes to split the largest cell. Cells in order
+    of their salt are thus in order of their draws, and the number of bits has no bearing on the mix.
+    """
+
+    def counted(bits: int) -> tuple[Column, DataFrame]:
+        size, salt = word_count(F.col("text"), UNSPACED_RUN), F.shiftright(draw, 64 - bits)
+        cell = F.struct(F.col("source").alias("source"), size.alias("size"), salt.alias("salt"))
+        cells = docs.select(cell.alias("cell")).groupBy("cell.source", "cell.size", "cell.salt").count()
+        return cell, checkpoint(cells)
+
+    cell, cells = counted(_SALT_BITS)
+    excess = (cells.agg(F.max("count")).first()[0] or 0) // CELL_DOCUMENTS
+    return counted(_SALT_BITS + excess.bit_length()) if excess else (cell, cells)
+
+
 def _drawn(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column]:
     """The rows with working columns after their own, and a struct of ``size``, ``source_size``, ``target``, ``copies``.
 
@@ -110,9 +131,7 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column]:
     of a size, and over the sizes of a source.
     """
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
-    size, salt = word_count(F.col("text"), UNSPACED_RUN), F.shiftright(draw, 64 - _SALT_BITS)
-    cell = F.struct(F.col("source").alias("source"), size.alias("size"), salt.alias("salt"))
-    cells = checkpoint(docs.select(cell.alias("cell")).groupBy("cell.source", "cell.size", "cell.salt").count())
+    cell, cells = count_cells(docs, draw)
 
     own, place, other, start = (unused_name(docs, name) for name in ("_cell", "_draw", "_other", "_start"))
     starts = _cell_starts(cells, mixture).select(

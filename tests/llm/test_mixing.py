@@ -2,7 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from quotemarket.llm import mixing
 from quotemarket.llm.mixing import Mixture, cycling_weights, fixed_weights, mix_sources, plan_mix, source_targets
 from quotemarket.sources.tables import small_table
 from tests.llm.support import assert_extras_survive, assert_native, table
@@ -50,5 +52,15 @@ def test_each_source_comes_within_one_document_of_its_target(spark, capsys):
     assert_extras_survive(plan + mix)
 
 
+def test_a_large_group_of_copies_gets_more_cells_and_the_same_mix(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "if(id % 9 = 0, 'a b c', 'a b') as text", "'hot' as source")
+    mixture = Mixture(cycling_weights([1]), budget=0.37)
+    in_few_cells = sorted(tuples(plan_mix(docs, mixture).select("doc_id", "copies")))
+    monkeypatch.setattr(mixing, "CELL_DOCUMENTS", 8)
+    _, cells = mixing.count_cells(docs, F.xxhash64("doc_id"))
+    assert cells.agg(F.max("count")).first()[0] < 20
+    assert sorted(tuples(plan_mix(docs, mixture).select("doc_id", "copies"))) == in_few_cells
+
+
 def test_empty_table(spark):
     assert records(mix_sources(table(spark, [], DOCS), Mixture(cycling_weights([1])))) == []
