@@ -1,7 +1,37 @@
 """Levenshtein distance up to a limit."""
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
+import numpy as np
+
+# Odd multipliers that scatter the first and the second character of an n-gram over 32 bits.
+_SCATTER = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
+
+
+def plausible_pairs(texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The ``i`` for which ``texts[left[i]]`` may be within ``limits[i]`` edits of ``texts[right[i]]``. None is missed.
+
+    A substitution adds and removes at most ``2 * n`` of a text's n-grams, and an insertion or deletion one less, which
+    bounds how many of their counts turn from odd to even or back. Single characters tell prose apart. Texts that differ
+    only in digits have too few kinds of those, so while pairs outnumber texts, two characters at a time are tried too.
+    """
+    lengths = np.array([len(text) for text in texts])
+    surplus = np.abs(lengths[left] - lengths[right])
+    pairs = np.flatnonzero(surplus <= limits)
+    for n, worthwhile in ((1, 0), (2, len(texts))):
+        if len(pairs) > worthwhile:
+            words, one, other = np.array([_parities(text, n) for text in texts]).T, left[pairs], right[pairs]
+            flips = np.sum([np.bitwise_count(word[one] ^ word[other]) for word in words], axis=0, dtype=np.int16)
+            pairs = pairs[flips <= 2 * n * limits[pairs] - surplus[pairs]]
+    return pairs
+
+
+def _parities(text: str, n: int) -> np.ndarray:
+    """For 256 classes of n-grams, whether the padded text has an odd number of them, as four words of bits."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)
+    return np.packbits(np.bincount(np.correlate(codes, _SCATTER[:n]) >> 24, minlength=256) & 1).view(np.uint64)
+
 
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one text into the other.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quotemarket.llm.edit_distance import within_edits
+from quotemarket.llm.edit_distance import plausible_pairs, within_edits
 from quotemarket.llm.frames import attach, filter_by_keys
 from quotemarket.llm.rare_segments import rare_segment_memberships
 from quotemarket.llm.shared_keys import count_shared_keys
@@ -207,11 +207,8 @@ def _later_of_near_pairs(tolerance: Tolerance, tile: Tile) -> Iterator[tuple[byt
     """Each line of the tile that is near to an earlier one. A line is verified only until the first such is found."""
     _, lines, left, right = tile
     lengths = np.array([line.weight for line in lines])
-    parities = np.array([_parities(line.text) for line in lines])
     edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
-    surplus = np.abs(lengths[left] - lengths[right])
-    # A substitution flips at most two parities, an insertion or deletion one.
-    plausible = (surplus <= edits) & (np.bitwise_count(parities[left] ^ parities[right]) <= 2 * edits - surplus)
+    plausible = plausible_pairs([line.text for line in lines], left, right, edits)
 
     places = [(line.doc, line.version, line.line_no) for line in lines]
     found = set()
@@ -220,9 +217,3 @@ def _later_of_near_pairs(tolerance: Tolerance, tile: Tile) -> Iterator[tuple[byt
         if later not in found and within_edits(lines[one].text, lines[other].text, limit):
             found.add(later)
             yield (lines[later].member,)
-
-
-def _parities(line: str) -> np.uint64:
-    """For 64 classes of characters, whether the line has an odd number of them."""
-    classes = np.frombuffer(line.encode("utf-32-le"), np.uint32) % 64
-    return np.bitwise_xor.reduce(np.uint64(1) << classes)

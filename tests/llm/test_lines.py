@@ -2,10 +2,11 @@ import random
 from collections import defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from quotemarket.llm import frames, tiles
-from quotemarket.llm.edit_distance import within_edits
+from quotemarket.llm.edit_distance import plausible_pairs, within_edits
 from quotemarket.llm.lines import SegmentIndex, Tolerance, dedupe_lines, drop_repeated_lines
 from quotemarket.llm.rare_segments import rare_segment_memberships
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
@@ -31,6 +32,23 @@ def test_banded_distance_equals_the_full_matrix(alphabet):
         assert [within_edits(first, second, limit) for limit in range(6)] == [distance <= limit for limit in range(6)]
 
 
+@pytest.mark.parametrize("alphabet", ["01", "0123456789", "abcdé😀 "])
+def test_the_parity_filter_keeps_every_near_pair(alphabet):
+    draw = random.Random(5)
+    bases = [draw.choices(alphabet, k=length) for length in (0, 3, 14)]
+    texts = ["".join(edited(draw, base, draw.randrange(4), alphabet)) for base in bases for _ in range(30)]
+    left, right = np.triu_indices(len(texts), 1)
+    distances = np.array([levenshtein(texts[one], texts[other]) for one, other in zip(left, right, strict=True)])
+    assert len(plausible_pairs(texts, left, right, distances)) == len(distances)
+
+
+def test_the_parity_filter_tells_most_lines_apart_that_differ_only_in_digits():
+    draw = random.Random(6)
+    texts = [f"Order {draw.randrange(10**10):010} has left the warehouse" for _ in range(200)]
+    left, right = np.triu_indices(len(texts), 1)
+    assert len(plausible_pairs(texts, left, right, np.full(len(left), 3))) < 0.05 * len(left)
+
+
 @pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(5, 4), Tolerance(2, 2), Tolerance(12, 2)])
 def test_a_near_line_always_probes_a_segment_of_the_shorter(tolerance):
     draw, index = random.Random(2), SegmentIndex(tolerance)
