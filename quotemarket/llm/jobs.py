@@ -110,7 +110,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat earlier ones within three edits, and the numbers of those lines."""
+    """Each document without the lines within one edit per 20 characters of an earlier one, and their numbers."""
     return dedupe_lines(_documents(spark, data_dir)).select("doc_id", "text", "exact_repeats", "near_repeats")
 
 

@@ -1,15 +1,15 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
 Cut a line into one segment more than the edits allowed. Any line that near holds one of the segments unchanged, at a
-position that the two lengths confine to a few places (Li et al., "Pass-Join: A Partition-based Method for Similarity
-Joins"). So segments are indexed, those few substrings probe the index, and only the lines that meet are verified.
+position that the two lengths confine to a short range (Li et al., "Pass-Join: A Partition-based Method for Similarity
+Joins"). So segments are indexed, those substrings probe the index, and only the lines that meet are verified, once.
 Where a crowd of lines shares a segment, each meets only a block of them, which settles most near copies. The others
 are indexed once more, under their rarest short segments.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +21,19 @@ from xxhash import xxh3_64_intdigest
 from quotemarket.llm.edit_distance import plausible_pairs, within_edits
 from quotemarket.llm.frames import attach, filter_by_keys
 from quotemarket.llm.rare_segments import rare_segment_memberships
-from quotemarket.llm.shared_keys import count_shared_keys
+from quotemarket.llm.shared_segments import shared_segments
 from quotemarket.llm.tiles import Tile, Tiling
 from quotemarket.sources.workspace import checkpoint
 
 # Beyond so many blocks of lines with one segment, a second index is cheaper than sending each line to every block.
 CROWDED_BLOCKS = 8
 
+# A wider substring is known by the least hash of its stretches of this width, which its neighbours mostly share.
+_GRAM = 14
+_ODD_FACTORS = [np.uint64(xxh3_64_intdigest(bytes([span])) | 1) for span in range(_GRAM)]
+_SEGMENT_GROUPS = 8
+_CACHED_LENGTHS = 2048
+
 _LAST_ID = 2**63 - 1
 _NOT_BLANK = r"\S"
 _PLACE = ("doc", "version", "line_no")
@@ -35,18 +41,19 @@ _PLACE = ("doc", "version", "line_no")
 
 @dataclass(frozen=True)
 class Tolerance:
-    """Lines are near within one edit per ``chars_per_edit`` characters of the shorter, up to ``max_edits``."""
+    """Lines are near within one edit per ``chars_per_edit`` characters of the shorter; ``max_edits`` is optional."""
 
-    max_edits: int = 3
+    max_edits: int | None = None
     chars_per_edit: int = 20
 
     def __post_init__(self):
-        if self.max_edits < 0 or self.chars_per_edit < 2:
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
             raise ValueError("max_edits must not be negative, and chars_per_edit must be at least 2")
 
     def edits(self, length):
         """The edits allowed where the shorter line has this length, or each of an array of lengths."""
-        return np.minimum(length // self.chars_per_edit, self.max_edits)
+        edits = length // self.chars_per_edit
+        return edits if self.max_edits is None else np.minimum(edits, self.max_edits)
 
 
 def dedupe_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -92,9 +99,13 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
     lines = lines.where(F.col("text").rlike(_NOT_BLANK)).withColumn("digest", F.unhex(F.md5("text")))
     place = F.struct(*_PLACE)
-    places = checkpoint(lines.select("digest", *_PLACE))
+    measured = checkpoint(lines.select("digest", *_PLACE, F.length("text").alias("length")))
+    places, characters = measured.drop("length"), measured.agg(F.sum("length")).first()[0] or 0
+
+    copied = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = places.join(copied, "digest").where(place != F.col("first")).select(F.xxhash64(*_PLACE))
 
-    near = _near_repeats(lines, places.count(), tolerance).withColumn("near", F.lit(True))
+    near = _near_repeats(lines, copies, characters, tolerance).withColumn("near", F.lit(True))
     marked = places.unionByName(near, allowMissingColumns=True)
     distinct = marked.groupBy("digest").agg(
         F.min(F.when(F.col("near").isNull(), place)).alias("first"),
@@ -112,108 +123,163 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame, count: int, tolerance: Tolerance) -> DataFrame:
-    """The ``digest``, once or more, of each line that first occurs after a different line that is near to it."""
-    index = SegmentIndex(tolerance)
-    lines = lines.where(F.length("text") >= tolerance.chars_per_edit).withColumn("owner", F.xxhash64("text"))
-    shared = count_shared_keys(lines, index.keys, count * (tolerance.max_edits + 1) ** 2)
-    suspects = filter_by_keys(lines, F.col("owner"), shared.select("owner"))
-    suspects = suspects.groupBy("digest", "text").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    suspects = checkpoint(suspects.select(F.col("digest").alias("member"), "text", "first.*"))
+def _near_repeats(lines: DataFrame, copies: DataFrame, characters: int, tolerance: Tolerance) -> DataFrame:
+    """The ``digest``, once or more, of each line that first occurs after a different line that is near to it.
+
+    ``copies`` has the hashed places of the exact repeats, which need no keys of their own.
+    """
+    lines = lines.where(F.length("text") >= tolerance.chars_per_edit).withColumn("member", F.xxhash64("text"))
+    originals = filter_by_keys(lines, F.xxhash64(*_PLACE), copies, "left_anti")
+    shared = checkpoint(shared_segments(originals, partial(_keys_of, tolerance), characters))
+    suspects = filter_by_keys(lines, F.col("member"), shared.select("member").distinct())
+    suspects = suspects.groupBy("member", "digest", "text").agg(F.min(F.struct(*_PLACE)).alias("first"))
+    suspects = checkpoint(suspects.select("member", "digest", "text", "first.*"))
 
     def repeats(tiling: Tiling, members: DataFrame) -> DataFrame:
         return tiling.compare(members, partial(_later_of_near_pairs, tolerance), "digest binary")
 
-    schema = "member binary, weight bigint, bucket bigint, active boolean"
-    tiling = Tiling(suspects.select("member", "text").mapInArrow(index.memberships, schema), CROWDED_BLOCKS)
+    tiling = Tiling(_merged(shared, suspects), CROWDED_BLOCKS)
     if (crowd := tiling.crowded_members()) is None:
         return repeats(tiling, suspects)
     found, crowd = checkpoint(repeats(tiling, suspects)), checkpoint(suspects.join(crowd, "member", "left_semi"))
-    rare = rare_segment_memberships(crowd, found.toDF("member"), tolerance.max_edits, tolerance.chars_per_edit)
-    return found.union(repeats(Tiling(rare), crowd))
+    settled = crowd.join(found, "digest", "left_semi").select("member")
+    rare = rare_segment_memberships(crowd, settled, tolerance.max_edits, tolerance.chars_per_edit)
+    return found.union(repeats(Tiling(_merged(rare, crowd)), crowd))
+
+
+def _merged(memberships: DataFrame, lines: DataFrame) -> DataFrame:
+    """The memberships after uniting the buckets that have the same least member. Every pair stays a pair.
 
+    Near copies share most of their segments, and would otherwise be sent to a tile for each. A row also lists the lower
+    buckets that its member is in (``met``) and is active in (``led``), so that a pair is verified in only one.
+    """
+    buckets = memberships.groupBy("bucket").agg(
+        F.min("member").alias("least"), ((F.count("*") > 1) & F.max("active")).alias("paired")
+    )
+    paired = memberships.join(checkpoint(buckets.where("paired").drop("paired")), "bucket")
+    united = paired.groupBy("member", "least").agg(F.max("active").alias("active"))
+    members = united.groupBy("member").agg(
+        F.collect_set("least").alias("met"), F.expr("collect_set(least) filter (where active) as led")
+    )
+    members = members.join(lines.select("member", F.length("text").alias("weight")), "member")
+    bucket = F.col("bucket")
+    lower = {name: F.filter(name, lambda other: other < bucket) for name in ("met", "led")}
+    merged = checkpoint(members).withColumn("bucket", F.explode("met"))
+    return merged.withColumn("active", F.array_contains("led", bucket)).withColumns(lower)
 
-class Probe(NamedTuple):
-    """A substring to look up in the index that ``seed`` stands for. If ``indexed``, it is a segment of the line too."""
 
-    start: int
-    stop: int
-    seed: int
-    indexed: bool
+class Probes(NamedTuple):
+    """Substrings to look up in the indexes that ``seeds`` stand for. The ``indexed`` are segments of the line too."""
+
+    width: int
+    starts: np.ndarray
+    seeds: np.ndarray
+    indexed: np.ndarray
 
 
 class SegmentIndex:
     """The keys under which lines are indexed and by which they probe.
 
-    There is one index per segment number and band of lengths. Lines of a band have segments of one width, and of the
-    last segment, which takes up the remainder, the end is indexed. So one probe serves several lengths at a time.
+    There is one index per band of lengths and group of neighbouring segments. Lines of a band have segments of one
+    width, counted from the start. So one probe serves several lengths and segments at a time, and the probes of a line
+    grow with its length rather than with the square of its edits.
     """
 
     def __init__(self, tolerance: Tolerance):
         self._tolerance = tolerance
-        self._probes: dict[int, list[Probe]] = {}
-
-    def probes(self, length: int) -> list[Probe]:
-        """The substrings by which a line of this length finds all near lines that are not longer."""
-        if length not in self._probes:
-            indexed: dict[tuple[int, int, int], bool] = {}
-            for other in range(max(length - self._tolerance.max_edits, 0), length + 1):
-                for *substring, own in self._probes_for(length, other):
-                    indexed[tuple(substring)] = own or indexed.get(tuple(substring), False)
-            self._probes[length] = [Probe(*substring, own) for substring, own in indexed.items()]
-        return self._probes[length]
-
-    def _probes_for(self, length: int, other: int) -> Iterator[Probe]:
+        self._probes: dict[int, list[Probes]] = {}
+
+    def probes(self, length: int) -> list[Probes]:
+        """Band by band, the substrings by which a line of this length finds all near lines that are not longer."""
+        if length in self._probes:
+            return self._probes[length]
+        others = np.arange(length - self._tolerance.edits(length), length + 1)
+        others = others[self._tolerance.edits(others) >= np.maximum(length - others, 1)]
+        probes = []
+        while len(others):
+            band = _band(int(others[0]))
+            probes.append(self._probes_for(length, band, others[others <= band[-1]]))
+            others = others[others > band[-1]]
+        if length < _CACHED_LENGTHS:
+            self._probes[length] = probes
+        return probes
+
+    def _probes_for(self, length: int, band: np.ndarray, others: np.ndarray) -> Probes:
         """Some segment ``i`` matches with ``i`` edits at most before it and the rest after, which bounds its shift."""
-        edits, surplus = int(self._tolerance.edits(other)), length - other
-        if edits == 0 or surplus > edits:
-            return
-        band = min(1 << max(other.bit_length() - 4, 0), 16)
-        width = (other - other % band) // (edits + 1)
-        for segment in range(edits + 1):
-            start = segment * width if segment < edits else other - width
-            seed = xxh3_64_intdigest(f"{edits} {width} {segment}".encode())
-            after = edits - segment
-            for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
-                yield Probe(start + shift, start + shift + width, seed, surplus == shift == 0)
-
-    def keys(self, line: str) -> np.ndarray:
-        hashes = [xxh3_64_intdigest(line[start:stop].encode(), seed) for start, stop, seed, _ in self.probes(len(line))]
-        return np.array(hashes, np.uint64).view(np.int64)
-
-    def buckets(self, line: str) -> dict[int, bool]:
-        """Each key once, and whether the line is indexed under it. In a run like ``....`` several probes are equal."""
-        indexed: dict[int, bool] = {}
-        for key, probe in zip(self.keys(line).tolist(), self.probes(len(line)), strict=True):
-            indexed[key] = probe.indexed or indexed.get(key, False)
-        return indexed
-
-    def memberships(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For batches of ``member`` and ``text``, a row per bucket. A line is ``active`` where it is indexed."""
-        for batch in filter(len, batches):
-            lines = batch["text"].to_pylist()
-            buckets = [self.buckets(line) for line in lines]
-            rows = np.repeat(np.arange(len(lines)), [len(own) for own in buckets])
-            columns = {
-                "member": batch["member"].take(rows),
-                "weight": np.array([len(line) for line in lines])[rows],
-                "bucket": np.array([key for own in buckets for key in own], np.int64),
-                "active": np.array([indexed for own in buckets for indexed in own.values()], bool),
-            }
-            yield pa.record_batch(columns)
+        counts = self._tolerance.edits(band) + 1
+        width, group_size = int((band // counts).min()), int(counts[0]) // _SEGMENT_GROUPS + 1
+        edits, surplus = self._tolerance.edits(others), length - others
+        segments = np.arange(edits[-1] + 1)
+        firsts = segments * width + np.maximum(-segments, (surplus - edits).min() + segments)
+        lasts = segments * width + np.minimum(segments, (surplus + edits).max() - segments)
+
+        heads = segments[::group_size]
+        firsts = np.minimum.reduceat(firsts, heads)
+        sizes = np.minimum(np.maximum.reduceat(lasts, heads), length - width) - firsts + 1
+        groups = np.repeat(np.arange(len(heads)), sizes)
+        starts = np.arange(len(groups)) + (firsts + sizes - sizes.cumsum())[groups]
+        seeds = np.array([xxh3_64_intdigest(f"{band[0]} {head}".encode()) for head in heads], np.uint64)
+        own = (starts % width == 0) & (starts // width <= edits[-1]) & (starts // (width * group_size) == groups)
+        return Probes(width, starts, seeds[groups], own & (surplus[-1] == 0))
+
+    def keys(self, *lines: str) -> np.ndarray:
+        """A key per probe, line after line, for lines of one length. Equal substrings have equal keys in one index."""
+        length = len(lines[0])
+        codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        offsets = np.arange(len(lines))[:, None] * length
+        keys = [_hashes(codes, width)[offsets + starts] ^ seeds for width, starts, seeds, _ in self.probes(length)]
+        return np.concatenate(keys, axis=1).ravel().view(np.int64) if keys else np.empty(0, np.int64)
+
+    def indexed(self, length: int) -> np.ndarray:
+        """Which of the ``keys`` of a line are those of its own segments."""
+        return np.concatenate([np.empty(0, bool), *(probes.indexed for probes in self.probes(length))])
+
+
+@cache
+def _index(tolerance: Tolerance) -> SegmentIndex:
+    """One for all tasks of a worker, so that the probes of a length are worked out once."""
+    return SegmentIndex(tolerance)
+
+
+def _keys_of(tolerance: Tolerance, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    index = _index(tolerance)
+    return index.keys(*lines).reshape(len(lines), -1), index.indexed(len(lines[0]))
+
+
+def _band(length: int) -> np.ndarray:
+    """The lengths that agree with this one in their three leading bits."""
+    size = 1 << max(length.bit_length() - 3, 0)
+    return np.arange(size) + length - length % size
+
+
+def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """For each substring of this width, a hash that depends on nothing but its characters."""
+    hashes, span, gram = codes, 1, min(width, _GRAM)
+    while step := min(span, gram - span):
+        hashes, span = hashes[:-step] * _ODD_FACTORS[span] + hashes[step:], span + step
+    while step := min(span - gram + 1, width - span):
+        hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
+    # Minima are small numbers; an odd factor spreads them over all 64 bits again.
+    return hashes * _ODD_FACTORS[0]
 
 
 def _later_of_near_pairs(tolerance: Tolerance, tile: Tile) -> Iterator[tuple[bytes]]:
-    """Each line of the tile that is near to an earlier one. A line is verified only until the first such is found."""
+    """Each line of the tile that is near to an earlier one, leaving out the pairs that a lower bucket has too.
+
+    A line is verified only until the first such is found.
+    """
     _, lines, left, right = tile
     lengths = np.array([line.weight for line in lines])
     edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
     plausible = plausible_pairs([line.text for line in lines], left, right, edits)
 
     places = [(line.doc, line.version, line.line_no) for line in lines]
+    met, led = [set(line.met.tolist()) for line in lines], [set(line.led.tolist()) for line in lines]
     found = set()
     for one, other, limit in zip(*(values[plausible].tolist() for values in (left, right, edits)), strict=True):
         later = one if places[one] > places[other] else other
-        if later not in found and within_edits(lines[one].text, lines[other].text, limit):
+        if later in found or not (led[one].isdisjoint(met[other]) and led[other].isdisjoint(met[one])):
+            continue
+        if within_edits(lines[one].text, lines[other].text, limit):
             found.add(later)
-            yield (lines[later].member,)
+            yield (lines[later].digest,)

@@ -15,42 +15,57 @@ _CHOICE = 4
 _LEAST_WIDTH = 4
 
 
-def rare_segment_memberships(lines: DataFrame, settled: DataFrame, max_edits: int, chars_per_edit: int) -> DataFrame:
+def rare_segment_memberships(
+    lines: DataFrame, settled: DataFrame, max_edits: int | None, chars_per_edit: int
+) -> DataFrame:
     """Memberships for a ``Tiling`` in which any two near lines are a pair, unless both are ``settled``.
 
     ``lines`` has a row per ``member`` with its ``text``, and ``settled`` has the column ``member``. A line allows one
-    edit per ``chars_per_edit`` characters, up to ``max_edits``.
+    edit per ``chars_per_edit`` characters, up to ``max_edits`` if that is given.
     """
     lines = lines.select("member", "text", F.length("text").alias("weight"))
-    length = F.col("weight")
+    length, start, width, group_size = F.col("weight"), F.col("start"), F.col("width"), F.col("group_size")
 
-    def width_at(own_length: Column) -> Column:
-        """A power of two, so that lines of about one length agree on it."""
-        share = F.greatest(F.floor(own_length / (_CHOICE * (max_edits + 1))), F.lit(1))
-        power = F.pow(2, F.length(F.bin(share)) - 1).cast("int")
-        return F.greatest(power, F.lit(min(_LEAST_WIDTH, chars_per_edit // 2)))
+    def edits_at(own_length: Column) -> Column:
+        edits = F.floor(own_length / chars_per_edit).cast("int")
+        return edits if max_edits is None else F.least(edits, F.lit(max_edits))
 
-    def substrings(reach: int) -> DataFrame:
+    def layout_at(own_length: Column) -> Column:
+        """Powers of two, so that lines of about one length agree on them.
+
+        Segments are filed in groups that grow with the edits, so a substring probes only a few however long its line.
+        """
+        edits = edits_at(own_length)
+        share = _power_of_two(own_length / (_CHOICE * (edits + 1)))
+        own_width = F.greatest(share, F.lit(min(_LEAST_WIDTH, chars_per_edit // 2)))
+        return F.struct(own_width.alias("width"), _power_of_two(edits / own_width).alias("group_size"))
+
+    def substrings(reach: Column) -> DataFrame:
         """The ``bucket`` of each substring that can be a segment of a line at most ``reach`` edits away."""
-        width, start = F.col("width"), F.expr("segment * width + shift")
-        widths = F.array_distinct(F.transform(F.sequence(length - reach, length + reach), width_at))
+        layouts = F.array_distinct(F.transform(F.sequence(length - reach, length + reach), layout_at))
+        first, last = F.greatest(F.ceil((start - reach) / width), F.lit(0)), F.floor((start + reach) / width)
         return (
-            lines.withColumn("width", F.explode(widths))
-            .withColumn("segment", F.explode(F.sequence(F.lit(0), F.floor((length + reach) / width))))
-            .withColumn("shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-            .where(start.between(0, length - width))
-            .withColumn("bucket", F.xxhash64("width", "segment", F.substr("text", (start + 1).cast("int"), width)))
-            .select("member", "weight", "bucket")
+            lines.select("*", F.inline(layouts))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), length - width)))
+            .where(start.between(0, length - width) & (first <= last))
+            .withColumn("content", F.substr("text", start + 1, width))
+            .withColumn("group", F.explode(F.sequence(F.floor(first / group_size), F.floor(last / group_size))))
+            .select("member", "weight", F.xxhash64("width", "group_size", "group", "content").alias("bucket"))
         )
 
-    segments, probes = substrings(0), substrings(max_edits)
+    segments, probes = substrings(F.lit(0)), substrings(edits_at(length))
     holders = checkpoint(probes.groupBy("bucket").count().where("count > 1"))
     counted = segments.join(settled, "member", "left_anti").join(holders, "bucket", "left")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
-    needed = F.least(F.floor(length / chars_per_edit), F.lit(max_edits)).cast("int") + 1
+    needed = edits_at(length) + 1
     rarest = counted.groupBy("member", "weight").agg(F.slice(by_rarity, 1, needed).alias("buckets"))
     indexed = checkpoint(rarest.select("member", "weight", F.explode("buckets").alias("bucket")))
 
     probes = filter_by_keys(probes, F.col("bucket"), indexed.select("bucket").distinct())
     both = indexed.withColumn("active", F.lit(True)).unionByName(probes.withColumn("active", F.lit(False)))
     return checkpoint(both.groupBy("member", "weight", "bucket").agg(F.max("active").alias("active")))
+
+
+def _power_of_two(value: Column) -> Column:
+    """The greatest that is not above the value, and at least 1."""
+    return F.pow(2, F.length(F.bin(F.greatest(F.floor(value), F.lit(1)))) - 1).cast("int")

@@ -55,6 +55,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rows += [
         (40, "12 34", "aa", None, 5), (41, None, None, None, None), (42, texts[0], "aa", None, None),
         (43, texts[2] + " abc defg habc", "aa", None, None), rows[4],
+        (44, texts[6] + " abc defg habc" * 4, "aa", None, None),
     ]
     benchmark = [(1, " ".join(texts[5].split()[30:45]).upper())]
     folder = store(spark, tmp_path, documents=rows, benchmark=benchmark)
@@ -62,8 +63,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     kept = {name: pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES[:-1]}
     assert {name: sorted(own["doc_id"].to_pylist()) for name, own in kept.items()} == {
-        "language_id": sorted([*range(30), 4, 42, 43]),
-        "line_dedup": sorted([*range(30), 4, 43]),
+        "language_id": sorted([*range(30), 4, 42, 43, 44]),
+        "line_dedup": sorted([*range(30), 4, 44]),
         "near_duplicates": [*range(30)],
         "decontamination": [*range(5), *range(6, 30)],
     }

@@ -9,6 +9,7 @@ from quotemarket.llm import frames, tiles
 from quotemarket.llm.edit_distance import plausible_pairs, within_edits
 from quotemarket.llm.lines import SegmentIndex, Tolerance, dedupe_lines, drop_repeated_lines
 from quotemarket.llm.rare_segments import rare_segment_memberships
+from quotemarket.llm.shared_segments import shared_segments
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
 from tests.support import records
 
@@ -49,19 +50,56 @@ def test_the_parity_filter_tells_most_lines_apart_that_differ_only_in_digits():
     assert len(plausible_pairs(texts, left, right, np.full(len(left), 3))) < 0.05 * len(left)
 
 
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(5, 4), Tolerance(2, 2), Tolerance(12, 2)])
+@pytest.mark.parametrize(
+    "tolerance", [Tolerance(), Tolerance(None, 3), Tolerance(3), Tolerance(5, 4), Tolerance(2, 2), Tolerance(12, 2)]
+)
 def test_a_near_line_always_probes_a_segment_of_the_shorter(tolerance):
     draw, index = random.Random(2), SegmentIndex(tolerance)
     for _ in range(1500):
         line = "".join(chr(0x4E00 + place) for place in range(draw.randrange(2, 300)))
-        edits = draw.randint(1, tolerance.max_edits)
+        edits = draw.randint(1, tolerance.max_edits or tolerance.edits(len(line)) + 1)
         shorter, longer = sorted((line, "".join(edited(draw, line, edits, "xyz"))), key=len)
         if edits <= tolerance.edits(len(shorter)):
-            segments = index.keys(shorter)[[probe.indexed for probe in index.probes(len(shorter))]]
+            segments = index.keys(shorter)[index.indexed(len(shorter))]
             assert len(segments) == tolerance.edits(len(shorter)) + 1
             assert set(segments) & set(index.keys(longer))
 
 
+def test_a_single_unchanged_segment_is_found_at_its_furthest_shift():
+    draw, index = random.Random(7), SegmentIndex(Tolerance())
+    for length in [*range(20, 700), 1023, 1024, 2559, 5000]:
+        line = "".join(chr(0x4E00 + place) for place in draw.sample(range(length), length))
+        edits, width = length // 20, index.probes(length)[-1].width
+        segments = set(index.keys(line)[index.indexed(length)])
+        for spared in (0, edits // 2, draw.randint(0, edits), edits):
+            for before, after in (("{}x", "{}x"), ("", "{}x"), ("{}x", ""), ("x", "x")):
+                other = list(line)
+                for segment in set(range(edits + 1)) - {spared}:
+                    place = segment * width + width // 2
+                    other[place] = (before if segment < spared else after).format(line[place])
+                assert len("".join(other)) < length or segments & set(index.keys("".join(other)))
+
+
+def test_probes_grow_no_faster_than_the_line():
+    assert all(len(SegmentIndex(Tolerance()).keys("a" * length)) < 3 * length for length in (100, 1024, 2**17))
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_shards_report_every_line_of_a_bucket_with_a_pair(spark, partitions):
+    def keys_of(texts):
+        """The first character is the key, and only texts of even length are indexed."""
+        keys = np.array([[ord(text[0])] for text in texts]) * 0x1E3779B97F4A7C15
+        return keys, np.array([len(texts[0]) % 2 == 0])
+
+    texts = [*(f"a{number:02}" for number in range(30)), "a100", "b1", "b22", "c11", "c22", "d1"]
+    lines = table(spark, [*enumerate(texts), (0, texts[0])], "member bigint, text string").repartition(partitions)
+    buckets = defaultdict(set)
+    for row in (rows := records(shared_segments(lines, keys_of, 0))):
+        buckets[row["bucket"]].add(row["member"])
+    assert sorted(map(sorted, buckets.values())) == [[*range(31)], [31, 32]]
+    assert {30, 31} <= {row["member"] for row in rows if row["active"]}
+
+
 def brute_force(rows: list[tuple], tolerance: Tolerance) -> dict:
     def near(one: str, other: str) -> bool:
         edits = tolerance.edits(min(len(one), len(other)))
@@ -84,7 +122,8 @@ def brute_force(rows: list[tuple], tolerance: Tolerance) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("tolerance", "block", "crowded"), [(Tolerance(), 1024, 8), (Tolerance(2, 6), 3, 8), (Tolerance(2, 6), 2, 1)]
+    ("tolerance", "block", "crowded"),
+    [(Tolerance(), 1024, 8), (Tolerance(2, 6), 3, 8), (Tolerance(2, 6), 2, 1), (Tolerance(None, 6), 2, 1)],
 )
 def test_removed_lines_equal_brute_force(spark, monkeypatch, tolerance, block, crowded):
     monkeypatch.setattr("quotemarket.llm.lines.CROWDED_BLOCKS", crowded)
@@ -101,9 +140,29 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, tolerance, block, c
     assert_extras_survive(found)
 
 
-def test_lines_of_one_template_meet_their_near_copies_and_few_others(spark):
-    draw, tolerance, letters = random.Random(4), Tolerance(), "abcdefghijklmnopqrstuvwxyzé😀"
-    # The lengths lie around 128, where the segments' width changes.
+@pytest.mark.parametrize(("block", "crowded"), [(1024, 8), (1, 1)])
+def test_the_allowed_edits_keep_growing_with_the_length(spark, monkeypatch, block, crowded):
+    monkeypatch.setattr("quotemarket.llm.lines.CROWDED_BLOCKS", crowded)
+    monkeypatch.setattr(tiles, "BLOCK_MEMBERS", block)
+    draw = random.Random(8)
+
+    # The lines and their damage are made up for the test. No base has a mark, so each costs exactly one edit.
+    def damaged(line: str, mark: str, excess: int) -> str:
+        places = set(draw.sample(range(len(line)), len(line) // 20 + excess))
+        return "".join(mark.format(own) if place in places else own for place, own in enumerate(line))
+
+    bases = ["".join(draw.choices("abcdefghé😀 ", k=length)) for length in (80, 159, 319, 875, 2559)]
+    damages = [("#", 0), ("{}+", 0), ("%", 1), ("{}&", 1)]
+    docs = [bases, *([damaged(base, *damage) for base in bases] for damage in damages)]
+    found = records(dedupe_lines(table(spark, list(enumerate(map("\n".join, docs))))))
+    every = [*range(len(bases))]
+    assert {row["doc_id"]: row["near_repeats"] for row in found} == {0: [], 1: every, 2: every, 3: [], 4: []}
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(3)])
+def test_lines_of_one_template_meet_their_near_copies_and_few_others(spark, tolerance):
+    draw, letters = random.Random(4), "abcdefghijklmnopqrstuvwxyzé😀"
+    # The lengths lie around 128, where the segments' width changes for three edits.
     template = "This page was made for {} and may not be passed on without a written permission."
     texts = [template.format("".join(draw.choices(letters, k=draw.randint(47, 53)))) for _ in range(150)]
     texts += ["".join(edited(draw, text, draw.randint(1, 4), letters)) for text in texts]
