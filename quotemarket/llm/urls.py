@@ -6,6 +6,7 @@ under them, and only those run their regular expressions, so the work hardly gro
 Patterns have the syntax of ad-blocker lists and are matched against what follows ``://``, with the host lower-cased:
 
 - ``||`` at the start anchors at the host or any of its parent domains, ``|`` at the very start;
+- ``|||`` at the start, an addition to that syntax, makes the rest a word of the host between dots, ``-`` or ``_``;
 - ``|`` at the end anchors at the end;
 - ``*`` is any text, and ``^`` is the end or a separator: anything but a letter, a digit or one of ``_-.%``.
 """
@@ -33,7 +34,13 @@ class Rule(NamedTuple):
     priority: int = 0
 
 
-# Pages that hold no prose worth training on: account and shop machinery, listings, downloads and gambling.
+_HOST_WORDS = {
+    "ad server": ("ads", "adserver", "adservice", "adtrack"),
+    "gambling": ("casino", "casinos", "bets", "betting", "gambling", "poker"),
+    "spam": ("spam", "pills", "viagra"),
+}
+
+# Pages that hold no prose worth training on: account and shop machinery, listings, downloads, ads, gambling and spam.
 LOW_VALUE_RULES = (
     Rule("login page", "/login^"),
     Rule("login page", "/wp-login.php^"),
@@ -43,10 +50,9 @@ LOW_VALUE_RULES = (
     Rule("search results", "/search?"),
     Rule("session link", "^sessionid="),
     Rule("comment reply form", "^replytocom="),
-    Rule("ad server", "|ads."),
     Rule("download", "/*.exe|"),
     Rule("download", "/*.zip|"),
-    Rule("gambling", "||casino."),
+    *(Rule(name, f"|||{word}") for name, words in _HOST_WORDS.items() for word in words),
 )
 
 
@@ -120,6 +126,7 @@ def _literal_tokens(pattern: Column) -> Column:
 def _regex(pattern: Column) -> Column:
     """Quote all punctuation, then give the anchors and wildcards their meaning."""
     meanings = {
+        r"(?s)^\\\|\\\|\\\|(.+)": r"\\A(?:[^/?#]*@)?+(?:[^/?#]*[._-])?$1(?![^._:/?#-])",
         r"^\\\|\\\|": r"\\A(?:[^/?#]*\\.)?",
         r"^\\\|": r"\\A",
         r"\\\|\z": r"\\z",

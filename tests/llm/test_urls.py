@@ -31,6 +31,29 @@ def test_the_longest_site_rule_wins_and_patterns_judge_the_rest(spark, capsys):
     assert_native(judged, capsys)
 
 
+def test_host_words_fit_any_part_of_any_label(spark):
+    # The addresses are made up for the test.
+    expected = {
+        "http://m.casino-win.example.com/en/": "gambling",
+        "http://casino.example.com/": "gambling",
+        "https://Free-BETS.example.com": "gambling",
+        "https://example.casino:8080/": "gambling",
+        "https://example.poker": "gambling",
+        "https://m.ads-track.example.com/": "ad server",
+        "https://ads.example.com/": "ad server",
+        "https://eu.my_ads_1.example.com?x": "ad server",
+        "http://www.spam-farm.example.com/": "spam",
+        "http://jo@buy-pills-now.example.com/": "spam",
+        "http://roads.example.com/": None,
+        "http://adsl-alphabets.example.com/": None,
+        "http://example.com/a-casino-story?from=m.ads.example.com": None,
+        "http://casino.fan@example.com/": None,
+    }
+    judged = judge_urls(table(spark, list(enumerate(expected)), PAGES), rule_table(spark, LOW_VALUE_RULES))
+    found = {row["url"]: (row["rule"], row["verdict"]) for row in records(judged)}
+    assert found == {url: (rule, "block" if rule else "allow") for url, rule in expected.items()}
+
+
 def fits(pattern: str, subject: str) -> bool:
     start, body, end = re.fullmatch(r"(\|{0,2})(.*?)(\|?)", pattern).groups()
     special = {"*": ".*", "^": r"(?:[^A-Za-z0-9_.%-]|\Z)"}
