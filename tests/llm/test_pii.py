@@ -74,6 +74,27 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
+@pytest.mark.parametrize("dot", ["dot", "(dot)", "punkt", "point", "punto"])
+@pytest.mark.parametrize("ending", ["it", "se", "in", "ai", "me", "ZA", "dev", "museum"])
+def test_a_spelled_address_may_have_any_country_code_or_generic_ending(dot, ending):
+    address = f"jo at example {dot} {ending}"
+    assert find_spans(f"{address}, please") == [("email", 0, len(address), True)]
+
+
+@pytest.mark.parametrize(
+    "address", ["jo at example dot photography", "jo at example [.] xn--p1ai", "jo at a dot example dot it"]
+)
+def test_rare_endings_and_labels_make_addresses_too(address):
+    assert find_spans(address) == [("email", 0, len(address), True)]
+
+
+@pytest.mark.parametrize(
+    "text", ["But at this point it ends.", "So at one point in May", "Look at the dot in it", "at boiling point water"]
+)
+def test_phrases_that_resemble_a_spelled_domain_are_left_alone(text):
+    assert find_spans(f"Well {text}") == []
+
+
 def test_an_article_after_a_number_is_no_part_of_it():
     assert find_spans("+1 555 010 0199 un jour") == [("phone", 0, 15, False)]
     assert ("phone", 0, 21, True) in find_spans("+1 555 010 01 neuf un")
