@@ -20,6 +20,11 @@ class Storage:
         location = self._path_class(path)
         return location.getFileSystem(self._hadoop_conf), location
 
+    def uri(self, path: str) -> str:
+        """The path as a full URI, for libraries that don't know Spark's default file system."""
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         system, location = self._resolve(path)
         return system.exists(location)
