@@ -1,5 +1,6 @@
 """Ready-made corpus jobs. Each takes a session and the folder of tables, and reports on every row of its table."""
 
+from datetime import UTC, datetime
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quotemarket.llm.decontamination import mark_contamination
 from quotemarket.llm.jaccard import jaccard_components
 from quotemarket.llm.language import identify_language, train_language_model
+from quotemarket.llm.lexical_search import LexicalIndex
 from quotemarket.llm.license_templates import FAMILY_NAMES
 from quotemarket.llm.licenses import scan_licenses
 from quotemarket.llm.lines import dedupe_lines
@@ -16,7 +18,9 @@ from quotemarket.llm.pii import DETECTORS, find_personal_data
 from quotemarket.llm.tables import load_table
 from quotemarket.llm.top_k import quantised, top_k_search
 from quotemarket.llm.urls import LOW_VALUE_RULES, judge_urls, rule_table, site_rule
+from quotemarket.llm.warc import fetch_records, normalise_archives, read_index, write_archives
 from quotemarket.operators.bounded import on_all_cores
+from quotemarket.sources.workspace import output_folder
 
 TRAINING_MIXTURE = Mixture(cycling_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 
@@ -126,3 +130,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages with repeated payloads as revisits, make the archives seekable, and read each record back."""
+    folder, pages = output_folder(spark, "web-archives", output_dir), load_table(spark, data_dir, "pages")
+    normalise_archives(write_archives(pages, f"{folder}/streams", datetime.now(UTC)), f"{folder}/seekable")
+    records = fetch_records(read_index(spark, f"{folder}/seekable"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index all documents, and give the 50 with the highest BM25 score for each benchmark item."""
+    index = LexicalIndex.build(_documents(spark, data_dir), f"{output_folder(spark, 'search', output_dir)}/index")
+    return index.search(load_table(spark, data_dir, "benchmark"), k=50)

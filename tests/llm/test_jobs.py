@@ -19,7 +19,10 @@ def store(spark, folder, **tables) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_groups", "nearest_embeddings", "contamination_report"])
+@pytest.mark.parametrize(
+    "name",
+    ["near_duplicate_groups", "nearest_embeddings", "contamination_report", "archived_pages", "ranked_documents"],
+)
 def test_job_agrees_with_its_sql(spark, data_dir, name):
     assert_same_rows(records(getattr(jobs, name)(spark, data_dir)), corpus_query(data_dir, jobs.sql_text(name)))
 
