@@ -3,6 +3,8 @@
 import os
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,20 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """A write in this block frees the disk space of its shuffles as soon as it ends, as ``checkpoint`` does."""
+    with _setup:
+        switched = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if switched:
+            with _setup:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, where they outlive any executor.
 
