@@ -1,4 +1,9 @@
-"""Levenshtein distance up to a limit."""
+"""Levenshtein distance up to a limit.
+
+Only ``limit + 1`` diagonals, around those of the first and the last cell, can hold an alignment within the limit. A
+column of that band is kept as bit vectors of its vertical steps, and the band slides down one row per column (Hyyrö, "A
+Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances").
+"""
 
 from collections.abc import Sequence
 from os.path import commonprefix
@@ -8,6 +13,11 @@ import numpy as np
 # Odd multipliers that scatter the first and the second character of an n-gram over 32 bits.
 _SCATTER = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 
+# The bits of a machine word. Pairs of lines up to a length are verified side by side in words, if there are enough.
+_WORD = 64
+_LONGEST_IN_LANES = 2048
+_LANES = range(16, 1025)
+
 
 def plausible_pairs(texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The ``i`` for which ``texts[left[i]]`` may be within ``limits[i]`` edits of ``texts[right[i]]``. None is missed.
@@ -33,40 +43,81 @@ def _parities(text: str, n: int) -> np.ndarray:
     return np.packbits(np.bincount(np.correlate(codes, _SCATTER[:n]) >> 24, minlength=256) & 1).view(np.uint64)
 
 
+def many_within_edits(pairs: Sequence[tuple[str, str]], limits: Sequence[int]) -> np.ndarray:
+    """``within_edits`` for each pair and its limit."""
+    pairs, limits = [sorted(pair, key=len) for pair in pairs], np.array(limits, np.int64)
+    shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
+    near, undecided = np.zeros(len(pairs), bool), longer - shorter <= limits
+    narrow = np.flatnonzero(undecided & (limits < _WORD) & (longer <= _LONGEST_IN_LANES))
+    for lanes in np.array_split(narrow[np.argsort(shorter[narrow])], len(narrow) // _LANES[-1] + 1):
+        if len(lanes) in _LANES:
+            near[lanes], undecided[lanes] = _banded_distances([pairs[lane] for lane in lanes]) <= limits[lanes], False
+    for own in np.flatnonzero(undecided):
+        near[own] = within_edits(*pairs[own], int(limits[own]))
+    return near
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions of code points turn one text into the other.
 
-    Only the ``2 * limit + 1`` diagonals around the main one can hold such an alignment. A column of that band is kept
-    as bit vectors of its vertical steps, and the band slides down one row per column (Hyyrö, "A Bit-Vector Algorithm
-    for Computing Levenshtein and Damerau Edit Distances"). Values never fall along the diagonal that ends in the last
-    cell, so the scan stops as soon as that diagonal exceeds the limit.
+    The band starts narrow and widens, so the time grows with the length times the distance, not times the limit.
     """
     shorter, longer = sorted((first, second), key=len)
-    distance = len(longer) - len(shorter)
-    if distance > limit:
+    if len(longer) - len(shorter) > limit:
         return False
     for _ in range(2):
         same = len(commonprefix((shorter, longer)))
         shorter, longer = shorter[same:][::-1], longer[same:][::-1]
+    reach = len(longer) - len(shorter) + 4 * _WORD
+    while not _within_band(shorter, longer, min(reach, limit)):
+        if reach >= limit:
+            return False
+        reach *= 4
+    return True
 
-    band, newest, goal = (1 << 2 * limit + 1) - 1, 1 << 2 * limit, 1 << limit + distance
+
+def _next_column(equal, rises, falls, band):
+    """The cells of a column that equal their diagonal neighbours, and the next column's steps. Takes ints or words."""
+    level = (((equal & rises) + rises ^ rises) | equal | falls) & band
+    gains, losses = falls | ~(level | rises), level & rises
+    return level, (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
+
+
+def _within_band(shorter: str, longer: str, limit: int) -> bool:
+    """Values never fall along the diagonal of the last cell, so the scan stops as soon as that exceeds the limit."""
+    distance = len(longer) - len(shorter)
+    above = (limit - distance) // 2
+    below, band, newest, goal = limit - above, (2 << limit) - 1, 1 << limit, 1 << above + distance
     # Above the first row the matrix is continued so that values fall towards it.
-    falls = (1 << limit) - 1
+    falls = (1 << above) - 1
     rises = band & ~falls
     # For each character: the column in which it last entered the band, and where it stood in the band then.
     seen: dict[str, tuple[int, int]] = {}
-    for column in range(-limit, len(shorter)):
-        if column + limit < len(longer):
-            since, places = seen.get(longer[column + limit], (column, 0))
-            seen[longer[column + limit]] = column, places >> column - since | newest
+    for column in range(-below, len(shorter)):
+        if column + below < len(longer):
+            since, places = seen.get(longer[column + below], (column, 0))
+            seen[longer[column + below]] = column, places >> column - since | newest
         if column < 0:
             continue
         since, places = seen.get(shorter[column], (column, 0))
-        equal = places >> column - since
-        level = (((equal & rises) + rises ^ rises) | equal | falls) & band
+        level, rises, falls = _next_column(places >> column - since, rises, falls, band)
         distance += not level & goal
         if distance > limit:
             return False
-        gains, losses = falls | ~(level | rises), level & rises
-        rises, falls = (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
     return True
+
+
+def _banded_distances(pairs: Sequence[Sequence[str]]) -> np.ndarray:
+    """The distances of pairs of a shorter and a longer text: exact below ``_WORD``, and otherwise not too low."""
+    lengths, distances = np.array([(len(shorter), len(longer) - len(shorter)) for shorter, longer in pairs]).T
+    above, width = (_WORD - 1 - distances) // 2, lengths.max() + _WORD
+    padded = [(shorter, " " * rows + longer) for (shorter, longer), rows in zip(pairs, above.tolist(), strict=True)]
+    codes = np.array(padded, f"U{width}").view(np.uint32).reshape(len(pairs), 2, width)
+
+    goal, falls = 1 << (above + distances).astype(np.uint64), (1 << above.astype(np.uint64)) - 1
+    rises, band = ~falls, np.uint64(2**_WORD - 1)
+    for column in range(lengths.max()):
+        equal = np.packbits(codes[:, 1, column : column + _WORD] == codes[:, 0, column, None], bitorder="little")
+        level, rises, falls = _next_column(equal.view("<u8"), rises, falls, band)
+        distances += (level & goal == 0) & (column < lengths)
+    return distances

@@ -2,28 +2,39 @@
 
 Cut a line into one segment more than the edits allowed. Any line that near holds one of the segments unchanged, at a
 position that the two lengths confine to a short range (Li et al., "Pass-Join: A Partition-based Method for Similarity
-Joins"). So segments are indexed, those substrings probe the index, and only the lines that meet are verified, once.
-Where a crowd of lines shares a segment, each meets only a block of them, which settles most near copies. The others
-are indexed once more, under their rarest short segments.
+Joins"). So segments are indexed and those substrings probe the index. Lines that meet are screened by small sketches,
+and only the survivors travel with their texts to be verified, once. Where a crowd of lines shares a segment, each meets
+only a block of them, which settles most near copies. The others are indexed again, under their rarest short segments.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import lru_cache, partial
+from itertools import islice
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quotemarket.llm.edit_distance import plausible_pairs, within_edits
+from quotemarket.llm.edit_distance import many_within_edits, plausible_pairs
 from quotemarket.llm.frames import attach, filter_by_keys
+from quotemarket.llm.line_sketches import screened
 from quotemarket.llm.rare_segments import rare_segment_memberships
 from quotemarket.llm.shared_segments import shared_segments
 from quotemarket.llm.tiles import Tile, Tiling
-from quotemarket.sources.workspace import checkpoint
+from quotemarket.operators.bounded import measured_side
+from quotemarket.sources.files import union_snapshots
+from quotemarket.sources.storage import Storage
+from quotemarket.sources.workspace import checkpoint, freeing_shuffles, shared_folder
+
+# The keys of all lines would take more disk than their texts. So lines are indexed in waves by length, up to so many of
+# at least so many characters, and only one wave's keys exist at a time.
+MOST_WAVES = 8
+WAVE_CHARS = 2**28
 
 # Beyond so many blocks of lines with one segment, a second index is cheaper than sending each line to every block.
 CROWDED_BLOCKS = 8
@@ -37,6 +48,12 @@ _CACHED_LENGTHS = 2048
 _LAST_ID = 2**63 - 1
 _NOT_BLANK = r"\S"
 _PLACE = ("doc", "version", "line_no")
+_DIGEST = ["hash", "second_hash"]
+_ALL_LENGTHS = range(2**31)
+
+# Lines wait to be verified together until there are so many, or until their tiles hold so many characters.
+_VERIFIED_LINES = 8192
+_VERIFIED_CHARS = 2**24
 
 
 @dataclass(frozen=True)
@@ -62,7 +79,8 @@ def dedupe_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFra
     Lines end at line feeds and are ordered by ``doc_id`` and then by their number. The new columns ``exact_repeats``
     and ``near_repeats`` list the numbers, from 0, of the lines removed from ``text``. Blank lines always stay, and so
     do null and empty texts. Rows without an id come last, and rows that share one are ordered by a hash of their texts.
-    Rows with the same id and text count as one document and all get its result.
+    Rows with the same id and text count as one document and all get its result. Lines of any length are compared whole,
+    and an empty table gives no rows.
     """
 
     def outputs(found: Column) -> dict[str, Column]:
@@ -97,22 +115,10 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     lines = docs.select(_document().alias("key"), "text").select(
         "key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     )
-    lines = lines.where(F.col("text").rlike(_NOT_BLANK)).withColumn("digest", F.unhex(F.md5("text")))
-    place = F.struct(*_PLACE)
-    measured = checkpoint(lines.select("digest", *_PLACE, F.length("text").alias("length")))
-    places, characters = measured.drop("length"), measured.agg(F.sum("length")).first()[0] or 0
-
-    copied = places.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = places.join(copied, "digest").where(place != F.col("first")).select(F.xxhash64(*_PLACE))
-
-    near = _near_repeats(lines, copies, characters, tolerance).withColumn("near", F.lit(True))
-    marked = places.unionByName(near, allowMissingColumns=True)
-    distinct = marked.groupBy("digest").agg(
-        F.min(F.when(F.col("near").isNull(), place)).alias("first"),
-        F.max("near").alias("near"),
-        F.count("*").alias("n"),
-    )
-    repeats = places.join(checkpoint(distinct.where("n > 1")), "digest").withColumn("exact", place != F.col("first"))
+    digest = dict(zip(_DIGEST, [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")], strict=True))
+    lines = lines.where(F.col("text").rlike(_NOT_BLANK)).withColumns(digest)
+    repeats = lines.drop("text").join(_repeated_texts(lines, tolerance), _DIGEST)
+    repeats = repeats.withColumn("exact", F.struct(*_PLACE) != F.col("first"))
     return (
         repeats.where("exact or near")
         .groupBy(F.struct("doc", "version").alias("key"))
@@ -123,30 +129,60 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
 
 
-def _near_repeats(lines: DataFrame, copies: DataFrame, characters: int, tolerance: Tolerance) -> DataFrame:
-    """The ``digest``, once or more, of each line that first occurs after a different line that is near to it.
-
-    ``copies`` has the hashed places of the exact repeats, which need no keys of their own.
-    """
-    lines = lines.where(F.length("text") >= tolerance.chars_per_edit).withColumn("member", F.xxhash64("text"))
-    originals = filter_by_keys(lines, F.xxhash64(*_PLACE), copies, "left_anti")
-    shared = checkpoint(shared_segments(originals, partial(_keys_of, tolerance), characters))
-    suspects = filter_by_keys(lines, F.col("member"), shared.select("member").distinct())
-    suspects = suspects.groupBy("member", "digest", "text").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    suspects = checkpoint(suspects.select("member", "digest", "text", "first.*"))
+def _repeated_texts(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The digest and ``first`` place of each text that several lines have or that is ``near`` to an earlier one."""
+    spark, storage = lines.sparkSession, Storage(lines.sparkSession)
+    distinct = lines.groupBy(F.length("text").alias("length"), *_DIGEST, "text").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")
+    )
+    distinct = distinct.sortWithinPartitions("length").withColumn("member", F.monotonically_increasing_id())
+    folder = storage.new_folder(shared_folder(spark), "distinct-lines")
+    try:
+        with freeing_shuffles(spark):
+            distinct.write.parquet(folder, compression="zstd")
+        distinct = spark.read.schema(distinct.schema).parquet(folder)
+        near = _near_repeats(distinct.where(F.col("length") >= tolerance.chars_per_edit), tolerance)
+        marked = distinct.join(measured_side(near.distinct().withColumn("near", F.lit(True))), "member", "left")
+        return measured_side(marked.where("n > 1 or near").select(*_DIGEST, "first", "near"))
+    finally:
+        storage.discard_own_folder(folder)
+
+
+def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """The ``member``, once or more, of each distinct line that first occurs after another that is near to it."""
+    shared = []
+    for lengths, characters in _waves(lines):
+        probing = lines.where(F.col("length").between(lengths[0], lengths[-1] + int(tolerance.edits(lengths[-1]))))
+        shared.append(checkpoint(shared_segments(probing, partial(_keys_of, tolerance, lengths), characters)))
+    plausible = checkpoint(screened(union_snapshots(shared), lines, tolerance.edits))
+    suspects = filter_by_keys(lines, F.col("member"), plausible.select("member").distinct())
+    suspects = checkpoint(suspects.select("member", "text", "first.*"))
 
     def repeats(tiling: Tiling, members: DataFrame) -> DataFrame:
-        return tiling.compare(members, partial(_later_of_near_pairs, tolerance), "digest binary")
+        return tiling.compare_together(members, partial(_later_of_near_pairs, tolerance), "member bigint")
 
-    tiling = Tiling(_merged(shared, suspects), CROWDED_BLOCKS)
+    tiling = Tiling(_merged(plausible, suspects), CROWDED_BLOCKS)
     if (crowd := tiling.crowded_members()) is None:
         return repeats(tiling, suspects)
     found, crowd = checkpoint(repeats(tiling, suspects)), checkpoint(suspects.join(crowd, "member", "left_semi"))
-    settled = crowd.join(found, "digest", "left_semi").select("member")
-    rare = rare_segment_memberships(crowd, settled, tolerance.max_edits, tolerance.chars_per_edit)
+    rare = rare_segment_memberships(crowd, found, tolerance.max_edits, tolerance.chars_per_edit)
     return found.union(repeats(Tiling(_merged(rare, crowd)), crowd))
 
 
+def _waves(lines: DataFrame) -> list[tuple[range, int]]:
+    """Ranges that cover all lengths, each with its characters. A pair is found in the range of its shorter line."""
+    bands = lines.groupBy(F.floor(16 * F.log2("length"))).agg(F.min("length"), F.sum("length")).collect()
+    total = sum(characters for _, _, characters in bands)
+    share = total / min(max(math.ceil(total / WAVE_CHARS), 1), MOST_WAVES)
+    waves, start, size = [], 0, 0
+    for _, shortest, characters in sorted(bands):
+        if size >= share:
+            waves.append((range(start, shortest), size))
+            start, size = shortest, 0
+        size += characters
+    return [*waves, (_ALL_LENGTHS[start:], size)]
+
+
 def _merged(memberships: DataFrame, lines: DataFrame) -> DataFrame:
     """The memberships after uniting the buckets that have the same least member. Every pair stays a pair.
 
@@ -182,18 +218,19 @@ class SegmentIndex:
 
     There is one index per band of lengths and group of neighbouring segments. Lines of a band have segments of one
     width, counted from the start. So one probe serves several lengths and segments at a time, and the probes of a line
-    grow with its length rather than with the square of its edits.
+    grow with its length rather than with the square of its edits. Only lines with one of ``lengths`` are indexed.
     """
 
-    def __init__(self, tolerance: Tolerance):
-        self._tolerance = tolerance
+    def __init__(self, tolerance: Tolerance, lengths: range = _ALL_LENGTHS):
+        self._tolerance, self._lengths = tolerance, lengths
         self._probes: dict[int, list[Probes]] = {}
 
     def probes(self, length: int) -> list[Probes]:
         """Band by band, the substrings by which a line of this length finds all near lines that are not longer."""
         if length in self._probes:
             return self._probes[length]
-        others = np.arange(length - self._tolerance.edits(length), length + 1)
+        shortest = max(length - self._tolerance.edits(length), self._lengths.start)
+        others = np.arange(shortest, min(length + 1, self._lengths.stop))
         others = others[self._tolerance.edits(others) >= np.maximum(length - others, 1)]
         probes = []
         while len(others):
@@ -235,15 +272,16 @@ class SegmentIndex:
         return np.concatenate([np.empty(0, bool), *(probes.indexed for probes in self.probes(length))])
 
 
-@cache
-def _index(tolerance: Tolerance) -> SegmentIndex:
-    """One for all tasks of a worker, so that the probes of a length are worked out once."""
-    return SegmentIndex(tolerance)
+@lru_cache(maxsize=1)
+def _index(tolerance: Tolerance, lengths: range) -> SegmentIndex:
+    """One for all of a worker's tasks in a wave, so that the probes of a length are worked out once."""
+    return SegmentIndex(tolerance, lengths)
 
 
-def _keys_of(tolerance: Tolerance, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    index = _index(tolerance)
-    return index.keys(*lines).reshape(len(lines), -1), index.indexed(len(lines[0]))
+def _keys_of(tolerance: Tolerance, lengths: range, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    index = _index(tolerance, lengths)
+    indexed = index.indexed(len(lines[0]))
+    return index.keys(*lines).reshape(len(lines), len(indexed)), indexed
 
 
 def _band(length: int) -> np.ndarray:
@@ -263,23 +301,53 @@ def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
     return hashes * _ODD_FACTORS[0]
 
 
-def _later_of_near_pairs(tolerance: Tolerance, tile: Tile) -> Iterator[tuple[bytes]]:
-    """Each line of the tile that is near to an earlier one, leaving out the pairs that a lower bucket has too.
+class _Suspect(NamedTuple):
+    """A line, and the texts of the earlier lines that it may be near to."""
 
-    A line is verified only until the first such is found.
-    """
+    line: SimpleNamespace
+    earlier: Iterator[str]
+
+
+def _later_of_near_pairs(tolerance: Tolerance, tiles: Iterator[Tile]) -> Iterator[tuple[int]]:
+    """Each line that is near to an earlier one of its tile."""
+    suspects, characters = [], 0
+    for tile in tiles:
+        suspects += _suspects(tolerance, tile)
+        characters += sum(line.weight for line in tile.members) + len(tile.left)
+        if len(suspects) >= _VERIFIED_LINES or characters >= _VERIFIED_CHARS:
+            yield from _verified(tolerance, suspects)
+            suspects, characters = [], 0
+    yield from _verified(tolerance, suspects)
+
+
+def _suspects(tolerance: Tolerance, tile: Tile) -> Iterator[_Suspect]:
+    """The later lines of a tile's pairs, leaving out the pairs that a lower bucket has too."""
     _, lines, left, right = tile
-    lengths = np.array([line.weight for line in lines])
-    edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
-    plausible = plausible_pairs([line.text for line in lines], left, right, edits)
-
-    places = [(line.doc, line.version, line.line_no) for line in lines]
-    met, led = [set(line.met.tolist()) for line in lines], [set(line.led.tolist()) for line in lines]
-    found = set()
-    for one, other, limit in zip(*(values[plausible].tolist() for values in (left, right, edits)), strict=True):
-        later = one if places[one] > places[other] else other
-        if later in found or not (led[one].isdisjoint(met[other]) and led[other].isdisjoint(met[one])):
-            continue
-        if within_edits(lines[one].text, lines[other].text, limit):
-            found.add(later)
-            yield (lines[later].digest,)
+    if len(left) > 4 * len(lines):
+        lengths = np.array([line.weight for line in lines])
+        edits = tolerance.edits(np.minimum(lengths[left], lengths[right]))
+        plausible = plausible_pairs([line.text for line in lines], left, right, edits)
+        left, right = left[plausible], right[plausible]
+    paired = np.zeros((len(lines), len(lines)), bool)
+    paired[left, right] = paired[right, left] = True
+    order = np.lexsort(np.transpose([(line.line_no, line.version, line.doc) for line in lines]))
+
+    def texts(line: SimpleNamespace, others: np.ndarray) -> Iterator[str]:
+        met, led = set(line.met.tolist()), set(line.led.tolist())
+        for other in (lines[number] for number in others):
+            if led.isdisjoint(other.met.tolist()) and met.isdisjoint(other.led.tolist()):
+                yield other.text
+
+    for rank, number in enumerate(order[1:], start=1):
+        yield _Suspect(lines[number], texts(lines[number], order[:rank][paired[number, order[:rank]]].astype(np.int32)))
+
+
+def _verified(tolerance: Tolerance, suspects: list[_Suspect]) -> Iterator[tuple[int]]:
+    """All suspects try one earlier line, then twice as many each time, and drop out at their first near one."""
+    tries = 1
+    while tried := [(number, text) for number, own in enumerate(suspects) for text in islice(own.earlier, tries)]:
+        numbers, pairs = np.array([number for number, _ in tried]), [(suspects[n].line.text, text) for n, text in tried]
+        near = many_within_edits(pairs, tolerance.edits(np.array([min(map(len, pair)) for pair in pairs])))
+        yield from ((suspects[number].line.member,) for number in np.unique(numbers[near]))
+        suspects = [suspects[number] for number in np.setdiff1d(numbers, numbers[near])]
+        tries = min(2 * tries, _VERIFIED_LINES // (len(suspects) + 1) + 1)

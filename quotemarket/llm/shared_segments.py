@@ -1,141 +1,49 @@
-"""Finding the buckets in which a segment of one line meets a probe of another, when nearly all keys occur only once.
+"""Finding the buckets in which a segment of one line meets a probe of another."""
 
-As in ``shared_keys``, keys travel in packed arrays. A line has too many to make them twice, so the shards report the
-buckets themselves. A key names its line only by a number within the parcel, and the parcel's roster of members travels
-once. Shortened keys can agree by chance, which adds a pair to verify and never loses one.
-"""
-
-import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
-
-from quotemarket.sources.workspace import checkpoint
-
-CHARS_PER_SHARD = 4_000_000
 
-# While a parcel is sorted, the low bits of a key hold the number of its line, and the lowest that it only probes.
-_LINE_BITS = 16
-_SHORT_KEY = 2**31 - 1
+from quotemarket.llm.key_exchange import Keys, shared_buckets
 
-# Rows of short keys are matched in their shard. Keys known to be shared, and rosters, only pass through.
-_SHORT, _SHARED, _ROSTER = range(3)
+# Most neighbouring probes have the same key, which leaves about one key for so many characters.
+_CHARS_PER_KEY = 3
+# The arrays made of so many characters stay in a core's cache.
+_RUN_CHARS = 2**14
 
 KeysOf = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def shared_segments(lines: DataFrame, keys_of: KeysOf, characters: int) -> DataFrame:
-    """``member``, ``bucket`` and ``active``, once or more, at least for the buckets with a pair that has an active one.
+    """The ``shared_buckets`` of a table of ``member`` and ``text``, fastest if its partitions are sorted by length.
 
-    ``lines`` has the columns ``member`` (a hash of the text) and ``text``. For texts of one length, ``keys_of`` gives a
-    row of int64 hash keys each, and the columns in which they are active. ``characters`` only sizes the shards. A
-    repeated text may pair with itself, so it is cheaper to pass each once.
+    For texts of one length, ``keys_of`` gives a row of int64 hash keys each, and the columns in which they are active.
+    ``characters`` only sizes the shards.
     """
-    shards = max(math.ceil(characters / CHARS_PER_SHARD), lines.sparkSession.sparkContext.defaultParallelism)
-    parcels = lines.select("member", "text").mapInArrow(
-        partial(_post, keys_of, shards), "kind bigint, shard bigint, parcel bigint, items binary, numbers binary"
-    )
-    found = checkpoint(
-        parcels.groupBy("kind", "shard").applyInArrow(_opened, "roster boolean, line array<bigint>, item array<bigint>")
-    ).select("roster", F.inline(F.arrays_zip("line", "item")))
-    rosters = found.where("roster").select("line", F.col("item").alias("member")).distinct()
-    keys = found.where("not roster").selectExpr("line", "shiftright(item, 1) as bucket", "item % 2 = 0 as active")
-    return keys.join(rosters, "line").select("member", "bucket", "active")
+    return shared_buckets(lines.select("member", "text"), partial(_keys, keys_of), characters // _CHARS_PER_KEY)
 
 
-def _post(keys_of: KeysOf, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = {}, 0
+def equally_long(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Sequence[str]]]:
+    """The ``member`` ids and texts of short runs of consecutive lines that have one length."""
     for batch in batches:
-        for member, text in zip(batch["member"].to_numpy().tolist(), batch["text"], strict=True):
-            if member not in pending:
-                pending[member] = text.as_py()
-                size += len(pending[member])
-            if size >= CHARS_PER_SHARD or len(pending) == 1 << _LINE_BITS:
-                yield _parcels(pending, keys_of, shards)
-                pending, size = {}, 0
-    if pending:
-        yield _parcels(pending, keys_of, shards)
-
-
-def _entries(texts: Sequence[str], keys_of: KeysOf) -> np.ndarray:
-    """An entry for each key and line that has it, in the order of the keys."""
-    by_length, entries = defaultdict(list), []
-    for number, text in enumerate(texts):
-        by_length[len(text)].append(number)
-    for numbers in by_length.values():
-        keys, active = keys_of([texts[number] for number in numbers])
-        own = (keys & -2 << _LINE_BITS | np.array(numbers)[:, None] << 1 | ~active).ravel()
-        entries.append(own.compress(_changes(own)))
-    entries = np.concatenate(entries).view(np.uint64)
-    entries.sort()
-    return entries[_changes(entries >> 1)]
-
-
-def _parcels(texts: dict[int, str], keys_of: KeysOf, shards: int) -> pa.RecordBatch:
-    """One row per shard. A key goes to its shard at most twice, first as active if any of its lines here is.
-
-    Its further lines are known to share it. They get a row of their own with the keys in full, as does the roster.
-    """
-    entries = _entries(list(texts.values()), keys_of)
-    keys = entries >> _LINE_BITS + 1
-    numbers = (entries >> 1).astype(np.uint16)
-    passive = entries & 1
-    surplus = np.zeros(len(keys), bool)
-    surplus[2:] = keys[2:] == keys[:-2]
-    passive[np.searchsorted(keys, keys[surplus & (passive == 0)])] = 0
-    shard = (entries >> 32) * shards >> 32
-    keys = shard << 32 | (keys & _SHORT_KEY) << 1 | passive
-
-    roster = np.fromiter(texts, np.int64)
-    parcel = xxh3_64_intdigest(roster.tobytes()) - 2**63
-
-    def row(kind: int, target: int, items: np.ndarray, lines: np.ndarray) -> tuple:
-        order = np.argsort(lines, kind="stable")
-        steps = np.diff(lines[order], prepend=np.uint16(0))
-        return kind, target, parcel, items[order].tobytes(), pa.compress(steps.tobytes(), "zstd", asbytes=True)
-
-    rows = [row(_ROSTER, parcel % shards, roster, np.arange(len(roster), dtype=np.uint16))]
-    if surplus.any():
-        rows.append(row(_SHARED, parcel % shards, keys[surplus], numbers[surplus]))
-    shard, keys, numbers = shard[~surplus], keys[~surplus].astype(np.uint32), numbers[~surplus]
-    bounds = [*np.flatnonzero(_changes(shard)), len(shard)]
-    rows += (row(_SHORT, int(shard[own.start]), keys[own], numbers[own]) for own in map(slice, bounds, bounds[1:]))
-    return pa.record_batch(list(zip(*rows, strict=True)), ["kind", "shard", "parcel", "items", "numbers"])
-
-
-def _opened(parcels: pa.Table) -> pa.Table:
-    """One row of full keys or of members, each with its ``line``: the parcel's hash plus the line's number."""
-    kind, shard = parcels["kind"][0].as_py(), parcels["shard"][0].as_py()
-    items, lines = [], []
-    for row in parcels.to_pylist():
-        items.append(np.frombuffer(row["items"], np.uint32 if kind == _SHORT else np.int64))
-        steps = np.frombuffer(pa.decompress(row["numbers"], 2 * len(items[-1]), "zstd"), np.uint16)
-        lines.append(steps.cumsum(dtype=np.int64) + row["parcel"])
-    items, lines = np.concatenate(items), np.concatenate(lines)
-    if kind == _SHORT:
-        rows = _paired(items)
-        items, lines = items[rows].astype(np.int64) | shard << 32, lines[rows]
-    return pa.table({"roster": [kind == _ROSTER], "line": [lines], "item": [items]})
-
-
-def _paired(keys: np.ndarray) -> np.ndarray:
-    """The places of the keys that several lines have, and one of them as active."""
-    entries = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
-    first = _changes(entries >> 33)
-    rows = entries[~(first & np.append(first[1:], True))].astype(np.uint32)
-    keys = keys[rows]
-    starts = np.flatnonzero(_changes(keys >> 1))
-    return rows[np.repeat(keys[starts] & 1 == 0, np.diff(starts, append=len(rows)))]
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Where a run of equal values starts."""
-    changes = np.ones(len(values), bool)
-    changes[1:] = values[1:] != values[:-1]
-    return changes
+        members = batch["member"].to_numpy()
+        for length, run in groupby(batch["text"].to_numpy(zero_copy_only=False), len):
+            for texts in batched(run, _RUN_CHARS // (length + 1) + 1):
+                yield members[: len(texts)], texts
+                members = members[len(texts) :]
+
+
+def _keys(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
+    """One key for each run of equal ones in a line, active if any of them is."""
+    for members, texts in equally_long(batches):
+        keys, indexed = keys_of(texts)
+        changes = np.ones(keys.shape, bool)
+        np.not_equal(keys[:, 1:], keys[:, :-1], out=changes[:, 1:])
+        starts, rows = np.flatnonzero(changes), np.arange(len(texts) + 1) * keys.shape[1]
+        active = np.zeros(len(starts), bool)
+        active[starts.searchsorted(rows[:-1, None] + np.flatnonzero(indexed), "right") - 1] = True
+        yield Keys(keys.take(starts), members.repeat(np.diff(starts.searchsorted(rows))), active)

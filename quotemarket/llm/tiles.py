@@ -5,7 +5,7 @@ A bucket is cut into blocks, and each pair of blocks is a tile that any task can
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ class Tile(NamedTuple):
 
 
 Compare = Callable[[Tile], Iterable[tuple]]
+CompareAll = Callable[[Iterator[Tile]], Iterable[tuple]]
 
 
 class Tiling:
@@ -64,6 +65,10 @@ class Tiling:
 
         ``members`` has a row per ``member``. A tile's members have its columns and the memberships' as attributes.
         """
+        return self.compare_together(members, lambda tiles: chain.from_iterable(map(compare, tiles)), schema)
+
+    def compare_together(self, members: DataFrame, compare: CompareAll, schema: str) -> DataFrame:
+        """Like ``compare``, for a function that takes all the tiles of a task, one after the other."""
         leading, trailing, block, draw = F.col("leading"), F.col("trailing"), F.col("block"), F.xxhash64("member")
         leads = F.col("active") | (trailing == 0)
         reach = F.sequence(F.lit(0), leading + F.when(leads, trailing).otherwise(0) - 1)
@@ -76,7 +81,7 @@ class Tiling:
         )
         tile = ["bucket", "low", "high"]
         dealt = placed.join(members, "member").repartition(*tile).sortWithinPartitions(*tile, "block")
-        return dealt.mapInArrow(partial(_compare_all, compare, to_arrow_schema(StructType.fromDDL(schema))), schema)
+        return dealt.mapInArrow(partial(_compared, compare, to_arrow_schema(StructType.fromDDL(schema))), schema)
 
     def crowded_members(self) -> DataFrame | None:
         """Each ``member`` of a crowded bucket, once or more; None if no bucket is crowded."""
@@ -90,8 +95,8 @@ def _blocks(chosen: Column) -> Column:
     return F.least(F.greatest(F.ceil(members / BLOCK_MEMBERS), F.ceil(weight / BLOCK_WEIGHT)), members)
 
 
-def _compare_all(compare: Compare, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batched((row for tile in _tiles(batches) for row in compare(tile)), _OUTPUT_ROWS):
+def _compared(compare: CompareAll, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batched(compare(_tiles(batches)), _OUTPUT_ROWS):
         yield pa.record_batch(list(zip(*rows, strict=True)), schema=schema)
 
 

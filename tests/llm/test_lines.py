@@ -1,12 +1,15 @@
 import random
+import time
 from collections import defaultdict
 from itertools import permutations
 
 import numpy as np
 import pytest
 
-from quotemarket.llm import frames, tiles
-from quotemarket.llm.edit_distance import plausible_pairs, within_edits
+from quotemarket.llm import frames, key_exchange, tiles
+from quotemarket.llm.edit_distance import many_within_edits, plausible_pairs, within_edits
+from quotemarket.llm.key_exchange import Keys, Network
+from quotemarket.llm.line_sketches import Sketches, sketch
 from quotemarket.llm.lines import SegmentIndex, Tolerance, dedupe_lines, drop_repeated_lines
 from quotemarket.llm.rare_segments import rare_segment_memberships
 from quotemarket.llm.shared_segments import shared_segments
@@ -33,6 +36,43 @@ def test_banded_distance_equals_the_full_matrix(alphabet):
         assert [within_edits(first, second, limit) for limit in range(6)] == [distance <= limit for limit in range(6)]
 
 
+@pytest.mark.parametrize("alphabet", ["a \0", "abcdé😀"])
+def test_pairs_verified_side_by_side_equal_the_full_matrix(alphabet):
+    draw, pairs = random.Random(9), []
+    for _ in range(150):
+        first = "".join(draw.choices(alphabet, k=draw.randrange(130)))
+        lead, tail = ("x" * draw.choice([0, 0, 31, 63]) for _ in range(2))
+        pairs.append((lead + first, "".join(edited(draw, first, draw.choice([0, 3, 90]), alphabet)) + tail))
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    assert many_within_edits(pairs, distances).all() and not many_within_edits(pairs, distances - 1).any()
+
+
+def test_very_long_lines_take_time_by_their_distance_not_by_their_limit():
+    line = "".join(random.Random(10).choices("abcdefgh", k=400_000))
+    start = time.process_time()
+    assert within_edits(f"x{line}", f"{line}y", 20_000)
+    assert time.process_time() - start < 4
+    marked = "".join("#" if place % 10 == 0 else own for place, own in enumerate(line[:20_000]))
+    assert within_edits(line[:20_000], marked, 2000) and not within_edits(line[:20_000], marked, 1999)
+
+
+def test_sketches_keep_every_near_pair_and_reject_unrelated_lines():
+    draw, letters, tolerance = random.Random(11), "abcdefghijklmnopé😀 ", Tolerance()
+    texts = ["".join(draw.choices(letters, k=length)) for length in range(40, 900)]
+    count = len(texts)
+    texts += ["".join(edited(draw, text, len(text) // 21, letters)) for text in texts]
+    sketches = Sketches([sketch([text]).tobytes() for text in texts], np.array([*map(len, texts)]))
+    own = np.arange(count)
+    assert len(sketches.plausible(own, own + count, tolerance.edits)) == count
+    assert len(sketches.plausible(own, own + 1, tolerance.edits)) < 0.01 * count
+
+
+def test_a_parcel_is_cut_into_few_pieces_even_for_very_many_shards():
+    hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 1_000_000)
+    pieces = Network.spanning(250_000).post(Keys(hashes, np.arange(len(hashes)) // 100, hashes % 8 == 0))
+    assert len(pieces) <= key_exchange.FAN_OUT and pieces.nbytes < 7 * len(hashes)
+
+
 @pytest.mark.parametrize("alphabet", ["01", "0123456789", "abcdé😀 "])
 def test_the_parity_filter_keeps_every_near_pair(alphabet):
     draw = random.Random(5)
@@ -84,8 +124,11 @@ def test_probes_grow_no_faster_than_the_line():
     assert all(len(SegmentIndex(Tolerance()).keys("a" * length)) < 3 * length for length in (100, 1024, 2**17))
 
 
-@pytest.mark.parametrize("partitions", [1, 5])
-def test_shards_report_every_line_of_a_bucket_with_a_pair(spark, partitions):
+@pytest.mark.parametrize(("partitions", "fan_out", "large"), [(1, 256, 1024), (5, 256, 3), (5, 2, 3)])
+def test_shards_report_every_line_of_a_bucket_with_a_pair(spark, monkeypatch, partitions, fan_out, large):
+    monkeypatch.setattr(key_exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(key_exchange, "LARGE_BUCKET", large)
+
     def keys_of(texts):
         """The first character is the key, and only texts of even length are indexed."""
         keys = np.array([[ord(text[0])] for text in texts]) * 0x1E3779B97F4A7C15
@@ -129,6 +172,8 @@ def test_removed_lines_equal_brute_force(spark, monkeypatch, tolerance, block, c
     monkeypatch.setattr("quotemarket.llm.lines.CROWDED_BLOCKS", crowded)
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", block)
     monkeypatch.setattr(frames, "BROADCAST_KEYS", block)
+    monkeypatch.setattr(key_exchange, "LARGE_BUCKET", 2 * block)
+    monkeypatch.setattr("quotemarket.llm.lines.WAVE_CHARS", 200 * block)
     draw = random.Random(block)
     bases = ["".join(draw.choices("abcdeé😀 ", k=length)) for length in (4, 12, 20, 31, 40, 62)]
     lines = ["", "  ", *("".join(edited(draw, base, draw.randrange(5), "abc")) for base in bases for _ in range(12))]
