@@ -15,8 +15,8 @@ _SCATTER = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 
 # The bits of a machine word. Pairs of lines up to a length are verified side by side in words, if there are enough.
 _WORD = 64
-_LONGEST_IN_LANES = 2048
-_LANES = range(16, 1025)
+_LONGEST_IN_LANES = 4096
+_LANES = range(16, 513)
 
 
 def plausible_pairs(texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -48,10 +48,11 @@ def many_within_edits(pairs: Sequence[tuple[str, str]], limits: Sequence[int]) -
     pairs, limits = [sorted(pair, key=len) for pair in pairs], np.array(limits, np.int64)
     shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
     near, undecided = np.zeros(len(pairs), bool), longer - shorter <= limits
-    narrow = np.flatnonzero(undecided & (limits < _WORD) & (longer <= _LONGEST_IN_LANES))
+    narrow = np.flatnonzero(undecided & (longer - shorter < _WORD) & (longer <= _LONGEST_IN_LANES))
     for lanes in np.array_split(narrow[np.argsort(shorter[narrow])], len(narrow) // _LANES[-1] + 1):
         if len(lanes) in _LANES:
-            near[lanes], undecided[lanes] = _banded_distances([pairs[lane] for lane in lanes]) <= limits[lanes], False
+            near[lanes] = _banded_distances([pairs[lane] for lane in lanes]) <= limits[lanes]
+            undecided[lanes] = ~near[lanes] & (limits[lanes] >= _WORD)
     for own in np.flatnonzero(undecided):
         near[own] = within_edits(*pairs[own], int(limits[own]))
     return near
@@ -108,16 +109,18 @@ def _within_band(shorter: str, longer: str, limit: int) -> bool:
 
 
 def _banded_distances(pairs: Sequence[Sequence[str]]) -> np.ndarray:
-    """The distances of pairs of a shorter and a longer text: exact below ``_WORD``, and otherwise not too low."""
+    """Distances of pairs of a shorter and a longer text, by ascending length: exact below ``_WORD``, never too low."""
     lengths, distances = np.array([(len(shorter), len(longer) - len(shorter)) for shorter, longer in pairs]).T
     above, width = (_WORD - 1 - distances) // 2, lengths.max() + _WORD
     padded = [(shorter, " " * rows + longer) for (shorter, longer), rows in zip(pairs, above.tolist(), strict=True)]
     codes = np.array(padded, f"U{width}").view(np.uint32).reshape(len(pairs), 2, width)
 
     goal, falls = 1 << (above + distances).astype(np.uint64), (1 << above.astype(np.uint64)) - 1
-    rises, band = ~falls, np.uint64(2**_WORD - 1)
-    for column in range(lengths.max()):
+    rises, band, running = ~falls, np.uint64(2**_WORD - 1), distances
+    for column, ended in enumerate(np.bincount(lengths)[:-1].tolist()):
+        if ended:
+            codes, goal, rises, falls, running = (lanes[ended:] for lanes in (codes, goal, rises, falls, running))
         equal = np.packbits(codes[:, 1, column : column + _WORD] == codes[:, 0, column, None], bitorder="little")
         level, rises, falls = _next_column(equal.view("<u8"), rises, falls, band)
-        distances += (level & goal == 0) & (column < lengths)
+        running += level & goal == 0
     return distances

@@ -6,24 +6,30 @@ which settles one digit of the shard's number. So pieces stay large however larg
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quotemarket.llm import varints
+from quotemarket.sources.workspace import checkpoint
 
 KEYS_PER_SHARD = 1_000_000
 FAN_OUT = 256
 # A bucket with more members is large. A parcel sends no more of them to the shard than it needs to tell.
 LARGE_BUCKET = 1024
 
-_PARCELS = "node bigint, surplus boolean, base bigint, count bigint, keys binary, steps binary, step_bytes bigint"
+_PARCELS = "node bigint, surplus boolean, base bigint, shards binary, keys binary, steps binary, step_bytes bigint"
+# So many entries are sorted within a core's cache.
+_ENTRIES_AT_ONCE = 2**15
 _ODD_FACTOR = np.int64(0x2545F4914F6CDD1D)
 
 
@@ -53,11 +59,13 @@ class Network:
         hops = max(math.ceil(math.log(shards, FAN_OUT)), 1)
         return cls(min(math.ceil(shards ** (1 / hops)), FAN_OUT), hops)
 
-    def post(self, keys: Keys) -> pa.Table:
+    def entries(self, keys: Keys) -> np.ndarray:
+        upper = keys.hashes >> 32 & 0xFFFFFFFF
+        return upper * self.fan_out**self.hops & -(2**32) | (keys.hashes ^ upper) & 0xFFFFFFFE | ~keys.active
+
+    def post(self, entries: np.ndarray, members: np.ndarray) -> pa.Table:
         """The pieces of a new parcel. It sets out from a node that its members pick."""
-        shards, upper = self.fan_out**self.hops, keys.hashes >> 32 & 0xFFFFFFFF
-        entries = upper * shards & -(2**32) | (keys.hashes ^ upper) & 0xFFFFFFFE | ~keys.active
-        return self._sent(0, xxh3_64_intdigest(keys.members[:99].tobytes()) % shards, entries, keys.members)
+        return self._sent(0, xxh3_64_intdigest(members[:99].tobytes()) % self.fan_out**self.hops, entries, members)
 
     def forward(self, hop: int, pieces: pa.Table) -> pa.Table:
         """The pieces that a node makes of those that reached it."""
@@ -70,39 +78,52 @@ class Network:
         if len(surplus := _surplus(entries)):
             pieces.append({"node": node, "surplus": True, **_packed(entries[surplus], members[surplus])})
             entries, members = np.delete(entries, surplus), np.delete(members, surplus)
-        digits = ((entries >> 32).astype(np.uint32) // stride % self.fan_out).astype(np.uint8)
-        order, ends = np.argsort(digits, kind="stable"), np.bincount(digits).cumsum()
-        for digit, own in enumerate(np.split(order, ends[:-1])):
-            if len(own):
-                target = node + (digit - node // stride % self.fan_out) * stride
-                pieces.append({"node": target, "surplus": False, **_packed(entries[own], members[own])})
+        parts = defaultdict(list)
+        for start in range(0, len(entries), _ENTRIES_AT_ONCE):
+            own = np.array([entries[start : start + _ENTRIES_AT_ONCE], members[start : start + _ENTRIES_AT_ONCE]])
+            digits = (own[0] // (stride << 32) - node // stride // self.fan_out * self.fan_out).astype(np.uint8)
+            own, bounds = own.take(np.argsort(digits, kind="stable"), axis=1), np.bincount(digits).cumsum().tolist()
+            for digit, (first, end) in enumerate(pairwise([0, *bounds])):
+                if first < end:
+                    parts[digit].append(own[:, first:end])
+        for digit, own in parts.items():
+            target = node + (digit - node // stride % self.fan_out) * stride
+            pieces.append({"node": target, "surplus": False, **_packed(*np.concatenate(own, axis=1))})
         return pa.Table.from_pylist(pieces)
 
 
 def shared_buckets(rows: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFrame:
     """``member``, ``bucket``, ``active`` and ``large``, once or more, for each key shared with an active member.
 
-    Small buckets with the same members get the same name. Shortened keys can agree by chance, which adds a pair and
-    never loses one. ``expected_keys`` only sizes the shards. Members with consecutive ids travel cheapest.
+    Small buckets with the same members get the same name, and a large one is named after one of its least members.
+    Shortened keys can agree by chance, which adds a pair and never loses one. ``expected_keys`` only sizes the shards.
+    Members with consecutive ids travel cheapest. The keys' disk space is free again when this returns.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     network = Network.spanning(max(math.ceil(expected_keys / KEYS_PER_SHARD), cores))
     pieces = rows.mapInArrow(partial(_posted, network, keys_of), _PARCELS)
     for hop in range(1, network.hops):
         pieces = pieces.groupBy("node").applyInArrow(_forwarder(network, hop), _PARCELS)
-    return pieces.groupBy("node").applyInArrow(_opened, "member bigint, bucket bigint, active boolean, large boolean")
+    found = pieces.groupBy("node").applyInArrow(_opened, "member bigint, bucket bigint, active boolean, key bigint")
+    found = checkpoint(found).withColumn("large", F.col("key").isNotNull())
+    names = found.where("large").groupBy("key").agg(F.min("bucket").alias("name"), F.expr("any(bucket is null) asked"))
+    names, named = checkpoint(names.where("asked and name is not null")), found.where("bucket is not null").drop("key")
+    if names.isEmpty():
+        return named
+    return named.union(found.where("bucket is null").join(names, "key").select("member", "name", "active", "large"))
 
 
 def _posted(network: Network, keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
+    entries, members, size = [], [], 0
     for keys in keys_of(batches):
-        pending.append(keys)
-        size += len(keys.hashes)
+        entries.append(network.entries(keys))
+        members.append(keys.members)
+        size += len(keys.members)
         if size >= KEYS_PER_SHARD:
-            yield from network.post(Keys(*map(np.concatenate, zip(*pending, strict=True)))).to_batches()
-            pending, size = [], 0
+            yield from network.post(np.concatenate(entries), np.concatenate(members)).to_batches()
+            entries, members, size = [], [], 0
     if size:
-        yield from network.post(Keys(*map(np.concatenate, zip(*pending, strict=True)))).to_batches()
+        yield from network.post(np.concatenate(entries), np.concatenate(members)).to_batches()
 
 
 def _forwarder(network: Network, hop: int) -> Callable[[pa.Table], pa.Table]:
@@ -111,52 +132,56 @@ def _forwarder(network: Network, hop: int) -> Callable[[pa.Table], pa.Table]:
 
 def _surplus(entries: np.ndarray) -> np.ndarray:
     """The places of the entries beyond those that show a bucket to be large. Active entries are kept first."""
-    classes, needed = (entries >> 1).astype(np.uint16), LARGE_BUCKET + 1
-    places = np.flatnonzero((np.bincount(classes) > needed)[classes])
+    classes, needed = entries.astype(np.uint16) >> 1, LARGE_BUCKET + 1
+    crowded = np.bincount(classes) > needed
+    places = np.flatnonzero(crowded[classes] if crowded.any() else ())
     places = places[np.argsort(entries[places], kind="stable")]
     keys = entries[places] >> 1
     return places[needed:][keys[needed:] == keys[:-needed]]
 
 
 def _packed(entries: np.ndarray, members: np.ndarray) -> dict:
-    base = int(entries.min())
-    width = ((int(entries.max()) - base).bit_length() + 7) // 8
-    steps, _ = varints.encode(np.diff(members, prepend=0))
-    keys = (entries - base).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width].tobytes()
-    packed = pa.compress(steps.tobytes(), "zstd", asbytes=True)
-    return {"base": base, "count": len(entries), "keys": keys, "steps": packed, "step_bytes": len(steps)}
+    """Shards are given above a base, and not at all if there is only one."""
+    base, spread = int(entries.min()) >> 32, (int(entries.max()) >> 32) - (int(entries.min()) >> 32)
+    shards = ((entries >> 32) - base).astype(np.min_scalar_type(spread)).tobytes() if spread else b""
+    steps, _ = varints.encode(np.ediff1d(members, to_begin=members[0]))
+    keys, packed = entries.astype(np.uint32).tobytes(), pa.compress(steps, "zstd", asbytes=True)
+    return {"base": base, "shards": shards, "keys": keys, "steps": packed, "step_bytes": len(steps)}
 
 
 def _unpacked(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     entries, members = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for piece in pieces.to_pylist():
-        wide = np.zeros((piece["count"], 8), np.uint8)
-        for place, plane in enumerate(np.frombuffer(piece["keys"], np.uint8).reshape(-1, piece["count"])):
-            wide[:, place] = plane
-        entries.append(wide.view("<i8").ravel() + piece["base"])
+        keys, shards = np.frombuffer(piece["keys"], np.uint32), np.int64(piece["base"])
+        if piece["shards"]:
+            shards = shards + np.frombuffer(piece["shards"], f"u{len(piece['shards']) // len(keys)}")
+        entries.append(shards << 32 | keys)
         steps = pa.decompress(piece["steps"], piece["step_bytes"], "zstd")
         members.append(varints.decode(np.frombuffer(steps, np.uint8)).cumsum())
     return np.concatenate(entries), np.concatenate(members)
 
 
 def _opened(pieces: pa.Table) -> pa.Table:
-    surplus, rest = (_unpacked(pieces.filter(pieces["surplus"].to_numpy() == flag)) for flag in (True, False))
-    entries, members = surplus
-    known = members, entries >> 1, entries & 1 == 0, np.ones(len(entries), bool)
-    columns = map(np.concatenate, zip(known, _matched(*rest), strict=True))
-    return pa.table(list(columns), ["member", "bucket", "active", "large"])
-
-
-def _matched(entries: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
-    """The columns of the result for the entries of one shard."""
-    order = np.sort(entries.view(np.uint64) << 32 | np.arange(len(entries), dtype=np.uint64))
-    repeats = np.flatnonzero((order[1:] ^ order[:-1]) < 2**33)
-    places = order[np.union1d(repeats, repeats + 1)].astype(np.uint32)
+    """Only members of large buckets have a ``key``. By it the surplus ones, which have no ``bucket``, find theirs."""
+    (entries, members), rest = (_unpacked(pieces.filter(pieces["surplus"].to_numpy() == own)) for own in (True, False))
+    matched = _matched(*rest)
+    surplus = [members, pa.nulls(len(members), pa.int64()), entries & 1 == 0, entries >> 1]
+    return pa.concat_tables([matched, pa.table(surplus, matched.column_names)])
+
+
+def _matched(entries: np.ndarray, members: np.ndarray) -> pa.Table:
+    order = entries.view(np.uint64) << 32
+    order |= np.arange(len(entries), dtype=np.uint32)
+    order.sort()
+    repeated = np.zeros(len(order) + 1, bool)
+    np.less(order[1:] ^ order[:-1], 2**33, out=repeated[1:-1])
+    places = order[repeated[1:] | repeated[:-1]].astype(np.uint32)
     entries, members = entries[places], members[places]
 
-    keys, starts, own, sizes = np.unique_all(entries >> 1)
-    mixed = (members + 1) * _ODD_FACTOR
-    large, active = sizes > LARGE_BUCKET, entries & 1 == 0
-    names = np.where(large, keys, np.add.reduceat((mixed ^ mixed >> 32) * _ODD_FACTOR, starts))
-    paired = active[starts] & (large | (np.minimum.reduceat(members, starts) < np.maximum.reduceat(members, starts)))
-    return [column[paired[own]] for column in (members, names[own], active, large[own])]
+    _, starts, own, sizes = np.unique_all(entries >> 1)
+    large, active, mixed = sizes > LARGE_BUCKET, entries & 1 == 0, (members + 1) * _ODD_FACTOR
+    least, greatest = np.minimum.reduceat(members, starts), np.maximum.reduceat(members, starts)
+    names = np.where(large, least, np.add.reduceat((mixed ^ mixed >> 32) * _ODD_FACTOR, starts))
+    columns = [members, names[own], active, pa.array(entries >> 1, mask=~large[own])]
+    matched = pa.table(columns, ["member", "bucket", "active", "key"])
+    return matched.filter((active[starts] & (large | (least < greatest)))[own])

@@ -1,7 +1,7 @@
 """Telling, without their texts, which lines of a bucket are too far from all others in it.
 
-Most segments that agree do so by chance. A line's sketch has a bit or two per character: the parities of its 4-grams'
-counts. A substitution flips at most eight of them and an insertion or deletion seven, so the screen loses no near pair.
+Most segments that agree do so by chance. A line's sketch has a few bits per character: the parities of its 6-grams'
+counts. A substitution flips at most twelve and an insertion or deletion eleven, so the screen loses no near pair.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from quotemarket.llm.shared_segments import equally_long
 from quotemarket.llm.varints import slices
 
-_FLIPS_PER_EDIT = 8
+_FLIPS_PER_EDIT = 12
 _LEAST_BITS = 128
-_ODD_FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
+_ODD_FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35, 0x27D4EB2F], np.uint32)
 _PAIRS_AT_ONCE = 2**16
 _WORDS_AT_ONCE = 2**17
 
@@ -29,7 +29,8 @@ Edits = Callable[[np.ndarray], np.ndarray]
 def screened(memberships: DataFrame, lines: DataFrame, edits: Edits) -> DataFrame:
     """The ``shared_buckets`` of ``lines`` without the members that can't be near to another of their bucket.
 
-    ``edits`` gives the edits allowed at some lengths. Large buckets pass as they are, so no task has to hold one.
+    ``edits`` gives the edits allowed at some lengths. Each bucket is named after its least member. Large ones
+    pass as they are, so no task has to hold one.
     """
     sketches = lines.select("member", "text").mapInArrow(_sketched, "member bigint, length int, sketch binary")
     small = memberships.where("not large").repartition("member").groupBy("member", "bucket")
@@ -41,14 +42,17 @@ def screened(memberships: DataFrame, lines: DataFrame, edits: Edits) -> DataFram
 
 def sketch(texts: Sequence[str]) -> np.ndarray:
     """A row of bytes for each of some equally long texts. Folding a sketch in half gives that of half the size."""
-    bits = max(1 << (len(texts[0]) * 5 // 4).bit_length(), _LEAST_BITS)
-    grams = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).reshape(len(texts), len(texts[0]))
-    for step in (1, 2):
-        grams = grams[:, :-step] * _ODD_FACTORS[step] + grams[:, step:]
-    grams *= _ODD_FACTORS[0]
-    places = ((grams ^ grams >> 16) & bits - 1) + np.arange(len(texts))[:, None] * bits
-    counts = np.bincount(places.ravel(), minlength=len(texts) * bits)
-    return np.packbits(counts.astype(np.uint8) & 1).reshape(len(texts), -1)
+    # A long line repeats more of its grams, so it needs more bits per character to tell it from others.
+    length = len(texts[0])
+    bits = max(1 << int(0.6 * length**1.15).bit_length(), _LEAST_BITS)
+    grams = np.frombuffer("".join([*texts, "     "]).encode("utf-32-le"), np.uint32)
+    for step, factor in zip((1, 2, 2), _ODD_FACTORS, strict=False):
+        grams = grams[:-step] * factor + grams[step:]
+    grams *= _ODD_FACTORS[-1]
+    places = ((grams ^ grams >> 16) & bits - 1).reshape(len(texts), length)[:, :-5]
+    counts = np.zeros(len(texts) * bits, np.uint8)
+    np.add.at(counts, (places + np.arange(len(texts))[:, None] * bits).ravel(), np.uint8(1))
+    return np.packbits(counts & 1).reshape(len(texts), -1)
 
 
 class Sketches:
@@ -91,7 +95,9 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _screen(edits: Edits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in filter(len, _whole_buckets(batches)):
-        yield rows.select(["member", "bucket", "active"]).filter(_have_partners(rows, edits))
+        kept = rows.select(["member", "bucket", "active"]).filter(_have_partners(rows, edits))
+        _, starts, own, _ = np.unique_all(kept["bucket"].to_numpy())
+        yield kept.set_column(1, "bucket", np.minimum.reduceat(kept["member"].to_numpy(), starts)[own])
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

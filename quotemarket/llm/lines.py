@@ -9,7 +9,6 @@ only a block of them, which settles most near copies. The others are indexed aga
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import islice
 from types import SimpleNamespace
@@ -18,12 +17,13 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from quotemarket.llm.edit_distance import many_within_edits, plausible_pairs
 from quotemarket.llm.frames import attach, filter_by_keys
+from quotemarket.llm.key_exchange import Keys
 from quotemarket.llm.line_sketches import screened
 from quotemarket.llm.rare_segments import rare_segment_memberships
+from quotemarket.llm.segment_index import ALL_LENGTHS, SegmentIndex, Tolerance
 from quotemarket.llm.shared_segments import shared_segments
 from quotemarket.llm.tiles import Tile, Tiling
 from quotemarket.operators.bounded import measured_side
@@ -39,40 +39,16 @@ WAVE_CHARS = 2**28
 # Beyond so many blocks of lines with one segment, a second index is cheaper than sending each line to every block.
 CROWDED_BLOCKS = 8
 
-# A wider substring is known by the least hash of its stretches of this width, which its neighbours mostly share.
-_GRAM = 14
-_ODD_FACTORS = [np.uint64(xxh3_64_intdigest(bytes([span])) | 1) for span in range(_GRAM)]
-_SEGMENT_GROUPS = 8
-_CACHED_LENGTHS = 2048
-
 _LAST_ID = 2**63 - 1
 _NOT_BLANK = r"\S"
 _PLACE = ("doc", "version", "line_no")
 _DIGEST = ["hash", "second_hash"]
-_ALL_LENGTHS = range(2**31)
 
 # Lines wait to be verified together until there are so many, or until their tiles hold so many characters.
 _VERIFIED_LINES = 8192
 _VERIFIED_CHARS = 2**24
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """Lines are near within one edit per ``chars_per_edit`` characters of the shorter; ``max_edits`` is optional."""
-
-    max_edits: int | None = None
-    chars_per_edit: int = 20
-
-    def __post_init__(self):
-        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
-            raise ValueError("max_edits must not be negative, and chars_per_edit must be at least 2")
-
-    def edits(self, length):
-        """The edits allowed where the shorter line has this length, or each of an array of lengths."""
-        edits = length // self.chars_per_edit
-        return edits if self.max_edits is None else np.minimum(edits, self.max_edits)
-
-
 def dedupe_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """Every row without the lines that are equal or near to an earlier line, whether that one stays or not.
 
@@ -153,7 +129,7 @@ def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     shared = []
     for lengths, characters in _waves(lines):
         probing = lines.where(F.col("length").between(lengths[0], lengths[-1] + int(tolerance.edits(lengths[-1]))))
-        shared.append(checkpoint(shared_segments(probing, partial(_keys_of, tolerance, lengths), characters)))
+        shared.append(shared_segments(probing, partial(_keys_of, tolerance, lengths), characters))
     plausible = checkpoint(screened(union_snapshots(shared), lines, tolerance.edits))
     suspects = filter_by_keys(lines, F.col("member"), plausible.select("member").distinct())
     suspects = checkpoint(suspects.select("member", "text", "first.*"))
@@ -166,7 +142,7 @@ def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
         return repeats(tiling, suspects)
     found, crowd = checkpoint(repeats(tiling, suspects)), checkpoint(suspects.join(crowd, "member", "left_semi"))
     rare = rare_segment_memberships(crowd, found, tolerance.max_edits, tolerance.chars_per_edit)
-    return found.union(repeats(Tiling(_merged(rare, crowd)), crowd))
+    return found.union(repeats(Tiling(_merged(_named_by_least(rare), crowd)), crowd))
 
 
 def _waves(lines: DataFrame) -> list[tuple[range, int]]:
@@ -180,22 +156,27 @@ def _waves(lines: DataFrame) -> list[tuple[range, int]]:
             waves.append((range(start, shortest), size))
             start, size = shortest, 0
         size += characters
-    return [*waves, (_ALL_LENGTHS[start:], size)]
+    return [*waves, (ALL_LENGTHS[start:], size)]
+
+
+def _named_by_least(memberships: DataFrame) -> DataFrame:
+    """The memberships of the buckets that have a pair, each bucket named after its least member."""
+    buckets = memberships.groupBy("bucket").agg(
+        F.min("member").alias("least"), ((F.count("*") > 1) & F.max("active")).alias("paired")
+    )
+    paired = memberships.join(checkpoint(buckets.where("paired").drop("paired")), "bucket")
+    return paired.selectExpr("member", "least as bucket", "active")
 
 
 def _merged(memberships: DataFrame, lines: DataFrame) -> DataFrame:
-    """The memberships after uniting the buckets that have the same least member. Every pair stays a pair.
+    """The memberships after uniting the buckets that are named after the same member. Every pair stays a pair.
 
     Near copies share most of their segments, and would otherwise be sent to a tile for each. A row also lists the lower
     buckets that its member is in (``met``) and is active in (``led``), so that a pair is verified in only one.
     """
-    buckets = memberships.groupBy("bucket").agg(
-        F.min("member").alias("least"), ((F.count("*") > 1) & F.max("active")).alias("paired")
-    )
-    paired = memberships.join(checkpoint(buckets.where("paired").drop("paired")), "bucket")
-    united = paired.groupBy("member", "least").agg(F.max("active").alias("active"))
+    united = memberships.repartition("member").groupBy("member", "bucket").agg(F.max("active").alias("active"))
     members = united.groupBy("member").agg(
-        F.collect_set("least").alias("met"), F.expr("collect_set(least) filter (where active) as led")
+        F.collect_list("bucket").alias("met"), F.expr("collect_list(bucket) filter (where active) as led")
     )
     members = members.join(lines.select("member", F.length("text").alias("weight")), "member")
     bucket = F.col("bucket")
@@ -204,101 +185,14 @@ def _merged(memberships: DataFrame, lines: DataFrame) -> DataFrame:
     return merged.withColumn("active", F.array_contains("led", bucket)).withColumns(lower)
 
 
-class Probes(NamedTuple):
-    """Substrings to look up in the indexes that ``seeds`` stand for. The ``indexed`` are segments of the line too."""
-
-    width: int
-    starts: np.ndarray
-    seeds: np.ndarray
-    indexed: np.ndarray
-
-
-class SegmentIndex:
-    """The keys under which lines are indexed and by which they probe.
-
-    There is one index per band of lengths and group of neighbouring segments. Lines of a band have segments of one
-    width, counted from the start. So one probe serves several lengths and segments at a time, and the probes of a line
-    grow with its length rather than with the square of its edits. Only lines with one of ``lengths`` are indexed.
-    """
-
-    def __init__(self, tolerance: Tolerance, lengths: range = _ALL_LENGTHS):
-        self._tolerance, self._lengths = tolerance, lengths
-        self._probes: dict[int, list[Probes]] = {}
-
-    def probes(self, length: int) -> list[Probes]:
-        """Band by band, the substrings by which a line of this length finds all near lines that are not longer."""
-        if length in self._probes:
-            return self._probes[length]
-        shortest = max(length - self._tolerance.edits(length), self._lengths.start)
-        others = np.arange(shortest, min(length + 1, self._lengths.stop))
-        others = others[self._tolerance.edits(others) >= np.maximum(length - others, 1)]
-        probes = []
-        while len(others):
-            band = _band(int(others[0]))
-            probes.append(self._probes_for(length, band, others[others <= band[-1]]))
-            others = others[others > band[-1]]
-        if length < _CACHED_LENGTHS:
-            self._probes[length] = probes
-        return probes
-
-    def _probes_for(self, length: int, band: np.ndarray, others: np.ndarray) -> Probes:
-        """Some segment ``i`` matches with ``i`` edits at most before it and the rest after, which bounds its shift."""
-        counts = self._tolerance.edits(band) + 1
-        width, group_size = int((band // counts).min()), int(counts[0]) // _SEGMENT_GROUPS + 1
-        edits, surplus = self._tolerance.edits(others), length - others
-        segments = np.arange(edits[-1] + 1)
-        firsts = segments * width + np.maximum(-segments, (surplus - edits).min() + segments)
-        lasts = segments * width + np.minimum(segments, (surplus + edits).max() - segments)
-
-        heads = segments[::group_size]
-        firsts = np.minimum.reduceat(firsts, heads)
-        sizes = np.minimum(np.maximum.reduceat(lasts, heads), length - width) - firsts + 1
-        groups = np.repeat(np.arange(len(heads)), sizes)
-        starts = np.arange(len(groups)) + (firsts + sizes - sizes.cumsum())[groups]
-        seeds = np.array([xxh3_64_intdigest(f"{band[0]} {head}".encode()) for head in heads], np.uint64)
-        own = (starts % width == 0) & (starts // width <= edits[-1]) & (starts // (width * group_size) == groups)
-        return Probes(width, starts, seeds[groups], own & (surplus[-1] == 0))
-
-    def keys(self, *lines: str) -> np.ndarray:
-        """A key per probe, line after line, for lines of one length. Equal substrings have equal keys in one index."""
-        length = len(lines[0])
-        codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        offsets = np.arange(len(lines))[:, None] * length
-        keys = [_hashes(codes, width)[offsets + starts] ^ seeds for width, starts, seeds, _ in self.probes(length)]
-        return np.concatenate(keys, axis=1).ravel().view(np.int64) if keys else np.empty(0, np.int64)
-
-    def indexed(self, length: int) -> np.ndarray:
-        """Which of the ``keys`` of a line are those of its own segments."""
-        return np.concatenate([np.empty(0, bool), *(probes.indexed for probes in self.probes(length))])
-
-
 @lru_cache(maxsize=1)
 def _index(tolerance: Tolerance, lengths: range) -> SegmentIndex:
     """One for all of a worker's tasks in a wave, so that the probes of a length are worked out once."""
     return SegmentIndex(tolerance, lengths)
 
 
-def _keys_of(tolerance: Tolerance, lengths: range, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    index = _index(tolerance, lengths)
-    indexed = index.indexed(len(lines[0]))
-    return index.keys(*lines).reshape(len(lines), len(indexed)), indexed
-
-
-def _band(length: int) -> np.ndarray:
-    """The lengths that agree with this one in their three leading bits."""
-    size = 1 << max(length.bit_length() - 3, 0)
-    return np.arange(size) + length - length % size
-
-
-def _hashes(codes: np.ndarray, width: int) -> np.ndarray:
-    """For each substring of this width, a hash that depends on nothing but its characters."""
-    hashes, span, gram = codes, 1, min(width, _GRAM)
-    while step := min(span, gram - span):
-        hashes, span = hashes[:-step] * _ODD_FACTORS[span] + hashes[step:], span + step
-    while step := min(span - gram + 1, width - span):
-        hashes, span = np.minimum(hashes[:-step], hashes[step:]), span + step
-    # Minima are small numbers; an odd factor spreads them over all 64 bits again.
-    return hashes * _ODD_FACTORS[0]
+def _keys_of(tolerance: Tolerance, lengths: range, lines: Sequence[str]) -> list[Keys]:
+    return _index(tolerance, lengths).keys(lines)
 
 
 class _Suspect(NamedTuple):

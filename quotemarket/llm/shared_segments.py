@@ -10,18 +10,17 @@ from pyspark.sql import DataFrame
 
 from quotemarket.llm.key_exchange import Keys, shared_buckets
 
-# Most neighbouring probes have the same key, which leaves about one key for so many characters.
 _CHARS_PER_KEY = 3
 # The arrays made of so many characters stay in a core's cache.
 _RUN_CHARS = 2**14
 
-KeysOf = Callable[[Sequence[str]], tuple[np.ndarray, np.ndarray]]
+KeysOf = Callable[[Sequence[str]], Sequence[Keys]]
 
 
 def shared_segments(lines: DataFrame, keys_of: KeysOf, characters: int) -> DataFrame:
     """The ``shared_buckets`` of a table of ``member`` and ``text``, fastest if its partitions are sorted by length.
 
-    For texts of one length, ``keys_of`` gives a row of int64 hash keys each, and the columns in which they are active.
+    For texts of one length, ``keys_of`` gives their keys with the texts' numbers, from 0, as members.
     ``characters`` only sizes the shards.
     """
     return shared_buckets(lines.select("member", "text"), partial(_keys, keys_of), characters // _CHARS_PER_KEY)
@@ -38,12 +37,5 @@ def equally_long(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 
 
 def _keys(keys_of: KeysOf, batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
-    """One key for each run of equal ones in a line, active if any of them is."""
     for members, texts in equally_long(batches):
-        keys, indexed = keys_of(texts)
-        changes = np.ones(keys.shape, bool)
-        np.not_equal(keys[:, 1:], keys[:, :-1], out=changes[:, 1:])
-        starts, rows = np.flatnonzero(changes), np.arange(len(texts) + 1) * keys.shape[1]
-        active = np.zeros(len(starts), bool)
-        active[starts.searchsorted(rows[:-1, None] + np.flatnonzero(indexed), "right") - 1] = True
-        yield Keys(keys.take(starts), members.repeat(np.diff(starts.searchsorted(rows))), active)
+        yield from (Keys(hashes, members[numbers], active) for hashes, numbers, active in keys_of(texts))

@@ -5,7 +5,7 @@ A bucket is cut into blocks, and each pair of blocks is a tile that any task can
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, chain, groupby
+from itertools import batched, chain, groupby, pairwise
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -118,4 +118,7 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[SimpleNamespace]:
 
 
 def _values(column: pa.Array) -> list:
-    return [row.values.to_numpy() for row in column] if pa.types.is_list(column.type) else column.to_pylist()
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    items = column.values.to_numpy()
+    return [items[start:end] for start, end in pairwise(column.offsets.to_numpy().tolist())]

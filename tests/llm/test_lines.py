@@ -10,8 +10,9 @@ from quotemarket.llm import frames, key_exchange, tiles
 from quotemarket.llm.edit_distance import many_within_edits, plausible_pairs, within_edits
 from quotemarket.llm.key_exchange import Keys, Network
 from quotemarket.llm.line_sketches import Sketches, sketch
-from quotemarket.llm.lines import SegmentIndex, Tolerance, dedupe_lines, drop_repeated_lines
+from quotemarket.llm.lines import dedupe_lines, drop_repeated_lines
 from quotemarket.llm.rare_segments import rare_segment_memberships
+from quotemarket.llm.segment_index import SegmentIndex, Tolerance
 from quotemarket.llm.shared_segments import shared_segments
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
 from tests.support import records
@@ -26,6 +27,12 @@ def levenshtein(first: str, second: str) -> int:
     return row[-1]
 
 
+def segments_and_probes(index: SegmentIndex, line: str) -> tuple[list[int], list[int]]:
+    """The active keys and all keys of a line that is hashed together with another."""
+    keys = [key for band in index.keys([line[::-1], line]) for key in zip(*map(np.ndarray.tolist, band), strict=True)]
+    return [key for key, own, active in keys if own and active], [key for key, own, _ in keys if own]
+
+
 @pytest.mark.parametrize("alphabet", ["ab", "abcdé😀"])
 def test_banded_distance_equals_the_full_matrix(alphabet):
     draw = random.Random(1)
@@ -69,7 +76,8 @@ def test_sketches_keep_every_near_pair_and_reject_unrelated_lines():
 
 def test_a_parcel_is_cut_into_few_pieces_even_for_very_many_shards():
     hashes = np.random.default_rng(1).integers(-(2**63), 2**63, 1_000_000)
-    pieces = Network.spanning(250_000).post(Keys(hashes, np.arange(len(hashes)) // 100, hashes % 8 == 0))
+    network, members = Network.spanning(250_000), np.arange(len(hashes)) // 100
+    pieces = network.post(network.entries(Keys(hashes, members, hashes % 8 == 0)), members)
     assert len(pieces) <= key_exchange.FAN_OUT and pieces.nbytes < 7 * len(hashes)
 
 
@@ -100,28 +108,29 @@ def test_a_near_line_always_probes_a_segment_of_the_shorter(tolerance):
         edits = draw.randint(1, tolerance.max_edits or tolerance.edits(len(line)) + 1)
         shorter, longer = sorted((line, "".join(edited(draw, line, edits, "xyz"))), key=len)
         if edits <= tolerance.edits(len(shorter)):
-            segments = index.keys(shorter)[index.indexed(len(shorter))]
+            segments, _ = segments_and_probes(index, shorter)
             assert len(segments) == tolerance.edits(len(shorter)) + 1
-            assert set(segments) & set(index.keys(longer))
+            assert set(segments) & set(segments_and_probes(index, longer)[1])
 
 
 def test_a_single_unchanged_segment_is_found_at_its_furthest_shift():
     draw, index = random.Random(7), SegmentIndex(Tolerance())
-    for length in [*range(20, 700), 1023, 1024, 2559, 5000]:
-        line = "".join(chr(0x4E00 + place) for place in draw.sample(range(length), length))
+    for length in [*range(20, 700), 1023, 1024, 2559, 5000, 32_700]:
+        line = "".join(chr(0x20000 + place) for place in draw.sample(range(length), length))
         edits, width = length // 20, index.probes(length)[-1].width
-        segments = set(index.keys(line)[index.indexed(length)])
+        segments = set(segments_and_probes(index, line)[0])
         for spared in (0, edits // 2, draw.randint(0, edits), edits):
             for before, after in (("{}x", "{}x"), ("", "{}x"), ("{}x", ""), ("x", "x")):
                 other = list(line)
                 for segment in set(range(edits + 1)) - {spared}:
                     place = segment * width + width // 2
                     other[place] = (before if segment < spared else after).format(line[place])
-                assert len("".join(other)) < length or segments & set(index.keys("".join(other)))
+                assert len("".join(other)) < length or segments & set(segments_and_probes(index, "".join(other))[1])
 
 
 def test_probes_grow_no_faster_than_the_line():
-    assert all(len(SegmentIndex(Tolerance()).keys("a" * length)) < 3 * length for length in (100, 1024, 2**17))
+    index = SegmentIndex(Tolerance())
+    assert all(len(segments_and_probes(index, "a" * length)[1]) < 3 * length for length in (100, 1024, 2**17))
 
 
 @pytest.mark.parametrize(("partitions", "fan_out", "large"), [(1, 256, 1024), (5, 256, 3), (5, 2, 3)])
@@ -131,8 +140,8 @@ def test_shards_report_every_line_of_a_bucket_with_a_pair(spark, monkeypatch, pa
 
     def keys_of(texts):
         """The first character is the key, and only texts of even length are indexed."""
-        keys = np.array([[ord(text[0])] for text in texts]) * 0x1E3779B97F4A7C15
-        return keys, np.array([len(texts[0]) % 2 == 0])
+        keys = np.array([ord(text[0]) for text in texts]) * 0x1E3779B97F4A7C15
+        return [Keys(keys, np.arange(len(texts)), np.full(len(texts), len(texts[0]) % 2 == 0))]
 
     texts = [*(f"a{number:02}" for number in range(30)), "a100", "b1", "b22", "c11", "c22", "d1"]
     lines = table(spark, [*enumerate(texts), (0, texts[0])], "member bigint, text string").repartition(partitions)
