@@ -66,7 +66,7 @@ def expand_replies(
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated rows
     stay repeated turns. Rows without a ``conv_id`` are one conversation. Other columns are left out. As its last
-    example holds all of it, a conversation has to fit into a row.
+    example holds all of it, a conversation has to fit into a row. An empty table gives no examples.
     """
     conversations = _formatted(turns, template, assistant, keep_tails)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("examples"), F.lit(1)), F.lit(EXAMPLES_PER_TASK))
@@ -83,6 +83,28 @@ def trainable_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)"))
 
 
+def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Per conversation: digests of its turns as parsed from its whole example, and of its examples' masked text."""
+    parsed = examples.withColumn("turns", F.when(F.col("is_whole"), template.parse(F.col("text"))))
+    listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    figures = parsed.select(
+        "conv_id",
+        F.array_size("turns").cast("bigint").alias("turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("digest"),
+        F.struct("n_turns", trainable_text(template).alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    replies = F.concat_ws("", F.sort_array(F.collect_list("reply"))["text"])
+    return figures.groupBy("conv_id").agg(
+        F.max("turns").alias("n_turns"),
+        F.max("digest").alias("turns_sha256"),
+        F.length(replies).cast("bigint").alias("loss_chars"),
+        F.sha2(replies, 256).alias("loss_sha256"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+
+
 def _formatted(turns: DataFrame, template: ChatTemplate, assistant: str, keep_tails: bool) -> DataFrame:
     """Each conversation formatted once as a ``whole``, with the ``examples`` that are prefixes of it."""
     turns = turns.selectExpr("conv_id", "turn", "coalesce(role, '') as role", "coalesce(text, '') as text")

@@ -60,7 +60,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     Words are runs without ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle is one
     shingle; a null or blank text has none and links with nothing. ``component_id`` is the smallest id reachable by
     links. Repeated rows link with each other. Rows that share an id are each compared, and get one component. A row
-    without an id takes no part and has a null component. Shingles are compared as 64-bit hashes.
+    without an id takes no part and has a null component. Shingles are compared as 64-bit hashes. Texts of any
+    length are compared whole, and an empty table gives no rows.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"),

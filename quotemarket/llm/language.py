@@ -103,6 +103,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_confidence: flo
     A text is rejected if that chance is below ``min_confidence``. A null text, or one without a letter, is ``und`` with
     score 0, and rejected. A model that had nothing to learn from calls every text ``und``, but has no grounds to reject
     one with letters. Ties go to the first language by name. Only ``text`` is read, so ids may be null or repeated.
+    A text of any length is read to its end, and an empty table gives no rows.
     """
     name = unused_name(docs, "_guess")
     guessed = docs.withColumn(name, _guess(model, min_confidence))

@@ -72,7 +72,8 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     Words are runs without ASCII white space. A null, empty or blank text has size 0 and no copies. A null ``source`` is
     a source of its own. Repeated rows count as documents of their own, and ids may be null or repeated. Reruns agree,
-    however the rows are partitioned, except in which of several rows with the same id and text gets an odd copy.
+    however the rows are partitioned, except in which of several rows with the same id and text gets an odd copy. A text
+    of any length is counted and taken whole, and an empty table gives no rows.
     """
     drawn, plan = _drawn(docs, mixture)
     outputs = {name: plan[name] for name in ("size", "source_size", "target", "copies")}

@@ -72,7 +72,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The host runs from the first ``://`` to ``/``, ``?``, ``#`` or the end, and the path from there to ``?``, ``#`` or
     the end. A URL that is null or lacks ``://`` has both empty and fits no rule. Where no rule fits, ``rule`` is null
     and the verdict is ``default``. Between rules of one priority the longest pattern wins, then ``block``, then the
-    last name. Rules without a pattern or verdict are ignored. Repeated rows each get the same judgement.
+    last name. Rules without a pattern or verdict are ignored. Repeated rows each get the same judgement. A URL of any
+    length is matched whole, and an empty table gives no rows.
     """
     url = F.col("url")
     urls = pages.where(url.contains("://")).select(url.alias("key"), F.concat(_host(url), _rest(url)).alias("subject"))

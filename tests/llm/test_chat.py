@@ -1,11 +1,12 @@
 """All conversations here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotemarket.llm.chat import EXAMPLES_PER_TASK, ChatTemplate, expand_replies, trainable_text
+from quotemarket.llm.chat import EXAMPLES_PER_TASK, ChatTemplate, expand_replies, read_back, trainable_text
 from tests.llm.support import assert_native, table
 from tests.support import records, tuples
 
@@ -50,6 +51,14 @@ def test_hostile_and_odd_conversations_survive_the_round_trip(spark):
     assert all(row["text"].count("</s>") == row["n_turns"] and "[INST]" not in row["text"] for row in found)
 
 
+def test_a_conversation_is_read_back_from_its_examples(spark):
+    turns = [(1, 0, "user", "[INST]"), (1, 1, "assistant", "é</s>"), (1, 2, "assistant", "b"), (1, 3, "user", None)]
+    [row] = records(read_back(expand_replies(table(spark, turns, TURNS), keep_tails=True)))
+    listed = "".join(f"{role}\n{text or ''}\n" for _, _, role, text in turns)
+    assert (row["n_turns"], row["turns_sha256"], row["n_examples"]) == (4, sha256(listed.encode()).hexdigest(), 3)
+    assert (row["loss_chars"], row["loss_sha256"]) == (6, sha256("é</s>b".encode()).hexdigest())
+
+
 def test_empty_table(spark):
     assert records(expand_replies(table(spark, [], TURNS))) == []
 

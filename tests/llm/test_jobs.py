@@ -2,9 +2,11 @@
 
 import hashlib
 import random
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemarket.llm import jobs
@@ -35,6 +37,19 @@ def test_held_out_documents_get_their_language(spark, data_dir):
     assert sum(row["rejected"] for row in held) <= 0.02 * len(held)
 
 
+def test_held_out_labels_have_no_bearing_on_any_prediction(spark, tmp_path):
+    draw, letters, found = random.Random(2), {"aa": "abcdefgh", "bb": "efghijkl"}, []
+    texts = [(name, " ".join(invented_words(draw, 20, letters[name]))) for name in [*letters] * 20]
+    for held_out in ("aa", "zz"):
+        rows = [
+            (key, text, held_out if crc32(str(key).encode()) % 4 == 2 else name, None, None)
+            for key, (name, text) in enumerate(texts)
+        ]
+        (tmp_path / held_out).mkdir()
+        found.append(records(jobs.language_predictions(spark, store(spark, tmp_path / held_out, documents=rows))))
+    assert_same_rows(*found)
+
+
 def test_reports_on_a_document_and_on_pages(spark, tmp_path):
     # The addresses are made up.
     text = "a@b.org, c (at) d.org: CC BY-NC or the MIT License"
@@ -77,5 +92,14 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert_extras_survive(mix)
 
 
+def test_the_pipeline_keeps_the_first_of_two_very_long_texts_whole_and_numbers_its_copies(spark, tmp_path):
+    long = " ".join(invented_words(random.Random(3), 60_000))
+    docs = table(spark, [(key, long, "aa", "web", None) for key in (2, 1)], SCHEMAS["documents"])
+    docs.withColumn("copy_no", F.lit("old")).write.parquet(f"{tmp_path}/documents.parquet")
+    mix = records(corpus_pipeline.run(spark, store(spark, tmp_path, benchmark=[])))
+    assert {(row["doc_id"], row["text"]) for row in mix} == {(1, long)}
+    assert sorted(row["copy_no"] for row in mix) in ([1], [1, 2])
+
+
 def test_the_pipeline_accepts_empty_tables(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, store(spark, tmp_path, documents=[], benchmark=[]))) == []

@@ -1,4 +1,6 @@
 import random
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -40,6 +42,22 @@ def test_scores_tell_how_often_short_texts_are_right(model):
     assert right[rejected == 1].mean() < right[rejected == 0].mean() - 0.15
 
 
+def test_a_guess_is_the_softmax_of_the_mean_subword_embedding(model):
+    spaced, vectors = " süße rast in no ", []
+    for gram in (spaced[start : start + size] for size in range(1, 5) for start in range(len(spaced) - size + 1)):
+        if gram != " ":
+            hashed = reduce(lambda so_far, own: (so_far ^ ord(own)) * 0x9E3779B1 % 2**32, gram, 0)
+            vectors.append(model.embeddings[hashed * len(model.embeddings) >> 32])
+    logits = np.mean(vectors, axis=0) @ model.output * model.sharpness * len(vectors) / (len(vectors) + model.damping)
+    chances, guess = np.exp(logits) / np.exp(logits).sum(), model.guess("Süße  RAST, in 12 no!", 0.6)
+    assert (guess.lang_pred, guess.score) == (model.languages[chances.argmax()], pytest.approx(chances.max(), rel=1e-4))
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = replace(model, output=np.zeros_like(model.output))
+    assert undecided.guess("any text", 0.6) == ("aa", pytest.approx(1 / 3), True)
+
+
 def test_a_long_text_is_read_to_its_end(model, monkeypatch):
     draw = random.Random(4)
     text = f"{text_in(draw, 'aa', 15_000)} {text_in(draw, 'bb', 60_000)}"

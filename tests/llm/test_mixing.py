@@ -1,5 +1,7 @@
 import random
 from collections import Counter
+from fractions import Fraction
+from math import floor
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +54,19 @@ def test_each_source_comes_within_one_document_of_its_target(spark, capsys):
     assert_extras_survive(plan + mix)
 
 
+def test_copies_equal_one_running_sum_per_source(spark, as_if_large):
+    draw = random.Random(2)
+    rows = [(index, "word " * draw.randrange(6), draw.choice(["a", "a", "b", None])) for index in range(700)]
+    planned = plan_mix(table(spark, rows, DOCS), Mixture(cycling_weights([3, 1, 2]), budget=0.9, seed=7))
+    draws = {"draw": F.expr("xxhash64(7, doc_id, text)"), "offset": F.expr("pmod(xxhash64(7, source), 1000000000)")}
+    reached = {}
+    for row in sorted(records(planned.withColumns(draws)), key=lambda row: (row["size"], row["draw"])):
+        before = reached.get(row["source"], Fraction(row["offset"], 10**9))
+        reached[row["source"]] = before + (Fraction(row["target"]) / row["source_size"] if row["size"] else 0)
+        assert row["copies"] == floor(reached[row["source"]]) - floor(before)
+    assert len(reached) == 3
+
+
 def test_a_large_group_of_copies_gets_more_cells_and_the_same_mix(spark, monkeypatch):
     docs = spark.range(20_000).selectExpr("id as doc_id", "if(id % 9 = 0, 'a b c', 'a b') as text", "'hot' as source")
     mixture = Mixture(cycling_weights([1]), budget=0.37)
