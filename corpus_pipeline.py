@@ -1,7 +1,9 @@
 """From raw documents to a training mix: identify, deduplicate lines and documents, decontaminate, and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All stages accept
-empty tables, nulls in any column and repeated rows, and pass on columns that they don't know.
+empty tables, nulls in any column and repeated rows, and pass on columns that they don't know. Texts of any length are
+judged whole, and of equal lines or documents the one with the smallest id stays. The last stage replaces a column
+``copy_no``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
