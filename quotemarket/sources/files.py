@@ -49,22 +49,33 @@ def detect_delimiter(spark: SparkSession, path: str) -> str:
     return max(SEPARATORS, key=(header.value if header else "").count)
 
 
-def has_broken_lines(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field of a CSV file runs over the end of a line."""
-    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+def files_with_broken_lines(spark: SparkSession, path: str) -> list[str]:
+    """The CSV files in which a quoted field runs over the end of a line; at most those that Spark lists anyway."""
+    broken = spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""")
+    return [file for (file,) in broken.select("_metadata.file_path").distinct().collect()]
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None, sep: str, multiline: bool | None) -> DataFrame:
     separator = detect_delimiter(spark, path) if sep == "auto" else sep
-    options = {**_CSV, "sep": separator, "multiLine": has_broken_lines(spark, path) if multiline is None else multiline}
+    broken = files_with_broken_lines(spark, path) if multiline is None else []
+    options = {**_CSV, "sep": separator, "multiLine": bool(multiline or broken)}
+
+    def read(layout: StructType) -> DataFrame:
+        whole, split = (spark.read.options(**options | own).csv(path, layout) for own in ({}, {"multiLine": False}))
+        if not broken:
+            return whole
+        # Spark applies these filters to its list of files, so each file is opened by one of the two readers.
+        in_whole, in_split = (rows.metadataColumn("_metadata")["file_path"].isin(broken) for rows in (whole, split))
+        return whole.where(in_whole).union(split.where(~in_split))
+
     if schema is None:
-        return spark.read.options(**options, inferSchema=True).csv(path)
+        return read(spark.read.options(**options, inferSchema=True).csv(path).schema)
     # Spark applies a CSV schema by position, so the declared fields are put into the header's order.
     header = spark.read.options(**{**options, "header": False}).csv(path).fillna("").first() or schema.names
     names = dict(zip(distinct_names(header), header, strict=True))
     types = {field.name: field.dataType for field in schema}
     layout = StructType([StructField(unique, types.get(name, StringType())) for unique, name in names.items()])
-    rows = spark.read.options(**options).csv(path, layout)
+    rows = read(layout)
     declared = [column(unique).alias(name) for unique, name in names.items() if name in types]
     rows = drop_duplicate_columns(rows.select(declared))
     return rows.select(*(quoted(name) for name in schema.names if name in rows.columns))
@@ -81,7 +92,7 @@ def read_table(
 
     A declared ``schema`` is matched by column name; of same-named columns the first counts. For CSV, ``sep="auto"``
     detects the separator. ``multiline`` allows line breaks in quoted fields at the price of reading each file in one
-    task; with None, a scan finds out whether that is needed.
+    task; with None, a scan finds the files that need it, and all others stay splittable.
     """
     kind = file_format(path)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

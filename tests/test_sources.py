@@ -112,3 +112,19 @@ def test_outputs_go_to_the_shared_folder_and_a_cluster_must_name_one(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+@pytest.mark.parametrize("schema", [None, "note string, id int"])
+def test_a_quoted_line_break_makes_only_its_own_file_unsplittable(spark, tmp_path, schema):
+    folder = tmp_path / "offers.csv"
+    folder.mkdir()
+    (folder / "large.csv").write_text("id,note\n" + "".join(f'{key},"a,b"\n' for key in range(5000)))
+    (folder / "broken 1.csv").write_text("id,note\n" + '-1,"two\nlines"\n' * 1000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = files.read_table(spark, str(folder), schema, multiline=None)
+        tasks = rows.selectExpr("note", "id", "spark_partition_id() as task").toPandas().groupby("note")["task"]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks.size().to_dict() == {"a,b": 5000, "two\nlines": 1000}
+    assert tasks.nunique()["two\nlines"] == 1 and tasks.nunique()["a,b"] > 10
