@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from math import ceil, prod
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,12 @@ EARNED_CLASSES_BETWEEN = ("B05", "M01")
 # What stands for the field's value in a form template's tag.
 PLACEHOLDER = "iii"
 
+# A batch has so many candidates for each hard profile that is wanted.
+CANDIDATES_PER_PROFILE = 3
+
+_PARAMS = ("age", "bonus_malus", "postal_code", "car_make", "car_age", "power")
+_BATCHES_AT_ONCE = 1000
+
 
 def _categories(distributions: DataFrame, *params: str) -> DataFrame:
     return distributions.where(F.col("param").isin(*params))
@@ -137,7 +144,7 @@ class ProfileGenerator:
     """
 
     def __init__(self, distributions: DataFrame, catalogue: DataFrame, postal_areas: DataFrame, start: date):
-        self._spark, self._start = distributions.sparkSession, start
+        self._spark, self._start, self._distributions = distributions.sparkSession, start, distributions
         vehicles = _vehicle_choices(distributions, catalogue, start)
         parts = {
             "age": partial(Lottery, _age_choices(distributions), "prob", ["age"]),
@@ -147,32 +154,57 @@ class ProfileGenerator:
         }
         self._lotteries = dict(zip(parts, concurrently(self._spark, parts.values()), strict=True))
 
+    def acceptance(self) -> float:
+        """The chance that a candidate whose attributes are drawn independently is a possible profile."""
+        possible = prod(self._lotteries[part].total_weight for part in ("age", "postal code", "vehicle"))
+        shares = _categories(self._distributions, *_PARAMS).where("prob > 0").groupBy("param").sum("prob")
+        return possible / prod(total for _, total in shares.collect())
+
     def draw(self, count: int, seed: str) -> DataFrame:
         """Exactly ``count`` profiles, with a ``profile_id`` from 0."""
-        profiles = self._spark.range(count).toDF("profile_id")
+        if count:
+            self._require_choices()
+        return self._filled(self._spark.range(count).toDF("profile_id"), seed)
+
+    def draw_hardest(self, count: int, score: Callable[[DataFrame], DataFrame], percent: int, seed: str) -> DataFrame:
+        """Exactly ``count`` profiles whose ``score``, which the function adds, is above their batch's ``threshold``.
+
+        Each ``batch`` draws three times as many candidates and rejects the impossible ones. Its threshold is the
+        ``percent`` quantile of the others' scores; if none is above it, equal ones do. As many batches as are likely
+        to be needed are drawn at once, and what the last one has too many is dropped regardless of score.
+        """
+        if count:
+            self._require_choices()
+        size, acceptance = CANDIDATES_PER_PROFILE * count, self.acceptance()
+        expected = size * acceptance * max(100 - percent, 1) / 100
+        rounds, batches, found = [], 0, 0
+        while found < count or not rounds:
+            more = min(ceil((count - found) / (expected or 1)) + 1, _BATCHES_AT_ONCE)
+            candidates = self._spark.range(batches * size, (batches + more) * size).toDF("profile_id")
+            accepted = candidates.where(uniform_draw(f"{seed}:accepted", "profile_id") < acceptance)
+            accepted = accepted.withColumn("batch", F.expr(f"int(profile_id div {size or 1}) + 1"))
+            rounds.append(_hardest(checkpoint(score(self._filled(accepted, seed))), percent, more))
+            batches, found = batches + more, found + rounds[-1].count()
+        return row_ids(union_snapshots(rounds), ["profile_id"], "profile_id").where(F.col("profile_id") < count)
+
+    def _require_choices(self) -> None:
         for part, lottery in self._lotteries.items():
-            if count and not lottery.size:
+            if not lottery.size:
                 raise ValueError(f"No profile can be accepted: the distributions leave no possible {part}")
+
+    def _filled(self, profiles: DataFrame, seed: str) -> DataFrame:
+        for part, lottery in self._lotteries.items():
             profiles = lottery.draw(profiles, uniform_draw(f"{seed}:{part}", "profile_id"))
         derived = {"class_code": class_code("bonus_malus"), "policy_start_date": F.lit(self._start)}
         return profiles.drop("seasoned", "line_no").withColumns(derived)
 
-    def draw_hardest(self, count: int, score: Callable[[DataFrame], DataFrame], percent: int, seed: str) -> DataFrame:
-        """Exactly ``count`` profiles whose ``score``, which the function adds, is above their batch's ``threshold``.
 
-        That is the ``percent`` quantile of a ``batch`` of three times as many. If no score is above it, equal ones do.
-        """
-        batches, found = [], 0
-        while found < count or not batches:
-            number = len(batches) + 1
-            scored = checkpoint(score(self.draw(3 * count, f"{seed}:{number}")))
-            cut = exact_quantiles(scored, "score", levels=[percent]).first()
-            scored = scored.withColumns({"batch": F.lit(number), "threshold": F.lit(cut["quantile"] if cut else 0.0)})
-            above, equal = scored.selectExpr("count_if(score > threshold)", "count_if(score = threshold)").first()
-            batches.append(scored.where("score > threshold" if above else "score = threshold"))
-            found += above or equal
-        numbered = row_ids(union_snapshots(batches), ["batch", "profile_id"], "profile_id")
-        return numbered.where(F.col("profile_id") < count)
+def _hardest(scored: DataFrame, percent: int, batches: int) -> DataFrame:
+    """The rows above their batch's ``threshold``, or at it in a batch that has none above."""
+    cuts = exact_quantiles(scored, "score", ["batch"], [percent]).selectExpr("batch", "quantile as threshold")
+    cuts = cuts.join(scored.groupBy("batch").agg(F.max("score").alias("_highest")), "batch")
+    placed = scored.join(lookup_side(cuts, rows=batches), "batch")
+    return checkpoint(placed.where("score > threshold or score = _highest").select(*scored.columns, "threshold"))
 
 
 def generate_profiles(

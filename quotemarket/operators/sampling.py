@@ -33,7 +33,10 @@ class Lottery:
         self._groups = list(groups)
         self._columns = [name for name in choices.columns if name not in {weight, *groups}]
         self._tiles = running_totals(possible, groups, order_by, ["_tickets"])
-        self.size, group_count = self._tiles.selectExpr("count(*)", "count_if(_tickets_running = _tickets)").first()
+        self.size, group_count, tickets = self._tiles.selectExpr(
+            "count(*)", "count_if(_tickets_running = _tickets)", "coalesce(sum(double(_tickets)), 0D)"
+        ).first()
+        self.total_weight = tickets if whole else tickets / _TICKETS_PER_UNIT
         self._slots = 2 * self.size // max(group_count, 1)
 
     def draw(

@@ -1,6 +1,8 @@
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import product
+from operator import methodcaller
 
 import pandas as pd
 import pytest
@@ -142,6 +144,32 @@ def test_generated_profiles_are_distributed_as_by_drawing_and_rejecting(spark, r
             assert_likely(drawn[value], count, weight / weights.total())
 
 
+def test_hard_profiles_take_as_many_batches_as_a_plain_rejection_sampler(spark, rough_dir, shares):
+    draw, listed = random.Random(1), defaultdict(list)
+    codes = {line["postal_code"] for line in query(rough_dir, "from postal_areas")}
+    for car in query(rough_dir, "from vehicle_catalogue"):
+        listed[car["car_make"], car["car_make_year"]].append(car)
+
+    def accepted() -> bool:
+        cat = {param: draw.choices(list(own), list(own.values()))[0] for param, own in shares.items()}
+        cars, powers = listed[cat["car_make"].upper(), 2025 - max(int(cat["car_age"]), 2)], numbers_of(cat["power"])
+        models = [car["car_model"] for car in cars if car["kw"] in powers] or [None]
+        age, code = (draw.choice(numbers_of(cat[param])) for param in ("age", "postal_code"))
+        too_young = age < 29 and "B05" < cat["bonus_malus"] < "M01"
+        return draw.choice(models) is not None and str(code) in codes and not too_young
+
+    tables, possible = Tables(spark, rough_dir), sum(accepted() for _ in range(20_000))
+    sources = tables["profile_distributions"], tables["vehicle_catalogue"], tables["postal_areas"]
+    generator = profiles.ProfileGenerator(*sources, AS_OF)
+    assert_likely(possible, 20_000, generator.acceptance())
+    # With one score for all, none is above the threshold, so a batch keeps all its accepted candidates.
+    for score, share in ((uniform_draw("score", "profile_id"), 0.15), (F.lit(0.5), 1.0)):
+        found = generator.draw_hardest(2000, methodcaller("withColumn", "score", score), 85, "s").toPandas()
+        assert sorted(found["profile_id"]) == list(range(2000))
+        assert abs(found["batch"].max() - 0.5 - 20_000 / (3 * possible * share)) < 1
+        assert found.eval("score > threshold").all() or (share == 1 and found.eval("score == threshold").all())
+
+
 def test_generating_stops_if_nothing_can_be_accepted(spark, rough_dir):
     tables = Tables(spark, rough_dir)
     sources = tables["profile_distributions"], tables["vehicle_catalogue"].limit(0), tables["postal_areas"]
