@@ -1,6 +1,7 @@
 """The sources of own-damage (casco) quotes. All end in the crawler's layout, so one set of models scores them all."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -134,6 +135,12 @@ def sampled(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
     return _in_crawler_layout(rows, tables, "unique_id")
 
 
+def with_default_terms(dataset: Dataset) -> Dataset:
+    """The dataset with the crawler's payment terms and deductible wherever it has none, so that loadings match."""
+    rows = cleaning.default_columns(dataset.rows, {name: CRAWLER_DEFAULTS[name] for name in ON_TOP})
+    return replace(dataset, rows=rows, roles=replace(dataset.roles, on_top=list(ON_TOP)))
+
+
 def as_delivered(raw: DataFrame, tables: Tables, as_of: date) -> Dataset:
     """Quotes that need no cleaning, with roles only. The first column is the key."""
     key = raw.columns[0]
