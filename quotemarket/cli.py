@@ -19,7 +19,7 @@ from quotemarket.datasets.registry import ENCODINGS, Registry
 from quotemarket.functions.columns import quoted
 from quotemarket.market import AS_OF
 from quotemarket.models import training
-from quotemarket.models.config import ModelConfig
+from quotemarket.models.config import ModelConfig, SearchSpace
 from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.report import report_saved_model
 from quotemarket.models.scoring import Market
@@ -81,7 +81,8 @@ def _datasets(spark: SparkSession, options: Options) -> None:
 
 
 def _model_config(options: Options) -> ModelConfig:
-    return ModelConfig(**json.loads(Path(options.config).read_text(encoding="utf-8")) if options.config else {})
+    fields = json.loads(Path(options.config).read_text(encoding="utf-8")) if options.config else {}
+    return ModelConfig(**fields | {"search": SearchSpace(**fields.get("search", {}))})
 
 
 def _model_store(spark: SparkSession, options: Options, dataset: str) -> ModelStore:

@@ -1 +1,8 @@
 """Models of competitors' prices, of whether they offer at all, and of where a price model fails."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The code of tasks travels with them, so executors need numpy and pyarrow but no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

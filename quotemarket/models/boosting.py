@@ -1,64 +1,164 @@
-"""Growing MLlib's boosted trees until rows that they don't see show no more gain."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
-from math import ceil, sqrt
-from typing import Self
-
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from quotemarket.functions.numbers import uniform_draw
-from quotemarket.models.config import TreeParams
-from quotemarket.sources.workspace import checkpoint
-
-VECTOR = "_vector"
-TREE_SCORE = "_tree_score"
-
-# Fewer rows than this per task make a pass mostly scheduling. Folds and trials run side by side instead.
-ROWS_PER_TASK = 50_000
-
-_WATCHED_SHARE = 0.2
-_BINS = 64
-
-
-@dataclass(frozen=True)
-class TreeRows:
-    """Checkpointed rows to grow trees on. Their target is given in ``unit``s, its root mean square.
-
-    On that scale one learning rate and one stopping rule fit every target, also under the absolute loss, whose
-    gradient has no scale of its own. A ``unit`` of 0 means that there is nothing to learn.
-    """
-
-    rows: DataFrame
-    unit: float
-
-    @classmethod
-    def of(cls, df: DataFrame, inputs: Column, target: Column, key: Sequence[str], weight: Column) -> Self:
-        """A random part of the rows, drawn by ``key``, is only watched. If either part is empty, all rows are both."""
-        watched = uniform_draw("stopping", *key) < _WATCHED_SHARE
-        named = {VECTOR: inputs, "target": target, "weight": weight, "watched": watched}
-        rows = checkpoint(df.select(*(value.alias(name) for name, value in named.items())))
-        count, watching, square = rows.selectExpr(
-            "count(*)", "count_if(watched)", "try_divide(sum(weight * target * target), sum(weight))"
-        ).first()
-        if watching in (0, count):
-            rows = rows.withColumn("watched", F.explode(F.lit([False, True])))
-        return cls(rows.coalesce(max(ceil(count / ROWS_PER_TASK), 1)), sqrt(square or 0))
-
-    def grow(self, params: TreeParams, min_gain: float) -> GBTRegressionModel | None:
-        """Add trees, up to ``params.trees``, while each lowers the watched rows' loss by the share ``min_gain``."""
-        if not self.unit:
-            return None
-        grower = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol="target",
-            weightCol="weight",
-            predictionCol=TREE_SCORE,
-            validationIndicatorCol="watched",
-            validationTol=min_gain,
-            maxBins=_BINS,
-            **params.for_mllib(),
+"""Newton boosting of many ensembles at once, in few passes over the rows.
+
+Every split is chosen from histograms of all rows, but not at the usual price of a Spark job per tree level and model.
+
+- All models of a search or cross-validation share their passes.
+- A *wave* of trees shares its gradients. It holds as many as together take a set share of a Newton step.
+- Waves overlap. One starts in every pass, on the scores of the unfinished ones before it. Its leaf values are fitted
+  again in each pass, and it is finished only after all those before it, so its values rest on exact gradients.
+
+Each row's running score is stored now and then. A pass adds only the trees since, so an ensemble can go on for as long
+as its watched rows show a gain, and a lost executor costs one task.
+"""
+
+from collections import deque
+from collections.abc import Callable, Sequence
+from functools import partial
+from math import isfinite, sqrt
+from typing import NamedTuple
+
+import numpy as np
+
+from quotemarket.models.blocks import RowBlocks
+from quotemarket.models.losses import precision_recall_area
+from quotemarket.models.passes import Growing, Order, Start, summands, with_scores
+from quotemarket.models.splits import SplitRule, Wave
+from quotemarket.models.trees import Forest
+
+MOST_TREES_PER_WAVE = 32
+MOST_NODES_PER_WAVE = 4096
+# Ensembles wait for the next pass once a task's histograms have this size.
+PASS_BYTES = 32 * 2**20
+# Scores are stored once a task has spent as long on adding unstored trees as storing would take. That is the time for
+# so many trees on each score, plus that of a Spark job, in which a task could add a tree to so many scores.
+STORE_TREES = 10
+STORE_SCORES = 6_000_000
+
+
+class Progress(NamedTuple):
+    """How a model does with so many trees. A loss is the log loss or the mean absolute error in money."""
+
+    trees: int
+    taught_loss: float | None
+    taught_rmse: float | None
+    watched_loss: float | None
+    watched_rmse: float | None
+    tested_loss: float | None
+    tested_rmse: float | None
+    precision_recall_area: float | None
+
+
+# What the watched rows can be judged by; less is better. Only by their loss can a model be best without any tree.
+CRITERIA: dict[str, Callable[[Progress], float]] = {
+    "loss": lambda progress: progress.watched_loss,
+    "rmse": lambda progress: progress.watched_rmse if progress.trees else np.inf,
+    "precision_recall_area": lambda progress: -progress.precision_recall_area if progress.trees else np.inf,
+}
+
+
+class Ensemble:
+    """The trees of one model while they grow. ``history`` starts without trees, and ``best`` is the earliest best."""
+
+    def __init__(self, number: int, start: Start, rule: SplitRule, criterion: str):
+        self.number, self.history, self.best, self.rows, self.done = number, [], 0, 0, False
+        self._start, self._rule, self._params, self._criterion = start, rule, rule.params, criterion
+        self._finished: list[Forest] = []
+        self._growing: deque[Wave] = deque()
+        self._stored = self._measured = self._started = 0
+        self._reused, self._unit, self._width = False, 1.0, 1
+
+    def best_trees(self) -> Forest:
+        return Forest.joined(self._finished).first(self.best)
+
+    def unstored_trees(self) -> int:
+        return sum(map(len, self._finished[self._stored : self._measured]))
+
+    def note_stored(self) -> None:
+        self._stored = self._measured
+
+    def histogram_bytes(self) -> int:
+        return 8 * int(self._rule.sizes.sum()) * sum(len(wave.open) for wave in self._growing)
+
+    def order(self) -> Order:
+        return Order(
+            self.number,
+            self._start,
+            self._reused,
+            Forest.joined(self._finished[self._stored : self._measured]),
+            Forest.joined(self._finished[self._measured :]) if self.history else None,
+            self._criterion == "precision_recall_area",
+            [Growing(wave.forest, wave.open, wave.features, wave.seeds) for wave in self._growing],
+            self._rule.sizes,
+            self._params.loss,
+            self._unit,
+            self._params.subsample,
         )
-        return grower.fit(self.rows.withColumn("target", F.col("target") / self.unit))
+
+    def absorb(self, sums: Sequence[np.ndarray] | None) -> None:
+        """Take in what all rows say to the last ``order``; None if there are no rows."""
+        if sums is None or not sums[0][:2].any():
+            self.done = True
+            return
+        counts, (distance,), errors, ranks, *levels = sums
+        if not counts[:2].all():
+            self._reused = True
+            return
+        if not self.history:
+            self.rows = int(counts[0] if self._reused else counts[:2].sum())
+            leaves = counts[0] * self._params.subsample / max(self._params.min_leaf_weight, 1)
+            nodes = 2 * min(2**self._params.max_depth, leaves + 1)
+            self._resize(self._params.learning_rate, nodes, MOST_TREES_PER_WAVE)
+        self._record(counts, errors, ranks)
+        if not self.done:
+            self._advance(levels)
+            if self._start.scale != "chance" and isfinite(distance) and distance > 0:
+                self._unit = distance / counts[0]
+
+    def _record(self, counts: np.ndarray, errors: np.ndarray, ranks: np.ndarray) -> None:
+        self._measured, judge = len(self._finished), CRITERIA[self._criterion]
+        for place, sums in enumerate(errors.tolist()):
+            trees, means = len(self.history), []
+            for (loss, square), count in zip(sums, counts.tolist(), strict=True):
+                means += (loss / count, sqrt(square / count)) if count else (None, None)
+            self.history.append(Progress(trees, *means, precision_recall_area(ranks[place]) if len(ranks) else None))
+            if judge(self.history[trees]) < judge(self.history[self.best]):
+                self.best = trees
+            if trees in (self._params.trees, self.best + self._params.patience):
+                self.done = True
+                return
+
+    def _advance(self, levels: Sequence[np.ndarray]) -> None:
+        for wave, sums, histogram in zip(self._growing, levels[::2], levels[1::2], strict=True):
+            wave.advance(sums, histogram, self._unit)
+        if self._growing and not len(self._growing[0].open):
+            wave = self._growing.popleft()
+            self._finished.append(wave.finished())
+            self._resize(wave.strides.mean(), len(wave.forest.left) / len(wave.forest), 2 * self._width)
+        if count := min(self._width, self._params.trees - self._started):
+            self._growing.append(Wave(self._rule, self._started, count))
+            self._started += count
+
+    def _resize(self, stride: float, nodes: float, most: int) -> None:
+        """Size the next waves for trees with this stride and so many nodes."""
+        fitting = self._params.stride / max(stride, 1e-9) + 1e-6
+        self._width = max(int(min(fitting, MOST_NODES_PER_WAVE / nodes, MOST_TREES_PER_WAVE, most)), 1)
+
+
+def grow(blocks: RowBlocks, ensembles: Sequence[Ensemble], when_done: Callable[[Ensemble], None]) -> None:
+    """Grow the ensembles in shared passes until each has stalled or reached its limit."""
+    waiting, replayed = deque(ensembles), 0
+    while waiting:
+        served, size = [], 0
+        while waiting and (not served or size + waiting[0].histogram_bytes() <= PASS_BYTES):
+            size += waiting[0].histogram_bytes()
+            served.append(waiting.popleft())
+        sums = blocks.summed(partial(summands, [ensemble.order() for ensemble in served]), size)
+        for ensemble in served:
+            replayed += ensemble.unstored_trees()
+            ensemble.absorb(sums.get(ensemble.number))
+            (when_done if ensemble.done else waiting.append)(ensemble)
+
+        if waiting and (replayed - STORE_TREES * len(waiting)) * blocks.rows / blocks.tasks > STORE_SCORES:
+            blocks, replayed = blocks.changed(partial(with_scores, [ensemble.order() for ensemble in waiting])), 0
+            for ensemble in waiting:
+                ensemble.note_stored()

@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from math import inf
 from typing import Self
@@ -16,11 +16,15 @@ from pyspark.sql.types import BooleanType, NumericType
 
 from quotemarket.functions.columns import constant, quoted
 from quotemarket.functions.numbers import magnitude_bin
-from quotemarket.operators.encoding import category_lists
+from quotemarket.operators.ordering import top_rows
 from quotemarket.operators.profiling import value_rows
 from quotemarket.session import concurrently
 
 LEVELS = "_levels"
+RARE = "_rare"
+
+# So many of a feature's categories, the most frequent, are levels. The others are rare and are looked up in tables.
+LISTED_CATEGORIES = 400
 
 # The quantiles, in thousandths, at which numbers are cut. They crowd at the ends, where tariffs change fastest.
 _CUT_LEVELS = (2, 5, 10, 20, 35, *range(50, 951, 50), 965, 980, 990, 995, 998)
@@ -46,6 +50,17 @@ def _edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
     return edges
 
 
+def _frequent_categories(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
+    """Each feature's categories from the most frequent down, up to one more than are listed."""
+    found: dict[str, list[str]] = {feature: [] for feature in features}
+    if features:
+        counts = value_rows(rows, features, "string").where("value is not null").groupBy("feature", "value").count()
+        ranked = top_rows(counts, ["feature"], [F.desc("count"), "value"], LISTED_CATEGORIES + 1)
+        for _, feature, value in sorted(ranked.select("place", "feature", "value").collect()):
+            found[feature].append(value)
+    return found
+
+
 def _hash_table(categories: Sequence[str]) -> list[dict[str, int]]:
     """The categories' levels in slots by a checksum that Spark computes too."""
     slots: list[dict[str, int]] = [{} for _ in range(len(categories) // _CATEGORIES_PER_SLOT + 1)]
@@ -59,19 +74,23 @@ class FeatureCoder:
     """The levels of each feature, as seen in training.
 
     A number has 1 plus the number of its ``edges`` at or below it, and another value its position in ``categories``,
-    from 1. Every category that was seen is listed. Level 0 is for missing values and unseen categories.
+    from 1. Level 0 is for missing values and unlisted categories. An ``open_ended`` feature has more categories than
+    are listed. Its rare ones get factors too, which the models keep as tables, so there may be any number of them.
     """
 
     edges: Mapping[str, Sequence[float]]
     categories: Mapping[str, Sequence[str]]
+    open_ended: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
         schema = rows.schema
         numbers = [name for name in features if isinstance(schema[name].dataType, NumericType | BooleanType)]
         others = [name for name in features if name not in numbers]
-        steps = partial(_edges, rows, numbers), partial(category_lists, rows, others)
-        return cls(*concurrently(rows.sparkSession, steps))
+        steps = partial(_edges, rows, numbers), partial(_frequent_categories, rows, others)
+        edges, frequent = concurrently(rows.sparkSession, steps)
+        listed = {name: sorted(own[:LISTED_CATEGORIES]) for name, own in frequent.items()}
+        return cls(edges, listed, [name for name in others if len(frequent[name]) > LISTED_CATEGORIES])
 
     @property
     def features(self) -> list[str]:
@@ -82,6 +101,16 @@ class FeatureCoder:
         """Each feature's number of levels."""
         return [len(edges) + 2 for edges in self.edges.values()] + [len(own) + 1 for own in self.categories.values()]
 
+    @property
+    def starts(self) -> np.ndarray:
+        """With all levels numbered through as *cells*: each feature's first cell, and then the number of cells."""
+        return np.cumsum([0, *self.sizes])
+
+    @property
+    def columns(self) -> list[str]:
+        """What ``encode`` adds."""
+        return [LEVELS, RARE] if self.open_ended else [LEVELS]
+
     def levels(self, feature: str, values: Sequence) -> list[int]:
         """The levels of some non-null values of a feature."""
         if feature in self.edges:
@@ -90,7 +119,10 @@ class FeatureCoder:
         return [positions.get(value, 0) for value in values]
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Add ``LEVELS``, the array of a row's levels in the order of ``features``. Works on streams."""
+        """Add ``LEVELS``, the array of a row's levels in the order of ``features``. Works on streams.
+
+        With open-ended features, ``RARE`` has the row's category for each of them, or null if that is listed.
+        """
         numbers, bins = ([f"_{stage}_{slot}" for slot in range(len(self.edges))] for stage in ("number", "bin"))
         filled = [f"coalesce(nanvl(double({quoted(name)}), null), double('-inf'))" for name in self.edges]
         binned = df.selectExpr("*", *(f"{value} as {name}" for value, name in zip(filled, numbers, strict=True)))
@@ -106,4 +138,6 @@ class FeatureCoder:
             lambda text, slots: F.coalesce(slots[F.crc32(text.cast("binary")) % F.size(slots)][text], F.lit(0)),
         )
         levels = F.concat(F.expr(f"cast(array({', '.join(bins)}) as array<int>)"), places)
-        return binned.withColumn(LEVELS, levels).drop(*numbers, *bins)
+        coded = binned.withColumn(LEVELS, levels).drop(*numbers, *bins)
+        rare = [f"if({LEVELS}[{self.features.index(own)}] = 0, string({quoted(own)}), null)" for own in self.open_ended]
+        return coded.withColumn(RARE, F.expr(f"array({', '.join(rare)})")) if rare else coded

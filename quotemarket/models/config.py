@@ -3,43 +3,89 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from random import Random
 
 logger = logging.getLogger(__name__)
 
 FOLDS = 4
 VALIDATION_SHARE = 0.1
-LOSSES = ("squared", "absolute")
 
 
 @dataclass(frozen=True)
 class TreeParams:
-    """The settings of the boosted trees; these are what a search tries out.
+    """The settings of one fit; these are what a search tries out.
 
-    ``trees`` is the most that are grown; a fitted model records how many it has. ``subsample`` is the share of the rows
-    that a tree sees, and ``feature_share`` that of the features among which a split is chosen. ``patience`` is read by
-    ``early_stopping`` alone: the trees that may follow the best one without beating it.
+    ``trees`` is the most that are grown, and ``patience`` how many may follow the best without beating it; a fitted
+    model records how many it kept. A tree sees the shares ``subsample`` of the rows and ``feature_share`` of the
+    features. A price has the ``loss`` 'squared' or 'absolute', and a boolean label always 'logistic'.
+
+    A leaf needs a curvature of ``min_leaf_weight``, to which a row adds up to 1 for a price and ``p * (1 - p)`` for a
+    chance. A split must lower the summed loss by ``min_gain``. ``l1`` and ``l2`` penalise absolute and half squared
+    leaf values. For prices all three are measured in typical errors, so they suit any currency and scale.
+
+    ``table_penalty`` multiplies the configuration's ``credibility``. Gradients are renewed whenever the trees since the
+    last time have together taken the share ``stride`` of a full Newton step; with 0, after every tree.
     """
 
-    learning_rate: float = 0.3
+    learning_rate: float = 0.15
     max_depth: int = 4
-    subsample: float = 1.0
+    subsample: float = 0.8
     trees: int = 1000
-    min_leaf_rows: int = 20
+    patience: int = 20
     feature_share: float = 1.0
     loss: str = "squared"
-    patience: int | None = None
+    min_leaf_weight: float = 5
+    min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 10.0
+    table_penalty: float = 1.0
+    stride: float = 0.5
+
+    def __post_init__(self) -> None:
+        if self.loss not in ("squared", "absolute", "logistic"):
+            raise ValueError(f"Unknown loss {self.loss!r}")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.subsample, self.feature_share)):
+            raise ValueError("The learning rate and the shares of rows and features must be above 0 and at most 1")
+        if min(self.max_depth, self.patience) < 1 or min(self.trees, self.min_gain, self.l1, self.l2) < 0:
+            raise ValueError("Depth and patience must be at least 1, and no limit or penalty may be negative")
+
+
+@dataclass(frozen=True)
+class SearchSpace:
+    """What a search tries: numbers between two bounds, then settings that are one of a list, and a fixed ``patience``.
+
+    With ``standard_first``, trial 1 has the standard settings. Trees normally stop on a share of their training rows
+    and are cut back to the best. With ``watch_fold`` they stop on the unseen fold, by its precision-recall area or root
+    mean squared error, and are judged where they stopped, so that the fold doesn't flatter them.
+    """
 
-    def for_mllib(self) -> dict[str, float | str]:
-        return {
-            "stepSize": self.learning_rate,
-            "maxDepth": self.max_depth,
-            "subsamplingRate": self.subsample,
-            "maxIter": self.trees,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "featureSubsetStrategy": str(float(self.feature_share)),
-            "lossType": self.loss,
-            "seed": 0,
-        }
+    learning_rate: Sequence[float] = (0.01, 0.3)
+    subsample: Sequence[float] = (0.1, 1.0)
+    feature_share: Sequence[float] = (0.1, 1.0)
+    min_gain: Sequence[float] = (0.0, 2.0)
+    l1: Sequence[float] = (0.0, 5.0)
+    l2: Sequence[float] = (0.0, 50.0)
+    max_depth: Sequence[int] = range(2, 11)
+    trees: Sequence[int] = range(100, 1600, 50)
+    min_leaf_weight: Sequence[int] = range(1, 11)
+    loss: Sequence[str] = ("squared", "absolute")
+    table_penalty: Sequence[float] = (0.2, 1.0, 3.0)
+    patience: int = TreeParams.patience
+    standard_first: bool = True
+    watch_fold: bool = False
+
+    def trial(self, number: int) -> TreeParams:
+        """A trial's settings depend on its number alone, so trials run side by side and a search can fill its gaps."""
+        if number == 1 and self.standard_first:
+            return TreeParams(patience=self.patience)
+        draw = Random(number)
+        ranged = "learning_rate", "subsample", "feature_share", "min_gain", "l1", "l2"
+        listed = "max_depth", "trees", "min_leaf_weight", "loss", "table_penalty"
+        return TreeParams(
+            **{name: draw.uniform(*getattr(self, name)) for name in ranged},
+            **{name: draw.choice(getattr(self, name)) for name in listed},
+            patience=self.patience,
+        )
 
 
 @dataclass(frozen=True)
@@ -49,10 +95,9 @@ class ModelConfig:
     ``include`` or ``exclude`` selects features. ``monotone`` gives 1 or -1 for numeric features in which the
     prediction may only rise or only fall. ``multiplicative`` learns prices on a log scale, as tariffs are built, and
     ``logged`` says that the label already is a price's natural logarithm. ``credibility`` is the number of rows at
-    which a feature level earns half of its own effect.
+    which a feature level earns half of its own effect. Without a ``rating_table`` the trees start from a constant.
 
-    A search runs ``trials`` trials and tests each on all folds. Trees are added as long as each lowers the loss on
-    validation rows by the share ``min_gain``.
+    A search runs ``trials`` trials from its space and tests each on all folds.
     """
 
     name: str = "empty_config"
@@ -62,8 +107,9 @@ class ModelConfig:
     multiplicative: bool = True
     logged: bool = False
     credibility: float = 3.0
-    trials: int = 3
-    min_gain: float = 0.005
+    rating_table: bool = True
+    trials: int = 20
+    search: SearchSpace = SearchSpace()
 
     def __post_init__(self) -> None:
         if self.include is not None and self.exclude is not None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quotemarket.datasets.roles import Dataset
 from quotemarket.models import explain, search, shapley
-from quotemarket.models.coding import LEVELS
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import stored_pairs
 from quotemarket.operators import classification_metrics as classification
@@ -78,7 +77,7 @@ def report_saved_model(
     model, key, run_id = store.load(target, kind), dataset.roles.key, store.version(target, kind)
     coder, run = model.coder, F.lit(run_id).cast("bigint")
     pairs = checkpoint(coder.encode(stored_pairs(dataset, target, store, kind)).withColumn("run_id", run))
-    plain = pairs.drop(LEVELS)
+    plain = pairs.drop(*coder.columns)
     if model.scale == "chance":
         tables = classifier_tables(plain, key, list(coder.edges))
     else:
@@ -87,11 +86,11 @@ def report_saved_model(
         tables["errors_by_price"] = partial(regression.calibration_by_price, plain, RUN)
 
     def partial_dependence() -> DataFrame:
-        shown = [feature for feature in coder.features if feature not in without_curve]
+        shown = [feature for feature in coder.features if feature not in {*without_curve, *coder.open_ended}]
         return explain.partial_dependence(model, pairs, explain.feature_grids(plain, shown))
 
     def attribution_summary() -> DataFrame:
-        parts = shapley.attributions(model, store.tree_nodes(target, kind), pairs, key)
+        parts = shapley.attributions(model, pairs, key)
         return shapley.attribution_summary(parts, coder.features)
 
     def of_this_run(table: Callable[[], DataFrame]) -> DataFrame:

@@ -1,41 +1,35 @@
-"""Searching the tree settings by cross-validated loss. A search can be stopped and resumed at any trial."""
+"""Searching a model's settings by cross-validated loss. A search can be stopped and resumed at any trial."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import partial
+from dataclasses import asdict, dataclass, field
 from itertools import accumulate
-from random import Random
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemarket.models.config import FOLDS, LOSSES, TreeParams
-from quotemarket.models.tariff_model import Examples, TariffModel
-from quotemarket.session import concurrently
+from quotemarket.models.config import FOLDS, TreeParams
+from quotemarket.models.examples import Examples, Fit, Lesson, Rows
+from quotemarket.models.tariff_model import TariffModel
 from quotemarket.sources.storage import Storage
 from quotemarket.sources.tables import small_table
 
-# The ranges that are searched.
-LEARNING_RATES = (0.01, 0.3)
-DEPTHS = (2, 10)
-SUBSAMPLES = (0.1, 1.0)
-TREE_LIMITS = range(100, 1600, 50)
-LEAF_ROWS = (10, 50)
-FEATURE_SHARES = (0.3, 1.0)
-
-_TRIALS_AT_ONCE = 3
 _LEAST_CHANCE = 1e-15
 
 
 @dataclass(frozen=True)
 class Trial:
-    """One finished trial. ``loss`` is None if there was nothing to test on."""
+    """One finished trial. ``loss`` is None if there was nothing to test on.
+
+    ``curves`` has each fold's loss without trees and after every tree that was grown.
+    """
 
     number: int
     session: int
     params: TreeParams
     loss: float | None
+    curves: list[list[float]] = field(default_factory=list)
 
 
 class TrialLog:
@@ -53,25 +47,6 @@ class TrialLog:
         self._storage.create_json(f"{self._folder}/trial-{trial.number:05d}.json", asdict(trial))
 
 
-def trial_params(number: int) -> TreeParams:
-    """The settings of a trial: the standard ones first, then random ones that depend on the number alone.
-
-    No trial waits for another's result, so they run side by side and an interrupted search can fill its gaps.
-    """
-    if number == 1:
-        return TreeParams()
-    draw = Random(number)
-    return TreeParams(
-        learning_rate=draw.uniform(*LEARNING_RATES),
-        max_depth=draw.randint(*DEPTHS),
-        subsample=draw.uniform(*SUBSAMPLES),
-        trees=draw.choice(TREE_LIMITS),
-        min_leaf_rows=draw.randint(*LEAF_ROWS),
-        feature_share=draw.uniform(*FEATURE_SHARES),
-        loss=draw.choice(LOSSES),
-    )
-
-
 def row_loss(model: TariffModel, label: str) -> Column:
     """The loss of a ``prediction``: log loss for a chance, and the absolute error in money for a price."""
     truth, said = model.truth(label), F.col("prediction")
@@ -84,34 +59,49 @@ def mean_loss(model: TariffModel, examples: Examples, label: str) -> float | Non
     return model.predict_coded(examples.rows).agg(F.avg(row_loss(model, label))).first()[0]
 
 
+def fold_rows(label: str) -> list[Rows]:
+    """For each ``fold``, the rows of a fit that is tested on it and sees the others."""
+    return [Rows(label, f"fold != {fold}", f"fold = {fold}") for fold in range(FOLDS)]
+
+
 def tune_model(examples: Examples, label: str, log: TrialLog, total_trials: int) -> list[Trial]:
     """Run, as one session, those of the first ``total_trials`` trials that aren't in the log; return all logged ones.
 
-    The examples carry a ``fold``. Each fold's rating table doesn't depend on the trial and is fitted once.
+    The examples carry a ``fold``. All trials and folds share their passes over the rows, and a trial is logged as soon
+    as its last fold has stopped.
     """
-    spark, done = examples.rows.sparkSession, log.read()
+    done, space = log.read(), examples.config.search
     session = max((trial.session for trial in done), default=0) + 1
     numbers = sorted(set(range(1, total_trials + 1)) - {trial.number for trial in done})
     if not numbers:
         return done
-    folds = range(FOLDS)
-    boosters = concurrently(spark, (partial(examples.where(f"fold != {fold}").booster, label) for fold in folds))
-
-    def fold_loss(fold: int, params: TreeParams) -> float | None:
-        return mean_loss(boosters[fold].fit(params), examples.where(f"fold = {fold}"), label)
+    folds, criterion = fold_rows(label), "loss"
+    if space.watch_fold:
+        folds = [rows._replace(watched=rows.tested) for rows in folds]
+        criterion = "precision_recall_area" if examples.scale(label) == "chance" else "rmse"
+    stopped: dict[int, dict[int, Fit]] = defaultdict(dict)
+
+    def record(place: int, fit: Fit) -> None:
+        number = numbers[place // FOLDS]
+        stopped[number][place] = fit
+        if len(stopped[number]) == FOLDS:
+            fits = [fit for _, fit in sorted(stopped.pop(number).items())]
+            curves = [[own.tested_loss for own in fit.history if own.tested_loss is not None] for fit in fits]
+            tested = [(fit, curve) for fit, curve in zip(fits, curves, strict=True) if curve]
+            losses = [curve[-1] if space.watch_fold else fit.tested_loss for fit, curve in tested]
+            log.add(Trial(number, session, space.trial(number), fmean(losses) if losses else None, curves))
+
+    examples.fit_all([Lesson(rows, space.trial(number), criterion) for number in numbers for rows in folds], record)
+    return log.read()
 
-    def run(number: int) -> None:
-        params = trial_params(number)
-        losses = concurrently(spark, (partial(fold_loss, fold, params) for fold in folds))
-        measured = [loss for loss in losses if loss is not None]
-        log.add(Trial(number, session, params, fmean(measured) if measured else None))
 
-    concurrently(spark, (partial(run, number) for number in numbers), limit=_TRIALS_AT_ONCE)
-    return log.read()
+def best_trial(trials: Sequence[Trial]) -> Trial:
+    """The earliest with the least loss."""
+    return min(trials, key=lambda trial: (trial.loss is None, trial.loss or 0.0))
 
 
 def best_params(trials: Sequence[Trial]) -> TreeParams:
-    return min(trials, key=lambda trial: (trial.loss is None, trial.loss or 0.0)).params
+    return best_trial(trials).params
 
 
 def learning_curve(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
@@ -123,3 +113,24 @@ def learning_curve(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     ]
     settings = "learning_rate double, max_depth int, subsample double"
     return small_table(spark, rows, f"trial int, session int, {settings}, loss double, best_loss double")
+
+
+def fold_curves(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """A row per trial and fold: the trial's settings, the fold's ``losses`` tree by tree, and the trial's ``loss``."""
+    shown = {
+        "learning_rate": "learning_rate double",
+        "trees": "tree_limit int",
+        "max_depth": "max_depth int",
+        "subsample": "row_share double",
+        "feature_share": "feature_share double",
+        "min_leaf_weight": "min_leaf_weight int",
+        **{name: f"{name} double" for name in ("min_gain", "l1", "l2")},
+    }
+    best = best_trial(trials)
+    rows = [
+        (trial.number, fold, *(getattr(trial.params, name) for name in shown), curve, trial.loss, trial is best)
+        for trial in trials
+        for fold, curve in enumerate(trial.curves)
+    ]
+    columns = ["trial int", "fold int", *shown.values(), "losses array<double>", "loss double", "is_best boolean"]
+    return small_table(spark, rows, ", ".join(columns))

@@ -6,13 +6,13 @@ from functools import partial
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import TreeParams
-from quotemarket.models.tariff_model import TariffModel
 from quotemarket.models.search import TrialLog
+from quotemarket.models.tariff_model import TariffModel
+from quotemarket.models.trees import Forest
 from quotemarket.session import concurrently
 from quotemarket.sources.generations import Generations
 from quotemarket.sources.storage import Storage
@@ -57,10 +57,14 @@ class ModelStore:
     ) -> None:
         parts = {field.name: getattr(model, field.name) for field in fields(model)}
         parts |= {"coder": asdict(model.coder), "params": model.params and asdict(model.params)}
+        parts |= {"trees": bool(model.trees), "rare_factors": len(model.rare_factors)}
         with self._versions(target, kind).publish(**(report or {})) as folder:
-            writes = [partial(self._storage.create_json, f"{folder}/model.json", {**parts, "trees": bool(model.trees)})]
-            if model.trees is not None:
-                writes.append(partial(model.trees.save, f"{folder}/trees"))
+            writes = [partial(self._storage.create_json, f"{folder}/model.json", parts)]
+            if model.trees:
+                nodes = self._spark.createDataFrame(model.trees.to_table())
+                writes.append(partial(nodes.coalesce(1).write.parquet, f"{folder}/trees"))
+            for place, factors in enumerate(model.rare_factors):
+                writes.append(partial(factors.write.parquet, f"{folder}/rare_factors_{place}"))
             if predictions is not None:
                 writes.append(partial(predictions.write.parquet, f"{folder}/predictions"))
             concurrently(self._spark, writes)
@@ -70,7 +74,9 @@ class ModelStore:
         parts = self._storage.read_json(f"{folder}/model.json")
         parts["coder"] = FeatureCoder(**parts["coder"])
         parts["params"] = parts["params"] and TreeParams(**parts["params"])
-        parts["trees"] = GBTRegressionModel.load(f"{folder}/trees") if parts["trees"] else None
+        read = self._spark.read.parquet
+        parts["trees"] = Forest.from_table(read(f"{folder}/trees").toArrow()) if parts["trees"] else None
+        parts["rare_factors"] = [read(f"{folder}/rare_factors_{place}") for place in range(parts["rare_factors"])]
         return TariffModel(**parts)
 
     def report(self, target: str, kind: str) -> dict[str, Any]:
@@ -80,8 +86,3 @@ class ModelStore:
     def predictions(self, target: str, kind: str) -> DataFrame:
         """The out-of-fold predictions of the model's training."""
         return self._spark.read.parquet(f"{self._current(target, kind)[0]}/predictions")
-
-    def tree_nodes(self, target: str, kind: str) -> list[Row]:
-        """The nodes of the model's trees as MLlib stores them. Their number depends on the tree settings alone."""
-        path = f"{self._current(target, kind)[0]}/trees/data"
-        return self._spark.read.parquet(path).collect() if self._storage.exists(path) else []

@@ -1,83 +1,70 @@
 """The model behind all predictions: a rating table, corrected by boosted trees.
 
-Insurers build prices from one factor per feature level, so the first stage is just such a table, fitted by ridge
-regression. Gradient-boosted trees then learn what is left, interactions and hard rules, until validation rows show no
-more gain.
-
-A boolean label gives a model of its log-odds. The table is a logistic regression, and the trees minimise the
-second-order expansion of the log loss around it.
+Insurers build prices from one factor per feature level, so the first stage is just such a table. Boosted trees then
+learn what is left, interactions and hard rules, for as long as rows that they don't see show a gain. A boolean label
+gives a model of its log-odds.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import accumulate, groupby
-from math import ceil, log
-from typing import Self
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import ColumnLike, column, constant, quoted
-from quotemarket.models.boosting import ROWS_PER_TASK, TREE_SCORE, VECTOR, TreeRows
-from quotemarket.models.coding import LEVELS, FeatureCoder
-from quotemarket.models.config import ModelConfig, TreeParams
-from quotemarket.sources.workspace import checkpoint
+from quotemarket.functions.columns import column, constant
+from quotemarket.models.coding import LEVELS, RARE, FeatureCoder
+from quotemarket.models.config import TreeParams
+from quotemarket.models.trees import Forest, Scorer, matrix
+from quotemarket.operators.bounded import lookup_side
 
-# Labels beyond this cannot be squared and are no prices; the exponential of a larger score is infinite.
-_LARGEST_LABEL = 1e100
+# The exponential of a larger score is infinite.
 _LARGEST_EXPONENT = 700.0
-# Where the table is nearly sure, the log loss is nearly flat. Counting it as this curved keeps the trees' steps short.
-_LEAST_CURVATURE = 0.05
 
-RATING = "_rating"
-_INDICATORS = "_indicators"
+RARE_FACTORS = "_rare_factors"
+
+
+class Setting(NamedTuple):
+    """A value of the feature in ``slot``, as a model sees it."""
+
+    slot: int
+    level: int
+    rare_factor: float
 
 
 @dataclass(frozen=True)
 class TariffModel:
-    """A fitted model. Its score is ``intercept``, one of the ``factors`` per feature, and ``trees`` x ``tree_unit``.
+    """A fitted model. Its score is ``intercept``, one of the ``factors`` per feature, and ``trees`` over the ``bins``.
 
     ``scale`` says what the score is: a price ('plain'), its natural logarithm ('logged'), its ``asinh`` ('log', a
     logarithm that also takes the zero of a free add-on), or log-odds ('chance').
+
+    ``rare_factors`` has a table of ``category`` and ``factor``, of any size, for each open-ended feature.
     """
 
     coder: FeatureCoder
     scale: str
     intercept: float
     factors: Sequence[Sequence[float]]
+    bins: Sequence[Sequence[int]]
     training_rows: int
-    monotone: Sequence[str] = ()
     params: TreeParams | None = None
-    trees: GBTRegressionModel | None = None
-    tree_unit: float = 1.0
-    stand_ins: Sequence[Sequence[float]] | None = None
-
-    @property
-    def tree_inputs(self) -> list[Sequence[float]]:
-        """Per feature, the number that the trees see for each level.
+    trees: Forest | None = None
+    rare_factors: Sequence[DataFrame] = ()
 
-        Categories stand in by their factors, or by ``stand_ins`` in a model of trees alone, so any number of them is
-        one ordered input. Monotone features are hidden.
-        """
-        tables = list(self.stand_ins or self.factors)
-        for slot, feature in enumerate(self.coder.edges):
-            tables[slot] = [0 if feature in self.monotone else level for level in range(len(tables[slot]))]
-        return tables
-
-    def tree_vector(self, levels: ColumnLike = LEVELS) -> Column:
-        return array_to_vector(_looked_up(levels, self.tree_inputs))
+    def scorer(self) -> Scorer:
+        factors, bins = np.fromiter(chain(*self.factors), float), np.fromiter(chain(*self.bins), np.uint8)
+        return Scorer(self.intercept, factors, bins, self.trees or Forest.unsplit(0))
 
     def row_factors(self) -> Column:
         """The array of a coded row's factors."""
-        return _looked_up(LEVELS, self.factors)
+        return F.zip_with(LEVELS, constant(self.factors, "array<array<double>>"), lambda level, table: table[level])
 
     def rating(self) -> Column:
-        """The score of the rating table alone."""
+        """The intercept and the ``row_factors``."""
         return F.aggregate(self.row_factors(), F.lit(self.intercept), lambda score, factor: score + factor)
 
     def from_score(self, score: Column) -> Column:
@@ -93,34 +80,48 @@ class TariffModel:
         """The label in the unit of the predictions."""
         return F.exp(column(label)) if self.scale == "logged" else column(label)
 
-    def predict_coded(self, coded: DataFrame, name: str = "prediction") -> DataFrame:
-        """Add the prediction to rows that this model's coder has encoded."""
-        return self._with_prediction(coded, self.rating(), F.col(LEVELS), name)
-
-    def predict_changed(self, rated: DataFrame, slot: str, level: str, name: str = "prediction") -> DataFrame:
-        """Add the prediction if the feature in ``slot`` had ``level``, both given as SQL.
-
-        The coded rows carry their own ``rating`` as ``RATING``, of which only one factor has to be exchanged.
-        """
-        table = constant(self.factors, "array<array<double>>")[F.expr(slot)]
-        rating = F.col(RATING) + (table[F.expr(level)] - table[F.expr(f"{LEVELS}[{slot}]")])
-        before, after = f"slice({LEVELS}, 1, {slot})", f"slice({LEVELS}, {slot} + 2, {len(self.factors)})"
-        return self._with_prediction(rated, rating, F.expr(f"concat({before}, array({level}), {after})"), name)
-
     def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is never null. Works on streams."""
         return predict_all(df, {name: self})
 
-    def _with_prediction(self, rows: DataFrame, score: Column, levels: Column, name: str) -> DataFrame:
-        kept = list(map(quoted, rows.columns))
-        if self.trees is not None:
-            rows = self.trees.transform(rows.withColumn(VECTOR, self.tree_vector(levels)))
-            score += F.col(TREE_SCORE) * self.tree_unit
-        return rows.select(*kept, self.from_score(score).alias(name))
-
-
-def _looked_up(levels: ColumnLike, tables: Sequence[Sequence[float]]) -> Column:
-    return F.zip_with(column(levels), constant(tables, "array<array<double>>"), lambda level, table: table[level])
+    def predict_coded(self, coded: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the prediction to rows that this model's coder has encoded."""
+        return _predicted(coded, self.coder, {name: self})
+
+    def settings(self, feature: str, values: Sequence) -> list[Setting]:
+        """Some non-null values of a feature, for ``predict_changed``."""
+        coder, rare = self.coder, {}
+        if feature in coder.open_ended:
+            factors = self.rare_factors[coder.open_ended.index(feature)]
+            rare = dict(factors.where(F.col("category").isin(*values)).collect())
+        levels = zip(values, coder.levels(feature, values), strict=True)
+        return [Setting(coder.features.index(feature), level, rare.get(value, 0.0)) for value, level in levels]
+
+    def predict_changed(self, coded: DataFrame, settings: Sequence[Setting], name: str) -> DataFrame:
+        """Add the array of a coded row's predictions under each setting, with all else unchanged."""
+        scorer, starts = self.scorer(), self.coder.starts
+        rare_slots = np.array([self.coder.features.index(feature) for feature in self.coder.open_ended])
+
+        def scores(cells: np.ndarray, rare: np.ndarray) -> Iterable[np.ndarray]:
+            for slot, level, factor in settings:
+                changed = cells.copy()
+                changed[:, slot] = starts[slot] + level
+                yield scorer.score(changed) + sum(np.where(rare_slots == slot, factor, rare).T)
+
+        rows = with_rare_factors(coded, [self]).withColumn(name, _scores(scores, starts, len(rare_slots)))
+        return rows.withColumn(name, F.transform(column(name), lambda score: self.from_score(score))).drop(RARE_FACTORS)
+
+
+def with_rare_factors(coded: DataFrame, models: Iterable[TariffModel]) -> DataFrame:
+    """Add ``RARE_FACTORS``: per model and open-ended feature, the factor of the row's rare category or 0."""
+    names = []
+    for model in models:
+        for place, factors in enumerate(model.rare_factors):
+            names.append(f"_rare_factor_{len(names)}")
+            side = lookup_side(factors.toDF("_category", names[-1]))
+            coded = coded.join(side, F.col(RARE)[place] == F.col("_category"), "left").drop("_category")
+    factors = F.array(*(F.coalesce(name, F.lit(0.0)) for name in names)).cast("array<double>")
+    return coded.withColumn(RARE_FACTORS, factors).drop(*names)
 
 
 def predict_all(df: DataFrame, models: Mapping[str, TariffModel]) -> DataFrame:
@@ -128,116 +129,28 @@ def predict_all(df: DataFrame, models: Mapping[str, TariffModel]) -> DataFrame:
     coders = [model.coder for model in models.values()]
     by_coder = sorted(models.items(), key=lambda item: coders.index(item[1].coder))
     for coder, named in groupby(by_coder, key=lambda item: item[1].coder):
-        df = coder.encode(df)
-        for name, model in named:
-            df = model.predict_coded(df, name)
-        df = df.drop(LEVELS)
+        df = _predicted(coder.encode(df), coder, dict(named)).drop(*coder.columns)
     return df
 
 
-def monotone_fit(values: Sequence[float], direction: int, weights: Sequence[float] | None = None) -> list[float]:
-    """The closest sequence by weighted least squares that never falls (``direction`` 1) or never rises (-1)."""
-    weights = np.ones(len(values)) if weights is None else np.asarray(weights)
+def _predicted(coded: DataFrame, coder: FeatureCoder, models: Mapping[str, TariffModel]) -> DataFrame:
+    scorers, each = [model.scorer() for model in models.values()], len(coder.open_ended)
 
-    def mean(pool: list[int]) -> float:
-        return float(np.average(np.take(values, pool), weights=weights[pool]))
+    def scores(cells: np.ndarray, rare: np.ndarray) -> Iterable[np.ndarray]:
+        for place, scorer in enumerate(scorers):
+            yield scorer.score(cells) + sum(rare.T[place * each : (place + 1) * each])
 
-    pools: list[list[int]] = []
-    for position in range(len(values)):
-        pools.append([position])
-        while len(pools) > 1 and direction * mean(pools[-2]) > direction * mean(pools[-1]):
-            pools[-2:] = [pools[-2] + pools[-1]]
-    return [mean(pool) for pool in pools for _ in pool]
+    rows = with_rare_factors(coded, models.values())
+    rows = rows.withColumn("_scores", _scores(scores, coder.starts, each * len(models)))
+    named = {name: model.from_score(F.col("_scores")[place]) for place, (name, model) in enumerate(models.items())}
+    return rows.withColumns(named).drop("_scores", RARE_FACTORS)
 
 
-@dataclass(frozen=True)
-class Booster:
-    """A rating table and what it leaves unexplained, on which trees of any settings can be grown."""
+def _scores(score: Callable[[np.ndarray, np.ndarray], Iterable[np.ndarray]], starts: np.ndarray, rare: int) -> Column:
+    """The array of the scores that a function gives for the cells and rare factors of a batch of rows."""
 
-    rated: TariffModel
-    residuals: TreeRows
-    min_gain: float
+    def of_batch(levels: pa.Array, factors: pa.Array) -> pa.Array:
+        scores = np.array(list(score(matrix(levels, len(starts) - 1) + starts[:-1], matrix(factors, rare))))
+        return pa.ListArray.from_arrays(np.arange(len(levels) + 1, dtype=np.int32) * len(scores), scores.T.ravel())
 
-    def fit(self, params: TreeParams) -> TariffModel:
-        if self.rated.scale == "chance":
-            params = replace(params, loss="squared")
-        trees = self.residuals.grow(params, self.min_gain)
-        grown = replace(params, trees=trees.getNumTrees if trees else 0)
-        return replace(self.rated, params=grown, trees=trees, tree_unit=self.residuals.unit)
-
-
-@dataclass(frozen=True)
-class Examples:
-    """Training rows, encoded once and checkpointed, on which any number of models can be fitted."""
-
-    rows: DataFrame
-    coder: FeatureCoder
-    config: ModelConfig
-
-    @classmethod
-    def encode(cls, df: DataFrame, coder: FeatureCoder, config: ModelConfig, keep: Sequence[str]) -> Self:
-        """Encode the features and ``keep`` the named columns, such as keys, labels and folds."""
-        *starts, total = [0, *accumulate(coder.sizes)]
-        terms = F.zip_with(LEVELS, constant(starts, "array<int>"), lambda level, start: (start + level).cast("string"))
-        to_indicators = CountVectorizerModel.from_vocabulary(list(map(str, range(total))), "_terms", _INDICATORS)
-        coded = to_indicators.transform(coder.encode(df).select(*map(quoted, keep), LEVELS, terms.alias("_terms")))
-        return cls(checkpoint(coded.withMetadata(_INDICATORS, {}).drop("_terms")), coder, config)
-
-    def where(self, condition: Column | str) -> Self:
-        return replace(self, rows=self.rows.where(condition))
-
-    def _scale(self, label: str) -> str:
-        if dict(self.rows.dtypes)[label] == "boolean":
-            return "chance"
-        return "logged" if self.config.logged else "log" if self.config.multiplicative else "plain"
-
-    def labelled(self, label: str) -> DataFrame:
-        """The rows that have the label, with it on the scale of the score as ``_label``."""
-        value = column(label).cast("double")
-        scaled = F.asinh(value) if self._scale(label) == "log" else value
-        return self.rows.withColumn("_label", scaled).where(F.abs("_label") < _LARGEST_LABEL)
-
-    def _solver(self, scale: str, labels: Row) -> LinearRegression | LogisticRegression:
-        """MLlib weighs the penalty against the mean loss, and in least squares divides it by the label's spread."""
-        per_row = self.config.credibility / labels.n
-        settings = {"featuresCol": _INDICATORS, "labelCol": "_label", "standardization": False}
-        if scale == "chance":
-            return LogisticRegression(**settings, regParam=per_row * labels.spread**2, family="binomial", tol=1e-4)
-        return LinearRegression(**settings, regParam=per_row * labels.spread)
-
-    def fit_rating(self, label: str) -> TariffModel:
-        """The rating table for a label. Rows without the label are ignored; a label that never varies is a constant."""
-        rows, scale, sizes = self.labelled(label), self._scale(label), self.coder.sizes
-        labels = rows.selectExpr("count(*) n", "min(_label) low", "max(_label) high", "stddev(_label) spread").first()
-        intercept, weights = labels.low or 0.0, np.zeros(sum(sizes))
-        if labels.n and labels.low < labels.high:
-            inputs = rows.select(_INDICATORS, "_label").coalesce(ceil(labels.n / ROWS_PER_TASK))
-            solved = self._solver(scale, labels).fit(inputs)
-            intercept, weights = solved.intercept, solved.coefficients.toArray()
-        elif scale == "chance":
-            intercept = log(labels.n + 1) * (1 if labels.low else -1)
-
-        factors = [table.tolist() for table in np.split(weights, np.cumsum(sizes)[:-1])]
-        for feature, direction in self.config.monotone.items():
-            if feature not in self.coder.edges:
-                raise ValueError(f"{feature} cannot be monotone: it is no numeric feature of the model")
-            slot = self.coder.features.index(feature)
-            counts = dict(rows.groupBy(F.col(LEVELS)[slot]).count().collect())
-            evidence = [counts.get(level, 0) + 1 for level in range(1, sizes[slot])]
-            factors[slot][1:] = monotone_fit(factors[slot][1:], direction, evidence)
-        return TariffModel(self.coder, scale, intercept, factors, labels.n, list(self.config.monotone))
-
-    def booster(self, label: str) -> Booster:
-        """Fit the rating table, and keep what it leaves unexplained."""
-        rated = self.fit_rating(label)
-        rows = self.labelled(label).withColumn(RATING, rated.rating())
-        residual, weight = F.col("_label") - F.col(RATING), F.lit(1.0)
-        if rated.scale == "chance":
-            chance = rated.from_score(F.col(RATING))
-            weight = F.greatest(chance * (1 - chance), F.lit(_LEAST_CURVATURE))
-            residual = (F.col("_label") - chance) / weight
-        return Booster(rated, TreeRows.of(rows, rated.tree_vector(), residual, [LEVELS], weight), self.config.min_gain)
-
-    def fit(self, label: str, params: TreeParams = TreeParams()) -> TariffModel:
-        """A whole model, by default with the standard tree settings."""
-        return self.booster(label).fit(params)
+    return F.arrow_udf(of_batch, "array<double>")(LEVELS, RARE_FACTORS)

@@ -1,23 +1,25 @@
 """Training one model from start to finish: search, validation, out-of-fold predictions, report and saving."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemarket.datasets.roles import Dataset
-from quotemarket.functions.columns import ColumnLike, column, quoted
+from quotemarket.datasets.roles import Dataset, Roles
+from quotemarket.functions.columns import column, quoted
 from quotemarket.functions.numbers import uniform_draw
 from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.config import FOLDS, VALIDATION_SHARE, ModelConfig, TreeParams
+from quotemarket.models.examples import Examples, Fit, Lesson, Rows
 from quotemarket.models.leaderboard import Leaderboard
-from quotemarket.models.tariff_model import Examples, TariffModel
-from quotemarket.models.search import best_params, mean_loss, tune_model
+from quotemarket.models.search import Trial, best_params, fold_rows, tune_model
 from quotemarket.models.store import ModelStore
+from quotemarket.models.tariff_model import TariffModel
 from quotemarket.operators.classification_metrics import binary_metrics, score_levels
 from quotemarket.operators.loadings import attach_loadings, net_of_loadings
 from quotemarket.operators.ordering import drop_copies
@@ -34,6 +36,9 @@ logger = logging.getLogger(__name__)
 LABEL = "label"
 # Quotes with the same value in this column are variations of one profile.
 SWEEP_BASE = "base_profile"
+# Marks the rows that no search sees, and on which its best settings are validated.
+SET_ASIDE = "_set_aside"
+_SEARCHED = Rows(LABEL, f"not {SET_ASIDE}", SET_ASIDE)
 
 
 @dataclass(frozen=True)
@@ -78,32 +83,58 @@ def folded_examples(
     else:
         fold = partial(stratified_folds, rows, key, LABEL, FOLDS)
     folded, coder = concurrently(rows.sparkSession, [fold, partial(FeatureCoder.fit, rows, features)])
-    return Examples.encode(folded, coder, config, [key, *keep, LABEL, "fold"])
+    folded = folded.withColumn(SET_ASIDE, held_out(family(key, together), VALIDATION_SHARE))
+    return Examples.encode(folded, coder, config, [key, *keep, LABEL, "fold", SET_ASIDE], family(key, together))
+
+
+def fit_with_folds(examples: Examples, params: TreeParams, *wholes: Rows) -> list[tuple[Fit, DataFrame]]:
+    """For each of ``wholes``, its fit and the ``cross_validate`` of its label. All share their passes over the rows."""
+    splits = [rows for whole in wholes for rows in (whole, *fold_rows(whole.label))]
+    fits = batched(examples.fit_all([Lesson(rows, params) for rows in splits]), 1 + FOLDS)
+    return [(whole, _out_of_fold(examples, folds)) for whole, *folds in fits]
 
 
 def cross_validate(examples: Examples, params: TreeParams, label: str = LABEL) -> DataFrame:
-    """Every row with the ``prediction`` of a model that saw no row of its fold."""
+    """Every row with the ``prediction`` of a model that saw no row of its fold, not even to stop its trees."""
+    return _out_of_fold(examples, examples.fit_all([Lesson(rows, params) for rows in fold_rows(label)]))
+
+
+def _out_of_fold(examples: Examples, fits: Sequence[Fit]) -> DataFrame:
+    folds = enumerate(fit.model for fit in fits)
+    return union_snapshots(model.predict_coded(examples.rows.where(f"fold = {fold}")) for fold, model in folds)
+
 
-    def predict(fold: int) -> DataFrame:
-        model = examples.where(f"fold != {fold}").fit(label, params)
-        return model.predict_coded(examples.rows.where(f"fold = {fold}"))
+def train_untuned(examples: Examples, key: str, labels: Mapping[str, str], store: ModelStore) -> list[DataFrame]:
+    """Save a price model with the standard settings for each target's label. Gives their out-of-fold predictions."""
 
-    return union_snapshots(concurrently(examples.rows.sparkSession, (partial(predict, fold) for fold in range(FOLDS))))
+    def save(target: str, fit: Fit, predicted: DataFrame) -> DataFrame:
+        truth = fit.model.truth(labels[target]).alias(LABEL)
+        store.save(target, "price", fit.model, predicted.select(key, truth, "fold", "prediction"))
+        return store.predictions(target, "price")
 
+    results = zip(labels, fit_with_folds(examples, TreeParams(), *map(Rows, labels.values())), strict=True)
+    return concurrently(examples.rows.sparkSession, (partial(save, target, *result) for target, result in results))
 
-def refit(examples: Examples, key: ColumnLike, params: TreeParams) -> tuple[TariffModel, float | None]:
-    """A model of the rows that the search saw, and its loss on those that were set aside."""
-    set_aside = held_out(key, VALIDATION_SHARE)
-    model = examples.where(~set_aside).fit(LABEL, params)
-    return model, mean_loss(model, examples.where(set_aside), LABEL)
 
+def search_settings(examples: Examples, store: ModelStore, name: tuple[str, str], trials: int) -> list[Trial]:
+    """Bring the search for a model's settings up to so many trials, on the rows that aren't set aside."""
+    return tune_model(examples.where(_SEARCHED.seen), LABEL, store.trials(*name), trials)
 
-def train_untuned(examples: Examples, key: str, label: str, store: ModelStore, target: str) -> DataFrame:
-    """Save a price model with the standard settings, and return every row's out-of-fold prediction, in money."""
-    steps = partial(examples.fit, label), partial(cross_validate, examples, TreeParams(), label)
-    model, predicted = concurrently(examples.rows.sparkSession, steps)
-    store.save(target, "price", model, predicted.select(key, model.truth(label).alias(LABEL), "fold", "prediction"))
-    return store.predictions(target, "price")
+
+def refit(examples: Examples, store: ModelStore, name: tuple[str, str], params: TreeParams) -> dict[str, Any]:
+    """Save a model of the rows that the search saw. Gives its report: how it does on the rows that were set aside."""
+    [fit] = examples.fit_all([Lesson(_SEARCHED, params)])
+    report = _validation_figures(fit)
+    if fit.model.scale == "chance":
+        report |= _figures(fit.model.predict_coded(examples.rows.where(SET_ASIDE)), is_chance=True)
+    store.save(*name, fit.model, report=report)
+    logger.info("Refitted the %s model of %s with %s: %s", name[1], name[0], fit.model.params, report)
+    return report
+
+
+def _validation_figures(fit: Fit) -> dict[str, Any]:
+    without_trees = fit.history[0].tested_loss if fit.history else None
+    return {"trees": fit.model.params.trees, "validation_loss": fit.tested_loss, "loss_without_trees": without_trees}
 
 
 def _figures(predictions: DataFrame, is_chance: bool) -> dict[str, Any]:
@@ -117,37 +148,44 @@ def _figures(predictions: DataFrame, is_chance: bool) -> dict[str, Any]:
     return {**overall.asDict(), "by_fold": [fold.asDict() for fold in sorted(folds)]}
 
 
-def _train(
-    rows: DataFrame,
-    key: str,
-    features: Sequence[str],
-    config: ModelConfig,
-    store: ModelStore,
-    name: tuple[str, str],
-    keep: Sequence[str] = (),
-    together: str | None = None,
-) -> Training:
+def _train(examples: Examples, columns: Sequence[str], store: ModelStore, name: tuple[str, str]) -> Training:
     """Training a saved model again continues its search with one more trial."""
-    examples, log = folded_examples(rows, key, features, config, keep, together), store.trials(*name)
-    total_trials, unit = max(config.trials, len(log.read()) + store.has(*name)), family(key, together)
-    params = best_params(tune_model(examples.where(~held_out(unit, VALIDATION_SHARE)), LABEL, log, total_trials))
-
-    (model, validation_loss), predicted = concurrently(
-        rows.sparkSession, [partial(refit, examples, unit, params), partial(cross_validate, examples, params)]
-    )
-    predictions = checkpoint(predicted.select(key, *keep, model.truth(LABEL).alias(LABEL), "fold", "prediction"))
-    report = {"validation_loss": validation_loss, **_figures(predictions, model.scale == "chance")}
+    trials = max(examples.config.trials, len(store.trials(*name).read()) + store.has(*name))
+    params = best_params(search_settings(examples, store, name, trials))
+    [(fit, predicted)] = fit_with_folds(examples, params, _SEARCHED)
+    model = fit.model
+    predictions = checkpoint(predicted.select(*columns, model.truth(LABEL).alias(LABEL), "fold", "prediction"))
+    report = _validation_figures(fit) | _figures(predictions, model.scale == "chance")
     store.save(*name, model, predictions, report)
-    logger.info("Trained the %s model of %s with %s: %s", name[1], name[0], params, report)
+    logger.info("Trained the %s model of %s with %s: %s", name[1], name[0], model.params, report)
     return Training(model, predictions, report)
 
 
-def _train_on_quotes(
-    rows: DataFrame, key: str, features: Sequence[str], config: ModelConfig, store: ModelStore, name: tuple[str, str]
-) -> Training:
-    together = SWEEP_BASE if SWEEP_BASE in rows.columns else None
-    quotes = distinct_quotes(rows, key, [LABEL, *features, together or key])
-    return _train(quotes, key, features, config, store, name, together=together)
+def _quote_examples(rows: DataFrame, roles: Roles, config: ModelConfig) -> Examples:
+    features, together = config.select_features(roles.model), SWEEP_BASE if SWEEP_BASE in rows.columns else None
+    quotes = distinct_quotes(rows, roles.key, [LABEL, *features, together or roles.key])
+    return folded_examples(quotes, roles.key, features, config, together=together)
+
+
+def price_examples(dataset: Dataset, target: str, config: ModelConfig, factors: DataFrame | None = None) -> Examples:
+    """The quotes with a competitor's price, labelled with it net of its known loading ``factors``."""
+    dataset, config = dataset.load_features(target), replace(config, logged=config.logged or target.startswith("log_"))
+    net_price = net_of_loadings(target, f"{target}_added", f"{target}_multiplier")
+    rows = attach_loadings(dataset.rows, factors, [target]).withColumn(LABEL, net_price)
+    return _quote_examples(rows, dataset.roles, config)
+
+
+def presence_examples(dataset: Dataset, target: str, config: ModelConfig) -> Examples:
+    """All quotes, labelled with whether a competitor offers a price."""
+    dataset = dataset.load_features(target, drop_null=False)
+    return _quote_examples(dataset.rows.withColumn(LABEL, column(target).isNotNull()), dataset.roles, config)
+
+
+def error_examples(pairs: DataFrame, key: str, features: Sequence[str], config: ModelConfig) -> Examples:
+    """A price model's out-of-fold ``pairs``, labelled with whether their error is among its largest quarter."""
+    features = config.select_features(features)
+    rows = error_labels(pairs.select(key, "actual", "prediction", *map(column, features))).drop("prediction")
+    return folded_examples(rows, key, features, config, keep=["abs_error"])
 
 
 def train_price_model(
@@ -163,11 +201,7 @@ def train_price_model(
 
     A ``log_`` target is learned as it is, and predicted and judged in money. The quotes of a sweep stay in one fold.
     """
-    dataset, config = dataset.load_features(target), replace(config, logged=config.logged or target.startswith("log_"))
-    key, features = dataset.roles.key, config.select_features(dataset.roles.model)
-    net_price = net_of_loadings(target, f"{target}_added", f"{target}_multiplier")
-    rows = attach_loadings(dataset.rows, factors, [target]).withColumn(LABEL, net_price)
-    training = _train_on_quotes(rows, key, features, config, store, (target, "price"))
+    training = _train(price_examples(dataset, target, config, factors), [dataset.roles.key], store, (target, "price"))
     if leaderboard is not None and training.report["mae_percent"] is not None:
         leaderboard.record(target, config.name, data_version, round(training.report["mae_percent"], 2))
     return training
@@ -175,19 +209,14 @@ def train_price_model(
 
 def train_presence_model(dataset: Dataset, target: str, config: ModelConfig, store: ModelStore) -> Training:
     """Learn the chance that a competitor offers a price at all."""
-    dataset = dataset.load_features(target, drop_null=False)
-    key, features = dataset.roles.key, config.select_features(dataset.roles.model)
-    rows = dataset.rows.withColumn(LABEL, column(target).isNotNull())
-    return _train_on_quotes(rows, key, features, config, store, (target, "presence"))
+    return _train(presence_examples(dataset, target, config), [dataset.roles.key], store, (target, "presence"))
 
 
 def train_error_model(
     pairs: DataFrame, key: str, features: Sequence[str], target: str, config: ModelConfig, store: ModelStore
 ) -> Training:
     """Learn the chance that a price model's error is among its largest quarter, from its out-of-fold ``pairs``."""
-    features = config.select_features(features)
-    rows = error_labels(pairs.select(key, "actual", "prediction", *map(column, features))).drop("prediction")
-    return _train(rows, key, features, config, store, (target, "error"), keep=["abs_error"])
+    return _train(error_examples(pairs, key, features, config), [key, "abs_error"], store, (target, "error"))
 
 
 def stored_pairs(dataset: Dataset, target: str, store: ModelStore, kind: str = "price") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +11,15 @@ from quotemarket.functions.dates import years_since
 from quotemarket.market import AS_OF, EUR_RATE
 from quotemarket.models import training
 from quotemarket.models.config import ERROR_MODEL, TreeParams
+from quotemarket.models.examples import Examples, Rows
 from quotemarket.models.report import classifier_tables
 from quotemarket.models.store import ModelStore
-from quotemarket.models.tariff_model import Examples
 from quotemarket.operators import geography, profiles, sampling, spreads
 from quotemarket.operators.cleaning import scale_currency, target_columns
 from quotemarket.operators.predictions import error_labels
 from quotemarket.operators.profiles import FormLine, Variation
 from quotemarket.operators.quantiles import above_quantile
 from quotemarket.plans import inputs
-from quotemarket.session import concurrently
 from quotemarket.sources.files import write_table
 from quotemarket.sources.reports import ReportStore, published
 from quotemarket.sources.tables import Tables, load_table
@@ -84,9 +82,8 @@ def _error_examples(spark: SparkSession, data_dir: str, target: str) -> Examples
 def _train_error_model(
     spark: SparkSession, data_dir: str, target: str, store: ModelStore, reports: ReportStore
 ) -> None:
-    examples = _error_examples(spark, data_dir, target)
-    steps = partial(examples.fit, "label"), partial(training.cross_validate, examples, TreeParams())
-    model, predicted = concurrently(spark, steps)
+    [(fit, predicted)] = training.fit_with_folds(_error_examples(spark, data_dir, target), TreeParams(), Rows("label"))
+    model = fit.model
     pairs = checkpoint(predicted.select("id_case", "label", "fold", "prediction", *ERROR_FEATURES))
     store.save(target, "error", model, pairs.drop(*ERROR_FEATURES))
     run_id = store.version(target, "error")

@@ -9,17 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemarket.datasets import casco
+from quotemarket.datasets.roles import Dataset
 from quotemarket.functions.columns import column
 from quotemarket.market import INSURERS, TRAINING_END, price_columns
 from quotemarket.models import baseline, explain, search, shapley, training
 from quotemarket.models.coding import FeatureCoder
-from quotemarket.models.config import ERROR_MODEL, VALIDATION_SHARE, ModelConfig, TreeParams
+from quotemarket.models.config import ERROR_MODEL, VALIDATION_SHARE, ModelConfig, SearchSpace, TreeParams
 from quotemarket.models.early_stopping import grow_until_stalled
+from quotemarket.models.examples import Examples
 from quotemarket.models.leaderboard import Leaderboard
 from quotemarket.models.report import report_saved_model
 from quotemarket.models.scoring import Market, fit_competitors
 from quotemarket.models.store import ModelStore
-from quotemarket.models.tariff_model import Examples
 from quotemarket.models.training import LABEL
 from quotemarket.operators.cleaning import any_negative
 from quotemarket.operators.form_features import CLAIMS, FORM_FEATURES
@@ -41,12 +42,37 @@ FORM_MODEL = ModelConfig("form_features", include=FORM_FEATURES)
 TUNED_MODEL = replace(FORM_MODEL, name="tuned")
 MONOTONE_MODEL = replace(FORM_MODEL, name="monotone_claims", monotone={CLAIMS: 1})
 ADDITIVE_MODEL = replace(FORM_MODEL, name="additive", multiplicative=False)
-TREES_ALONE = replace(ADDITIVE_MODEL, name="trees_alone")
+TREES_ALONE = replace(ADDITIVE_MODEL, name="trees_alone", rating_table=False)
 
 PRICE_TREES = TreeParams(
     learning_rate=0.149, max_depth=7, subsample=0.736, feature_share=0.996, loss="absolute", trees=1000, patience=300
 )
-PRESENCE_TREES = TreeParams(learning_rate=0.3, max_depth=6, loss="logistic", trees=100, patience=300)
+PRESENCE_TREES = TreeParams(learning_rate=0.3, max_depth=6, subsample=1.0, loss="logistic", trees=100, patience=300)
+
+# Trees alone under strong penalties, which suit labels that follow a few hard rules.
+REGULARISED_SEARCH = SearchSpace(
+    subsample=(0.5, 1.0),
+    feature_share=(0.5, 1.0),
+    min_gain=(0.0, 1.0),
+    l1=(40.0, 180.0),
+    l2=(0.0, 1.0),
+    trees=range(10, 1300, 100),
+    loss=("squared",),
+    table_penalty=(1.0,),
+    patience=300,
+    standard_first=False,
+    watch_fold=True,
+)
+
+INTERACTION_MODEL = replace(
+    TREES_ALONE,
+    name="interactions",
+    include=(
+        "contractor_age", CLAIMS, "density", "driver_experience", "vehicle_age", "vehicle_engine_size",
+        "vehicle_planned_annual_mileage", "vehicle_power",
+    ),
+    monotone={CLAIMS: 1},
+)
 
 # What a crawled casco quote says about its customer and car.
 CASCO_PROFILE = (
@@ -121,18 +147,44 @@ def tune_price_model(
 ) -> DataFrame:
     """Search a price model's settings, resume the search from the stored trials, and save the best model."""
     store = _store(spark, output_folder(spark, "training", output_dir), TUNED_MODEL)
-    rows, features = _priced_offers(spark, data_dir, target, TUNED_MODEL)
-    examples = training.folded_examples(rows, "id_case", features, TUNED_MODEL)
-    searched = examples.where(~held_out("id_case", VALIDATION_SHARE))
-    search.tune_model(searched, LABEL, store.trials(target, "price"), trials)
-    finished = search.tune_model(searched, LABEL, store.trials(target, "price"), trials + extra_trials)
-
-    model, validation_loss = training.refit(examples, "id_case", search.best_params(finished))
-    store.save(target, "price", model, report={"validation_loss": validation_loss})
-    logger.info("The best settings are %s; their error on the rows set aside is %s", model.params, validation_loss)
+    dataset, name = inputs.site_dataset(spark, data_dir), (target, "price")
+    examples = training.price_examples(dataset, target, TUNED_MODEL)
+    training.search_settings(examples, store, name, trials)
+    finished = training.search_settings(examples, store, name, trials + extra_trials)
+    training.refit(examples, store, name, search.best_params(finished))
     return search.learning_curve(spark, finished)
 
 
+def search_regularised_boosting(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dataset: Dataset | None = None,
+    target: str = "cendra_basic_price",
+    kind: str = "presence",
+    space: SearchSpace = REGULARISED_SEARCH,
+    trials: int = 20,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Search the size, sampling and penalties of boosted trees; gives each trial's and fold's losses tree by tree.
+
+    The best model is saved with its figures on the tenth of the rows that the search didn't see. The ``dataset`` is by
+    default the site offers' forms. The ``kind`` 'error' needs the ``models_dir`` of a price model trained on it.
+    """
+    config = replace(TREES_ALONE, name="regularised", search=space, include=None if dataset else FORM_FEATURES)
+    dataset = dataset or inputs.site_dataset(spark, data_dir)
+    store = _store(spark, output_folder(spark, "training", output_dir), config)
+    if kind == "error":
+        pairs = training.stored_pairs(dataset, target, ModelStore(spark, models_dir) if models_dir else store)
+        examples = training.error_examples(pairs, dataset.roles.key, dataset.roles.for_target(target).model, config)
+    else:
+        labelled = {"price": training.price_examples, "presence": training.presence_examples}[kind]
+        examples = labelled(dataset, target, config)
+    finished = training.search_settings(examples, store, (target, kind), trials)
+    training.refit(examples, store, (target, kind), search.best_params(finished))
+    return search.fold_curves(spark, finished)
+
+
 def train_with_early_stopping(
     spark: SparkSession,
     data_dir: str,
@@ -249,7 +301,7 @@ def _attributions(spark: SparkSession, data_dir: str, folder: str, target: str)
     model = examples.fit(target)
     store.save(target, "price", model)
 
-    parts = shapley.attributions(model, store.tree_nodes(target, "price"), examples.rows, "id_case")
+    parts = shapley.attributions(model, examples.rows, "id_case")
     parts = stored(parts.withColumnRenamed("score", "prediction"), f"{folder}/attributions.parquet")
     return parts, stored(shapley.attribution_summary(parts, features), f"{folder}/attribution_summary.parquet")
 
@@ -271,6 +323,33 @@ def attribution_summary(
     return _attributions(spark, data_dir, output_folder(spark, "attributions", output_dir), target)[1]
 
 
+def feature_interactions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    target: str = "arvix_basic_price",
+    config: ModelConfig = INTERACTION_MODEL,
+) -> DataFrame:
+    """Which pairs of features act together in each priced quote, by exact Shapley interaction values in money.
+
+    The model's trees never fall with more claims. It is saved, and the reloaded one is explained. Features are numbered
+    as in the configuration, numbers before categories. Each pair's mean size is stored beside the values.
+    """
+    folder = output_folder(spark, "interactions", output_dir)
+    rows, features = _priced_offers(spark, data_dir, target, config)
+    examples = Examples.encode(rows, FeatureCoder.fit(rows, features), config, ["id_case", LABEL])
+    _store(spark, folder, config).save(target, "price", examples.fit(LABEL))
+
+    model = _store(spark, folder, config).load(target, "price")
+    explained = model.predict_coded(shapley.with_interactions(model, examples.rows))
+    explained = explain.with_curve(model, explained, CLAIMS, range(6), "by_claims").selectExpr(
+        "id_case", f"{LABEL} as actual", "prediction", "base_value", "contributions", "interactions", "by_claims"
+    )
+    explained = stored(explained, f"{folder}/interactions.parquet")
+    write_table(shapley.interaction_summary(explained, model.coder.features), f"{folder}/interaction_summary.parquet")
+    return explained
+
+
 def casco_model_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = "arvix_price"
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """The model itself, on a made-up tariff whose rules are known."""
 
 from dataclasses import replace
+from functools import partial
 from itertools import permutations
-from math import prod
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from quotemarket.models import explain, search, shapley
 from quotemarket.models.baseline import one_rule_baseline
 from quotemarket.models.coding import LEVELS, FeatureCoder
-from quotemarket.models.config import ModelConfig, TreeParams
-from quotemarket.models.tariff_model import Examples, monotone_fit
+from quotemarket.models.config import ModelConfig, SearchSpace, TreeParams
+from quotemarket.models.examples import Examples
+from quotemarket.models.rating import monotone_fit
 from quotemarket.models.scoring import Market
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import cross_validate
@@ -21,7 +22,7 @@ from quotemarket.sources.tables import small_table
 
 FEATURES = ["age", "claims", "fuel"]
 CONFIG = ModelConfig(multiplicative=False)
-PARAMS = TreeParams(max_depth=3)
+PARAMS = TreeParams(learning_rate=0.3, max_depth=3, subsample=1.0, min_leaf_weight=20, l2=0.0, trees=100)
 
 
 @pytest.fixture(scope="module")
@@ -90,8 +91,8 @@ def test_rare_counts_and_flags_have_levels_of_their_own(spark):
 
 
 def test_trees_grow_on_100_rows_and_the_parameters_tell_how_many(examples):
-    small = examples.where("id < 100").fit("label", replace(PARAMS, min_leaf_rows=3))
-    assert small.params.trees == small.trees.getNumTrees > 0
+    small = examples.where("id < 100").fit("label", replace(PARAMS, min_leaf_weight=3))
+    assert small.params.trees == len(small.trees) > 0
     assert search.mean_loss(small, examples, "label") < search.mean_loss(replace(small, trees=None), examples, "label")
 
 
@@ -122,7 +123,9 @@ def test_unseen_missing_and_extreme_values_get_finite_prices(spark, model):
     odd = small_table(spark, rows, "age double, claims int, fuel string")
     prices = [row.prediction for row in model.predict(odd).collect()]
     assert prices[0] == prices[1] and prices[2] == prices[3]
-    assert all(500 <= price <= 1300 for price in prices)
+    assert all(500 <= price <= 1300 for price in prices[:4])
+    # Extreme numbers count as the nearest that were seen: the oldest driver, without claims.
+    assert prices[4] == pytest.approx(500, abs=0.5)
 
 
 @pytest.mark.parametrize(("rows", "price"), [("false", 0.0), ("label = 500", 500.0)])
@@ -147,7 +150,7 @@ def test_out_of_fold_predictions_never_saw_their_fold(examples):
 
 def test_a_stopped_search_fills_its_gaps_and_repeats_nothing(spark, examples, tmp_path):
     log = search.TrialLog(spark, str(tmp_path))
-    log.add(earlier := search.Trial(2, 1, search.trial_params(2), 0.0))
+    log.add(earlier := search.Trial(2, 1, SearchSpace().trial(2), 0.0))
     trials = search.tune_model(examples, "label", log, 2)
     assert [(trial.number, trial.session) for trial in trials] == [(1, 2), (2, 1)] and trials[1] == earlier
     assert search.best_params(trials) == earlier.params
@@ -155,7 +158,7 @@ def test_a_stopped_search_fills_its_gaps_and_repeats_nothing(spark, examples, tm
 
 
 def test_trial_settings_differ_and_stay_in_range():
-    settings = [search.trial_params(number) for number in range(1, 200)]
+    settings = [SearchSpace().trial(number) for number in range(1, 200)]
     assert len(set(settings)) == len(settings)
     assert all(0.01 <= s.learning_rate <= 0.3 and 2 <= s.max_depth <= 10 and 0.1 <= s.subsample <= 1 for s in settings)
 
@@ -191,30 +194,53 @@ def test_every_category_and_null_is_an_input_of_its_feature(spark):
     assert ranked.collect() == [("fuel", 4, 1.0, 1), ("kw", 1, 0.0, 2)]
 
 
-def test_attributions_are_the_shapley_values_over_all_feature_orders(examples, model, store):
-    nodes = store.tree_nodes("a(x/y)_price", "price")
-    leaves = list(shapley.tree_leaves(model, nodes))
-    rows = model.predict_coded(examples.rows).select("id", LEVELS, "prediction").collect()
+@pytest.fixture(scope="module")
+def worths(examples, model):
+    """For some rows: the key, the prediction, and the expected prediction if only some features are known."""
+    rows, trees = model.predict_coded(examples.rows).select("id", LEVELS, "prediction").collect(), model.trees
     means = [np.mean([table[row[LEVELS][slot]] for row in rows]) for slot, table in enumerate(model.factors)]
 
     def worth(levels, known):
+        def below(node):
+            slot, left = trees.feature[node], trees.left[node]
+            if left == node:
+                return trees.value[node]
+            if slot in known:
+                return below(left + (model.bins[slot][levels[slot]] > trees.threshold[node]))
+            return sum(below(child) * trees.cover[child] for child in (left, left + 1)) / trees.cover[node]
+
         rated = sum(table[levels[slot]] if slot in known else means[slot] for slot, table in enumerate(model.factors))
-        return model.intercept + rated + sum(
-            value * prod(ok[levels[slot]] if slot in known else share for slot, (ok, share) in conditions.items())
-            for value, conditions in leaves
-        )
+        return model.intercept + rated + sum(map(below, trees.roots))
+
+    return [(key, prediction, partial(worth, levels)) for key, levels, prediction in rows[:40]]
 
-    parts = {row.id: row for row in shapley.attributions(model, nodes, examples.rows, "id").collect()}
-    for key, levels, prediction in rows[:40]:
+
+def test_attributions_are_the_shapley_values_over_all_feature_orders(examples, model, worths):
+    parts = {row.id: row for row in shapley.attributions(model, examples.rows, "id").collect()}
+    for key, prediction, worth in worths:
         expected = np.zeros(3)
         for order in permutations(range(3)):
             for turn, slot in enumerate(order):
-                expected[slot] += (worth(levels, order[: turn + 1]) - worth(levels, order[:turn])) / 6
+                expected[slot] += (worth(order[: turn + 1]) - worth(order[:turn])) / 6
         assert [parts[key][feature] for feature in model.coder.features] == pytest.approx(expected.tolist())
-        assert parts[key].base_value == pytest.approx(worth(levels, ()))
+        assert parts[key].base_value == pytest.approx(worth(()))
         assert parts[key].score == pytest.approx(prediction)
 
 
+def test_interactions_are_halves_of_the_shapley_interaction_index(examples, model, worths):
+    found = {row.id: row for row in shapley.with_interactions(model, examples.rows).collect()}
+    parts = {row.id: row[3:] for row in shapley.attributions(model, examples.rows, "id").collect()}
+    for key, _, worth in worths:
+        values = np.reshape(found[key].interactions, (3, 3))
+        for one, other, third in permutations(range(3)):
+            index = [
+                worth((*known, one, other)) - worth((*known, one)) - worth((*known, other)) + worth(known)
+                for known in ((), (third,))
+            ]
+            assert values[one, other] == pytest.approx(np.mean(index) / 2, abs=1e-9)
+        assert values.sum(axis=1) == pytest.approx(parts[key]) and found[key].contributions == pytest.approx(parts[key])
+
+
 def test_one_rule_groups_by_quartile_value_or_null(spark):
     rows = [(float(n), n % 3, None if n < 2 else "x", n >= 6) for n in range(8)]
     df = small_table(spark, rows, "many double, few int, text string, label boolean")

@@ -1,5 +1,7 @@
 """The training jobs, judged by their accuracy on rows that the models didn't see."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -72,8 +74,9 @@ def test_price_model(run, spark, arvix):
 
     store, name = ModelStore(spark, f"{run.folder}/models/form_features"), ("arvix_basic_price", "price")
     report = store.report(*name)
-    assert len(report["by_fold"]) == 4 and report["validation_loss"] > 0
-    assert len(store.trials(*name).read()) == 3 and store.predictions(*name).count() == len(found)
+    assert len(report["by_fold"]) == 4 and 0 < report["validation_loss"] < report["loss_without_trees"]
+    assert report["trees"] == len(store.load(*name).trees) > 3
+    assert len(store.trials(*name).read()) == 20 and store.predictions(*name).count() == len(found)
     (entered,) = Leaderboard(spark, f"{run.folder}/leaderboard").cells().collect()
     assert entered.error_percent == round(report["mae_percent"], 2)
 
@@ -129,6 +132,55 @@ def test_the_full_search_runs_twenty_different_trials_and_then_one_more(run):
     assert trials["loss"].nunique() == 21 and trials["best_loss"].tolist() == trials["loss"].cummin().tolist()
 
 
+@pytest.mark.job("search_regularised_boosting", "data_dir")
+def test_the_regularised_search_records_every_tree_and_saves_the_best(run, spark):
+    rows, store = run.rows.to_pandas(), ModelStore(spark, f"{run.folder}/models/regularised")
+    assert rows[["trial", "fold"]].to_numpy().tolist() == [[trial, fold] for trial in range(1, 21) for fold in range(4)]
+    assert (rows.loc[:, "learning_rate":"l2"].nunique() >= 3).all() and rows["l1"].between(40, 180).all()
+    grown, first, last = rows["losses"].map(len) - 1, rows["losses"].str[0], rows["losses"].str[-1]
+    assert ((grown == rows["tree_limit"]) | grown.between(301, rows["tree_limit"])).all()
+    assert (rows["losses"].map(lambda own: -np.diff(own).min()) <= rows["learning_rate"]).all()
+    assert np.allclose(rows["loss"], last.groupby(rows["trial"]).transform("mean"))
+    best = rows[rows["is_best"]]
+    assert len(best) == 4 and best["loss"].max() == rows["loss"].min() < 0.7 * first.min()
+
+    model, report = store.load("cendra_basic_price", "presence"), store.report("cendra_basic_price", "presence")
+    assert model.params.l1 == best["l1"].max() and len(store.trials("cendra_basic_price", "presence").read()) == 20
+    assert report["log_loss"] == pytest.approx(report["validation_loss"]) and report["accuracy"] > 0.85
+
+
+@pytest.mark.job(
+    "search_regularised_boosting",
+    "rough_dir",
+    target="arvix_basic_price",
+    kind="price",
+    space=replace(jobs.REGULARISED_SEARCH, trees=(10, 30), l1=(0.0, 5.0)),
+    trials=3,
+)
+def test_the_regularised_search_takes_other_ranges_and_a_price(run):
+    rows = run.rows.to_pandas()
+    assert len(rows) == 12 and (rows["losses"].map(len) == rows["tree_limit"] + 1).all() and (rows["l1"] < 5).all()
+    assert rows["loss"].min() < 0.8 * rows["losses"].str[0].min()
+
+
+@pytest.mark.job("feature_interactions", "data_dir")
+def test_claims_cost_more_where_people_live_densely(run, spark, arvix, data_dir):
+    forms = offers_with_features(spark, data_dir).select("id_case", CLAIMS, "density").distinct()
+    found = joined(run, arvix).merge(forms.toPandas())
+    pairs, parts, curves = (np.stack(found[name]) for name in ("interactions", "contributions", "by_claims"))
+    pairs = pairs.reshape(-1, 8, 8)
+    assert np.allclose(pairs, pairs.transpose(0, 2, 1)) and np.allclose(pairs.sum(axis=2), parts)
+    assert np.allclose(found["base_value"] + parts.sum(axis=1), found["prediction"])
+    assert error_ratio(found["price"], found["prediction"], found["actual"].mean()) < 0.5
+    covered = found[found[CLAIMS].between(0, 5)]
+    assert (np.diff(curves) >= 0).all()
+    assert (curves[covered.index, covered[CLAIMS].astype(int)] == covered["prediction"]).all()
+    claimed = found.assign(pair=pairs[:, 1, 2])[found[CLAIMS] > 0].dropna(subset="density")
+    assert claimed["pair"].rank().corr(claimed["density"].rank()) > 0.2
+    summary = pd.read_parquet(run.folder / "interaction_summary.parquet").set_index(["feature", "other"]).squeeze()
+    assert len(summary) == 64 and summary[CLAIMS, "density"] == pytest.approx(np.abs(pairs[:, 1, 2]).mean())
+
+
 @pytest.mark.job("predict_competitor_prices", "data_dir")
 def test_later_offers_are_predicted_by_models_of_earlier_ones(run, spark, offers):
     is_early = offers["crawling_date"] < "2025.05"
@@ -215,7 +267,7 @@ def test_a_saved_model_gets_a_full_report(run, spark, data_dir):
     sql = "select count(*) filter (not isnan(arvix_price)) as n from crawl_quotes"
     assert overview.n == query(data_dir, sql)[0]["n"] and overview.mae_percent < 25
     reports = ReportStore(spark, f"{run.folder}/reports")
-    assert reports.read(1, "learning_curve").count() == 3 and reports.read(1, "error_quantiles").count() == 17
+    assert reports.read(1, "learning_curve").count() == 20 and reports.read(1, "error_quantiles").count() == 17
     leading = reports.read(1, "attribution_summary").where("place <= 3").collect()
     assert "vehicle_value" in {row.feature for row in leading}
     assert reports.read(1, "partial_dependence").where("feature = 'bonus_malus_current'").count() > 10
