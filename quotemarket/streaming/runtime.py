@@ -3,13 +3,16 @@
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from math import ceil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemarket.operators.ordering import drop_copies
 from quotemarket.sources.files import without_nan
 from quotemarket.sources.generations import Generations
 from quotemarket.sources.storage import Storage
@@ -24,48 +27,65 @@ _STATE_SETTINGS = {
 }
 
 MAX_FILES_PER_BATCH = 2000
+MAX_BYTES_PER_BATCH = 2**38
+
+# Spark would skip a file that is a week older than the newest, but a late delivery counts however late it is.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 _starting = threading.Lock()
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that are below a folder or arrive there, as a stream with null in place of NaN."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return without_nan(reader.parquet(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **_ANY_AGE)
+    return without_nan(reader.schema(schema).parquet(folder))
 
 
 def replay(
     spark: SparkSession, path: str, schema: str, columns: Sequence[str], inbox: str, batches: int = 3
 ) -> DataFrame:
-    """Some columns of a stored table, the first of them its key, as a stream of at least about ``batches`` batches.
+    """Some columns of a stored table as a stream of at least about ``batches`` batches, as far as it has the files.
 
-    The stream always reads ``inbox``. Each call lands there the rows of the table's files that are new or changed.
-    Copies among them are dropped on the way, in each task before the shuffle, so a key that was delivered very often
-    never floods the one task that holds its state. Rows that land twice after a failure are copies like any other.
+    A folder is streamed where it lies. Files may be added to it, but not changed. A table that is one file can't be
+    read in parts, so each version of it is cut up into ``inbox`` once.
     """
-    landings = Generations(spark, inbox)
-    landed = {tuple(file) for _, notes in landings.history() for file in notes["files"]}
-    files = sorted(_file_versions(spark, path) - landed)
-    if files or not landed:
-        reader = spark.read.schema(schema).options(**({"basePath": path} if Storage(spark).is_folder(path) else {}))
-        rows = drop_copies(reader.parquet(*(name for name, _, _ in files)).select(*columns), columns[0])
-        part = F.pmod(F.xxhash64(columns[0]), F.lit(batches))
-        with landings.publish(files=files) as folder:
-            rows.withColumn("part", part).write.parquet(folder, partitionBy="part")
-    newest = spark.read.schema(schema).parquet(landings.current()).inputFiles()
-    per_batch = min(max(ceil(len(newest) / batches), 1), MAX_FILES_PER_BATCH)
+    storage = Storage(spark)
+    if storage.is_folder(path):
+        size = min(storage.size(path) // batches + 1, MAX_BYTES_PER_BATCH)
+        reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=size, **_ANY_AGE)
+        return without_nan(reader.parquet(path).select(*columns))
+
+    landings, reader = Generations(spark, inbox), spark.read.schema(schema)
+    version = [*spark.read.load(path, "binaryFile").selectExpr("length", "unix_millis(modificationTime)").first()]
+    if next((notes.get("version") for _, notes in landings.history()), None) != version:
+        rows = reader.parquet(path).select(*columns, (F.col("_metadata.row_index") % batches).alias("part"))
+        with landings.publish(version=version) as folder:
+            rows.write.parquet(folder, partitionBy="part")
+    per_batch = min(max(ceil(len(reader.parquet(landings.current()).inputFiles()) / batches), 1), MAX_FILES_PER_BATCH)
     return read_stream(spark, inbox, schema, per_batch).select(*columns)
 
 
-def _file_versions(spark: SparkSession, path: str) -> set[tuple[str, int, int]]:
-    """The path, size and time of change of each of a table's files. None of them is opened."""
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return set(map(tuple, listing.selectExpr("path", "length", "unix_millis(modificationTime)").collect()))
-
-
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each row the first time that its key arrives."""
-    return stream.dropDuplicates([key])
+    return thinned(stream, key).dropDuplicates([key])
+
+
+def thinned(rows: DataFrame, key: str) -> DataFrame:
+    """The rows without the copies that follow closely within a task. Works on streams and keeps no state.
+
+    A stream sends every row of a key to the one task that holds its state, and has no partial step before that shuffle.
+    After this one, a key that floods the input leaves each reading task about once.
+    """
+    return rows.mapInArrow(partial(_without_close_copies, key), rows.schema)
+
+
+def _without_close_copies(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    recent = None
+    for batch in batches:
+        keys = batch[key].dictionary_encode("encode")
+        firsts = batch.take(np.unique(keys.indices, return_index=True)[1])
+        yield firsts if recent is None else firsts.filter(pc.invert(pc.is_in(firsts[key], recent)))
+        recent = keys.dictionary
 
 
 @contextmanager

@@ -1,4 +1,5 @@
 import json
+import os
 import shutil
 from datetime import datetime
 from functools import partial
@@ -157,6 +158,24 @@ def test_a_table_that_grows_between_runs_gives_the_batch_answer(request, spark,
         assert sorted(row.request_id for row in found.collect()) == sorted(expected)
 
 
+def test_a_folder_is_streamed_where_it_lies_and_old_files_count(spark, tmp_path):
+    table = tmp_path / "site_offers.parquet"
+    for ids in ([1, 2], [2, 3], [3, 4]):
+        deliver(spark, str(table), ids)
+    assert jobs.price_offer_stream(spark, str(tmp_path), f"{tmp_path}/out").count() == 4
+    assert len(list(tmp_path.glob("out/progress/commits/[0-9]*"))) == 3 and not (tmp_path / "out" / "inbox").exists()
+    known = set(table.glob("*.parquet"))
+    deliver(spark, str(table), [4, 5])
+    os.utime(*set(table.glob("*.parquet")) - known, (10**9, 10**9))
+    assert jobs.price_offer_stream(spark, str(tmp_path), f"{tmp_path}/out").count() == 5
+
+
+def test_a_flood_of_one_id_leaves_each_task_once(spark):
+    rows = spark.range(0, 120_000, 1, 2).selectExpr("case id % 3 when 0 then -1 when 1 then id end as id_case")
+    counts = dict(runtime.thinned(rows, "id_case").groupBy("id_case").count().collect())
+    assert counts.pop(-1) == counts.pop(None) == 2 and counts == dict.fromkeys(range(1, 120_000, 3), 1)
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     priced = offers.base_prices(deliver(spark, f"{tmp_path}/inbox", [1]), load_packages()["basic"])
     running = runtime.append_to_table(priced, str(tmp_path), every="100 milliseconds")
