@@ -1,21 +1,28 @@
 """Finding and removing benchmark text in training documents, in DataFrame functions alone.
 
 The benchmark's word windows form a hash set that is broadcast. Every window of every document is looked up in it where
-the document lies, and a hit counts once its words are verified. Only hits are shuffled.
+the document lies, and a hit counts once its words are verified. Only hits are shuffled. The set holds nothing but
+hashes, and one that is too large even so is sent in slices, each of which scans the documents.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemarket.llm.frames import attach, document_key
-from quotemarket.llm.words import SEPARATORS, WORD, normalised_words, slide, window_text, word_count
+from quotemarket.llm.words import SEPARATORS, WORD, normalised_words, slide, window_text, with_empty_window
 from quotemarket.operators.bounded import measured_side
+from quotemarket.sources.files import union_snapshots
 from quotemarket.sources.workspace import checkpoint
 
 WINDOW_WORDS = 10
-BROADCAST_BYTES = 128 * 2**20
+# The hashes in a slice of the set. They make a table of about 200 MB.
+SLICE_HASHES = 4_000_000
+# Up to this size the windows' words are sent to the hits. Beyond it the hits are shuffled to them.
+BROADCAST_BYTES = 64 * 2**20
 
-# What an entry of the hash set takes besides its words and item ids.
+# What a window takes besides its words and item ids.
 _ENTRY_BYTES = 128
 
 
@@ -27,19 +34,15 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDO
     ``spans``, their runs as ``start`` and exclusive ``end`` in words; ``item_ids``, sorted; and ``contaminated``.
 
     Null and empty texts have no words on either side. An item without an id still hits but is not listed; items that
-    share an id are listed once. Each document row is judged by its own text, whatever its id.
+    share an id are listed once. Each document row is judged by its own whole text, whatever its id or length. With an
+    empty benchmark nothing is contaminated, and no documents give no rows.
     """
 
     def outputs(found: Column) -> dict[str, Column]:
-        return {
-            "n_hit": F.coalesce(found["n_hit"], F.lit(0)).cast("bigint"),
-            "spans": F.coalesce(found["spans"], F.array()),
-            "item_ids": F.coalesce(found["item_ids"], F.array()),
-            "contaminated": found["n_hit"].isNotNull(),
-        }
+        counts = {name: found[name].cast("bigint") for name in ("n_words", "n_hit")}
+        return {**counts, "spans": found["spans"], "item_ids": found["item_ids"], "contaminated": found["n_hit"] > 0}
 
-    counted = docs.withColumn("n_words", word_count(F.col("text")))
-    return attach(counted, document_key(), _findings(docs, benchmark, width), outputs)
+    return attach(docs, document_key(), _findings(_verified_hits(docs, benchmark, width, counting=True)), outputs)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -64,7 +67,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
         kept = F.zip_with(pieces, mask, lambda piece, hit: F.when(~hit.eqNullSafe(1), piece))
         return {"text": F.when(spans.isNull(), F.col("text")).otherwise(F.concat_ws("", lead, kept))}
 
-    return attach(docs, document_key(), _findings(docs, benchmark, width), outputs)
+    return attach(docs, document_key(), _findings(_verified_hits(docs, benchmark, width)), outputs)
 
 
 def _window_set(benchmark: DataFrame, width: int) -> DataFrame:
@@ -80,30 +83,38 @@ def _window_set(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _verified_hits(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """The occurrences of benchmark windows. A set too large to broadcast is joined by a shuffle of the windows."""
+def _verified_hits(docs: DataFrame, benchmark: DataFrame, width: int, counting: bool = False) -> DataFrame:
+    """The occurrences of benchmark windows. If ``counting``, every document also reports its ``n_words`` once."""
     known = checkpoint(_window_set(benchmark, width))
-    size, widths = known.agg(F.sum("bytes"), F.flatten(F.collect_set("widths"))).first()
+    count, size, widths = known.agg(F.count("*"), F.sum("bytes"), F.flatten(F.collect_set("widths"))).first()
+    texts = docs.select(document_key().alias("key"), normalised_words(F.col("text")).alias("words"))
+
+    slices, hits = max(math.ceil(count / SLICE_HASHES), 1), []
+    for number in range(slices):
+        hashes = with_empty_window(known.select("hash").where(F.pmod("hash", F.lit(slices)) == number))
+        windows = slide(texts, {*widths, 0} if counting and not number else set(widths))
+        # Empty windows all have one hash. They get others, so that they don't meet in one task.
+        spread = F.expr("if(width = 0, xxhash64(key), hash) as hash")
+        found = windows.join(F.broadcast(hashes), "hash").select(
+            "key", F.size("words").alias("n_words"), "start", "width", spread, window_text().alias("text")
+        )
+        hits.append(found if slices == 1 else checkpoint(found))
+
     known = known.select("hash", "items")
+    known = F.broadcast(known) if (size or 0) <= BROADCAST_BYTES else known.hint("merge")
+    verified = union_snapshots(hits).join(known, "hash", "left").withColumn("ids", F.try_element_at("items", "text"))
+    return verified.select("key", "n_words", "start", "width", "ids").where("ids is not null or width = 0")
 
-    texts = docs.select(document_key().alias("key"), normalised_words(F.col("text")).alias("words"))
-    windows = slide(texts, set(widths))
-    if (size or 0) <= BROADCAST_BYTES:
-        hits = windows.join(F.broadcast(known), "hash").withColumn("window", window_text())
-    else:
-        hits = windows.withColumn("window", window_text()).drop("words").join(known.hint("merge"), "hash")
-    hits = hits.select("key", "start", "width", F.try_element_at("items", "window").alias("ids"))
-    return hits.where("ids is not null")
-
-
-def _findings(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    """One row per contaminated document ``key``. Its lists are bounded by the document's and the benchmark's size."""
-    found = _verified_hits(docs, benchmark, width).groupBy("key").agg(
-        F.expr("sort_array(array_distinct(flatten(collect_set(sequence(start, start + width - 1))))) as hit"),
+
+def _findings(hits: DataFrame) -> DataFrame:
+    """One row per document ``key``. Its lists are bounded by the document's and the benchmark's size."""
+    covered = "if(width > 0, sequence(start, start + width - 1), null)"
+    found = hits.groupBy("key", "n_words").agg(
+        F.expr(f"sort_array(array_distinct(flatten(collect_set({covered})))) as hit"),
         F.expr("sort_array(array_distinct(flatten(collect_set(ids)))) as item_ids"),
     )
     hit = F.col("hit")
     starts = F.filter(hit, lambda word, index: ~F.get(hit, index - 1).eqNullSafe(word - 1))
     lasts = F.filter(hit, lambda word, index: ~F.get(hit, index + 1).eqNullSafe(word + 1))
     spans = F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
-    return found.select("key", F.size(hit).alias("n_hit"), spans.alias("spans"), "item_ids")
+    return found.select("key", "n_words", F.size(hit).alias("n_hit"), spans.alias("spans"), "item_ids")

@@ -33,18 +33,23 @@ def slide(texts: DataFrame, widths: Column | Collection[int]) -> DataFrame:
 
     ``widths`` lists the widths, for all rows or as an array for each. Generated code hands ``words`` to the windows by
     reference, so a broadcast join and ``window_text`` may follow; drop the array before anything else, or it is copied
-    once per window.
+    once per window. Width 0, listed for all rows, gives each text one empty window, which can report on it as a whole.
     """
-    if not isinstance(widths, Column):
-        widths = F.lit(sorted(widths)).cast("array<int>")
-    last = F.size("words") - F.col("width")
+    widths = F.array_remove(widths, 0) if isinstance(widths, Column) else F.lit(sorted(widths)).cast("array<int>")
+    last = F.expr("if(width = 0, 0, size(words) - width)")
     return (
         texts.withColumn("width", F.explode(widths))
-        .withColumn("start", F.explode(F.when((F.col("width") > 0) & (last >= 0), F.sequence(F.lit(0), last))))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .withColumn("hash", F.xxhash64(_window_words()))
     )
 
 
+def with_empty_window(windows: DataFrame) -> DataFrame:
+    """A table of windows with one more row, which has nothing but the ``hash`` of the empty window."""
+    empty = windows.sparkSession.range(1, numPartitions=1).select(F.xxhash64(F.array()).alias("hash"))
+    return windows.unionByName(empty, allowMissingColumns=True)
+
+
 def window_text() -> Column:
     """The words of a window of ``slide``, joined by spaces."""
     return F.concat_ws(" ", _window_words())

@@ -27,9 +27,10 @@ def brute_force(text: str | None, items: list[tuple], width: int) -> tuple:
     return len(words), sorted(hit), sorted(ids - {None})
 
 
-@pytest.mark.parametrize("limit", [decontamination.BROADCAST_BYTES, 0])
-def test_hits_equal_brute_force_with_and_without_a_broadcast(spark, monkeypatch, capsys, limit):
+@pytest.mark.parametrize("limit", [decontamination.SLICE_HASHES, 15])
+def test_hits_equal_brute_force_whether_the_set_is_sent_whole_or_in_slices(spark, monkeypatch, capsys, limit):
     monkeypatch.setattr(decontamination, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(decontamination, "SLICE_HASHES", limit)
     draw = random.Random(1)
 
     def text(words: int) -> str:
@@ -51,6 +52,14 @@ def test_hits_equal_brute_force_with_and_without_a_broadcast(spark, monkeypatch,
     assert_native(marked, capsys)
 
 
+def test_only_hits_are_shuffled_even_if_the_benchmark_is_large(spark, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 0)
+    docs = spark.range(3).selectExpr("id as doc_id", "concat('a b ', id) as text")
+    mark_contamination(docs, table(spark, [(1, "b 2")], ITEMS)).explain()
+    steps = re.findall("Exchange hashpartitioning|BroadcastHashJoin|Generate", capsys.readouterr().out)
+    assert steps[steps.index("Generate") - 1] == "BroadcastHashJoin"
+
+
 def test_spans_or_documents_are_removed(spark):
     benchmark = table(spark, [(1, "What is six times seven?")], ITEMS)
     long = "filler " * 200_000
