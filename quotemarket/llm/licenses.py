@@ -5,6 +5,7 @@ A word k-gram at position ``d`` of a document that stands at position ``t`` of a
 neighbouring one. So neighbouring diagonals are merged into spans, and a span counts if enough of it is confirmed.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from quotemarket.llm.frames import attach, document_key, literal_table
 from quotemarket.llm.license_templates import TEMPLATES, Template
-from quotemarket.llm.words import normalised_words, slide, window_text, word_count
+from quotemarket.llm.words import normalised_words, slide, window_text, with_empty_window
+from quotemarket.sources.files import stored, union_snapshots
+from quotemarket.sources.workspace import output_folder
 
-# The templates' k-grams are broadcast, at about thirty bytes per character of template.
-MAX_TEMPLATE_CHARS = 4_000_000
+# The templates' k-grams are broadcast, at about thirty bytes per character. Those of more characters go in slices.
+SLICE_CHARS = 4_000_000
 
-_MATCH = ("key", "template", "label", "length", "min_score")
+_TEMPLATE = ("template", "label", "length", "min_score")
+_MATCH = ("key", "n_words", *_TEMPLATE)
 
 
 def scan_licenses(
@@ -29,16 +33,18 @@ def scan_licenses(
     words confirmed by k-grams as a share of the template or of the span, whichever is longer. Words are compared
     without ASCII case and punctuation. Diagonals up to ``max_drift`` apart are merged, except for exact templates.
 
-    Null and empty texts have no words and no places. Each row is judged by its own text, whatever its id.
+    Null and empty texts have no words and no places. Each row is judged by its own whole text, whatever its id or
+    length. No templates give no places, and no documents no rows.
     """
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARS} characters of templates at a time")
     grams = _template_grams(docs.sparkSession, templates, k)
-    places = _verified_spans(_diagonals(docs, grams), max_drift)
-    place = F.struct("start", "end", "template", "label", "score")
-    found = places.groupBy("key").agg(F.sort_array(F.collect_list(place)).alias("places"))
-    counted = docs.withColumn("n_words", word_count(F.col("text")))
-    return attach(counted, document_key(), found, lambda row: {"licenses": F.coalesce(row["places"], F.array())})
+    slices = max(math.ceil(sum(len(template.text) for template in templates) / SLICE_CHARS), 1)
+    voted = [_diagonals(docs, grams.where(F.pmod("hash", F.lit(slices)) == number)) for number in range(slices)]
+    if slices > 1:
+        voted = [stored(votes, output_folder(docs.sparkSession, "license-votes")) for votes in voted]
+    spans = _spans(union_snapshots(voted), max_drift)
+    place = F.when(F.expr("score >= min_score and score > 0"), F.struct("start", "end", "template", "label", "score"))
+    found = spans.groupBy("key", "n_words").agg(F.sort_array(F.collect_list(place)).alias("licenses"))
+    return attach(docs, document_key(), found, lambda row: {name: row[name] for name in ("n_words", "licenses")})
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
@@ -47,21 +53,26 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
     table = literal_table(spark, rows, "template int, label string, text string, min_score double")
     table = table.withColumn("words", normalised_words(F.col("text"))).withColumn("length", F.size("words"))
     grams = slide(table, F.array(F.least("length", F.lit(k))))
-    return grams.select(*_MATCH[1:], "hash", "width", F.col("start").alias("offset"), window_text().alias("gram"))
+    return grams.select(*_TEMPLATE, "hash", "width", F.col("start").alias("offset"), window_text().alias("gram"))
 
 
 def _diagonals(docs: DataFrame, grams: DataFrame) -> DataFrame:
-    """Per document, template and ``diagonal``, the template's words that votes have ``confirmed``."""
+    """Per document, template and ``diagonal``, the template's words that votes have ``confirmed``.
+
+    The empty window votes for no template. It gives every document a row with its ``n_words``.
+    """
     widths = grams.agg(F.collect_set("width")).first()[0]
     texts = docs.select(document_key().alias("key"), normalised_words(F.col("text")).alias("words"))
-    votes = slide(texts, widths).join(F.broadcast(grams.drop("width")), "hash")
+    votes = slide(texts, {0, *widths}).join(F.broadcast(with_empty_window(grams.drop("width"))), "hash")
+    votes = votes.withColumn("n_words", F.size("words").cast("bigint"))
     # A vote that rests on a hash collision confirms nothing.
     confirmed = F.when(window_text() == F.col("gram"), F.expr("sequence(offset, offset + width - 1)"))
     votes = votes.select(*_MATCH, F.expr("start - offset as diagonal"), confirmed.alias("confirmed"))
     return votes.groupBy(*_MATCH, "diagonal").agg(_union(F.col("confirmed")).alias("confirmed"))
 
 
-def _verified_spans(diagonals: DataFrame, max_drift: int) -> DataFrame:
+def _spans(diagonals: DataFrame, max_drift: int) -> DataFrame:
+    """Runs of neighbouring diagonals, each with the ``score`` by which it is verified."""
     ordered = Window.partitionBy("key", "template").orderBy("diagonal")
     drift = F.when(F.col("min_score") < 1, max_drift).otherwise(0)
     apart = F.col("diagonal") - F.lag("diagonal").over(ordered) > drift
@@ -72,7 +83,7 @@ def _verified_spans(diagonals: DataFrame, max_drift: int) -> DataFrame:
     )
     start, end = F.array_min("in_document"), F.array_max("in_document") + 1
     score = F.least(F.size("in_template"), F.size("in_document")) / F.greatest("length", end - start)
-    return spans.withColumns({"start": start, "end": end, "score": score}).where("score >= min_score and score > 0")
+    return spans.withColumns({"start": start, "end": end, "score": score})
 
 
 def _union(positions: Column) -> Column:

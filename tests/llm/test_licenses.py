@@ -1,9 +1,13 @@
 import random
 import re
+from collections import defaultdict
 
+import pytest
+
+from quotemarket.llm import licenses
 from quotemarket.llm.license_templates import FAMILY_NAMES, NOTICES, Template
 from quotemarket.llm.licenses import scan_licenses
-from tests.llm.support import assert_extras_survive, assert_native, table
+from tests.llm.support import assert_extras_survive, assert_native, edited, table
 from tests.support import records
 
 
@@ -54,6 +58,38 @@ def test_edited_notices_are_one_span_and_scattered_pieces_none(spark):
     }
 
 
+def voted_spans(words: list[str], phrase: list[str], min_score: float) -> list[tuple]:
+    """Start, end and score of a template's places, by comparing all three-word windows of both."""
+    diagonals, runs, places = defaultdict(set), [], []
+    for start in range(len(words) - 2):
+        for offset in range(len(phrase) - 2):
+            if words[start : start + 3] == phrase[offset : offset + 3]:
+                diagonals[start - offset].update(range(offset, offset + 3))
+    for diagonal in sorted(diagonals):
+        if not runs or diagonal - runs[-1][-1] > 5:
+            runs.append([])
+        runs[-1].append(diagonal)
+    for run in runs:
+        in_template = {offset for diagonal in run for offset in diagonals[diagonal]}
+        in_text = {offset + diagonal for diagonal in run for offset in diagonals[diagonal]}
+        start, end = min(in_text), max(in_text) + 1
+        places.append((start, end, min(len(in_template), len(in_text)) / max(len(phrase), end - start)))
+    return sorted(place for place in places if place[2] >= min_score)
+
+
+@pytest.mark.parametrize("slice_chars", [licenses.SLICE_CHARS, 30])
+def test_fuzzy_places_equal_brute_force_also_with_the_templates_in_slices(spark, monkeypatch, slice_chars):
+    monkeypatch.setattr(licenses, "SLICE_CHARS", slice_chars)
+    draw, letters = random.Random(2), "abcdefghij"
+    phrase = draw.choices(letters, k=30)
+    texts = [draw.choices(letters, k=20) + edited(draw, phrase * 2, draw.randrange(30), letters) for _ in range(80)]
+    docs = table(spark, [(index, " ".join(words)) for index, words in enumerate(texts)])
+    rows = sorted(records(scan_licenses(docs, [Template("own", " ".join(phrase), 0.6)])), key=lambda row: row["doc_id"])
+    expected = [voted_spans(words, phrase, 0.6) for words in texts]
+    assert [[(own["start"], own["end"], own["score"]) for own in row["licenses"]] for row in rows] == expected
+    assert {len(places) for places in expected} == {0, 1, 2}
+
+
 def test_no_documents_or_no_templates(spark):
     assert records(scan_licenses(table(spark, []))) == []
     assert [row["licenses"] for row in records(scan_licenses(table(spark, [(1, "MIT License")]), []))] == [[]]
