@@ -4,6 +4,8 @@ Each dimension of a shard of vectors is a sorted list. The lists are read inward
 of either sign at once. What is unread in a list lies between its two cursors, and that gives every vector a lower and
 an upper bound on its score. A query stops when no outsider's upper bound reaches the k-th best lower bound (Fagin,
 Lotem and Naor, "Optimal Aggregation Algorithms for Middleware"). The shards' winners are then merged.
+
+The vectors are shuffled once and stored. The queries are sent to them in batches of bounded size.
 """
 
 import math
@@ -19,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemarket.operators.ordering import top_rows
+from quotemarket.sources.files import union_snapshots
 from quotemarket.sources.workspace import checkpoint
 
-# The components in a shard of vectors or a block of queries: 8,192 vectors of 64 dimensions.
+# The components in a shard: 8,192 vectors of 64 dimensions. A batch of queries is as large as so many shards, 32 MB.
 BLOCK_COMPONENTS = 2**19
+SHARDS_PER_BATCH = 8
 
 _QUERIES_PER_STEP = 32
 # Below this squared length no inner product overflows a bigint.
@@ -45,23 +49,23 @@ def top_k_search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have ``vec_id`` and ``vector``, an array of integers. A query never finds the vector with its own id.
     Ties go to the smaller id. A shorter vector is continued with zeros. Rows take no part if the id, the vector or a
     component is null, or if the vector is 2 ** 31 or more long, so that scores could overflow. Of rows that share an
-    id, the one with the smallest vector counts. Other columns are left out.
+    id, the one with the smallest vector counts. Other columns are left out. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, vectors = _usable(queries), _usable(vectors)
     sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)]
     dimensions = max(longest or 1 for _, longest in sizes)
-    blocks, shards = (max(math.ceil(rows * dimensions / BLOCK_COMPONENTS), 1) for rows, _ in sizes)
+    batches = max(math.ceil(sizes[0][0] * dimensions / (SHARDS_PER_BATCH * BLOCK_COMPONENTS)), 1)
 
-    asked = _dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    searched = _dealt(vectors, "shard", shards, "block", blocks).groupBy("block", "shard")
-    search = partial(_search_shard, k, dimensions)
-    winners = asked.cogroup(searched).applyInArrow(
-        lambda block, shard: search(block, shard), "query_id bigint, vec_id bigint, score bigint"
-    )
-    ranked = top_rows(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    answers = []
+    for batch in range(batches):
+        asked = _matrix(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(batches)) == batch).toArrow(), dimensions)
+        winners = vectors.mapInArrow(partial(_search_shards, k, *asked), "query_id bigint, vec_id bigint, score bigint")
+        ranked = top_rows(winners, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+        # Stored answers no longer hold on to their queries.
+        answers.append(ranked if batches == 1 else checkpoint(ranked))
+    return union_snapshots(answers).select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -71,12 +75,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return checkpoint(kept.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
-    """Each row in one of its own side's parts, once for each part of the other side."""
-    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
-    return rows.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
-
-
 class Reading(NamedTuple):
     """What the lists have shown so far: twice a component lies within ``slack`` of ``middle``. Read ones have none."""
 
@@ -129,9 +127,18 @@ def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     return np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else object
 
 
-def _search_shard(k: int, dimensions: int, block: pa.Table, shard: pa.Table) -> pa.Table:
-    """The winners of a block of queries in one shard. One more than ``k`` is sought, as one may be the query itself."""
-    (query_ids, queries), (ids, vectors) = _matrix(block, dimensions), _matrix(shard.sort_by("vec_id"), dimensions)
+def _search_shards(
+    k: int, query_ids: np.ndarray, queries: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        size = math.ceil(len(batch) / math.ceil(len(batch) * queries.shape[1] / BLOCK_COMPONENTS))
+        for start in range(0, len(batch), size):
+            yield from _search_shard(k, query_ids, queries, pa.table(batch.slice(start, size))).to_batches()
+
+
+def _search_shard(k: int, query_ids: np.ndarray, queries: np.ndarray, shard: pa.Table) -> pa.Table:
+    """The winners of some queries in one shard. One more than ``k`` is sought, as one may be the query itself."""
+    ids, vectors = _matrix(shard.sort_by("vec_id"), queries.shape[1])
     wanted = min(k + 1, len(ids))
     best, scores = np.zeros((2, len(queries), wanted), np.int64)
     if best.size:

@@ -42,6 +42,7 @@ def test_large_scores_that_differ_by_one_are_not_rounded_together(size, kind):
 
 def test_search_over_many_shards_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_COMPONENTS", 100)
+    monkeypatch.setattr(top_k, "SHARDS_PER_BATCH", 1)
     usable = dict(enumerate(np.random.default_rng(2).integers(-2, 3, (90, 4)).tolist(), -20))
     usable |= {100: [], 102: [3], 104: [2**30, -(2**30), 1, 0], 105: [2**30, -(2**30), 0, 1], 106: [0, 0, 0, 0]}
     ignored = [(110, None), (112, [1, None, 1, 1]), (None, [9, 9, 9, 9]), (114, [2**31, 0, 0, 0]), (0, [50, 0, 0, 0])]
