@@ -35,31 +35,28 @@ _PLUS = re.compile(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])|\+ (?=[0-9])")
 _BRACKETED = re.compile(rf"[(\[{{<] ?(?:({_AT}|@)|{_DOT}|\.) ?[)\]}}>] ?", re.IGNORECASE)
 _SPACED_DOT = re.compile(rf" (?<=[a-z0-9] )(?:{_DOT}|\.) (?=[a-z0-9])", re.IGNORECASE)
 _SPACED_AT = re.compile(r" @ ?|@ ")
-# A bare "at" is an ordinary word, so it counts only before a domain that has a disguised dot.
 _DISGUISED_DOT = rf"(?: (?:{_DOT}) | ?[(\[{{<] ?(?:{_DOT}|\.) ?[)\]}}>] ?)"
 _LABEL = "[a-z0-9-]{1,63}+"
-_LEADING_LABELS = rf"(?:{_LABEL}\.){{0,8}}{_LABEL}{_DISGUISED_DOT}(?:{_LABEL}(?:\.|{_DISGUISED_DOT})){{0,8}}"
-_FAMILIAR_ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|us|uk|ca|au|de|ch|fr|es|mx|nl|pl|ru|cn|jp|br|example|test"
-_GENERIC_ENDINGS = (
-    "aero|agency|app|asia|blog|bzh|cat|cloud|club|coop|dev|email|int|jobs|link|live|media|mil|mobi|museum|name|news|"
-    "online|page|paris|pro|quebec|shop|site|space|store|tech|tel|top|travel|website|wiki|xyz"
-)
-_COUNTRY_CODES = (
-    "ac|ad|ae|af|ag|ai|al|am|ao|aq|ar|as|at|au|aw|ax|az|ba|bb|bd|be|bf|bg|bh|bi|bj|bl|bm|bn|bo|bq|br|bs|bt|bv|bw|by|bz|"
-    "ca|cc|cd|cf|cg|ch|ci|ck|cl|cm|cn|co|cr|cu|cv|cw|cx|cy|cz|de|dj|dk|dm|do|dz|ec|ee|eg|eh|er|es|et|eu|fi|fj|fk|fm|fo|"
-    "fr|ga|gb|gd|ge|gf|gg|gh|gi|gl|gm|gn|gp|gq|gr|gs|gt|gu|gw|gy|hk|hm|hn|hr|ht|hu|id|ie|il|im|in|io|iq|ir|is|it|je|jm|"
-    "jo|jp|ke|kg|kh|ki|km|kn|kp|kr|kw|ky|kz|la|lb|lc|li|lk|lr|ls|lt|lu|lv|ly|ma|mc|md|me|mf|mg|mh|mk|ml|mm|mn|mo|mp|mq|"
-    "mr|ms|mt|mu|mv|mw|mx|my|mz|na|nc|ne|nf|ng|ni|nl|no|np|nr|nu|nz|om|pa|pe|pf|pg|ph|pk|pl|pm|pn|pr|ps|pt|pw|py|qa|re|"
-    "ro|rs|ru|rw|sa|sb|sc|sd|se|sg|sh|si|sj|sk|sl|sm|sn|so|sr|ss|st|su|sv|sx|sy|sz|tc|td|tf|tg|th|tj|tk|tl|tm|tn|to|tr|"
-    "tt|tv|tw|tz|ua|ug|uk|um|us|uy|uz|va|vc|ve|vg|vi|vn|vu|wf|ws|ye|yt|za|zm|zw"
-)
-# Any word can end a domain, but "at boiling point water" is prose: after a bare "point" the ending has to be known.
-_ENDING = rf"{_GENERIC_ENDINGS}|{_COUNTRY_CODES}|(?<! point )[a-z]{{2,63}}+"
-# So are "at this point it" and "at the dot in", although they end in a country code. By now "one" has become "1".
-_PHRASE = r"(?:a|the|this|that|some|any|1|no|each|every|which|what|another) (?:point|dot) [a-z]++\b"
+_ANY_ENDING = "[a-z]{2,63}+"
+# Common endings of domains that are no English words, and those that are.
+_UNMISTAKABLE_ENDINGS = "com|org|edu|gov|biz|io|co|eu|uk|ca|au|de|ch|fr|es|mx|nl|pl|ru|cn|jp|br"
+_FAMILIAR_ENDINGS = "net|info|us|example|test"
+# "Look at the dot in it" is prose. By now "one" has become "1".
+_PHRASE = r"(?:a|the|this|that|some|any|1|no|each|every|which|what|another) dot [a-z]++\b"
+
+
+def _domain(endings: str, bare_point: bool) -> str:
+    """The pattern of a domain that has a disguised dot."""
+    dot = _DISGUISED_DOT if bare_point else f"(?! point ){_DISGUISED_DOT}"
+    return rf"(?:{_LABEL}\.){{0,8}}{_LABEL}{dot}(?:{_LABEL}(?:\.|{dot})){{0,8}}(?:{endings})\b"
+
+
+# A bare word for @ counts only before such a domain. "At" and "point" are everyday English, as in "waits at meeting
+# point to the left", so these two together need an ending that is no word.
 _SPELLED_AT = re.compile(
-    rf" (?:{_AT}) (?={_LEADING_LABELS}(?:{_FAMILIAR_ENDINGS})\b"
-    rf"|(?!{_PHRASE}(?!\.[a-z]|{_DISGUISED_DOT})){_LEADING_LABELS}(?:{_ENDING})\b)",
+    rf" (?:{_AT}) (?={_domain(_ANY_ENDING, True)})"
+    rf"(?=(?<! at )|{_domain(_UNMISTAKABLE_ENDINGS, True)}|{_domain(_FAMILIAR_ENDINGS, False)}"
+    rf"|(?!{_PHRASE}(?!\.[a-z]|{_DISGUISED_DOT})){_domain(_ANY_ENDING, False)})",
     re.IGNORECASE,
 )
 

@@ -65,7 +65,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every row with ``personal_data``: the spans of its text, ordered by kind as in ``DETECTORS``, start and end.
 
     Spans of different kinds may overlap, and so may a disguised span and the plain part of it. Null and empty texts
-    have none. Only ``text`` is read, so ids may be null or repeated.
+    have none. Only ``text`` is read, whole and at any length, so ids may be null or repeated. No rows give no rows.
     """
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, disguised: boolean>>")

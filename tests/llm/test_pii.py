@@ -74,22 +74,30 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_spans(text) == []
 
 
-@pytest.mark.parametrize("dot", ["dot", "(dot)", "punkt", "point", "punto"])
+@pytest.mark.parametrize(
+    ("at", "dot"),
+    [*(("at", dot) for dot in ("dot", "(dot)", "punkt", "(point)", "punto")), ("arobase", "point"), ("[at]", "point")],
+)
 @pytest.mark.parametrize("ending", ["it", "se", "in", "ai", "me", "ZA", "dev", "museum"])
-def test_a_spelled_address_may_have_any_country_code_or_generic_ending(dot, ending):
-    address = f"jo at example {dot} {ending}"
+def test_a_spelled_address_may_have_any_country_code_or_generic_ending(at, dot, ending):
+    address = f"jo {at} example {dot} {ending}"
     assert find_spans(f"{address}, please") == [("email", 0, len(address), True)]
 
 
 @pytest.mark.parametrize(
-    "address", ["jo at example dot photography", "jo at example [.] xn--p1ai", "jo at a dot example dot it"]
+    "address",
+    ["jo at example dot photography", "jo at example [.] xn--p1ai", "jo at a dot example dot it", "jo at a point fr"],
 )
 def test_rare_endings_and_labels_make_addresses_too(address):
     assert find_spans(address) == [("email", 0, len(address), True)]
 
 
 @pytest.mark.parametrize(
-    "text", ["But at this point it ends.", "So at one point in May", "Look at the dot in it", "at boiling point water"]
+    "text",
+    [
+        "But at this point it ends.", "So at one point in May", "Look at the dot in it", "at boiling point water",
+        "The bus waits at meeting point to the left", "It peaks at break point as expected", "at this point test it",
+    ],
 )
 def test_phrases_that_resemble_a_spelled_domain_are_left_alone(text):
     assert find_spans(f"Well {text}") == []
