@@ -57,6 +57,9 @@ class SearchSpace:
     With ``standard_first``, trial 1 has the standard settings. Trees normally stop on a share of their training rows
     and are cut back to the best. With ``watch_fold`` they stop on the unseen fold, by its precision-recall area or root
     mean squared error, and are judged where they stopped, so that the fold doesn't flatter them.
+
+    All trials first run a heat, with as many trees as make their learning rates add up to ``heat``. Only the best
+    ``finalists`` are then grown until they stall, which on a large table saves most of the time. With None, all are.
     """
 
     learning_rate: Sequence[float] = (0.01, 0.3)
@@ -73,6 +76,8 @@ class SearchSpace:
     patience: int = TreeParams.patience
     standard_first: bool = True
     watch_fold: bool = False
+    finalists: int | None = 2
+    heat: float = 1.5
 
     def trial(self, number: int) -> TreeParams:
         """A trial's settings depend on its number alone, so trials run side by side and a search can fill its gaps."""

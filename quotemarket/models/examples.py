@@ -30,8 +30,10 @@ from quotemarket.sources.workspace import checkpoint
 WATCHED_SHARE = 0.15
 # The trees see the categories of a feature in the order of their factors, in up to so many bins.
 CATEGORY_BINS = 32
-# So many models share their passes. Several such teams keep the cluster busy while one chooses its splits.
+# Up to so many models share their passes. On more than a few rows there are several such teams in any case, which keep
+# the cluster busy while one of them chooses its splits.
 MODELS_PER_TEAM = 16
+_FEW_ROWS, _LEAST_TEAMS = 50_000, 3
 
 # Labels beyond this cannot be squared and are no prices.
 _LARGEST_LABEL = 1e100
@@ -117,7 +119,8 @@ class Examples:
                 if when_done:
                     when_done(ensemble.number, fits[ensemble.number])
 
-        numbers = np.array_split(range(len(lessons)), ceil(len(lessons) / MODELS_PER_TEAM))
+        count = max(ceil(len(lessons) / MODELS_PER_TEAM), _LEAST_TEAMS if course.blocks.rows > _FEW_ROWS else 1)
+        numbers = np.array_split(range(len(lessons)), count)
         teams = ([course.ensemble(number) for number in team.tolist()] for team in numbers)
         concurrently(self.rows.sparkSession, (partial(grow, course.blocks, team, finish) for team in teams))
         return [fits[number] for number in range(len(lessons))]

@@ -1,9 +1,10 @@
 """Searching a model's settings by cross-validated loss. A search can be stopped and resumed at any trial."""
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate
+from math import ceil
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,14 +69,29 @@ def tune_model(examples: Examples, label: str, log: TrialLog, total_trials: int)
     """Run, as one session, those of the first ``total_trials`` trials that aren't in the log; return all logged ones.
 
     The examples carry a ``fold``. All trials and folds share their passes over the rows, and a trial is logged as soon
-    as its last fold has stopped.
+    as its last fold has stopped. One that loses the heat is logged with the tree limit that it had there.
     """
     done, space = log.read(), examples.config.search
     session = max((trial.session for trial in done), default=0) + 1
     numbers = sorted(set(range(1, total_trials + 1)) - {trial.number for trial in done})
-    if not numbers:
-        return done
-    folds, criterion = fold_rows(label), "loss"
+    settings = {number: space.trial(number) for number in numbers}
+    if space.finalists and len(settings) > space.finalists:
+        heat: list[Trial] = []
+        limits = {number: min(ceil(space.heat / own.learning_rate), own.trees) for number, own in settings.items()}
+        short = {number: replace(own, trees=limits[number]) for number, own in settings.items()}
+        _run_trials(examples, label, session, short, heat.append)
+        for trial in sorted(heat, key=_standing)[space.finalists :]:
+            log.add(trial)
+            del settings[trial.number]
+    if settings:
+        _run_trials(examples, label, session, settings, log.add)
+    return log.read()
+
+
+def _run_trials(
+    examples: Examples, label: str, session: int, settings: Mapping[int, TreeParams], when_done: Callable[[Trial], None]
+) -> None:
+    space, numbers, folds, criterion = examples.config.search, list(settings), fold_rows(label), "loss"
     if space.watch_fold:
         folds = [rows._replace(watched=rows.tested) for rows in folds]
         criterion = "precision_recall_area" if examples.scale(label) == "chance" else "rmse"
@@ -89,15 +105,18 @@ def tune_model(examples: Examples, label: str, log: TrialLog, total_trials: int)
             curves = [[own.tested_loss for own in fit.history if own.tested_loss is not None] for fit in fits]
             tested = [(fit, curve) for fit, curve in zip(fits, curves, strict=True) if curve]
             losses = [curve[-1] if space.watch_fold else fit.tested_loss for fit, curve in tested]
-            log.add(Trial(number, session, space.trial(number), fmean(losses) if losses else None, curves))
+            when_done(Trial(number, session, settings[number], fmean(losses) if losses else None, curves))
 
-    examples.fit_all([Lesson(rows, space.trial(number), criterion) for number in numbers for rows in folds], record)
-    return log.read()
+    examples.fit_all([Lesson(rows, params, criterion) for params in settings.values() for rows in folds], record)
+
+
+def _standing(trial: Trial) -> tuple:
+    return trial.loss is None, trial.loss or 0.0, trial.number
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:
     """The earliest with the least loss."""
-    return min(trials, key=lambda trial: (trial.loss is None, trial.loss or 0.0))
+    return min(trials, key=_standing)
 
 
 def best_params(trials: Sequence[Trial]) -> TreeParams:

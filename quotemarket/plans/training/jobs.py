@@ -39,13 +39,14 @@ logger = logging.getLogger(__name__)
 
 # Models of site offers learn from the quote form alone.
 FORM_MODEL = ModelConfig("form_features", include=FORM_FEATURES)
-TUNED_MODEL = replace(FORM_MODEL, name="tuned")
+TUNED_MODEL = replace(FORM_MODEL, name="tuned", search=SearchSpace(finalists=None))
 MONOTONE_MODEL = replace(FORM_MODEL, name="monotone_claims", monotone={CLAIMS: 1})
 ADDITIVE_MODEL = replace(FORM_MODEL, name="additive", multiplicative=False)
 TREES_ALONE = replace(ADDITIVE_MODEL, name="trees_alone", rating_table=False)
 
 PRICE_TREES = TreeParams(
-    learning_rate=0.149, max_depth=7, subsample=0.736, feature_share=0.996, loss="absolute", trees=1000, patience=300
+    learning_rate=0.149, max_depth=7, subsample=0.736, feature_share=0.996, loss="absolute", trees=1000, patience=300,
+    stride=0.75,
 )
 PRESENCE_TREES = TreeParams(learning_rate=0.3, max_depth=6, subsample=1.0, loss="logistic", trees=100, patience=300)
 
@@ -62,6 +63,7 @@ REGULARISED_SEARCH = SearchSpace(
     patience=300,
     standard_first=False,
     watch_fold=True,
+    finalists=None,
 )
 
 INTERACTION_MODEL = replace(

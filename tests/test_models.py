@@ -157,6 +157,15 @@ def test_a_stopped_search_fills_its_gaps_and_repeats_nothing(spark, examples, tm
     assert search.tune_model(examples, "label", log, 2) == trials
 
 
+def test_only_the_best_of_the_heat_are_grown_to_their_limit(spark, examples, tmp_path):
+    space = SearchSpace(learning_rate=(0.2, 0.3), max_depth=(3,), trees=(15,), standard_first=False, heat=0.6)
+    raced = replace(examples, config=replace(CONFIG, search=space))
+    trials = search.tune_model(raced, "label", search.TrialLog(spark, str(tmp_path)), 5)
+    finalists, others = ([trial for trial in trials if trial.params.trees == limit] for limit in (15, 3))
+    assert (len(finalists), len(others)) == (2, 3) and search.best_trial(trials) in finalists
+    assert max(np.mean(trial.curves, axis=0)[3] for trial in finalists) <= min(trial.loss for trial in others)
+
+
 def test_trial_settings_differ_and_stay_in_range():
     settings = [SearchSpace().trial(number) for number in range(1, 200)]
     assert len(set(settings)) == len(settings)
