@@ -5,13 +5,11 @@ the document lies, and a hit counts once its words are verified. Only hits are s
 hashes, and one that is too large even so is sent in slices, each of which scans the documents.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemarket.llm.frames import attach, document_key
-from quotemarket.llm.words import SEPARATORS, WORD, normalised_words, slide, window_text, with_empty_window
+from quotemarket.llm.words import SEPARATORS, WORD, in_slices, normalised_words, slide, window_text, with_empty_window
 from quotemarket.operators.bounded import measured_side
 from quotemarket.sources.files import union_snapshots
 from quotemarket.sources.workspace import checkpoint
@@ -89,16 +87,15 @@ def _verified_hits(docs: DataFrame, benchmark: DataFrame, width: int, counting:
     count, size, widths = known.agg(F.count("*"), F.sum("bytes"), F.flatten(F.collect_set("widths"))).first()
     texts = docs.select(document_key().alias("key"), normalised_words(F.col("text")).alias("words"))
 
-    slices, hits = max(math.ceil(count / SLICE_HASHES), 1), []
-    for number in range(slices):
-        hashes = with_empty_window(known.select("hash").where(F.pmod("hash", F.lit(slices)) == number))
-        windows = slide(texts, {*widths, 0} if counting and not number else set(widths))
+    slices, hits = in_slices(known.select("hash"), count / SLICE_HASHES), []
+    for hashes in map(with_empty_window, slices):
+        windows = slide(texts, {*widths, 0} if counting and not hits else set(widths))
         # Empty windows all have one hash. They get others, so that they don't meet in one task.
         spread = F.expr("if(width = 0, xxhash64(key), hash) as hash")
         found = windows.join(F.broadcast(hashes), "hash").select(
             "key", F.size("words").alias("n_words"), "start", "width", spread, window_text().alias("text")
         )
-        hits.append(found if slices == 1 else checkpoint(found))
+        hits.append(found if len(slices) == 1 else checkpoint(found))
 
     known = known.select("hash", "items")
     known = F.broadcast(known) if (size or 0) <= BROADCAST_BYTES else known.hint("merge")

@@ -5,7 +5,6 @@ A word k-gram at position ``d`` of a document that stands at position ``t`` of a
 neighbouring one. So neighbouring diagonals are merged into spans, and a span counts if enough of it is confirmed.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemarket.llm.frames import attach, document_key, literal_table
 from quotemarket.llm.license_templates import TEMPLATES, Template
-from quotemarket.llm.words import normalised_words, slide, window_text, with_empty_window
+from quotemarket.llm.words import in_slices, normalised_words, slide, window_text, with_empty_window
 from quotemarket.sources.files import stored, union_snapshots
 from quotemarket.sources.workspace import output_folder
 
@@ -37,9 +36,9 @@ def scan_licenses(
     length. No templates give no places, and no documents no rows.
     """
     grams = _template_grams(docs.sparkSession, templates, k)
-    slices = max(math.ceil(sum(len(template.text) for template in templates) / SLICE_CHARS), 1)
-    voted = [_diagonals(docs, grams.where(F.pmod("hash", F.lit(slices)) == number)) for number in range(slices)]
-    if slices > 1:
+    slices = in_slices(grams, sum(len(template.text) for template in templates) / SLICE_CHARS)
+    voted = [_diagonals(docs, own) for own in slices]
+    if len(slices) > 1:
         voted = [stored(votes, output_folder(docs.sparkSession, "license-votes")) for votes in voted]
     spans = _spans(union_snapshots(voted), max_drift)
     place = F.when(F.expr("score >= min_score and score > 0"), F.struct("start", "end", "template", "label", "score"))

@@ -1,5 +1,6 @@
 """Words and windows of words as column expressions."""
 
+import math
 from collections.abc import Collection
 from string import ascii_lowercase, ascii_uppercase
 
@@ -44,6 +45,13 @@ def slide(texts: DataFrame, widths: Column | Collection[int]) -> DataFrame:
     )
 
 
+def in_slices(windows: DataFrame, share: float) -> list[DataFrame]:
+    """A table of windows that is ``share`` times as large as it may be, cut by ``hash`` into parts that fit."""
+    # Spark would copy even a filter that passes everything to the other side of a join, and hash each window twice.
+    count = math.ceil(share)
+    return [windows.where(f"pmod(hash, {count}) = {number}") for number in range(count)] if count > 1 else [windows]
+
+
 def with_empty_window(windows: DataFrame) -> DataFrame:
     """A table of windows with one more row, which has nothing but the ``hash`` of the empty window."""
     empty = windows.sparkSession.range(1, numPartitions=1).select(F.xxhash64(F.array()).alias("hash"))
