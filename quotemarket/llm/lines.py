@@ -9,12 +9,13 @@ only a block of them, which settles most near copies. The others are indexed aga
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+from functools import partial
 from itertools import islice
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +130,9 @@ def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     shared = []
     for lengths, characters in _waves(lines):
         probing = lines.where(F.col("length").between(lengths[0], lengths[-1] + int(tolerance.edits(lengths[-1]))))
-        shared.append(shared_segments(probing, partial(_keys_of, tolerance, lengths), characters))
+        # A worker keeps its copy of a broadcast between tasks, so it works out the probes of a length only once.
+        probes = lines.sparkSession.sparkContext.broadcast({})
+        shared.append(shared_segments(probing, partial(_keys_of, tolerance, lengths, probes), characters))
     plausible = checkpoint(screened(union_snapshots(shared), lines, tolerance.edits))
     suspects = filter_by_keys(lines, F.col("member"), plausible.select("member").distinct())
     suspects = checkpoint(suspects.select("member", "text", "first.*"))
@@ -185,14 +188,8 @@ def _merged(memberships: DataFrame, lines: DataFrame) -> DataFrame:
     return merged.withColumn("active", F.array_contains("led", bucket)).withColumns(lower)
 
 
-@lru_cache(maxsize=1)
-def _index(tolerance: Tolerance, lengths: range) -> SegmentIndex:
-    """One for all of a worker's tasks in a wave, so that the probes of a length are worked out once."""
-    return SegmentIndex(tolerance, lengths)
-
-
-def _keys_of(tolerance: Tolerance, lengths: range, lines: Sequence[str]) -> list[Keys]:
-    return _index(tolerance, lengths).keys(lines)
+def _keys_of(tolerance: Tolerance, lengths: range, probes: Broadcast, lines: Sequence[str]) -> list[Keys]:
+    return SegmentIndex(tolerance, lengths, probes.value).keys(lines)
 
 
 class _Suspect(NamedTuple):

@@ -60,9 +60,9 @@ class SegmentIndex:
     at a time, and the probes of a line grow with its length rather than with the square of its edits.
     """
 
-    def __init__(self, tolerance: Tolerance, lengths: range = ALL_LENGTHS):
+    def __init__(self, tolerance: Tolerance, lengths: range = ALL_LENGTHS, known_probes: dict | None = None):
         self._tolerance, self._lengths = tolerance, lengths
-        self._probes: dict[int, list[Probes]] = {}
+        self._probes: dict[int, list[Probes]] = {} if known_probes is None else known_probes
 
     def probes(self, length: int) -> list[Probes]:
         """Band by band, the substrings by which a line of this length finds all near lines that are not longer."""
