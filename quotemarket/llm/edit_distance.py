@@ -5,18 +5,22 @@ column of that band is kept as bit vectors of its vertical steps, and the band s
 Bit-Vector Algorithm for Computing Levenshtein and Damerau Edit Distances").
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
-from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Odd multipliers that scatter the first and the second character of an n-gram over 32 bits.
 _SCATTER = np.array([0x9E3779B1, 0x85EBCA6B], np.uint32)
 
-# The bits of a machine word. Pairs of lines up to a length are verified side by side in words, if there are enough.
+# The bits of a machine word. Pairs are verified side by side in words for as long as enough of them are undecided.
 _WORD = 64
-_LONGEST_IN_LANES = 4096
-_LANES = range(16, 513)
+_LANES = range(8, 2049)
+# Decided pairs give up their lanes after every so many columns.
+_STRIP = 32
+# A single pair looks up where its characters stand for so many columns at a time.
+_LOOKED_UP = 256
 
 
 def plausible_pairs(texts: Sequence[str], left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -45,14 +49,15 @@ def _parities(text: str, n: int) -> np.ndarray:
 
 def many_within_edits(pairs: Sequence[tuple[str, str]], limits: Sequence[int]) -> np.ndarray:
     """``within_edits`` for each pair and its limit."""
-    pairs, limits = [sorted(pair, key=len) for pair in pairs], np.array(limits, np.int64)
+    pairs, limits = [_cores(*pair) for pair in pairs], np.array(limits, np.int64)
     shorter, longer = (np.array([len(pair[side]) for pair in pairs], np.int64) for side in (0, 1))
-    near, undecided = np.zeros(len(pairs), bool), longer - shorter <= limits
-    narrow = np.flatnonzero(undecided & (longer - shorter < _WORD) & (longer <= _LONGEST_IN_LANES))
+    near = longer <= limits
+    undecided = ~near & (longer - shorter <= limits)
+    narrow = np.flatnonzero(undecided & (longer - shorter < _WORD))
     for lanes in np.array_split(narrow[np.argsort(shorter[narrow])], len(narrow) // _LANES[-1] + 1):
         if len(lanes) in _LANES:
-            near[lanes] = _banded_distances([pairs[lane] for lane in lanes]) <= limits[lanes]
-            undecided[lanes] = ~near[lanes] & (limits[lanes] >= _WORD)
+            near[lanes], unfinished = _within_word([pairs[lane] for lane in lanes], limits[lanes])
+            undecided[lanes] = unfinished | ~near[lanes] & (limits[lanes] >= _WORD)
     for own in np.flatnonzero(undecided):
         near[own] = within_edits(*pairs[own], int(limits[own]))
     return near
@@ -63,12 +68,9 @@ def within_edits(first: str, second: str, limit: int) -> bool:
 
     The band starts narrow and widens, so the time grows with the length times the distance, not times the limit.
     """
-    shorter, longer = sorted((first, second), key=len)
-    if len(longer) - len(shorter) > limit:
+    if abs(len(first) - len(second)) > limit:
         return False
-    for _ in range(2):
-        same = len(commonprefix((shorter, longer)))
-        shorter, longer = shorter[same:][::-1], longer[same:][::-1]
+    shorter, longer = _cores(first, second)
     reach = len(longer) - len(shorter) + 4 * _WORD
     while not _within_band(shorter, longer, min(reach, limit)):
         if reach >= limit:
@@ -77,50 +79,68 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     return True
 
 
+def _cores(first: str, second: str) -> tuple[str, str]:
+    """The shorter and the longer text without their common start and end, which leaves their distance as it is."""
+    shorter, longer = sorted((first, second), key=len)
+    start = bisect_left(range(1, len(shorter) + 1), True, key=lambda size: not longer.startswith(shorter[:size]))
+    end = bisect_left(range(1, len(shorter) - start + 1), True, key=lambda size: not longer.endswith(shorter[-size:]))
+    return shorter[start : len(shorter) - end], longer[start : len(longer) - end]
+
+
 def _next_column(equal, rises, falls, band):
     """The cells of a column that equal their diagonal neighbours, and the next column's steps. Takes ints or words."""
     level = (((equal & rises) + rises ^ rises) | equal | falls) & band
-    gains, losses = falls | ~(level | rises), level & rises
-    return level, (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
+    gains, losses, below = falls | band ^ (level | rises), level & rises, level >> 1
+    return level, losses | band ^ (below | gains), below & gains
 
 
 def _within_band(shorter: str, longer: str, limit: int) -> bool:
     """Values never fall along the diagonal of the last cell, so the scan stops as soon as that exceeds the limit."""
     distance = len(longer) - len(shorter)
     above = (limit - distance) // 2
-    below, band, newest, goal = limit - above, (2 << limit) - 1, 1 << limit, 1 << above + distance
+    band, goal, rows = (2 << limit) - 1, 1 << above + distance, " " * above + longer
     # Above the first row the matrix is continued so that values fall towards it.
     falls = (1 << above) - 1
-    rises = band & ~falls
-    # For each character: the column in which it last entered the band, and where it stood in the band then.
-    seen: dict[str, tuple[int, int]] = {}
-    for column in range(-below, len(shorter)):
-        if column + below < len(longer):
-            since, places = seen.get(longer[column + below], (column, 0))
-            seen[longer[column + below]] = column, places >> column - since | newest
-        if column < 0:
-            continue
-        since, places = seen.get(shorter[column], (column, 0))
-        level, rises, falls = _next_column(places >> column - since, rises, falls, band)
-        distance += not level & goal
-        if distance > limit:
-            return False
+    rises = band ^ falls
+    for start in range(0, len(shorter), _LOOKED_UP):
+        columns = shorter[start : start + _LOOKED_UP]
+        places = _places("".join(set(columns)), rows[start : start + _LOOKED_UP + limit])
+        for column, character in enumerate(columns):
+            level, rises, falls = _next_column(places[character] >> column, rises, falls, band)
+            if not level & goal and (distance := distance + 1) > limit:
+                return False
     return True
 
 
-def _banded_distances(pairs: Sequence[Sequence[str]]) -> np.ndarray:
-    """Distances of pairs of a shorter and a longer text, by ascending length: exact below ``_WORD``, never too low."""
+def _places(characters: str, text: str) -> dict[str, int]:
+    """For each character, a bit for every place that it has in the text."""
+    wanted, codes = (np.frombuffer(own.encode("utf-32-le"), np.uint32) for own in (characters, text))
+    bits = np.packbits(wanted[:, None] == codes, axis=1, bitorder="little")
+    return {own: int.from_bytes(row.tobytes(), "little") for own, row in zip(characters, bits, strict=True)}
+
+
+def _within_word(pairs: Sequence[tuple[str, str]], limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of a shorter and a longer text meet their limits in a band of one word, and which were left over."""
     lengths, distances = np.array([(len(shorter), len(longer) - len(shorter)) for shorter, longer in pairs]).T
-    above, width = (_WORD - 1 - distances) // 2, lengths.max() + _WORD
+    above = (_WORD - 1 - distances) // 2
     padded = [(shorter, " " * rows + longer) for (shorter, longer), rows in zip(pairs, above.tolist(), strict=True)]
-    codes = np.array(padded, f"U{width}").view(np.uint32).reshape(len(pairs), 2, width)
-
     goal, falls = 1 << (above + distances).astype(np.uint64), (1 << above.astype(np.uint64)) - 1
-    rises, band, running = ~falls, np.uint64(2**_WORD - 1), distances
-    for column, ended in enumerate(np.bincount(lengths)[:-1].tolist()):
-        if ended:
-            codes, goal, rises, falls, running = (lanes[ended:] for lanes in (codes, goal, rises, falls, running))
-        equal = np.packbits(codes[:, 1, column : column + _WORD] == codes[:, 0, column, None], bitorder="little")
-        level, rises, falls = _next_column(equal.view("<u8"), rises, falls, band)
-        running += level & goal == 0
-    return distances
+    rises, band, lanes, start = ~falls, np.uint64(2**_WORD - 1), np.arange(len(pairs)), 0
+
+    def codes(side: int, width: int) -> np.ndarray:
+        parts = [padded[lane][side][start : start + width] for lane in lanes.tolist()]
+        return np.array(parts, f"U{width}").view(np.uint32).reshape(-1, width)
+
+    while len(lanes) in _LANES:
+        equal = sliding_window_view(codes(1, _STRIP + _WORD - 1), _WORD, axis=1) == codes(0, _STRIP)[:, :, None]
+        words = np.packbits(equal, bitorder="little").view("<u8").reshape(-1, _STRIP).T
+        levels = np.empty(words.shape, np.uint64)
+        for column, word in enumerate(words):
+            levels[column], rises, falls = _next_column(word, rises, falls, band)
+        inside = start + np.arange(_STRIP)[:, None] < lengths[lanes]
+        distances[lanes] += (inside & (levels & goal == 0)).sum(axis=0)
+        start += _STRIP
+        going = (start < lengths[lanes]) & (distances[lanes] <= limits[lanes])
+        lanes, goal, rises, falls = (own[going] for own in (lanes, goal, rises, falls))
+    unfinished = np.isin(np.arange(len(pairs)), lanes)
+    return ~unfinished & (distances <= limits), unfinished

@@ -54,6 +54,15 @@ def test_pairs_verified_side_by_side_equal_the_full_matrix(alphabet):
     assert many_within_edits(pairs, distances).all() and not many_within_edits(pairs, distances - 1).any()
 
 
+def test_pairs_that_leave_their_lanes_early_or_outlast_the_others_equal_the_full_matrix():
+    draw = random.Random(12)
+    firsts = ["".join(draw.choices("abé", k=length)) for length in [*range(20, 100), 300, 310, 320]]
+    pairs = [(first, "".join(edited(draw, first, draw.choice([1, 8, 40]), "abé"))) for first in firsts]
+    distances = np.array([levenshtein(*pair) for pair in pairs])
+    for limits in (distances, distances - 1, distances // 3, np.full(len(pairs), 6)):
+        assert many_within_edits(pairs, limits).tolist() == (distances <= limits).tolist()
+
+
 def test_very_long_lines_take_time_by_their_distance_not_by_their_limit():
     line = "".join(random.Random(10).choices("abcdefgh", k=400_000))
     start = time.process_time()
