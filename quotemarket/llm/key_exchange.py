@@ -15,11 +15,10 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quotemarket.llm import varints
 from quotemarket.sources.workspace import checkpoint
 
 KEYS_PER_SHARD = 1_000_000
@@ -27,7 +26,11 @@ FAN_OUT = 256
 # A bucket with more members is large. A parcel sends no more of them to the shard than it needs to tell.
 LARGE_BUCKET = 1024
 
-_PARCELS = "node bigint, surplus boolean, base bigint, shards binary, keys binary, steps binary, step_bytes bigint"
+_PARCELS = "node bigint, surplus boolean, base bigint, shards binary, keys binary, steps binary, leaps binary"
+_BUNDLES = "large boolean, member array<bigint>, bucket array<bigint>, active array<boolean>, key array<bigint>"
+_BUNDLE_ROWS = 2**14
+# A step that no other byte can hold has this one, and is listed in full among the leaps.
+_LEAP = 255
 # So many entries are sorted within a core's cache.
 _ENTRIES_AT_ONCE = 2**15
 _ODD_FACTOR = np.int64(0x2545F4914F6CDD1D)
@@ -92,6 +95,27 @@ class Network:
         return pa.Table.from_pylist(pieces)
 
 
+def routed(rows: DataFrame, keys_of: KeysOf, expected_keys: int) -> GroupedData:
+    """The keys of all rows as pieces grouped by shard, to be ``opened``. ``expected_keys`` only sizes the shards."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    network = Network.spanning(max(math.ceil(expected_keys / KEYS_PER_SHARD), cores))
+    pieces = rows.mapInArrow(partial(_posted, network, keys_of), _PARCELS)
+    for hop in range(1, network.hops):
+        pieces = pieces.groupBy("node").applyInArrow(_forwarder(network, hop), _PARCELS)
+    return pieces.groupBy("node")
+
+
+def opened(pieces: pa.Table) -> pa.Table:
+    """``member``, ``bucket``, ``active`` and ``key`` for each entry of a shard that is shared with an active member.
+
+    Only members of large buckets have a ``key``. By it the surplus ones, which have no ``bucket``, find theirs.
+    """
+    (entries, members), rest = (_unpacked(pieces.filter(pieces["surplus"].to_numpy() == own)) for own in (True, False))
+    matched = _matched(*rest)
+    surplus = [members, pa.nulls(len(members), pa.int64()), entries & 1 == 0, entries >> 1]
+    return pa.concat_tables([matched, pa.table(surplus, matched.column_names)])
+
+
 def shared_buckets(rows: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFrame:
     """``member``, ``bucket``, ``active`` and ``large``, once or more, for each key shared with an active member.
 
@@ -99,13 +123,8 @@ def shared_buckets(rows: DataFrame, keys_of: KeysOf, expected_keys: int) -> Data
     Shortened keys can agree by chance, which adds a pair and never loses one. ``expected_keys`` only sizes the shards.
     Members with consecutive ids travel cheapest. The keys' disk space is free again when this returns.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    network = Network.spanning(max(math.ceil(expected_keys / KEYS_PER_SHARD), cores))
-    pieces = rows.mapInArrow(partial(_posted, network, keys_of), _PARCELS)
-    for hop in range(1, network.hops):
-        pieces = pieces.groupBy("node").applyInArrow(_forwarder(network, hop), _PARCELS)
-    found = pieces.groupBy("node").applyInArrow(_opened, "member bigint, bucket bigint, active boolean, key bigint")
-    found = checkpoint(found).withColumn("large", F.col("key").isNotNull())
+    bundles = checkpoint(routed(rows, keys_of, expected_keys).applyInArrow(_bundled, _BUNDLES))
+    found = bundles.select(F.inline(F.arrays_zip("member", "bucket", "active", "key")), "large")
     names = found.where("large").groupBy("key").agg(F.min("bucket").alias("name"), F.expr("any(bucket is null) asked"))
     names, named = checkpoint(names.where("asked and name is not null")), found.where("bucket is not null").drop("key")
     if names.isEmpty():
@@ -144,9 +163,10 @@ def _packed(entries: np.ndarray, members: np.ndarray) -> dict:
     """Shards are given above a base, and not at all if there is only one."""
     base, spread = int(entries.min()) >> 32, (int(entries.max()) >> 32) - (int(entries.min()) >> 32)
     shards = ((entries >> 32) - base).astype(np.min_scalar_type(spread)).tobytes() if spread else b""
-    steps, _ = varints.encode(np.ediff1d(members, to_begin=members[0]))
-    keys, packed = entries.astype(np.uint32).tobytes(), pa.compress(steps, "zstd", asbytes=True)
-    return {"base": base, "shards": shards, "keys": keys, "steps": packed, "step_bytes": len(steps)}
+    steps = np.ediff1d(members, to_begin=members[0])
+    short = np.minimum(steps.view(np.uint64), _LEAP).astype(np.uint8)
+    keys, packed = entries.astype(np.uint32).tobytes(), pa.compress(short, "zstd", asbytes=True)
+    return {"base": base, "shards": shards, "keys": keys, "steps": packed, "leaps": steps[short == _LEAP].tobytes()}
 
 
 def _unpacked(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -156,17 +176,25 @@ def _unpacked(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         if piece["shards"]:
             shards = shards + np.frombuffer(piece["shards"], f"u{len(piece['shards']) // len(keys)}")
         entries.append(shards << 32 | keys)
-        steps = pa.decompress(piece["steps"], piece["step_bytes"], "zstd")
-        members.append(varints.decode(np.frombuffer(steps, np.uint8)).cumsum())
+        short = np.frombuffer(pa.decompress(piece["steps"], len(keys), "zstd"), np.uint8)
+        steps = short.astype(np.int64)
+        steps[short == _LEAP] = np.frombuffer(piece["leaps"], np.int64)
+        members.append(steps.cumsum())
     return np.concatenate(entries), np.concatenate(members)
 
 
-def _opened(pieces: pa.Table) -> pa.Table:
-    """Only members of large buckets have a ``key``. By it the surplus ones, which have no ``bucket``, find theirs."""
-    (entries, members), rest = (_unpacked(pieces.filter(pieces["surplus"].to_numpy() == own)) for own in (True, False))
-    matched = _matched(*rest)
-    surplus = [members, pa.nulls(len(members), pa.int64()), entries & 1 == 0, entries >> 1]
-    return pa.concat_tables([matched, pa.table(surplus, matched.column_names)])
+def _bundled(pieces: pa.Table) -> pa.Table:
+    """An ``opened`` shard in a few rows of arrays, which are stored and read much faster than a row for each entry."""
+    found = opened(pieces)
+    small, large = found.filter(found["key"].is_null()), found.filter(found["key"].is_valid())
+    bundles = []
+    for part, is_large in ((small, False), (large, True)):
+        bounds = np.append(np.arange(0, len(part), _BUNDLE_ROWS), len(part)).astype(np.int32)
+        columns = {name: pa.ListArray.from_arrays(bounds, part[name].combine_chunks()) for name in part.column_names}
+        if not is_large:
+            columns["key"] = pa.array([[]] * (len(bounds) - 1), columns["key"].type)
+        bundles.append(pa.table({"large": np.full(len(bounds) - 1, is_large), **columns}))
+    return pa.concat_tables(bundles)
 
 
 def _matched(entries: np.ndarray, members: np.ndarray) -> pa.Table:
