@@ -1,17 +1,21 @@
 """Working on a few columns of a table and joining the findings back, whatever its other columns are called."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quotemarket.functions.columns import constant
-from quotemarket.sources.workspace import checkpoint
+from quotemarket.sources.storage import Storage
+from quotemarket.sources.workspace import checkpoint, freeing_shuffles, shared_folder
 
 # So many bigint keys make a hash table of about 100 MB.
 BROADCAST_KEYS = 2_000_000
 
+_QUICK_TO_WRITE = {"parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
+
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. Only rows with the same id and text share it."""
@@ -52,6 +56,19 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str = "le
     return rows.join(side, key == F.col(name), how)
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, name: str, compression: str) -> Iterator[DataFrame]:
+    """The rows as Parquet in a new folder of the shared one. Unlike a checkpoint, it is gone when the block ends."""
+    spark, storage = rows.sparkSession, Storage(rows.sparkSession)
+    folder = storage.new_folder(shared_folder(spark), name)
+    try:
+        with freeing_shuffles(spark):
+            rows.write.options(**_QUICK_TO_WRITE).parquet(folder, compression=compression)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        storage.discard_own_folder(folder)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Settings as a table that is a constant of the query plan."""
     struct = StructType.fromDDL(schema)

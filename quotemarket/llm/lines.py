@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemarket.llm.edit_distance import many_within_edits, plausible_pairs
-from quotemarket.llm.frames import attach, filter_by_keys
+from quotemarket.llm.frames import attach, filter_by_keys, scratch_table
 from quotemarket.llm.key_exchange import Keys
 from quotemarket.llm.line_sketches import screened
 from quotemarket.llm.rare_segments import rare_segment_memberships
@@ -29,8 +29,7 @@ from quotemarket.llm.shared_segments import shared_segments
 from quotemarket.llm.tiles import Tile, Tiling
 from quotemarket.operators.bounded import measured_side
 from quotemarket.sources.files import union_snapshots
-from quotemarket.sources.storage import Storage
-from quotemarket.sources.workspace import checkpoint, freeing_shuffles, shared_folder
+from quotemarket.sources.workspace import checkpoint
 
 # The keys of all lines would take more disk than their texts. So lines are indexed in waves by length, up to so many of
 # at least so many characters, and only one wave's keys exist at a time.
@@ -41,7 +40,7 @@ WAVE_CHARS = 2**28
 CROWDED_BLOCKS = 8
 
 _LAST_ID = 2**63 - 1
-_NOT_BLANK = r"\S"
+_BLANKS = " \t\n\v\f\r"
 _PLACE = ("doc", "version", "line_no")
 _DIGEST = ["hash", "second_hash"]
 
@@ -71,7 +70,11 @@ def drop_repeated_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) ->
     """The texts of ``dedupe_lines`` with no new columns, and without the rows in which nothing but blanks is left."""
     repeated = _repeated_lines(docs, tolerance)
     cleaned = attach(docs, _document(), repeated, lambda found: {"text": _remaining_text(found)})
-    return cleaned.where(F.col("text").rlike(_NOT_BLANK))
+    return cleaned.where(_not_blank())
+
+
+def _not_blank() -> Column:
+    return F.ltrim("text", F.lit(_BLANKS)) != ""
 
 
 def _document() -> Column:
@@ -93,10 +96,10 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
         "key.*", F.posexplode(F.split("text", "\n")).alias("line_no", "text")
     )
     digest = dict(zip(_DIGEST, [F.xxhash64("text"), F.xxhash64(F.lit(1), "text")], strict=True))
-    lines = lines.where(F.col("text").rlike(_NOT_BLANK)).withColumns(digest)
+    lines = lines.where(_not_blank()).withColumns(digest)
     repeats = lines.drop("text").join(_repeated_texts(lines, tolerance), _DIGEST)
     repeats = repeats.withColumn("exact", F.struct(*_PLACE) != F.col("first"))
-    return (
+    return measured_side(
         repeats.where("exact or near")
         .groupBy(F.struct("doc", "version").alias("key"))
         .agg(
@@ -108,21 +111,18 @@ def _repeated_lines(docs: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 def _repeated_texts(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The digest and ``first`` place of each text that several lines have or that is ``near`` to an earlier one."""
-    spark, storage = lines.sparkSession, Storage(lines.sparkSession)
-    distinct = lines.groupBy(F.length("text").alias("length"), *_DIGEST, "text").agg(
+    # One number that orders the lines by length and nearly never ties, so that sorting need not look at the rows.
+    rank = F.shiftleft(F.length("text").cast("bigint"), 32) + F.shiftrightunsigned("hash", 32)
+    counted = lines.groupBy(rank.alias("rank"), *_DIGEST, "text").agg(
         F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")
     )
-    distinct = distinct.sortWithinPartitions("length").withColumn("member", F.monotonically_increasing_id())
-    folder = storage.new_folder(shared_folder(spark), "distinct-lines")
-    try:
-        with freeing_shuffles(spark):
-            distinct.write.parquet(folder, compression="zstd")
-        distinct = spark.read.schema(distinct.schema).parquet(folder)
+    numbered = counted.sortWithinPartitions("rank").withColumns(
+        {"member": F.monotonically_increasing_id(), "length": F.shiftright("rank", 32).cast("int")}
+    )
+    with scratch_table(numbered.drop("rank"), "distinct-lines", "zstd") as distinct:
         near = _near_repeats(distinct.where(F.col("length") >= tolerance.chars_per_edit), tolerance)
         marked = distinct.join(measured_side(near.distinct().withColumn("near", F.lit(True))), "member", "left")
         return measured_side(marked.where("n > 1 or near").select(*_DIGEST, "first", "near"))
-    finally:
-        storage.discard_own_folder(folder)
 
 
 def _near_repeats(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
