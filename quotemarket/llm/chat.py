@@ -65,8 +65,8 @@ def expand_replies(
     more example, with all its turns and an empty mask.
 
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and repeated rows
-    stay repeated turns. Rows without a ``conv_id`` are one conversation. Other columns are left out. As its last
-    example holds all of it, a conversation has to fit into a row. An empty table gives no examples.
+    stay repeated turns. A row without a ``conv_id`` is a conversation of its own. Other columns are left out. As its
+    last example holds all of it, a conversation has to fit into a row. An empty table gives no examples.
     """
     conversations = _formatted(turns, template, assistant, keep_tails)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("examples"), F.lit(1)), F.lit(EXAMPLES_PER_TASK))
@@ -95,7 +95,7 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.length("text").alias("chars"),
     )
     replies = F.concat_ws("", F.sort_array(F.collect_list("reply"))["text"])
-    return figures.groupBy("conv_id").agg(
+    gathered = figures.where("conv_id is not null").groupBy("conv_id").agg(
         F.max("turns").alias("n_turns"),
         F.max("digest").alias("turns_sha256"),
         F.length(replies).cast("bigint").alias("loss_chars"),
@@ -103,30 +103,41 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_examples"),
     )
+    own = ["conv_id", "turns", "digest", "length(reply.text)", "sha2(reply.text, 256)", "chars", "1"]
+    return gathered.union(figures.where("conv_id is null").selectExpr(*own))
 
 
 def _formatted(turns: DataFrame, template: ChatTemplate, assistant: str, keep_tails: bool) -> DataFrame:
     """Each conversation formatted once as a ``whole``, with the ``examples`` that are prefixes of it."""
     turns = turns.selectExpr("conv_id", "turn", "coalesce(role, '') as role", "coalesce(text, '') as text")
-    head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     ordered = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.withColumns(
+    numbered = turns.where("conv_id is not null").withColumns(
         {"n_turns": F.row_number().over(ordered), "is_whole": F.lead("role").over(ordered).isNull()}
     )
-    pieces = numbered.withColumn("body", template.escape(F.col("text"))).select(
-        "conv_id",
-        "n_turns",
-        "is_whole",
-        F.concat(head, "body", F.lit(template.turn_end)).alias("piece"),
-        F.when(F.col("role") == assistant, F.length("body")).alias("trainable"),
-    )
     so_far = Window.partitionBy("conv_id").orderBy("n_turns").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = pieces.withColumn("end", F.sum(F.length("piece")).over(so_far))
+    placed = _pieces(numbered, template, assistant).withColumn("end", F.sum(F.length("piece")).over(so_far))
     loss_end = F.col("end") - len(template.turn_end)
     loss_start = loss_end - F.coalesce("trainable", F.lit(0))
     example = F.struct("n_turns", "end", loss_start.alias("loss_start"), loss_end.alias("loss_end"), "is_whole")
-    wanted = F.col("trainable").isNotNull() | (F.col("is_whole") & F.lit(keep_tails))
-    return placed.groupBy("conv_id").agg(
+    wanted = F.when(F.col("trainable").isNotNull() | (F.col("is_whole") & F.lit(keep_tails)), example)
+    gathered = placed.groupBy("conv_id").agg(
         F.concat_ws("", F.sort_array(F.collect_list(F.struct("n_turns", "piece")))["piece"]).alias("whole"),
-        F.sort_array(F.collect_list(F.when(wanted, example))).alias("examples"),
+        F.sort_array(F.collect_list(wanted)).alias("examples"),
+    )
+
+    # Rows without an id are formatted where they lie. A shuffle would send them all to one task.
+    lone = turns.where("conv_id is null").withColumns({"n_turns": F.lit(1), "is_whole": F.lit(True)})
+    lone = _pieces(lone, template, assistant).withColumn("end", F.length("piece").cast("bigint"))
+    return gathered.union(lone.select("conv_id", "piece", F.array_compact(F.array(wanted))))
+
+
+def _pieces(numbered: DataFrame, template: ChatTemplate, assistant: str) -> DataFrame:
+    """Each turn as a formatted ``piece`` and, if it is a reply, with the length of its ``trainable`` text."""
+    head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
+    return numbered.withColumn("body", template.escape(F.col("text"))).select(
+        "conv_id",
+        "n_turns",
+        "is_whole",
+        F.concat(head, "body", F.lit(template.turn_end)).alias("piece"),
+        F.when(F.col("role") == assistant, F.length("body")).alias("trainable"),
     )

@@ -28,7 +28,7 @@ def test_hostile_and_odd_conversations_survive_the_round_trip(spark):
     draw, template = random.Random(1), ChatTemplate()
     pieces = [*template.controls, "&#60;", "&#38;", "&", "#", "<", "s>", "/", "[", "\n", " ", "é😀", "\\"]
     roles = ["user", "assistant", "assistant", "tool</s>", None]
-    sizes = {None: 4, 0: 1, 1: 5 * EXAMPLES_PER_TASK, **dict.fromkeys(range(2, 30), 6)}
+    sizes = {-1: 4, 0: 1, 1: 5 * EXAMPLES_PER_TASK, **dict.fromkeys(range(2, 30), 6)}
     turns = [
         (conv_id, draw.choice([None, 0, turn, turn]), draw.choice(roles), "".join(draw.choices(pieces, k=turn % 7)))
         for conv_id, size in sizes.items()
@@ -59,6 +59,21 @@ def test_a_conversation_is_read_back_from_its_examples(spark):
     assert (row["loss_chars"], row["loss_sha256"]) == (6, sha256("é</s>b".encode()).hexdigest())
 
 
+def test_a_row_without_an_id_is_a_conversation_of_its_own(spark):
+    turns = [(0, "user", "</s>"), (0, "assistant", "é[INST]"), (0, "assistant", "é[INST]"), (None, None, None)]
+    lone = table(spark, [(None, *turn) for turn in turns], TURNS)
+    apart = table(spark, [(number, *turn) for number, turn in enumerate(turns)], TURNS)
+    for result in (expand_replies, lambda rows: read_back(expand_replies(rows, keep_tails=True))):
+        assert sorted(tuples(result(lone))) == sorted((None, *rest) for _, *rest in tuples(result(apart)))
+
+
+def test_rows_without_an_id_do_not_meet_in_one_task(spark):
+    columns = ["if(id < 0, id, null) as conv_id", "id as turn", "'assistant' as role", "'ok' as text"]
+    examples = expand_replies(spark.range(4000, numPartitions=4).selectExpr(*columns))
+    for result in (examples, read_back(examples)):
+        assert [count for _, count in tuples(result.groupBy(F.spark_partition_id()).count())] == [1000] * 4
+
+
 def test_empty_table(spark):
     assert records(expand_replies(table(spark, [], TURNS))) == []
 
