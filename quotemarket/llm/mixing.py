@@ -125,6 +125,29 @@ def count_cells(docs: DataFrame, draw: Column) -> tuple[Column, DataFrame]:
     return counted(_SALT_BITS + excess.bit_length()) if excess else (cell, cells)
 
 
+def split_crowded_cells(rows: DataFrame, cells: DataFrame, cell: str, draw: str) -> tuple[DataFrame, DataFrame]:
+    """The rows and the cells after cutting up those that more bits can't split, as one row repeated many times makes.
+
+    ``cell`` and ``draw`` name the rows' columns. In such a cell the salt goes on with the whole draw and the number of
+    a run of neighbouring rows. These rows are stored with their salts, so that a repeated task sees the same runs.
+    """
+    crowded = F.col("count") > 2 * CELL_DOCUMENTS
+    if cells.where(crowded).isEmpty():
+        return rows, cells
+    name, own = unused_name(rows, "_crowded"), F.col(cell)
+    listed = measured_side(cells.where(crowded).select(F.struct("source", "size", "salt").alias(name)))
+    inside, outside = (rows.join(listed, own == F.col(name), how) for how in ("left_semi", "left_anti"))
+
+    def salted(part: DataFrame, *further: str) -> DataFrame:
+        return part.withColumn(cell, own.withField("salt", F.array(own["salt"], *further))).drop(name)
+
+    inside = inside.withColumn(name, F.expr(f"monotonically_increasing_id() div {CELL_DOCUMENTS}"))
+    inside = checkpoint(salted(inside, draw, name))
+    runs = inside.select(f"{cell}.*").groupBy("source", "size", "salt").count()
+    cells = cells.where(~crowded).withColumn("salt", F.array("salt")).union(runs)
+    return salted(outside).union(inside), checkpoint(cells)
+
+
 def _drawn(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column]:
     """The rows with working columns after their own, and a struct of ``size``, ``source_size``, ``target``, ``copies``.
 
@@ -135,11 +158,12 @@ def _drawn(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, Column]:
     cell, cells = count_cells(docs, draw)
 
     own, place, other, start = (unused_name(docs, name) for name in ("_cell", "_draw", "_other", "_start"))
+    placed, cells = split_crowded_cells(docs.withColumns({own: cell, place: draw}), cells, own, place)
     starts = _cell_starts(cells, mixture).select(
         F.struct("source", "size", "salt").alias(other),
         F.struct("size", "source_size", "target", "expected", "before").alias(start),
     )
-    joined = docs.withColumns({own: cell, place: draw}).join(starts, F.col(own) == F.col(other), "left")
+    joined = placed.join(starts, F.col(own) == F.col(other), "left")
     so_far = Window.partitionBy(own).orderBy(place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expected = F.col(start)["expected"]
     end = F.col(start)["before"] + F.sum(expected).over(so_far)

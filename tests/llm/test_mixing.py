@@ -77,5 +77,19 @@ def test_a_large_group_of_copies_gets_more_cells_and_the_same_mix(spark, monkeyp
     assert sorted(tuples(plan_mix(docs, mixture).select("doc_id", "copies"))) == in_few_cells
 
 
+def test_one_row_that_is_a_third_of_the_table_is_cut_into_runs_and_mixed_alike(spark, monkeypatch):
+    rows = [(index, "word " * (index % 3 + 1), None) for index in range(600)] + [(None, "word word", None)] * 300
+    docs, mixture = table(spark, rows, DOCS), Mixture(cycling_weights([1]), budget=1.37)
+    in_one_cell = Counter(tuples(plan_mix(docs, mixture).select("doc_id", "copies")))
+    monkeypatch.setattr(mixing, "CELL_DOCUMENTS", 16)
+    cell, cells = mixing.count_cells(docs, F.xxhash64("doc_id"))
+    placed = docs.withColumns({"cell": cell, "draw": F.xxhash64("doc_id")})
+    counts = [row["count"] for row in records(mixing.split_crowded_cells(placed, cells, "cell", "draw")[1])]
+    assert max(counts) <= 16 and sum(counts) == len(rows)
+    plan = records(plan_mix(docs, mixture))
+    assert Counter((row["doc_id"], row["copies"]) for row in plan) == in_one_cell
+    assert_extras_survive(plan)
+
+
 def test_empty_table(spark):
     assert records(mix_sources(table(spark, [], DOCS), Mixture(cycling_weights([1])))) == []
