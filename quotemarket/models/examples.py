@@ -4,6 +4,7 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import starmap
 from math import ceil
 from typing import NamedTuple, Self
 
@@ -18,8 +19,9 @@ from quotemarket.models.blocks import Block, RowBlocks
 from quotemarket.models.boosting import Ensemble, Progress, grow
 from quotemarket.models.coding import LEVELS, RARE, FeatureCoder
 from quotemarket.models.config import ModelConfig, TreeParams
+from quotemarket.models.logistic_tables import LogisticTable, solve_together
 from quotemarket.models.passes import SEEN, TESTED, WATCHED, Start
-from quotemarket.models.rating import INDICATORS, FoldMoments, Moments, logistic_table, monotone_fit, with_indicators
+from quotemarket.models.rating import FoldMoments, Moments, monotone_fit
 from quotemarket.models.splits import SplitRule
 from quotemarket.models.tariff_model import TariffModel
 from quotemarket.models.trees import matrix
@@ -139,11 +141,8 @@ class _Course:
 
         self.blocks = self._packed(examples.rows, [])
         self._moments = FoldMoments(self.blocks, self._coder, self._labels)
-        logistic = self._config.rating_table and "chance" in self._scales.values()
-        self._indicated = checkpoint(with_indicators(examples.rows, self._coder)) if logistic else None
-        # Logistic tables wait for the cluster. A least-squares one takes all the driver's cores by itself.
-        tables = (partial(self._table, *own) for own in self._wanted)
-        self._tables = concurrently(examples.rows.sparkSession, tables, limit=8 if logistic else 1)
+        logistic = self._logistic_tables()
+        self._tables = [self._table(*own, logistic.get(own)) for own in self._wanted]
         if self._coder.open_ended:
             self.blocks = self._packed(*self._fit_rare_factors())
 
@@ -190,14 +189,23 @@ class _Course:
         widths = {"labels": len(self._scales), "roles": len(self._splits), "offsets": len(offsets)}
         return RowBlocks.of(rows.where("array_max(roles) > 0"), _DRAW, partial(_block, self._coder.starts, widths))
 
-    def _table(self, rows: Rows, penalty: float) -> TariffModel:
+    def _logistic_tables(self) -> dict[tuple[Rows, float], tuple[float, np.ndarray]]:
+        """The intercept and factors of every wanted table of a chance."""
+
+        def unsolved(rows: Rows, penalty: float) -> LogisticTable:
+            split = self._splits.index(rows)
+            return LogisticTable(self._labels[split], split, self._moments.of(split), penalty)
+
+        if not self._config.rating_table:
+            return {}
+        wanted = [(rows, penalty) for rows, penalty in self._wanted if self._scales[rows.label] == "chance"]
+        solved = solve_together(self.blocks, starmap(unsolved, wanted), int(self._coder.starts[-1]))
+        return dict(zip(wanted, solved, strict=True))
+
+    def _table(self, rows: Rows, penalty: float, logistic: tuple[float, np.ndarray] | None) -> TariffModel:
         """The model before any tree. For trees alone a table only puts the categories in order."""
         moments, scale = self._moments.of(self._splits.index(rows)), self._scales[rows.label]
-        if scale == "chance" and self._config.rating_table:
-            seen = self._indicated.where(rows.seen).selectExpr(INDICATORS, f"{self._label(rows.label)} as label")
-            intercept, factors = logistic_table(seen.where("label is not null"), moments, penalty)
-        else:
-            intercept, factors = moments.least_squares(penalty)
+        intercept, factors = logistic or moments.least_squares(penalty)
         factors, counts = (np.split(values, self._coder.starts[1:-1]) for values in (factors.copy(), moments.counts))
         bins = []
         for feature, own, seen in zip(self._coder.features, factors, counts, strict=True):

@@ -7,25 +7,16 @@ moments for every fold. A fit adds up those of the folds that it may see, for an
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil, log
+from math import log
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quotemarket.functions.columns import constant
 from quotemarket.models.blocks import Block, RowBlocks
-from quotemarket.models.coding import LEVELS, FeatureCoder
+from quotemarket.models.coding import FeatureCoder
 from quotemarket.models.passes import SEEN
 
-INDICATORS = "_indicators"
-
-# Fewer rows than this per task make a pass of MLlib mostly scheduling. Folds run side by side instead.
-_LOGISTIC_ROWS_PER_TASK = 50_000
 # The levels of each feature add up to a constant, so without any penalty there is no single solution.
-_LEAST_PENALTY = 1e-6
+LEAST_PENALTY = 1e-6
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,7 +40,7 @@ class Moments:
         """The intercept, which is not penalised, and the factor of each cell."""
         shares, targets = self.counts / max(self.rows, 1), self.sums - self.counts * self.mean
         system = self.pairs - np.outer(self.counts, shares)
-        system[np.diag_indices_from(system)] += max(penalty, _LEAST_PENALTY)
+        system[np.diag_indices_from(system)] += max(penalty, LEAST_PENALTY)
         factors = np.linalg.solve(system, targets) if targets.any() else targets
         return float(self.mean - shares @ factors), factors
 
@@ -96,27 +87,6 @@ def _part_moments(starts: np.ndarray, columns: Mapping[int, list[int]], block: B
             left &= ~rows
 
 
-def with_indicators(coded: DataFrame, coder: FeatureCoder) -> DataFrame:
-    """Add ``INDICATORS``, a sparse vector with a 1 for each of the row's cells."""
-    *starts, total = coder.starts.tolist()
-    terms = F.zip_with(LEVELS, constant(starts, "array<int>"), lambda level, start: (start + level).cast("string"))
-    to_indicators = CountVectorizerModel.from_vocabulary(list(map(str, range(total))), "_terms", INDICATORS)
-    return to_indicators.transform(coded.withColumn("_terms", terms)).withMetadata(INDICATORS, {}).drop("_terms")
-
-
-def logistic_table(rows: DataFrame, moments: Moments, penalty: float) -> tuple[float, np.ndarray]:
-    """The intercept and factors of the log-odds of a 0/1 ``label``, from rows ``with_indicators``."""
-    if moments.mean in (0, 1):
-        return moments.log_odds(), np.zeros(len(moments.sums))
-    # MLlib weighs the penalty against the mean loss, to which a typical row adds the label's variance as curvature.
-    per_row = penalty * moments.mean * (1 - moments.mean) / moments.rows
-    solver = LogisticRegression(
-        featuresCol=INDICATORS, standardization=False, regParam=per_row, family="binomial", tol=1e-4
-    )
-    solved = solver.fit(rows.coalesce(ceil(moments.rows / _LOGISTIC_ROWS_PER_TASK)))
-    return solved.intercept, solved.coefficients.toArray()
-
-
 def monotone_fit(values: Sequence[float], direction: int, weights: Sequence[float] | None = None) -> list[float]:
     """The closest sequence by weighted least squares that never falls (``direction`` 1) or never rises (-1)."""
     weights = np.ones(len(values)) if weights is None else np.asarray(weights)

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotemarket.models import blocks, boosting, explain, losses, search, shapley
+from quotemarket.models import blocks, boosting, explain, logistic_tables, losses, search, shapley
 from quotemarket.models.coding import LEVELS, LISTED_CATEGORIES, FeatureCoder
 from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.models.examples import Examples, Lesson, Rows
@@ -157,6 +157,42 @@ def test_all_folds_and_penalties_get_their_ridge_tables_from_one_pass(examples,
         assert [fit.model.intercept, *np.ravel(fit.model.factors)] == pytest.approx(expected.tolist(), abs=1e-6)
 
 
+def newton_chances(levels, labels, penalty):
+    """Each row's chance under the ridge table that plain Newton steps on the whole design matrix reach."""
+    design = np.hstack([np.ones((len(labels), 1)), *(np.eye(10)[own] for own in levels.T)])
+    ridge, values = np.diag([0] + [penalty * labels.var()] * 30), np.zeros(31)
+    for _ in range(40):
+        said = losses.chances(design @ values)
+        curvature = design.T * (said * (1 - said)) @ design + ridge
+        values -= np.linalg.solve(curvature, design.T @ (said - labels) + ridge @ values)
+    return losses.chances(design @ values)
+
+
+def test_all_folds_and_penalties_get_their_logistic_tables_from_shared_passes(examples, monkeypatch):
+    passes, summed = [], blocks.RowBlocks.summed
+    monkeypatch.setattr(blocks.RowBlocks, "summed", lambda *given: passes.append(given) or summed(*given))
+    monkeypatch.setattr(logistic_tables, "TOLERANCE", 1e-10)
+    # A rule separates the rows without any error, so that only the penalty keeps its factors finite.
+    ruled = replace(examples, rows=examples.rows.selectExpr("*", "a + b < 15 as ruled"), config=WITH_TABLE)
+    settings = [TreeParams(trees=0, table_penalty=penalty) for penalty in (0.2, 30)]
+    splits = [*search.fold_rows("offered"), *search.fold_rows("ruled")]
+    lessons = [Lesson(rows, params) for rows in splits for params in settings]
+    fits = ruled.fit_all(lessons)
+    assert len(passes) < 4 * len(lessons)
+    for (rows, params, _), fit in zip(lessons, fits, strict=True):
+        levels, labels = arrays(ruled, rows.seen, rows.label)
+        scores = fit.model.intercept + sum(map(np.take, fit.model.factors, levels.T))
+        expected = newton_chances(levels, labels, WITH_TABLE.credibility * params.table_penalty)
+        assert np.abs(losses.chances(scores) - expected).max() < 1e-3
+
+
+def test_a_chance_that_never_varies_or_has_no_rows_gets_a_constant_table(examples):
+    lessons = [Lesson(Rows("offered", seen), TreeParams(trees=0)) for seen in ("offered", "not offered", "false")]
+    models = [fit.model for fit in replace(examples, config=WITH_TABLE).fit_all(lessons)]
+    assert [np.sign(model.intercept) for model in models] == [1, -1, 0]
+    assert not np.any([model.factors for model in models])
+
+
 def test_the_learning_rate_alone_changes_the_loss_on_site_offers(spark, data_dir):
     offers = price_examples(site_dataset(spark, data_dir), "arvix_basic_price", FORM_MODEL)
     slow, fast = offers.fit_all([Lesson(search.fold_rows(LABEL)[0], TreeParams(rate)) for rate in (0.1, 0.3)])
