@@ -134,10 +134,16 @@ def _fill(
     sizes: np.ndarray,
     derivatives: Derivatives,
 ) -> None:
-    """Enter the rows of one tree into the histograms of their leaves, which have neighbouring ``slots``."""
-    first, end, stride, ends = slots.min(), slots.max() + 1, sizes.max(), sizes.cumsum().tolist()
-    origins, cell_count, own = (slots - first) * stride, (end - first) * stride, histogram[:, first:end]
-    for feature, size in zip(features.tolist(), sizes[features].tolist(), strict=True):
-        cells, columns = origins + bins[:, feature], slice(ends[feature] - size, ends[feature])
-        for row, values in enumerate(derivatives):
-            own[row, :, columns] = np.bincount(cells, values, cell_count).reshape(-1, stride)[:, :size]
+    """Enter the rows of one tree into the histograms of their leaves, which have neighbouring ``slots``.
+
+    A row's gradient and curvature are the two parts of one complex number, so that its cell is looked up only once.
+    """
+    first, end, width, starts = slots.min(), slots.max() + 1, sizes.sum(), sizes.cumsum() - sizes
+    (gradients, curvatures), both = derivatives, np.empty(len(slots), complex)
+    both.real, both.imag = gradients, 1 if curvatures is None else curvatures
+    origins, cells, sums = (slots - first) * width, np.empty_like(slots), np.zeros((end - first, width), complex)
+    for feature, start in zip(features.tolist(), starts[features].tolist(), strict=True):
+        cells[:] = bins[:, feature]
+        cells += origins
+        np.add.at(sums.ravel()[start:], cells, both)
+    histogram[0, first:end], histogram[1, first:end] = sums.real, sums.imag

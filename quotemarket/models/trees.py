@@ -78,8 +78,8 @@ class Forest:
             level = self.roots[start : start + together]
             nodes = level[:, None]
             while len(level := self.left[level[self.threshold[level] < LEAF]]):
-                above = flat[rows + self.feature[nodes]] > self.threshold[nodes]
-                nodes, level = self.left[nodes] + above, np.concatenate([level, level + 1])
+                above = flat.take(rows + self.feature.take(nodes)) > self.threshold.take(nodes)
+                nodes, level = self.left.take(nodes) + above, np.concatenate([level, level + 1])
             yield from nodes if nodes.shape[1] == len(bins) else nodes.repeat(len(bins), axis=1)
 
     def added_to(self, scores: np.ndarray, bins: np.ndarray) -> np.ndarray:
