@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quotemarket.llm.cliques import find_cliques, resting_cliques
 from quotemarket.llm.components import component_roots, local_roots
-from quotemarket.llm.frames import filter_by_keys, unused_name
+from quotemarket.llm.frames import filter_by_keys, scratch_table, unused_name
 from quotemarket.llm.shared_keys import count_shared_keys
 from quotemarket.llm.tiles import Tile, Tiling
 from quotemarket.operators.bounded import measured_side
@@ -68,11 +68,13 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         F.xxhash64("text").alias("owner"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    rows = checkpoint(_shingled(texts, similarity, with_sets=False))
-    linkable = rows.where("doc_id is not null and size > 0")
+    can_link = "doc_id is not null and size > 0"
+    with scratch_table(_shingled(texts, similarity, with_sets=False), "screened-shingles", "none") as shingled:
+        rows = checkpoint(shingled.select("doc_id", "digest", "size"))
+        screened = _with_shared_prefix(texts.where("doc_id is not null"), shingled.where(can_link), similarity)
+    linkable = rows.where(can_link)
     classes = checkpoint(linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
 
-    screened = _with_shared_prefix(texts.where("doc_id is not null"), linkable, similarity)
     sets = _shingled(screened, similarity, with_sets=True).select("digest", "shingles").dropDuplicates(["digest"])
     sets = checkpoint(sets.join(classes, "digest").withColumn("member", F.monotonically_increasing_id()))
     links = checkpoint(_verified_links(sets, similarity))
@@ -122,9 +124,15 @@ def _screen_limit(similarity: Similarity) -> int:
 
 
 def _shingled(texts: DataFrame, similarity: Similarity, with_sets: bool) -> DataFrame:
-    """For each text: its set's ``digest`` and ``size``, how much of it is ``screened``, and the set if wanted."""
+    """For each text: its set's ``digest`` and ``size``, and the whole set or else its so many ``screened`` ``keys``."""
     weights, limit = _odd_multipliers(similarity.width, b"place"), _screen_limit(similarity)
 
+    def contents(sets: list[np.ndarray]) -> dict[str, pa.Array]:
+        if with_sets:
+            return {"shingles": pa.array(sets, pa.list_(pa.int64()))}
+        keys = [own[: own.searchsorted(limit, "right")].tobytes() for own in sets]
+        return {"screened": pa.array((len(own) // 8 for own in keys), pa.int64()), "keys": pa.array(keys, pa.binary())}
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [_shingle_set(text.as_py(), weights) for text in batch["text"]]
@@ -133,12 +141,11 @@ def _shingled(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Data
                 "owner": batch["owner"],
                 "digest": pa.array(map(xxh3_128_digest, sets), pa.binary()),
                 "size": pa.array(map(len, sets), pa.int64()),
-                "screened": pa.array((own.searchsorted(limit, "right") for own in sets), pa.int64()),
             }
-            yield pa.record_batch(columns | ({"shingles": pa.array(sets, pa.list_(pa.int64()))} if with_sets else {}))
+            yield pa.record_batch(columns | contents(sets))
 
-    schema = "doc_id bigint, owner bigint, digest binary, size bigint, screened bigint"
-    return texts.mapInArrow(describe, f"{schema}, shingles array<bigint>" if with_sets else schema)
+    rest = "shingles array<bigint>" if with_sets else "screened bigint, keys binary"
+    return texts.mapInArrow(describe, f"doc_id bigint, owner bigint, digest binary, size bigint, {rest}")
 
 
 def _least_overlap(size: Column, similarity: Similarity) -> Column:
@@ -150,15 +157,9 @@ def _with_shared_prefix(texts: DataFrame, rows: DataFrame, similarity: Similarit
     """Leave out texts that provably fill their rarest-first prefix with shingles that no other text has.
 
     Most texts do, and part of the hash space is enough to prove it. Shingles outside that part count as shared, so a
-    text that has a link always stays.
+    text that has a link always stays. ``rows`` has their screened keys, and is not read again after this returns.
     """
-    weights, limit = _odd_multipliers(similarity.width, b"place"), _screen_limit(similarity)
-
-    def screened_shingles(text: bytes) -> np.ndarray:
-        shingles = _shingle_set(text, weights)
-        return shingles[shingles <= limit]
-
-    shared = count_shared_keys(texts, screened_shingles, rows.agg(F.sum("screened")).first()[0] or 0)
+    shared = count_shared_keys(rows, rows.agg(F.sum("screened")).first()[0] or 0)
     sizes = rows.groupBy("owner").agg(F.min("size").alias("size"), F.max(F.expr("size - screened")).alias("unscreened"))
     possible = F.col("unscreened") + F.coalesce("shared", F.lit(0)) >= _least_overlap(F.col("size"), similarity)
     return filter_by_keys(texts, F.col("owner"), sizes.join(shared, "owner", "left").where(possible).select("owner"))

@@ -1,79 +1,45 @@
 """Finding the texts that have keys in common with other texts, when nearly all keys occur only once.
 
-A similarity join would spend most of its shuffle on keys that match nothing. Here they travel in packed arrays, at
-twelve bytes each, and only the texts that turn out to share keys go on to the join proper.
+A similarity join would spend most of its shuffle on keys that match nothing. Here they travel in the parcels of the key
+exchange, and only the texts that turn out to share keys go on to the join proper.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from functools import partial
-from typing import Any
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KEYS_PER_SHARD = 1_000_000
+from quotemarket.llm.key_exchange import Keys, opened, routed
 
-# Stands in for a key that its sender already knows to be shared.
-_KNOWN_SHARED = 0
+# Spreads keys over all shards even if they come from a part of the hash space.
+_ODD_FACTOR = np.int64(0x5851F42D4C957F2D)
+_BYTES_AT_ONCE = 2**18
 
-KeysOf = Callable[[Any], np.ndarray]
 
-
-def count_shared_keys(texts: DataFrame, keys_of: KeysOf, expected_keys: int) -> DataFrame:
+def count_shared_keys(texts: DataFrame, expected_keys: int) -> DataFrame:
     """For each ``owner`` that shares keys, an upper bound ``shared`` on how many of its keys another owner has too.
 
-    ``texts`` has the columns ``owner`` (a hash of the text) and ``text``; ``keys_of`` gives a text's int64 hash keys.
-    The bound is above the true number where a text is repeated, and where two keys of a shard agree in 32 bits.
+    ``texts`` has the columns ``owner``, a hash of the text, and ``keys``, the bytes of its distinct int64 hash keys.
+    The bound is above the true number where a text is repeated, and where two keys of a shard agree in 31 bits.
     ``expected_keys`` only sizes the shards.
     """
-    shards = max(math.ceil(expected_keys / KEYS_PER_SHARD), texts.sparkSession.sparkContext.defaultParallelism)
-    parcels = texts.select("owner", "text").mapInArrow(
-        partial(_post, keys_of, shards), "shard bigint, keys array<int>, owners array<bigint>"
-    )
-    sharers = parcels.groupBy("shard").applyInArrow(_owners_of_shared_keys, "owner bigint")
-    return sharers.groupBy("owner").agg(F.count("*").alias("shared"))
-
-
-def _post(keys_of: KeysOf, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = {}, 0
-    for batch in batches:
-        for owner, text in zip(batch["owner"].to_pylist(), batch["text"], strict=True):
-            if owner not in pending:
-                pending[owner] = keys_of(text.as_py())
-                size += len(pending[owner]) + 1
-            if size >= KEYS_PER_SHARD:
-                yield _parcels(pending, shards)
-                pending, size = {}, 0
-    if pending:
-        yield _parcels(pending, shards)
-
+    shards = routed(texts.select("owner", "keys"), _keys, expected_keys)
+    counts = shards.applyInArrow(_counted, "owner bigint, shared bigint")
+    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
-def _parcels(keys_by_owner: dict[int, np.ndarray], shards: int) -> pa.RecordBatch:
-    """One row per shard. A key goes to its shard at most twice; its further owners are spread over all shards."""
-    keys = np.concatenate(list(keys_by_owner.values()))
-    owners = np.repeat(np.fromiter(keys_by_owner, np.int64), [len(own) for own in keys_by_owner.values()])
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    surplus = np.zeros(len(keys), bool)
-    surplus[2:] = keys[2:] == keys[:-2]
-    shard = ((np.where(surplus, owners, keys) >> 32) * shards) >> 32
-    short_keys = np.where(surplus, _KNOWN_SHARED, keys).astype(np.int32)
 
-    order = np.argsort(shard, kind="stable")
-    present, starts = np.unique(shard[order], return_index=True)
-    bounds = np.append(starts, len(order)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(bounds, values[order]) for values in (short_keys, owners)]
-    return pa.record_batch([present, *lists], ["shard", "keys", "owners"])
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
+    """The copies of a text in one batch send their keys once."""
+    for batch in filter(len, batches):
+        owners, firsts = np.unique(batch["owner"].to_numpy(), return_index=True)
+        packed = batch["keys"].take(firsts).to_numpy(zero_copy_only=False)
+        sizes = np.fromiter(map(len, packed), np.int64)
+        for run in np.split(np.arange(len(owners)), np.flatnonzero(np.diff(sizes.cumsum() // _BYTES_AT_ONCE)) + 1):
+            hashes = np.frombuffer(b"".join(packed[run]), np.int64) * _ODD_FACTOR
+            yield Keys(hashes, owners[run].repeat(sizes[run] // 8), np.ones(len(hashes), bool))
 
 
-def _owners_of_shared_keys(parcels: pa.Table) -> pa.Table:
-    keys, owners = (parcels[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    contested = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    shared = contested | (keys[starts] == _KNOWN_SHARED)
-    return pa.table({"owner": owners[np.repeat(shared, np.diff(starts, append=len(keys)))]})
+def _counted(pieces: pa.Table) -> pa.Table:
+    return pa.table(list(np.unique_counts(opened(pieces)["member"].to_numpy())), ["owner", "shared"])

@@ -1,12 +1,14 @@
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from quotemarket.llm import cliques, frames, shared_keys, tiles
+from quotemarket.llm import cliques, frames, key_exchange, tiles
 from quotemarket.llm.components import component_roots, local_roots
 from quotemarket.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
+from quotemarket.llm.shared_keys import count_shared_keys
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
 from tests.support import records, tuples
 
@@ -59,13 +61,27 @@ def test_links_and_components_equal_brute_force(spark):
 
 def test_tiny_blocks_and_shards_without_broadcasts_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 4)
-    monkeypatch.setattr(shared_keys, "KEYS_PER_SHARD", 300)
+    monkeypatch.setattr(key_exchange, "KEYS_PER_SHARD", 300)
+    monkeypatch.setattr(key_exchange, "FAN_OUT", 3)
     monkeypatch.setattr(frames, "BROADCAST_KEYS", 0)
     rows, similarity = corpus(2), Similarity(width=3, threshold=0.8, orders=4)
     found = tuples(jaccard_components(table(spark, rows), similarity))
     assert sorted(found, key=repr) == sorted(brute_force(rows, similarity), key=repr)
 
 
+@pytest.mark.parametrize("fan_out", [256, 2])
+def test_shared_keys_are_counted_over_any_number_of_hops(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(key_exchange, "FAN_OUT", fan_out)
+    monkeypatch.setattr(key_exchange, "LARGE_BUCKET", 3)
+    draw = np.random.default_rng(1)
+    pool, owners = draw.integers(-(2**63), 2**63, 600), draw.integers(-(2**63), 2**63, 60).tolist()
+    keys = {owner: {pool[0], *draw.choice(pool, place % 25)} for place, owner in enumerate(owners)} | {7: set()}
+    holders = Counter(key for own in keys.values() for key in own)
+    rows = [(owner, np.array([*own], np.int64).tobytes()) for owner, own in keys.items()]
+    found = count_shared_keys(spark.createDataFrame(rows, "owner bigint, keys binary").coalesce(3), 0)
+    assert dict(tuples(found)) == {owner: sum(holders[key] > 1 for key in keys[owner]) for owner in owners}
+
+
 def test_links_counted_in_cliques_and_verified_around_them_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_MEMBERS", 8)
     monkeypatch.setattr(cliques, "CROWD_MEMBERS", 3)
