@@ -31,6 +31,10 @@ CURVATURE_BYTES = 256 * 2**20
 _REMEMBERED_STEPS = 20
 # A step has to save this share of what its slope promises, or it is shortened.
 _SUFFICIENT_GAIN = 1e-4
+# With its diagonal raised by this share, a curvature stays positive definite under rounding.
+_MARGIN = 1e-10
+# OpenBLAS inverts a matrix of so many rows in one thread.
+_SMALL_MATRIX = 64
 
 
 class Guess(NamedTuple):
@@ -56,7 +60,7 @@ class LogisticTable:
         self._steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
         self._ridge = variance * np.append(0, np.full(cells, max(penalty, LEAST_PENALTY)))
         together = np.block([[moments.rows, moments.counts], [moments.counts[:, None], moments.pairs]])
-        self._inverse = None if self.done else np.linalg.inv(variance * together + np.diag(self._ridge))
+        self._inverse = None if self.done else inverse_curvature(variance * together + np.diag(self._ridge))
 
     def absorb(self, loss: float, gradient: np.ndarray) -> None:
         """Take in the summed log loss and gradient of all rows at the ``guess``, and make the next."""
@@ -87,6 +91,24 @@ class LogisticTable:
         return direction
 
 
+def inverse_curvature(curvature: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its Cholesky factor.
+
+    ``np.linalg.inv`` won't do. At some sizes the threaded LU of OpenBLAS 0.3.30 never returns if it is the first call
+    after a fork, and PySpark forks to start its JVM.
+    """
+    half = _inverse_triangle(np.linalg.cholesky(curvature + _MARGIN * np.diag(curvature.diagonal())))
+    return half.T @ half
+
+
+def _inverse_triangle(lower: np.ndarray) -> np.ndarray:
+    if len(lower) <= _SMALL_MATRIX:
+        return np.linalg.inv(lower)
+    cut = len(lower) // 2
+    first, last = _inverse_triangle(lower[:cut, :cut]), _inverse_triangle(lower[cut:, cut:])
+    return np.block([[first, lower[:cut, cut:]], [-last @ lower[cut:, :cut] @ first, last]])
+
+
 def solve_together(blocks: RowBlocks, tables: Iterable[LogisticTable], cells: int) -> list[tuple[float, np.ndarray]]:
     """The intercept and the factors of each table, which has so many ``cells``."""
     solved = []
