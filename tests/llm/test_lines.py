@@ -6,7 +6,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from quotemarket.llm import frames, key_exchange, tiles
+from quotemarket.llm import frames, key_exchange, line_sketches, tiles
 from quotemarket.llm.edit_distance import many_within_edits, plausible_pairs, within_edits
 from quotemarket.llm.key_exchange import Keys, Network
 from quotemarket.llm.line_sketches import Sketches, sketch
@@ -289,3 +289,20 @@ def test_the_matches_of_a_wave_are_gone_before_the_next_begins(spark, monkeypatc
     assert len(waves) > 1 and all(waves) and not any(made & checkpoint_folders(spark) for made in waves)
     expected = brute_force(rows, Tolerance())
     assert {row["doc_id"]: (row["text"], row["exact_repeats"], row["near_repeats"]) for row in found} == expected
+
+
+def test_many_matches_are_screened_in_turns_with_the_same_result(spark, monkeypatch):
+    lines = spark.createDataFrame(near_copies((60, 61, 62, 63), 2), "member bigint, text string")
+    pairs = [(one, other) for one, other in permutations(range(8), 2) if one < other]
+    rows = [(member, bucket, True, False) for bucket, pair in enumerate(pairs) for member in pair]
+    schema = "member bigint, bucket bigint, active boolean, large boolean"
+    memberships = spark.createDataFrame([*rows, (5, 99, True, True)], schema)
+    turns, with_partners = [], line_sketches._with_partners
+    monkeypatch.setattr(line_sketches, "_with_partners", lambda *given: turns.append(given) or with_partners(*given))
+    expected = sorted(line_sketches.screened(memberships, lines, Tolerance().edits).collect())
+    assert len(turns) == 1 and {(member, member // 2 * 2, True) for member in range(8)} < set(expected)
+
+    monkeypatch.setattr(line_sketches, "LEAST_TURN", 1)
+    assert sorted(line_sketches.screened(memberships, lines, Tolerance().edits).collect()) == expected
+    sizes = [own.count() for own, *_ in turns[1:]]
+    assert sum(sizes) == len(rows) > max(sizes)
