@@ -17,6 +17,7 @@ from quotemarket.models.trees import LEAF
 from quotemarket.plans.inputs import site_dataset
 from quotemarket.plans.training.jobs import FORM_MODEL
 from quotemarket.sources.tables import small_table
+from tests.support import checkpoint_folders
 
 WITH_TABLE = ModelConfig(multiplicative=False)
 TREES_ALONE = replace(WITH_TABLE, rating_table=False)
@@ -229,3 +230,18 @@ def test_a_feature_with_120_000_values_trains_scores_and_explains(spark, as_if_l
     assert dict(shapley.attributions(model, coded, "id").select("id", "score").collect()) == pytest.approx(prices)
     curves = explain.with_curve(model, coded, "street", ["street 99999", "unseen"], "curve").collect()
     assert [row.curve for row in curves] == [[prices[1], prices[2]]] * 3
+
+
+def test_only_the_latest_scores_are_kept_and_no_blocks_outlast_a_fit(spark, examples, monkeypatch):
+    monkeypatch.setattr(boosting, "STORE_TREES", 0)
+    monkeypatch.setattr(boosting, "STORE_SCORES", 0)
+    before, stored, summed = checkpoint_folders(spark), [], blocks.RowBlocks.summed
+
+    def watched(*given):
+        stored.append(checkpoint_folders(spark) - before)
+        return summed(*given)
+
+    monkeypatch.setattr(blocks.RowBlocks, "summed", watched)
+    assert len(examples.fit("price", TreeParams(trees=15, max_depth=2)).trees) == 15
+    assert len(set().union(*stored)) > 2 and max(map(len, stored)) == 2
+    assert checkpoint_folders(spark) <= before
