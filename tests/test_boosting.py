@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,11 +13,12 @@ from quotemarket.models.coding import LEVELS, LISTED_CATEGORIES, FeatureCoder
 from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.models.examples import Examples, Lesson, Rows
 from quotemarket.models.store import ModelStore
-from quotemarket.models.training import LABEL, price_examples
+from quotemarket.models.training import LABEL, distinct_quotes, price_examples
 from quotemarket.models.trees import LEAF
 from quotemarket.plans.inputs import site_dataset
 from quotemarket.plans.training.jobs import FORM_MODEL
 from quotemarket.sources.tables import small_table
+from quotemarket.sources.workspace import shared_folder
 from tests.support import checkpoint_folders
 
 WITH_TABLE = ModelConfig(multiplicative=False)
@@ -245,3 +247,15 @@ def test_only_the_latest_scores_are_kept_and_no_blocks_outlast_a_fit(spark, exam
     assert len(examples.fit("price", TreeParams(trees=15, max_depth=2)).trees) == 15
     assert len(set().union(*stored)) > 2 and max(map(len, stored)) == 2
     assert checkpoint_folders(spark) <= before
+
+
+def test_stored_training_rows_take_little_disk(spark):
+    def files() -> set[Path]:
+        return {path for path in Path(shared_folder(spark)).rglob("*") if path.is_file()}
+
+    count, features, before = 20_000, [f"feature_{number}" for number in range(12)], files()
+    values = (f"pmod(xxhash64(id, {number}), 5) as {name}" for number, name in enumerate(features))
+    quotes = distinct_quotes(spark.range(count).selectExpr("id", *values), "id", features)
+    encoded = Examples.encode(quotes, FeatureCoder.fit(quotes, features), TREES_ALONE, ["id"])
+    assert quotes.count() == encoded.rows.count() == count
+    assert sum(path.stat().st_size for path in files() - before) < 60 * count
