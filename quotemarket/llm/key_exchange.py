@@ -116,6 +116,11 @@ def opened(pieces: pa.Table) -> pa.Table:
     return pa.concat_tables([matched, pa.table(surplus, matched.column_names)])
 
 
+def members_of(pieces: pa.Table) -> np.ndarray:
+    """The member of every entry of a shard, shared or not."""
+    return _unpacked(pieces)[1]
+
+
 def shared_buckets(rows: DataFrame, keys_of: KeysOf, expected_keys: int, store: Store = checkpoint) -> DataFrame:
     """``member``, ``bucket``, ``active`` and ``large``, once or more, for each key shared with an active member.
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemarket.llm.key_exchange import Keys, opened, routed
+from quotemarket.llm.key_exchange import Keys, members_of, opened, routed
 
 # Spreads keys over all shards even if they come from a part of the hash space.
 _ODD_FACTOR = np.int64(0x5851F42D4C957F2D)
@@ -25,9 +25,16 @@ def count_shared_keys(texts: DataFrame, expected_keys: int) -> DataFrame:
     The bound is above the true number where a text is repeated, and where two keys of a shard agree in 31 bits.
     ``expected_keys`` only sizes the shards.
     """
-    shards = routed(texts.select("owner", "keys"), _keys, expected_keys)
-    counts = shards.applyInArrow(_counted, "owner bigint, shared bigint")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    return partial_counts(texts, expected_keys).groupBy("owner").agg(F.sum("shared").alias("shared"))
+
+
+def partial_counts(texts: DataFrame, expected_keys: int) -> DataFrame:
+    """Rows that add up to ``count_shared_keys``. An owner has several only if a parcel held very many of its keys.
+
+    An owner's keys lie in many shards. Its shared ones are routed back to one, so that rows don't grow with the shards.
+    """
+    holders = routed(texts.select("owner", "keys"), _keys, expected_keys).applyInArrow(_holders, "owners binary")
+    return routed(holders, _by_owner, expected_keys).applyInArrow(_counted, "owner bigint, shared bigint")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
@@ -41,5 +48,17 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
             yield Keys(hashes, owners[run].repeat(sizes[run] // 8), np.ones(len(hashes), bool))
 
 
+def _holders(pieces: pa.Table) -> pa.Table:
+    """The owner of each shared key of a shard. In order, they travel cheapest."""
+    return pa.table({"owners": [np.sort(opened(pieces)["member"].to_numpy()).tobytes()]})
+
+
+def _by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
+    for batch in batches:
+        for packed in filter(len, batch["owners"].to_pylist()):
+            owners = np.frombuffer(packed, np.int64)
+            yield Keys(owners * _ODD_FACTOR, owners, np.ones(len(owners), bool))
+
+
 def _counted(pieces: pa.Table) -> pa.Table:
-    return pa.table(list(np.unique_counts(opened(pieces)["member"].to_numpy())), ["owner", "shared"])
+    return pa.table(list(np.unique_counts(members_of(pieces))), ["owner", "shared"])

@@ -8,7 +8,7 @@ import pytest
 from quotemarket.llm import cliques, frames, key_exchange, tiles
 from quotemarket.llm.components import component_roots, local_roots
 from quotemarket.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
-from quotemarket.llm.shared_keys import count_shared_keys
+from quotemarket.llm.shared_keys import count_shared_keys, partial_counts
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
 from tests.support import records, tuples
 
@@ -132,3 +132,10 @@ def test_local_roots_of_interleaved_paths():
 def test_impossible_settings_are_refused(settings):
     with pytest.raises(ValueError):
         Similarity(**settings)
+
+
+def test_an_owner_is_counted_in_one_row_however_many_shards_hold_its_keys(spark):
+    keys = np.random.default_rng(2).integers(-(2**63), 2**63, (10, 200))
+    rows = [(owner, keys[owner // 2].tobytes()) for owner in range(20)]
+    counts = partial_counts(spark.createDataFrame(rows, "owner bigint, keys binary"), 40 * key_exchange.KEYS_PER_SHARD)
+    assert sorted(tuples(counts)) == [(owner, 200) for owner in range(20)]
