@@ -8,13 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotemarket.models import blocks, boosting, explain, logistic_tables, losses, search, shapley
+from quotemarket.models import blocks, boosting, explain, histograms, logistic_tables, losses, search, shapley
 from quotemarket.models.coding import LEVELS, LISTED_CATEGORIES, FeatureCoder
 from quotemarket.models.config import ModelConfig, TreeParams
 from quotemarket.models.examples import Examples, Lesson, Rows
 from quotemarket.models.store import ModelStore
 from quotemarket.models.training import LABEL, distinct_quotes, price_examples
-from quotemarket.models.trees import LEAF
+from quotemarket.models.trees import LEAF, Forest
 from quotemarket.plans.inputs import site_dataset
 from quotemarket.plans.training.jobs import FORM_MODEL
 from quotemarket.sources.tables import small_table
@@ -46,6 +46,20 @@ def arrays(examples, condition, label):
     return np.stack(rows[LEVELS]).astype(np.uint8), rows[label].to_numpy(float)
 
 
+def random_forest(random, depths, features, bins):
+    """Full trees of these depths, with made-up splits, values and covers."""
+    trees = []
+    for depth in depths:
+        tree, inner = Forest.unsplit(2 ** (depth + 1) - 1), np.arange(2**depth - 1)
+        tree.left[inner], tree.feature[inner] = 2 * inner + 1, random.integers(0, features, len(inner))
+        tree.threshold[inner], tree.value[len(inner) :] = random.integers(0, bins, len(inner)), random.random(2**depth)
+        tree.cover[:] = 1 + random.random(len(tree.left))
+        for node in inner[::-1]:
+            tree.cover[node] = tree.cover[2 * node + 1] + tree.cover[2 * node + 2]
+        trees.append(replace(tree, roots=tree.roots[:1]))
+    return Forest.joined(trees)
+
+
 def best_leaf(gradients, curvatures, params):
     """The value of a leaf, and the loss that it saves."""
     shrunk = np.sign(gradients.sum()) * max(abs(gradients.sum()) - params.l1, 0)
@@ -259,3 +273,28 @@ def test_stored_training_rows_take_little_disk(spark):
     encoded = Examples.encode(quotes, FeatureCoder.fit(quotes, features), TREES_ALONE, ["id"])
     assert quotes.count() == encoded.rows.count() == count
     assert sum(path.stat().st_size for path in files() - before) < 60 * count
+
+
+@pytest.mark.parametrize("count", [0, 1, 700, 5000, 70_000])
+def test_rows_reach_the_leaves_of_a_plain_walk_however_many_are_routed_at_once(count):
+    random = np.random.default_rng(3)
+    bins, forest = random.integers(0, 40, (count, 6), np.uint8), random_forest(random, (0, 1, 4, 9), 6, 40)
+    for root, (nodes, places) in zip(forest.roots, forest.routes(bins), strict=True):
+        expected = np.full(count, root)
+        for _ in range(9):
+            above = bins[np.arange(count), forest.feature[expected]] > forest.threshold[expected]
+            expected = forest.left[expected] + above
+        assert (nodes[places] == expected).all() and (forest.values(nodes, places) == forest.value[expected]).all()
+
+
+def test_bundled_features_get_their_own_histograms_from_fewer_entries():
+    random, sizes = np.random.default_rng(4), np.array([3, 40, 1, 2, 3, 9, 33, 3, 255])
+    bins, features = (random.random((30_000, len(sizes))) * sizes).astype(np.uint8), [0, 1, 2, 3, 5, 6, 7, 8]
+    rows = np.flatnonzero(random.random(len(bins)) < 0.8)
+    slots, values = random.integers(1, 4, len(rows)), random.normal(size=len(rows)) + 1j * random.random(len(rows))
+    found, expected = np.zeros((2, 5, sizes.sum())), np.zeros((5, sizes.sum()), complex)
+    histograms.BundledBins(bins, sizes).fill(found, rows, slots, features, values)
+    for feature in features:
+        np.add.at(expected, (slots, sizes[:feature].sum() + bins[rows, feature]), values)
+    assert found[0] + 1j * found[1] == pytest.approx(expected, abs=1e-9)
+    assert len(histograms.bundles(sizes.tolist(), features, 2048)) == 3
