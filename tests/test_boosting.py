@@ -298,3 +298,18 @@ def test_bundled_features_get_their_own_histograms_from_fewer_entries():
         np.add.at(expected, (slots, sizes[:feature].sum() + bins[rows, feature]), values)
     assert found[0] + 1j * found[1] == pytest.approx(expected, abs=1e-9)
     assert len(histograms.bundles(sizes.tolist(), features, 2048)) == 3
+
+
+def test_stored_blocks_are_compressed_and_hold_only_what_their_ensembles_read(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "STORE_TREES", 0)
+    monkeypatch.setattr(boosting, "STORE_SCORES", 0)
+    sizes, summed = [], blocks.RowBlocks.summed
+
+    def watched(own, *given):
+        sizes.append(own.table.selectExpr("sum(length(block))").first()[0] / own.rows)
+        return summed(own, *given)
+
+    monkeypatch.setattr(blocks.RowBlocks, "summed", watched)
+    brief = [Lesson(Rows(label), TreeParams(trees=0)) for label in ("price", "skewed")]
+    examples.fit_all([*brief, Lesson(OFFERS, TreeParams(trees=8, max_depth=1))])
+    assert sizes[0] < 26 and sizes[-1] < 17
