@@ -313,3 +313,17 @@ def test_stored_blocks_are_compressed_and_hold_only_what_their_ensembles_read(ex
     brief = [Lesson(Rows(label), TreeParams(trees=0)) for label in ("price", "skewed")]
     examples.fit_all([*brief, Lesson(OFFERS, TreeParams(trees=8, max_depth=1))])
     assert sizes[0] < 26 and sizes[-1] < 17
+
+
+@pytest.mark.parametrize("pairs", [False, True])
+def test_leaves_that_share_a_table_give_the_shapley_values_of_each_leaf_alone(pairs):
+    random = np.random.default_rng(5)
+    forest, bins = random_forest(random, (0, 1, 4, 4, 6), 5, 12), random.integers(0, 13, (5, 300), np.uint8)
+    expected, leaves = np.zeros((5 ** (1 + pairs), 300)), [leaf for leaf in shapley._leaves(forest) if leaf[1]]
+    for value, conditions in leaves:
+        slots, (lows, highs, shares) = np.array(list(conditions)), np.array(list(conditions.values())).T
+        met = (bins[slots] >= lows[:, None]) & (bins[slots] <= highs[:, None])
+        table = value * shapley._leaf_table(shares, np.polynomial.legendre.leggauss(3), pairs)
+        expected[(slots[:, None] * 5 + slots).ravel() if pairs else slots] += table[:, 2 ** np.arange(len(met)) @ met]
+    assert shapley._tree_values(forest, bins, pairs) == pytest.approx(expected, abs=1e-12)
+    assert len(list(shapley._neighbours(forest))) < len(leaves) / 3
