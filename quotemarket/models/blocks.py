@@ -23,8 +23,9 @@ from quotemarket.sources.workspace import Store
 BLOCK_ROWS = 60_000
 # Below this range a task mostly sends sums. Above it there are more tasks than cores, so that a lost one costs little.
 ROWS_PER_TASK = (8_192, 4_000_000)
-# The sums of all tasks go to the driver once they are this small. Until then the cluster merges so many at a time.
-COLLECTED_BYTES = 64 * 2**20
+# The driver gets one copy of the sums and at most so many bytes beyond it, however many tasks there are. Until then the
+# cluster merges the copies, so many at a time.
+COLLECTED_BYTES = 4 * 2**20
 FAN_IN = 16
 
 _BLOCKS = "block binary, size bigint"
@@ -59,13 +60,13 @@ class RowBlocks:
     def summed(self, summands: Summands, size: int) -> Sums:
         """Add up, key by key, the lists of arrays that the blocks yield. All sums take about ``size`` bytes."""
         parts = self.table.mapInArrow(_shipped(partial(_task_sums, summands)), "key string, sums binary")
-        senders = self.tasks
-        if senders * size > COLLECTED_BYTES:
-            parts = parts.withColumn("sender", F.spark_partition_id().cast("bigint"))
-        while senders > 1 and senders * size > COLLECTED_BYTES:
-            parts = parts.withColumn("sender", F.expr(f"sender div {FAN_IN}"))
-            parts, senders = parts.groupBy("key", "sender").applyInArrow(_merged, parts.schema), ceil(senders / FAN_IN)
-        return _added(map(_inflated, parts.toArrow()["sums"]))
+        if ((senders := self.tasks) - 1) * size <= COLLECTED_BYTES:
+            return _added(map(_inflated, parts.toArrow()["sums"]))
+        parts = parts.withColumn("sender", F.spark_partition_id().cast("bigint"))
+        while (senders - 1) * size > COLLECTED_BYTES:
+            teams = parts.withColumn("team", F.expr(f"sender div {FAN_IN}")).groupBy("key", "team")
+            parts, senders = teams.applyInArrow(_merged, parts.schema), ceil(senders / FAN_IN)
+        return _added_in_order(parts.toArrow())
 
 
 class _Pickler(pickle.Pickler):
@@ -118,8 +119,13 @@ def _task_sums(summands: Summands, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _merged(parts: pa.Table) -> pa.Table:
-    [(key, sums)] = _added(map(_inflated, parts["sums"])).items()
-    return parts[:1].set_column(1, "sums", [[_deflated(key, sums)]])
+    [(key, sums)] = _added_in_order(parts).items()
+    return pa.table({"key": parts["key"][:1], "sums": [_deflated(key, sums)], "sender": parts["team"][:1]})
+
+
+def _added_in_order(parts: pa.Table) -> Sums:
+    """By sender, so that rounding doesn't depend on the order in which a shuffle delivers the parts."""
+    return _added(_inflated(parts["sums"][place]) for place in parts["sender"].to_numpy().argsort().tolist())
 
 
 def _added(summands: Iterable[tuple[Hashable, list[np.ndarray]]]) -> Sums:

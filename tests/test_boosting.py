@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from operator import methodcaller
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ from quotemarket.models.trees import LEAF, Forest
 from quotemarket.plans.inputs import site_dataset
 from quotemarket.plans.training.jobs import FORM_MODEL
 from quotemarket.sources.tables import small_table
-from quotemarket.sources.workspace import shared_folder
+from quotemarket.sources.workspace import checkpoint, shared_folder
 from tests.support import checkpoint_folders
 
 WITH_TABLE = ModelConfig(multiplicative=False)
@@ -327,3 +328,14 @@ def test_leaves_that_share_a_table_give_the_shapley_values_of_each_leaf_alone(pa
         expected[(slots[:, None] * 5 + slots).ravel() if pairs else slots] += table[:, 2 ** np.arange(len(met)) @ met]
     assert shapley._tree_values(forest, bins, pairs) == pytest.approx(expected, abs=1e-12)
     assert len(list(shapley._neighbours(forest))) < len(leaves) / 3
+
+
+def test_the_driver_gets_large_sums_once_and_not_from_every_task(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", (100, 100))
+    rows, cells, collected = spark.range(1200), 2**17, []
+    packed = blocks.RowBlocks.of(rows, "id", lambda batch: {"rows": [np.full(cells, float(len(batch)))]}, checkpoint)
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: collected.append(to_arrow(df)) or collected[-1])
+    sums = packed.summed(methodcaller("items"), 8 * cells)
+    assert packed.tasks == 12 and (sums["rows"][0] == 1200).all()
+    assert sum(table.nbytes for table in collected) < 2 * 8 * cells
