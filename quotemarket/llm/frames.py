@@ -1,8 +1,12 @@
 """Working on a few columns of a table and joining the findings back, whatever its other columns are called."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -69,6 +73,14 @@ def scratch_table(rows: DataFrame, name: str, compression: str) -> Iterator[Data
         storage.discard_own_folder(folder)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """All rows in order, in batches that hold under ``size`` bytes of a column beyond those of their first row."""
+    for batch in filter(len, batches):
+        reached = pc.binary_length(batch[column]).fill_null(0).to_numpy().cumsum() // size
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(reached)) + 1).tolist(), len(batch)]):
+            yield batch[start:end]
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """Settings as a table that is a constant of the query plan."""
     struct = StructType.fromDDL(schema)

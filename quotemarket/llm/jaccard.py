@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quotemarket.llm.cliques import find_cliques, resting_cliques
 from quotemarket.llm.components import component_roots, local_roots
-from quotemarket.llm.frames import filter_by_keys, scratch_table, unused_name
+from quotemarket.llm.frames import filter_by_keys, in_slices, scratch_table, unused_name
 from quotemarket.llm.shared_keys import count_shared_keys
 from quotemarket.llm.tiles import Tile, Tiling
 from quotemarket.operators.bounded import measured_side
@@ -31,6 +31,8 @@ from quotemarket.sources.workspace import checkpoint
 # The search for shingles that only one text has covers so much more of the hash space than a prefix does.
 _SCREEN_MARGIN = 0.15
 _WORDS_PER_STEP = 2**20
+# Shingles take several times the memory of their text, and are made and handed on for so much text at a time.
+_TEXT_BYTES_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,7 @@ def _shingled(texts: DataFrame, similarity: Similarity, with_sets: bool) -> Data
         return {"screened": pa.array((len(own) // 8 for own in keys), pa.int64()), "keys": pa.array(keys, pa.binary())}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "text", _TEXT_BYTES_AT_ONCE):
             sets = [_shingle_set(text.as_py(), weights) for text in batch["text"]]
             columns = {
                 "doc_id": batch["doc_id"],

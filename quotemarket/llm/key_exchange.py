@@ -97,9 +97,30 @@ class Network:
 
 def routed(rows: DataFrame, keys_of: KeysOf, expected_keys: int) -> GroupedData:
     """The keys of all rows as pieces grouped by shard, to be ``opened``. ``expected_keys`` only sizes the shards."""
+    network = _network(rows, expected_keys)
+    return _delivered(network, rows.mapInArrow(partial(_posted, network, keys_of), _PARCELS))
+
+
+def rerouted(rows: DataFrame, keys_of: KeysOf, expected_keys: int, onward: Callable[[pa.Table], Keys]) -> GroupedData:
+    """Like ``routed``, but then each shard sends the keys that ``onward`` makes of its pieces to their own shards.
+
+    It opens and posts in one step. With two steps, every core would keep two Python workers and their memory.
+    """
+    network = _network(rows, expected_keys)
+
+    def post(pieces: pa.Table) -> pa.Table:
+        keys = onward(pieces)
+        return network.post(network.entries(keys), keys.members)
+
+    return _delivered(network, routed(rows, keys_of, expected_keys).applyInArrow(post, _PARCELS))
+
+
+def _network(rows: DataFrame, expected_keys: int) -> Network:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    network = Network.spanning(max(math.ceil(expected_keys / KEYS_PER_SHARD), cores))
-    pieces = rows.mapInArrow(partial(_posted, network, keys_of), _PARCELS)
+    return Network.spanning(max(math.ceil(expected_keys / KEYS_PER_SHARD), cores))
+
+
+def _delivered(network: Network, pieces: DataFrame) -> GroupedData:
     for hop in range(1, network.hops):
         pieces = pieces.groupBy("node").applyInArrow(_forwarder(network, hop), _PARCELS)
     return pieces.groupBy("node")

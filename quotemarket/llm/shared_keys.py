@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemarket.llm.key_exchange import Keys, members_of, opened, routed
+from quotemarket.llm.key_exchange import Keys, members_of, opened, rerouted
 
 # Spreads keys over all shards even if they come from a part of the hash space.
 _ODD_FACTOR = np.int64(0x5851F42D4C957F2D)
@@ -33,8 +33,8 @@ def partial_counts(texts: DataFrame, expected_keys: int) -> DataFrame:
 
     An owner's keys lie in many shards. Its shared ones are routed back to one, so that rows don't grow with the shards.
     """
-    holders = routed(texts.select("owner", "keys"), _keys, expected_keys).applyInArrow(_holders, "owners binary")
-    return routed(holders, _by_owner, expected_keys).applyInArrow(_counted, "owner bigint, shared bigint")
+    holders = rerouted(texts.select("owner", "keys"), _keys, expected_keys, _holders)
+    return holders.applyInArrow(_counted, "owner bigint, shared bigint")
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
@@ -48,16 +48,10 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
             yield Keys(hashes, owners[run].repeat(sizes[run] // 8), np.ones(len(hashes), bool))
 
 
-def _holders(pieces: pa.Table) -> pa.Table:
+def _holders(pieces: pa.Table) -> Keys:
     """The owner of each shared key of a shard. In order, they travel cheapest."""
-    return pa.table({"owners": [np.sort(opened(pieces)["member"].to_numpy()).tobytes()]})
-
-
-def _by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[Keys]:
-    for batch in batches:
-        for packed in filter(len, batch["owners"].to_pylist()):
-            owners = np.frombuffer(packed, np.int64)
-            yield Keys(owners * _ODD_FACTOR, owners, np.ones(len(owners), bool))
+    owners = np.sort(opened(pieces)["member"].to_numpy())
+    return Keys(owners * _ODD_FACTOR, owners, np.ones(len(owners), bool))
 
 
 def _counted(pieces: pa.Table) -> pa.Table:

@@ -1,11 +1,12 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from quotemarket.llm import cliques, frames, key_exchange, tiles
+from quotemarket.llm import cliques, frames, jaccard, key_exchange, tiles
 from quotemarket.llm.components import component_roots, local_roots
 from quotemarket.llm.jaccard import Similarity, drop_near_duplicates, jaccard_components
 from quotemarket.llm.shared_keys import count_shared_keys, partial_counts
@@ -139,3 +140,19 @@ def test_an_owner_is_counted_in_one_row_however_many_shards_hold_its_keys(spark)
     rows = [(owner, keys[owner // 2].tobytes()) for owner in range(20)]
     counts = partial_counts(spark.createDataFrame(rows, "owner bigint, keys binary"), 40 * key_exchange.KEYS_PER_SHARD)
     assert sorted(tuples(counts)) == [(owner, 200) for owner in range(20)]
+
+
+def test_no_task_of_the_key_count_needs_two_python_workers(spark):
+    counts = partial_counts(spark.createDataFrame([(1, bytes(8))], "owner bigint, keys binary"), 1)
+    stages = counts._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert [stage.count("InArrow") for stage in stages] == [1, 1, 1]
+    assert tuples(counts) == []
+
+
+def test_long_texts_are_shingled_a_few_at_a_time(spark):
+    # Made-up texts of 300 kB each.
+    texts = spark.range(20, numPartitions=1).selectExpr("id doc_id", "id owner", "binary(repeat('ab ', 100000)) text")
+    with patch.object(type(texts), "mapInArrow", lambda _, describe, schema: describe):
+        describe = jaccard._shingled(texts, Similarity(), with_sets=True)
+    sizes = [len(batch) for batch in describe(texts.toArrow().combine_chunks().to_batches())]
+    assert sum(sizes) == 20 and max(sizes) <= 4
