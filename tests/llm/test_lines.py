@@ -15,7 +15,7 @@ from quotemarket.llm.rare_segments import rare_segment_memberships
 from quotemarket.llm.segment_index import SegmentIndex, Tolerance
 from quotemarket.llm.shared_segments import shared_segments
 from tests.llm.support import assert_extras_survive, edited, invented_words, table
-from tests.support import checkpoint_folders, records
+from tests.support import checkpoint_folders, large_input_paths, records
 
 
 def levenshtein(first: str, second: str) -> int:
@@ -312,3 +312,22 @@ def test_the_probes_that_a_worker_keeps_take_little_memory():
     index = SegmentIndex(Tolerance())
     arrays = (own for length in range(20, 2048) for probes in index.probes(length) for own in probes[1:])
     assert sum(own.nbytes for own in arrays) < 16 * 2**20
+
+
+def test_few_lines_are_indexed_in_few_tasks_however_many_shuffle_partitions_there_are(spark, monkeypatch):
+    files, cores = [], spark.sparkContext.defaultParallelism
+
+    def counted(lines, *given):
+        files.append(len(lines.inputFiles()))
+        return shared_segments(lines, *given)
+
+    monkeypatch.setattr("quotemarket.llm.lines.shared_segments", counted)
+    docs = spark.range(500).selectExpr("id as doc_id", "md5(string(id)) as text")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        with large_input_paths(spark):
+            assert drop_repeated_lines(docs).count() == 500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(files) <= cores
