@@ -339,3 +339,19 @@ def test_the_driver_gets_large_sums_once_and_not_from_every_task(spark, monkeypa
     sums = packed.summed(methodcaller("items"), 8 * cells)
     assert packed.tasks == 12 and (sums["rows"][0] == 1200).all()
     assert sum(table.nbytes for table in collected) < 2 * 8 * cells
+
+
+@pytest.mark.parametrize("features", [list(range(304)), [0, 2, 3, 290, 302]])
+def test_indicators_of_one_category_are_entered_together_and_keep_their_own_histograms(features, monkeypatch):
+    random, sizes, made = np.random.default_rng(6), np.array([9, *[3] * 300, 2, 2, 3]), []
+    indicators = 1 + (random.integers(0, 301, 5000)[:, None] == np.arange(300))
+    others = random.integers(0, sizes[[0, 301, 302, 303]], (5000, 4))
+    bins, rows = np.hstack([others[:, :1], indicators, others[:, 1:]]).astype(np.uint8), np.arange(0, 5000, 2)
+    slots, values = random.integers(1, 4, len(rows)), random.normal(size=len(rows)) + 1j * random.random(len(rows))
+    found, expected, bundles = np.zeros((2, 5, sizes.sum())), np.zeros((5, sizes.sum()), complex), histograms.bundles
+    monkeypatch.setattr(histograms, "bundles", lambda *given: made.extend(bundles(*given)) or made)
+    histograms.BundledBins(bins, sizes).fill(found, rows, slots, features, values)
+    for feature in features:
+        np.add.at(expected, (slots, sizes[:feature].sum() + bins[rows, feature]), values)
+    assert found[0] + 1j * found[1] == pytest.approx(expected, abs=1e-9)
+    assert len(made) <= 4
