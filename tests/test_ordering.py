@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quotemarket.operators import ordering, quantiles
+from quotemarket.operators import bounded, ordering, quantiles
 from quotemarket.sources.tables import small_table
 from tests.support import tuples
 
@@ -83,3 +83,15 @@ def test_copies_are_numbered_or_dropped(spark, capsys):
     once.explain()
     assert "Partial" in capsys.readouterr().out
     assert tuples(once) == [(1, None), (2, "b"), (3, "c")]
+
+
+@pytest.mark.parametrize("broadcast_bytes, shuffled", [(bounded.BROADCAST_BYTES, 7), (-1, 104)])
+def test_only_rows_with_repeated_keys_are_shuffled_to_drop_copies(spark, monkeypatch, broadcast_bytes, shuffled):
+    counts, drop_copies = [], ordering.drop_copies
+    monkeypatch.setattr(bounded, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(ordering, "drop_copies", lambda df, key: counts.append(df.count()) or drop_copies(df, key))
+    distinct = [(None, "none"), *((key, f"row {key}") for key in range(99))]
+    rows = small_table(spark, [*distinct, distinct[0], distinct[5], distinct[5], distinct[9]], "id int, count string")
+    kept = ordering.stored_without_copies(rows, "id").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(distinct, key=str)
+    assert counts == [shuffled]
