@@ -2,11 +2,14 @@
 
 Entering a row costs the same however many cells there are. So features are *bundled*: a row is entered once in the
 joint histogram of a bundle, whose margins are the histograms of its features. Flags that exclude each other, like the
-indicators of a category, first become a single *choice*. Nothing is approximated.
+indicators of a category, first become a single *choice*. Trees that grow on the same gradients are bundled too: a row
+is entered once under its *combination* of their leaves. Nothing is approximated.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +19,17 @@ _MOST_BUNDLE_CELLS = 2048
 # A flag has a bin for unset, one for set, and perhaps an empty one below them. A choice among so many fits a byte.
 _FLAG_SIZES = (2, 3)
 _FLAGS_PER_CHOICE = range(3, 256)
+# So many trees are entered together, if that is less work and their leaves can combine in at most so many ways.
+_TREES_TOGETHER = 4
+_MOST_COMBINATIONS = 2**13
+
+
+class Entries(NamedTuple):
+    """The ``rows`` in a tree's open leaves, the neighbouring ``slots`` of these leaves, and the tree's ``features``."""
+
+    rows: np.ndarray
+    slots: np.ndarray
+    features: Sequence[int]
 
 
 def bundles(sizes: Sequence[int], features: Sequence[int], cells: int) -> list[tuple[int, ...]]:
@@ -63,6 +77,13 @@ class BundledBins:
         self._starts = np.cumsum([0, *self._sizes]).tolist()
         self._codes: dict[tuple[int, ...], np.ndarray] = {}
 
+    def fill_all(self, histogram: np.ndarray, trees: Sequence[Entries], values: np.ndarray) -> None:
+        """Like ``fill`` for each of some trees that share the ``values`` of all rows."""
+        for group in batched(trees, _TREES_TOGETHER):
+            if not self._filled_together(histogram, group, values):
+                for rows, slots, features in group:
+                    self.fill(histogram, rows, slots, features, values.take(rows, mode="clip"))
+
     def fill(
         self, histogram: np.ndarray, rows: np.ndarray, slots: np.ndarray, features: Sequence[int], values: np.ndarray
     ) -> None:
@@ -71,26 +92,73 @@ class BundledBins:
         The real part of a row's value is its gradient and the imaginary part its curvature.
         """
         first, end = int(slots.min()), int(slots.max()) + 1
-        count, slots, places = end - first, slots - first, np.empty_like(slots)
-        cells = min(1 << (len(rows) // (count * _ROWS_PER_CELL)).bit_length() >> 1, _MOST_BUNDLE_CELLS)
-        sums = np.zeros((sum(self._sizes), count), complex)
-        entered = list(dict.fromkeys(self._entered_as.take(features).tolist()))
-        for bundle in bundles(self._sizes, entered, cells):
-            np.multiply(self._code(bundle).take(rows), count, out=places, dtype=np.intp)
-            places += slots
+        sums = self._sums(rows, slots - first, end - first, features, values)
+        histogram[0, first:end], histogram[1, first:end] = sums.real.T, sums.imag.T
+
+    def _filled_together(self, histogram: np.ndarray, trees: Sequence[Entries], values: np.ndarray) -> bool:
+        """Enter each row once for all the trees, unless too few of them are shared to make up for the combinations."""
+        if sum(len(tree.rows) for tree in trees) <= len(values):
+            return False
+        firsts = [int(tree.slots.min()) for tree in trees]
+        # A tree's digit in a combination is 0 for the rows that it leaves out, and else counts its slots.
+        digits = [int(tree.slots.max()) - first + 2 for tree, first in zip(trees, firsts, strict=True)]
+        if prod(digits) > _MOST_COMBINATIONS:
+            return False
+        combinations = np.zeros(len(values), np.uint16)
+        for tree, first, size in zip(trees, firsts, digits, strict=True):
+            own = np.zeros(len(values), np.uint16)
+            own[tree.rows] = tree.slots - (first - 1)
+            combinations = combinations * size + own
+        occurs = np.bincount(combinations) > 0
+        found, features = np.flatnonzero(occurs), sorted({feature for tree in trees for feature in tree.features})
+        apart = (self._work(len(tree.rows), size - 1, tree.features) for tree, size in zip(trees, digits, strict=True))
+        if self._work(len(values), len(found), features) >= sum(apart):
+            return False
+
+        sums = self._sums(None, (occurs.cumsum() - 1).take(combinations, mode="clip"), len(found), features, values)
+        sums, sizes = np.array([sums.real, sums.imag]).transpose(0, 2, 1), self._sizes[: len(self._tops)]
+        for tree, first, size, own in zip(trees, firsts, digits, np.unravel_index(found, digits), strict=True):
+            wanted = np.zeros(len(sizes), bool)
+            wanted[list(tree.features)] = True
+            leaves = (np.arange(1, size)[:, None] == own).astype(float)
+            histogram[:, first : first + size - 1] = leaves @ sums * wanted.repeat(sizes)
+        return True
+
+    def _bundles(self, rows: int, count: int, features: Sequence[int]) -> list[tuple[int, ...]]:
+        """How so many rows are entered into so many slots."""
+        cells = min(1 << (rows // (count * _ROWS_PER_CELL)).bit_length() >> 1, _MOST_BUNDLE_CELLS)
+        return bundles(self._sizes, list(dict.fromkeys(self._entered_as.take(features).tolist())), cells)
+
+    def _work(self, rows: int, count: int, features: Sequence[int]) -> int:
+        """The entries and cells that filling takes."""
+        sizes = (prod(self._sizes[feature] for feature in bundle) for bundle in self._bundles(rows, count, features))
+        return sum(rows + size * count for size in sizes)
+
+    def _sums(
+        self, rows: np.ndarray | None, slots: np.ndarray, count: int, features: Sequence[int], values: np.ndarray
+    ) -> np.ndarray:
+        """The summed values of some rows, or of all, by the cells of all features and by ``count`` slots."""
+        sums, places = np.zeros((sum(self._sizes), count), complex), np.empty(len(slots), np.intp)
+        # Narrow numbers are multiplied and added many at a time.
+        narrow = np.min_scalar_type(count * max(_MOST_BUNDLE_CELLS, *self._sizes))
+        slots, bundled = slots.astype(narrow), self._bundles(len(slots), count, features)
+        for bundle in bundled:
+            codes = self._code(bundle) if rows is None else self._code(bundle).take(rows, mode="clip")
+            codes = np.multiply(codes, count, dtype=narrow)
+            codes += slots
+            places[:] = codes
             joint = np.zeros(prod(self._sizes[feature] for feature in bundle) * count, complex)
             np.add.at(joint, places, values)
             for feature in bundle:
                 start, size = self._starts[feature], self._sizes[feature]
                 joint = joint.reshape(size, -1, count)
                 sums[start : start + size], joint = _summed_over_rest(joint), joint.sum(axis=0)
-        for choice in (own for own in entered if own >= len(self._tops)):
+        for choice in (own for bundle in bundled for own in bundle if own >= len(self._tops)):
             flags, own = np.flatnonzero(self._entered_as == choice), sums[slice(*self._starts[choice : choice + 2])]
             wanted = np.isin(flags, features)
             tops, is_set = self._tops[flags[wanted]], own[1:][wanted]
             sums[tops], sums[tops - 1] = is_set, own.sum(axis=0) - is_set
-        sums = sums[: histogram.shape[2]]
-        histogram[0, first:end], histogram[1, first:end] = sums.real.T, sums.imag.T
+        return sums[: self._starts[len(self._tops)]]
 
     def _code(self, bundle: tuple[int, ...]) -> np.ndarray:
         """Each row's combination of the bundle's bins, with the first feature as the highest digit."""

@@ -8,7 +8,7 @@ import numpy as np
 
 from quotemarket.models import losses
 from quotemarket.models.blocks import Block
-from quotemarket.models.histograms import BundledBins
+from quotemarket.models.histograms import BundledBins, Entries
 from quotemarket.models.trees import Forest, Scorer
 
 # The bits of a row's role in a fit. Trees are taught on the rows that are seen and not watched.
@@ -73,17 +73,19 @@ def summands(orders: Sequence[Order], block: Block) -> Iterator[tuple[int, list[
             histogram, slots = np.zeros((2, len(wave.open), order.sizes.sum()), np.float32), np.full(len(sums), -1)
             slots[wave.open] = np.arange(len(wave.open))
             trees = zip(wave.features.tolist(), wave.seeds, wave.forest.routes(bins), strict=True)
+            entries = []
             for features, seed, (nodes, places) in trees:
                 if wave is not order.growing[-1]:
                     scores += wave.forest.values(nodes, places)
                 drawn = np.flatnonzero(parts[0] & (draws * seed <= int(order.subsample * (2**32 - 1))))
-                leaves, values = nodes.take(places.take(drawn), mode="clip"), both.take(drawn)
-                np.add.at(sums, leaves, values)
+                leaves = nodes.take(places.take(drawn, mode="clip"), mode="clip")
+                np.add.at(sums, leaves, both.take(drawn, mode="clip"))
                 if not (entered := (own := slots.take(leaves, mode="clip")) >= 0).all():
                     entered = np.flatnonzero(entered)
-                    drawn, own, values = drawn.take(entered), own.take(entered), values.take(entered)
+                    drawn, own = drawn.take(entered), own.take(entered)
                 if len(drawn):
-                    bundled.fill(histogram, drawn, own, features, values)
+                    entries.append(Entries(drawn, own, features))
+            bundled.fill_all(histogram, entries, both)
             arrays += [np.array([sums.real, sums.imag]), histogram.reshape(2, -1)]
         yield order.number, arrays
 

@@ -355,3 +355,25 @@ def test_indicators_of_one_category_are_entered_together_and_keep_their_own_hist
         np.add.at(expected, (slots, sizes[:feature].sum() + bins[rows, feature]), values)
     assert found[0] + 1j * found[1] == pytest.approx(expected, abs=1e-9)
     assert len(made) <= 4
+
+
+@pytest.mark.parametrize(("share", "leaves", "entered"), [(0.8, 1, 1), (0.8, 4, 1), (0.1, 4, 3), (0.8, 40, 3)])
+def test_trees_that_share_their_rows_are_entered_together_and_keep_their_own_histograms(
+    share, leaves, entered, monkeypatch
+):
+    random, count, sizes = np.random.default_rng(5), 30_000, np.array([30, 7, 41, 2, 2, 2, 12])
+    bins = random.integers(sizes, size=(count, len(sizes))).astype(np.uint8)
+    bins[:, 3:6] = random.integers(4, size=(count, 1)) == np.arange(3)
+    values, trees = random.normal(size=count) + 1j * random.random(count), []
+    expected = np.zeros((3 * leaves, sizes.sum()), complex)
+    for number, features in enumerate(([0, 1, 2, 3, 4, 5, 6], [0, 1, 2, 4, 6], [0, 2, 3, 5, 6])):
+        rows = np.flatnonzero(random.random(count) < share)
+        slots = number * leaves + random.integers(leaves, size=len(rows))
+        trees.append(histograms.Entries(rows, slots, features))
+        for feature in features:
+            np.add.at(expected, (slots, sizes[:feature].sum() + bins[rows, feature]), values[rows])
+    found, calls, sums = np.zeros((2, *expected.shape)), [], histograms.BundledBins._sums
+    monkeypatch.setattr(histograms.BundledBins, "_sums", lambda *given: calls.append(given) or sums(*given))
+    histograms.BundledBins(bins, sizes).fill_all(found, trees, values)
+    assert np.allclose(found, [expected.real, expected.imag]) and ((found[1] > 0) == (expected.imag > 0)).all()
+    assert len(calls) == entered
