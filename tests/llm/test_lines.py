@@ -161,6 +161,21 @@ def test_shards_report_every_line_of_a_bucket_with_a_pair(spark, monkeypatch, pa
     assert {30, 31} <= {row["member"] for row in rows if row["active"]}
 
 
+def test_a_crowd_that_shares_many_keys_gets_few_rows_per_member(spark):
+    crowd, shared = 20_000, 60
+
+    def keys_of(batches):
+        """All members hold the same keys. Half of them hold one more, under which nobody is active."""
+        for batch in batches:
+            members, keys = np.meshgrid(batch["id"].to_numpy(), np.arange(1, shared + 2), indexing="ij")
+            held = (keys <= shared) | (members >= crowd // 2)
+            yield Keys(keys[held] * 0x1E3779B97F4A7C15, members[held], keys[held] <= shared)
+
+    found = key_exchange.shared_buckets(spark.range(crowd, numPartitions=1), keys_of, 0).toArrow()
+    assert set(zip(*found.to_pydict().values(), strict=True)) == {(member, 0, True, True) for member in range(crowd)}
+    assert len(found) < crowd * shared // 10
+
+
 def brute_force(rows: list[tuple], tolerance: Tolerance) -> dict:
     def near(one: str, other: str) -> bool:
         edits = tolerance.edits(min(len(one), len(other)))
